@@ -1,0 +1,66 @@
+"""The collector as a running job, and a live table of each feed's newest quote."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from assayer.operators import quotes
+from assayer.sources import json_lines
+from assayer.sources.stored_table import StoredTable
+from assayer.streaming.micro_batches import UNTIL_CAUGHT_UP, Pace, stamped
+
+_LATEST_SCHEMA = (
+    "series_id bigint, last_seq bigint, last_ts timestamp_ntz, last_ok boolean, "
+    "quote_ts timestamp_ntz, kvt_usd double, kau_usd double, kag_usd double, "
+    "kvt_kau_ratio double, kvt_kag_ratio double, batch bigint"
+)
+
+
+def start_ratio_history(
+    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Append exactly one ratio-history line per arriving quote response."""
+    lines = quotes.ratio_history(pace.read(spark, source, "quote_polls"))
+    writer = pace.writer(json_lines.RATIO_HISTORY.lines(lines), output, checkpoint)
+    return writer.format("json").options(**json_lines.OPTIONS).start(output)
+
+
+def start_latest_quotes(
+    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Keep a table of each feed's newest poll and newest complete quote.
+
+    Both are maxima by (ts, seq), so late and repeated responses change nothing, and each task
+    reduces its rows to one per feed before the shuffle.
+    """
+    is_complete = F.expr("kvt > 0 AND kau > 0 AND kag > 0")
+    newest = (
+        quotes.decode(pace.read(spark, source, "quote_polls"))
+        .groupBy("series_id")
+        .agg(
+            F.max(F.struct("ts", "seq", "outcome")).alias("poll"),
+            F.max(F.when(is_complete, F.struct("ts", "seq", *quotes.TOKENS))).alias("quote"),
+        )
+        .select(
+            "series_id",
+            F.col("poll.seq").alias("last_seq"),
+            F.col("poll.ts").alias("last_ts"),
+            (F.col("poll.outcome") == "ok").alias("last_ok"),
+            F.col("quote.ts").alias("quote_ts"),
+            *(F.col("quote")[token].alias(f"{token}_usd") for token in quotes.TOKENS),
+            *(
+                (F.col("quote.kvt") / F.col("quote")[metal]).alias(f"{pair}_ratio")
+                for pair, metal in quotes.PAIRS.items()
+            ),
+        )
+    )
+
+    def upsert(changed: DataFrame, number: int) -> None:
+        latest_quotes_table(spark, output).upsert(stamped(changed, number))
+
+    return pace.writer(newest, output, checkpoint).outputMode("update").foreachBatch(upsert).start()
+
+
+def latest_quotes_table(spark: SparkSession, output: str) -> StoredTable:
+    """The table that `start_latest_quotes` keeps."""
+    return StoredTable(spark, output, _LATEST_SCHEMA, ("series_id",), version=("batch",))
