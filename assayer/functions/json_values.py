@@ -4,22 +4,30 @@ A declared struct schema gives null alike for an absent key, a JSON null and a v
 type. A variant keeps the three apart: only an absent key is SQL null.
 """
 
-from collections.abc import Iterable
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import ColumnOrName, column
-from assayer.functions.numeric import finite_or
+from assayer.functions.columns import ColumnOrName
 
-_NUMBER_OR_BOOLEAN = r"\A\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|true|false)\s*\z"
+_DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
-# JSON's names for the variant types, by the first letters of their SQL names. The rest are numbers.
-_JSON_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
+# JSON's names for the variant types, by the first three letters of their SQL names.
+_JSON_TYPES = {
+    "OBJ": "object",
+    "ARR": "array",
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+}
 
 
-def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant `name`: the JSON value in column `text`, null unless it is exactly one.
+def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add `name`, for `member` to read: column `text` parsed, or null unless it is one JSON value.
 
     Spark's parser stops after the first value and would accept two run-together lines. The text is
     therefore parsed as an array element followed by its own hash, which only a whole value reaches.
@@ -31,18 +39,12 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get(name, "$[1]", "long") == seal
     parsed = rows.withColumn(name, F.from_json(sealed, "variant", {"allowSingleQuotes": "false"}))
-    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
+    return parsed.withColumn(name, F.when(is_whole, F.col(name)))
 
 
-def with_object(rows: DataFrame, text: str, name: str, keys: Iterable[str]) -> DataFrame:
-    """Add the struct `name` with the `members` of the one JSON object in column `text`."""
-    return with_parsed(rows, text, name).withColumn(name, members(name, keys))
-
-
-def members(value: ColumnOrName, keys: Iterable[str]) -> Column:
-    """A struct of the object's values under these exact keys; null if the value is no object."""
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    return F.try_variant_get(value, "$", f"struct<{fields}>")
+def member(document: ColumnOrName, *keys: str) -> Column:
+    """The variant under these exact, nested keys, or the whole value; null if there is none."""
+    return F.try_variant_get(document, "$[0]" + "".join(f'["{key}"]' for key in keys), "variant")
 
 
 def all_members(value: ColumnOrName) -> Column:
@@ -50,11 +52,15 @@ def all_members(value: ColumnOrName) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
+def is_object(value: ColumnOrName) -> Column:
+    """Whether the value is a JSON object; false if it is absent."""
+    return all_members(value).isNotNull()
+
+
 def json_type(value: ColumnOrName) -> Column:
     """One of object, array, string, number, boolean and the word null; null if absent."""
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    name = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
-    return F.when(column(value).isNotNull(), F.coalesce(name, F.lit("number")))
+    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def readable_number(value: ColumnOrName) -> Column:
@@ -62,16 +68,20 @@ def readable_number(value: ColumnOrName) -> Column:
 
     The pattern keeps out spellings that only Java reads as numbers, such as "1d" and "0x1p3".
     """
-    is_decimal = F.try_variant_get(value, "$", "string").rlike(_NUMBER_OR_BOOLEAN)
-    return F.when(is_decimal, finite_or(F.try_variant_get(value, "$", "double"), None))
+    is_well_spelt = F.coalesce(strict_string(value).rlike(_DECIMAL_NUMBER), F.lit(True))
+    return F.when(is_well_spelt, _finite_double(value))
 
 
 def strict_number(value: ColumnOrName) -> Column:
     """A finite double from a JSON number; null for anything else."""
-    number = finite_or(F.try_variant_get(value, "$", "double"), None)
-    return F.when(json_type(value) == "number", number)
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), _finite_double(value))
 
 
 def strict_string(value: ColumnOrName) -> Column:
     """The text of a JSON string; null for anything else."""
-    return F.when(json_type(value) == "string", F.try_variant_get(value, "$", "string"))
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def _finite_double(value: ColumnOrName) -> Column:
+    number = F.try_variant_get(value, "$", "double")
+    return F.when(F.abs(number) < math.inf, number)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.operators import archives
-from assayer.sources.line_files import read_numbered_lines
+from assayer.sources.line_files import read_lines
 from assayer.sources.scratch import cached
 from assayer.sources.stored_table import StoredTable
 from assayer.sources.tables import read_table
@@ -39,14 +39,6 @@ def load_portfolio_archive(
     return _store(parsed.drop("series_id"), "account_id", output_folder)
 
 
-def read_lines(spark: SparkSession, path: str, archive: str, from_files: bool) -> DataFrame:
-    """An archive's numbered lines, from its table or from a folder of text files."""
-    if not from_files:
-        return read_table(spark, path, archive)
-    schema = archives.RATIO_LINES if archive == "ratio_archive" else archives.PORTFOLIO_LINES
-    return read_numbered_lines(spark, path, schema.owner)
-
-
 def _store(parsed: DataFrame, owner: str, output_folder: str) -> DataFrame:
     key = (owner, "line_no")
     fields = [name for name in parsed.columns if name not in (*key, "raw_line", "reason")]

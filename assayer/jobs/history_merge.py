@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from assayer.functions.clock import utc_day
 from assayer.operators.archives import RATIO_LINES, ratio_lines
 from assayer.operators.quotes import ratio_history
+from assayer.sources.line_files import read_lines
 from assayer.sources.stored_table import StoredTable
+from assayer.sources.tables import read_table
 
 _FAILED_POLL, _ARCHIVE_LINE, _OK_POLL = range(3)
 
@@ -36,6 +38,18 @@ def merge_polls(polls: DataFrame, table_path: str) -> None:
     _merge(ratio_history(polls).withColumns({"origin": F.lit("poll"), **rank}), table_path)
 
 
+def merge_stored_archive(
+    spark: SparkSession, archive_path: str, table_path: str, from_files: bool = False
+) -> None:
+    """Upsert an archive, a table of lines or a folder of log files, into the history table."""
+    merge_archive(read_lines(spark, archive_path, "ratio_archive", from_files), table_path)
+
+
+def merge_stored_polls(spark: SparkSession, polls_path: str, table_path: str) -> None:
+    """Upsert a stored delivery of quote responses into the history table."""
+    merge_polls(read_table(spark, polls_path, "quote_polls"), table_path)
+
+
 def read_history(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged history: one row per feed and time, with its origin."""
     return _table(spark, table_path).read().drop("trust", "position", "day")

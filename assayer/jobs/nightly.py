@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from assayer.functions.clock import day_of
 from assayer.operators import ledger
 from assayer.operators.account_state import STATE_SCHEMA, Delivery
-from assayer.sources.folders import Folder, no_rows
+from assayer.sources.folders import Folder
 from assayer.sources.json_lines import FILL_LOG
+from assayer.sources.schemas import no_rows
 from assayer.sources.tables import read_table
 from assayer.strategy import BREAKOUT, Strategy
 
@@ -38,10 +39,10 @@ def run_day(
     start, end = (F.lit(edge).cast("timestamp_ntz") for edge in (day, day + timedelta(days=1)))
     ticks = read_table(spark, ticks_path, "ticks").where((F.col("ts") >= start) & (F.col("ts") < end))
     accounts = read_table(spark, accounts_path, "accounts")
-    delivery = Delivery.after(read_state(spark, output_folder), ticks, accounts, strategy)
+    delivery = Delivery(read_state(spark, output_folder), ticks, accounts, strategy)
 
     fills = Folder(spark, f"{output_folder}/fills")
-    traded = ledger.fills(delivery.signals, delivery.trading_balances).rows.select(*ledger.FILL)
+    traded = ledger.fills(delivery.signals, delivery.balances).rows.select(*ledger.FILL)
     fills.publish(name, traded.write.parquet)
     booked = spark.read.schema(FILL_LOG.schema).parquet(f"{fills.path}/{name}")
     states.publish(name, delivery.next_state(booked).write.parquet)
@@ -62,7 +63,7 @@ def catch_up(
     state = read_state(spark, output_folder)
     if days:
         return state
-    idle = Delivery.after(state, ticks, read_table(spark, accounts_path, "accounts"), strategy)
+    idle = Delivery(state, ticks, read_table(spark, accounts_path, "accounts"), strategy)
     return idle.next_state(no_rows(spark, FILL_LOG.schema))
 
 

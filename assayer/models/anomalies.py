@@ -16,10 +16,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.clock import floor_minutes
 from assayer.functions.columns import record
-from assayer.models.records import save_record
 from assayer.operators import quotes
-from assayer.operators.ticks import or_unknown
-from assayer.sources.scratch import checkpointed
 
 ASSETS = tuple(quotes.ENTRIES)
 
@@ -87,7 +84,7 @@ def deviations(polls: DataFrame) -> DataFrame:
     return timed.join(levels, "hour").select("series_id", "seq", "ts", *map(deviation, ASSETS))
 
 
-def fit_anomalies(rows: DataFrame) -> AnomalyModel:
+def fit(rows: DataFrame) -> AnomalyModel:
     """Learn the model from `deviations` in two passes: rough scales, then trimmed moments."""
     spreads = rows.agg(*(F.percentile_approx(F.abs(asset), 0.9) for asset in ASSETS)).first()
     limits = (_WILD * max((spread or 0.0) / _NINE_IN_TEN, _MIN_SCALE) for spread in spreads)
@@ -105,14 +102,3 @@ def fit_anomalies(rows: DataFrame) -> AnomalyModel:
     covariance = axes * np.maximum(variances, _MIN_SCALE**2) @ axes.T
     scales = np.sqrt(covariance.diagonal())
     return AnomalyModel(scales.tolist(), (covariance / np.outer(scales, scales)).tolist())
-
-
-def learn_anomalies(polls: DataFrame, feeds: DataFrame, model_path: str) -> DataFrame:
-    """Fit and store an `AnomalyModel`, and score every distinct poll that quotes anything."""
-    rows = checkpointed(deviations(polls))
-    model = fit_anomalies(rows)
-    save_record(polls.sparkSession, model, model_path)
-    scored = model.apply(rows).join(feeds.select("series_id", "provider"), "series_id", "left")
-    return scored.select(
-        "series_id", "seq", "ts", or_unknown("provider"), "score", "is_anomaly", "suspect"
-    )

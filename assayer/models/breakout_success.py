@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from assayer.functions.numeric import finite_or
 from assayer.functions.trading import direction
-from assayer.models.linear import LinearModel, fit_logistic, holdout_start
-from assayer.models.records import save_record
+from assayer.models.linear import LinearModel, fit_logistic
 from assayer.operators.indicators import with_signal_columns
 from assayer.operators.ticks import finite_ticks, with_asset
-from assayer.sources.scratch import checkpointed
 from assayer.strategy import BREAKOUT, NEUTRAL_RSI, Strategy
 from assayer.timelines import total
 
@@ -92,7 +90,7 @@ def examples(ticks: DataFrame, feeds: DataFrame, strategy: Strategy = BREAKOUT)
     )
 
 
-def fit_success(training: DataFrame) -> SuccessModel:
+def fit(training: DataFrame) -> SuccessModel:
     """Fit the model to judged `examples`."""
     wins, losses = (F.count_if(F.col("won") == won) + _PRIOR_WEIGHT / 2 for won in (True, False))
     by_asset = training.groupBy("asset").agg(F.ln(wins / losses).alias("odds"), F.count("*").alias("n"))
@@ -102,20 +100,8 @@ def fit_success(training: DataFrame) -> SuccessModel:
     return SuccessModel(linear.intercept, linear.weights, odds)
 
 
-def learn_success(
-    ticks: DataFrame, feeds: DataFrame, output_folder: str, strategy: Strategy = BREAKOUT
-) -> DataFrame:
-    """Train on the signals judged before the test days and score theirs; store model/ and report/."""
-    start = holdout_start(ticks)
-    judged = checkpointed(examples(ticks, feeds, strategy).where("won IS NOT NULL"))
-    model = fit_success(judged.where(F.col("judged_at") < start))
-    tested = model.apply(judged.where(F.col("ts") >= start))
-    save_record(ticks.sparkSession, model, f"{output_folder}/model")
-    save_record(ticks.sparkSession, _report(tested), f"{output_folder}/report")
-    return tested.select("series_id", "seq", "signal", "won", "probability")
-
-
-def _report(tested: DataFrame) -> SuccessReport:
+def report(tested: DataFrame) -> SuccessReport:
+    """How well the probabilities of judged examples tell wins from losses."""
     scored = tested.select("probability", F.col("won").cast("double").alias("label"))
     favoured = F.when(F.col("probability") > 0.5, F.col("label"))
     count, hit_rate, favoured_rate = scored.agg(F.count("*"), F.avg("label"), F.avg(favoured)).first()

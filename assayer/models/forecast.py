@@ -11,10 +11,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.functions.numeric import is_positive
-from assayer.models.linear import LinearModel, fit_least_squares, holdout_start
-from assayer.models.records import save_record
+from assayer.models.linear import LinearModel, fit_least_squares
 from assayer.operators.ticks import finite_ticks
-from assayer.sources.scratch import checkpointed
 from assayer.strategy import BREAKOUT
 from assayer.timelines import total
 
@@ -70,23 +68,24 @@ def examples(ticks: DataFrame, period: int = BREAKOUT.atr_period) -> DataFrame:
     )
 
 
-def forecast(model: LinearModel) -> Column:
-    """The model's estimate of next_atr for a row of `examples`; always finite and above 0."""
+def has_outcome() -> Column:
+    """Whether a row of `examples` can be learnt from or tested on."""
+    return is_positive("next_atr")
+
+
+def fit(training: DataFrame) -> LinearModel:
+    """Regress the log growth of the ATR on `FEATURES`. Without examples the ATR stays as it is."""
+    return fit_least_squares(training, FEATURES, F.ln("next_atr") - F.ln("atr"))
+
+
+def apply(model: LinearModel, rows: DataFrame) -> DataFrame:
+    """Add the `forecast` of next_atr, always finite and above 0, to rows of `examples`."""
     estimate = F.col("atr") * F.exp(model.score())
-    return F.when(is_positive(estimate), estimate).otherwise(F.col("atr"))
+    usable = F.when(is_positive(estimate), estimate)
+    return rows.withColumn("forecast", usable.otherwise(F.col("atr")))
 
 
-def learn_forecast(ticks: DataFrame, output_folder: str) -> DataFrame:
-    """Train on what was known before the test days and forecast on them; store model/ and report/."""
-    start = holdout_start(ticks)
-    known = checkpointed(examples(ticks).where(is_positive("next_atr")))
-    growth = F.ln("next_atr") - F.ln("atr")
-    model = fit_least_squares(known.where(F.col("next_ts") < start), FEATURES, growth)
-    tested = known.where(F.col("ts") >= start).select(
-        "series_id", "seq", "atr", "next_atr", forecast(model).alias("forecast")
-    )
+def report(tested: DataFrame) -> ForecastReport:
+    """The error of the forecasts beside that of the current ATR."""
     errors = (F.sqrt(F.avg((F.ln(name) - F.ln("next_atr")) ** 2)) for name in ("forecast", "atr"))
-    report = ForecastReport(*tested.agg(F.count("*"), *errors).first())
-    save_record(ticks.sparkSession, model, f"{output_folder}/model")
-    save_record(ticks.sparkSession, report, f"{output_folder}/report")
-    return tested
+    return ForecastReport(*tested.agg(F.count("*"), *errors).first())

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.clock import floor_minutes
 from assayer.functions.columns import earliest_by_time, newest_by_time, record
-from assayer.models.records import save_record
 from assayer.operators.ticks import with_earlier_price
-from assayer.sources.scratch import checkpointed
 
 FEATURES = ("log_volatility", "trend")
 
@@ -72,7 +70,7 @@ def hourly_features(ticks: DataFrame, min_returns: int = 14) -> DataFrame:
     )
 
 
-def fit_regimes(hours: DataFrame, regimes: int = 4) -> RegimeModel:
+def fit(hours: DataFrame, regimes: int = 4) -> RegimeModel:
     """Learn the scaling and the centres from `hourly_features`."""
     measures = (F.avg, F.stddev_pop, F.min, F.max)
     row = hours.agg(*(measure(name) for measure in measures for name in FEATURES)).first()
@@ -96,14 +94,6 @@ def fit_regimes(hours: DataFrame, regimes: int = 4) -> RegimeModel:
     return replace(model, centres=sorted(model.centres))
 
 
-def learn_regimes(ticks: DataFrame, model_path: str) -> DataFrame:
-    """Fit and store a `RegimeModel`, and return every feed hour with its features and regime."""
-    hours = checkpointed(hourly_features(ticks))
-    model = fit_regimes(hours)
-    save_record(ticks.sparkSession, model, model_path)
-    return hours.withColumn("regime", model.regime())
-
-
 def _best_clustering(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
     """Weighted k-means from several seeded k-means++ starts (Arthur and Vassilvitskii, 2007)."""
 

@@ -1,92 +1,60 @@
 """Move stored account state forward by one delivery of ticks."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import newest_by_time
 from assayer.functions.numeric import is_finite
-from assayer.operators.indicators import with_signals
+from assayer.operators.indicators import price_memory, with_signals
 from assayer.operators.ledger import opening_balances
-from assayer.strategy import HISTORY_LIMIT, Strategy
-from assayer.timelines import Timeline, total
-from assayer.timelines.memory import Memory
+from assayer.strategy import Strategy
+from assayer.timelines.memory import MEMORY_SCHEMA
 
-STATE_SCHEMA = (
-    "account_id bigint, series_id bigint, cash double, units double, ticks_seen bigint, "
-    "last_seq bigint, last_ts timestamp_ntz, recent_prices array<double>"
-)
+STATE_SCHEMA = f"account_id bigint, series_id bigint, cash double, units double, {MEMORY_SCHEMA}"
 
-_PRICES = Memory("price", HISTORY_LIMIT, carried=("seen",))
+_HOLDING = ("series_id", "cash", "units")
+_HISTORY = ("last_seq", "last_ts", "recent")
 
 
-@dataclass(frozen=True)
 class Delivery:
     """New ticks, set behind the prices and balances that the previous delivery left.
 
+    Ticks count in time order, or `by_arrival` and then without the late ones. A new account joins
+    with its opening balances; one that is no longer listed keeps its state but does not trade.
+
     Attributes:
-        prices: the remembered prices and then the new ticks of each series.
-        balances: every known account. One that is no longer listed has a null risk and rests.
+        signals: the new ticks with their indicators.
+        balances: the cash, units and risk of each account that trades.
     """
 
-    prices: Timeline
-    balances: DataFrame
-    strategy: Strategy
-
-    @classmethod
-    def after(
-        cls,
+    def __init__(
+        self,
         state: DataFrame,
         ticks: DataFrame,
         accounts: DataFrame,
         strategy: Strategy,
         by_arrival: bool = False,
-    ) -> "Delivery":
-        """Order the ticks by time, or `by_arrival` and then without the late ones."""
-        history = F.struct("last_seq", "last_ts", F.col("recent_prices").alias("recent"))
-        remembered = (
-            state.groupBy("series_id")
-            .agg(F.max_by(history, "ticks_seen").alias("history"), F.max("ticks_seen").alias("seen"))
-            .select("series_id", "history.*", "seen")
+    ) -> None:
+        self._memory = price_memory(strategy)
+        longest = F.max_by(F.struct(*_HISTORY), "seen").alias("history")
+        histories = state.groupBy("series_id").agg(longest).select("series_id", "history.*")
+        resume = self._memory.resume_by_arrival if by_arrival else self._memory.resume_by_time
+        prices = resume(histories, ticks.where(is_finite("price")), ticks)
+        self.signals = with_signals(prices, strategy).where("is_new")
+
+        listed = opening_balances(accounts, strategy).select(
+            "account_id", "risk", F.struct(*_HOLDING).alias("opening")
         )
-        resume = _PRICES.resume_by_arrival if by_arrival else _PRICES.resume_by_time
-        prices = resume(remembered, ticks.where(is_finite("price")), ticks)
-
-        kept = ("series_id", "cash", "units")
-        stored = state.select("account_id", F.struct(*kept).alias("stored"))
-        balances = opening_balances(accounts, strategy).join(stored, "account_id", "full")
-        resumed = (F.coalesce(f"stored.{name}", name).alias(name) for name in kept)
-        return cls(prices, balances.select("account_id", *resumed, "risk"), strategy)
-
-    @property
-    def signals(self) -> Timeline:
-        """The new ticks with their indicators."""
-        return with_signals(self.prices, self.strategy).where("is_new")
-
-    @property
-    def trading_balances(self) -> DataFrame:
-        """The balances of the accounts that trade."""
-        return self.balances.where("risk IS NOT NULL")
+        self._columns = state.columns
+        self._accounts = state.join(listed, "account_id", "full").withColumns(
+            {name: F.coalesce(name, f"opening.{name}") for name in _HOLDING}
+        )
+        self.balances = self._accounts.select("account_id", *_HOLDING, "risk").dropna(subset="risk")
 
     def next_state(self, fills: DataFrame) -> DataFrame:
         """Every account's state once these fills are booked and the new ticks remembered."""
-        booked = fills.groupBy("account_id").agg(
-            newest_by_time(F.struct("cash", "units")).alias("booked")
-        )
-        weight = F.when(F.col("is_new"), 1).otherwise(F.col("seen"))
-        history = _PRICES.of(self.prices.running(seen=total(weight)))
-        return (
-            self.balances.join(booked, "account_id", "left")
-            .join(history, "series_id", "left")
-            .select(
-                "account_id",
-                "series_id",
-                F.coalesce("booked.cash", "cash").alias("cash"),
-                F.coalesce("booked.units", "units").alias("units"),
-                F.coalesce("seen", F.lit(0)).alias("ticks_seen"),
-                "last_seq",
-                "last_ts",
-                F.coalesce("recent", F.array()).alias("recent_prices"),
-            )
-        )
+        closing = newest_by_time(F.struct("cash", "units")).alias("closing")
+        booked = self._accounts.join(fills.groupBy("account_id").agg(closing), "account_id", "left")
+        balances = {name: F.coalesce(f"closing.{name}", name) for name in ("cash", "units")}
+        updated = self._memory.updated(booked.withColumns(balances), self.signals, "left")
+        return updated.select(*self._columns)

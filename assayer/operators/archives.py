@@ -1,8 +1,9 @@
 """Parse the lines of old JSON Lines logs into typed rows, with a reason for each damaged one."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions import json_values as json
@@ -34,16 +35,16 @@ class LineSchema:
 
         `timestamp` is the clock time as written. A valid line sheds its text before the shuffle.
         """
-        keys = ("timestamp", *self.numbers, "signal")
-        field = F.col("line").getField
+        field = partial(json.member, "line")
         clock_time = F.regexp_extract(
             json.strict_string(field("timestamp")), rf"\A({_CLOCK_TIME}){self.zone}\z", 1
         )
         values = {"timestamp": clock_time.try_cast("timestamp_ntz")}
         values |= {name: json.strict_number(field(name)) for name in self.numbers}
 
-        reason = F.when(F.col("line").isNull(), "not exactly one JSON object")
-        reason = reason.when(F.col("timestamp").isNull(), "timestamp is not a real time as logged")
+        no_time = F.col("timestamp").isNull()
+        reason = F.when(no_time & ~json.is_object(field()), "not exactly one JSON object")
+        reason = reason.when(no_time, "timestamp is not a real time in the log's format")
         for name in self.numbers:
             reason = reason.when(F.col(name).isNull(), f"{name} is not a finite number")
         if self.has_signal:
@@ -59,7 +60,7 @@ class LineSchema:
             raw_line=F.when(~is_valid, F.col("raw_line")),
         )
         return (
-            json.with_object(lines, "raw_line", "line", keys)
+            json.with_document(lines, "raw_line", "line")
             .withColumns(values)
             .withColumn("reason", reason)
             .select(self.owner, "line_no", judged)

@@ -127,4 +127,4 @@ def _with_previous_line(lines: DataFrame, *fields: str) -> Timeline:
         return rows.withColumn("previous", F.lag(F.struct(*fields)).over(window))
 
     log = Timeline.of(PORTFOLIO_LINES.valid(lines), ["account_id"], ["line_no"], measured_on=lines)
-    return log.pinned().sliding(look_back, before=1)
+    return log.sliding(look_back, before=1)

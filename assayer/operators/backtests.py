@@ -116,22 +116,21 @@ def _trade(ticks: DataFrame, strategies: dict[int, Strategy], per: dict[str, Col
     def measure(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return indicators.with_measures(rows, window, strategies.values())
 
-    offers = (
-        record(
-            setting_id=F.lit(setting_id).cast("long"),
-            signal=indicators.signal(strategy),
-            atr=indicators.atr(strategy),
-            risk=F.lit(strategy.risk),
-        )
-        for setting_id, strategy in strategies.items()
-    )
+    sides = {f"side_{place}": indicators.signal(s) for place, s in enumerate(strategies.values())}
+    offers = {
+        "setting_id": [F.lit(setting_id).cast("long") for setting_id in strategies],
+        "atr": [indicators.atr(strategy) for strategy in strategies.values()],
+        "risk": [F.lit(strategy.risk) for strategy in strategies.values()],
+    }
     orders = (
         finite_ticks(ticks)
         .with_columns(**per)
         .per(*per)
         .sliding(measure, before=max(strategy.warmup for strategy in strategies.values()))
-        .select("price", F.inline(F.array(*offers)))
+        .with_columns(**sides)
+        .transform(lambda rows: rows.select("*", F.posexplode(F.array(*sides)).alias("at", "signal")))
         .where("signal IS NOT NULL")
+        .with_columns(**{name: F.array(*each)[F.col("at")] for name, each in offers.items()})
         .with_columns(cash=F.lit(BREAKOUT.opening_cash), units=F.lit(BREAKOUT.opening_units))
         .per("setting_id")
     )

@@ -51,9 +51,12 @@ def positions(signals: Timeline, rule: ExitRule) -> Timeline:
         .running(tick_no=total(F.lit(1)))
         .pinned()
     )
-    followed = ticks.map_segments(within_own_segment, _ENTRY, _EXIT)
     if ticks.is_cut:
-        followed = _across_segments(followed, ticks, rule)
+        whole = ticks.where(~ticks.cuts.is_long).map_segments(within_own_segment, _ENTRY, _EXIT)
+        begun = ticks.long_keys().map_segments(within_own_segment, _ENTRY, _EXIT)
+        followed = whole.unionByName(_across_segments(begun, ticks, rule).drop("reached"))
+    else:
+        followed = ticks.map_segments(within_own_segment, _ENTRY, _EXIT)
     held = F.col("exit_tick_no") - F.col("tick_no")
     return ticks.with_rows(followed).with_columns(entry_price=F.col("price"), ticks_held=held)
 
@@ -88,7 +91,7 @@ def _across_segments(followed: DataFrame, ticks: Timeline, rule: ExitRule) -> Da
 
     `reached` is the segment that a position has got to, and null once no later one affects it.
     """
-    long_ticks = ticks.cuts.of_long_keys(ticks.rows)
+    long_ticks = ticks.long_keys().rows
     later_ticks = long_ticks.select("series_id", F.col(SEGMENT).alias("reached"), *_EXIT_TICK)
     # One row per segment of a long series, so at most twice `MAX_CUTS`.
     summaries = _segment_summaries(long_ticks, ticks).toArrow()

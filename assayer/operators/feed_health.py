@@ -13,6 +13,9 @@ from assayer.strategy import BREAKOUT, Strategy
 from assayer.timelines import Timeline
 from assayer.timelines.runs import summarise_runs
 
+# In a variant's schema: a quoted key, to be kept, or the precision and scale of a decimal.
+_DIGIT_COUNTS = r"(`[^`]*`)|\(\d+,\d+\)"
+
 
 def health_rollup(polls: DataFrame, feeds: DataFrame) -> DataFrame:
     """Quote polls by outcome for each provider and day, each provider, and in total."""
@@ -105,19 +108,23 @@ def provider_incidents(
 def payload_drift(polls: DataFrame, feeds: DataFrame) -> DataFrame:
     """Which keys and value types each provider sends, two levels deep, and since when.
 
-    A body is reduced to its shape before any shuffle, and equal shapes are counted before they are
-    taken apart into fields.
+    Polls are first counted by feed and layout, so that only one body of each is taken apart.
     """
-    documents = json.with_parsed(polls.where("status = 200"), "body", "document")
-    shapes = (
-        documents.select("series_id", "seq", "ts", _shape(F.col("document")).alias("shape"))
-        .distinct()
-        .groupBy("series_id", "shape")
-        .agg(F.count("*").alias("polls"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    answered = polls.where("status = 200").select("series_id", "seq", "ts", "body").distinct()
+    layout = F.regexp_replace(F.schema_of_variant(json.member("document")), _DIGIT_COUNTS, "$1")
+    layouts = (
+        json.with_document(answered, "body", "document")
+        .groupBy("series_id", layout)
+        .agg(
+            F.count("*").alias("polls"),
+            F.min("ts").alias("first"),
+            F.max("ts").alias("last"),
+            F.min("body").alias("body"),
+        )
     )
     return (
-        _with_provider(shapes, feeds)
-        .select("provider", "series_id", "polls", "first", "last", F.inline("shape"))
+        json.with_document(_with_provider(layouts, feeds), "body", "document")
+        .select("*", F.inline(_fields(json.member("document"))))
         .groupBy("provider", "outer_key", "inner_key", "json_type")
         .agg(
             F.sum("polls").alias("polls"),
@@ -156,10 +163,10 @@ def _with_provider(rows: DataFrame, feeds: DataFrame) -> DataFrame:
     return listed.withColumn("provider", or_unknown("provider"))
 
 
-def _shape(document: Column) -> Column:
+def _fields(document: Column) -> Column:
     """An array of (outer_key, inner_key, json_type); null if the document is no object."""
 
-    def fields(outer: Column) -> Column:
+    def under(outer: Column) -> Column:
         def field(inner_key: Column, value: Column) -> Column:
             return record(outer_key=outer.key, inner_key=inner_key, json_type=json.json_type(value))
 
@@ -168,4 +175,4 @@ def _shape(document: Column) -> Column:
         own = F.array(field(F.lit(None).cast("string"), outer.value))
         return F.concat(own, F.coalesce(inner, F.array()))
 
-    return F.flatten(F.transform(F.map_entries(json.all_members(document)), fields))
+    return F.flatten(F.transform(F.map_entries(json.all_members(document)), under))

@@ -1,5 +1,7 @@
 """Decode stored index responses, which price gold per ounce, into prices per gram."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from assayer.timelines import Timeline
 
 # Where a response holds its rate, the grams in a troy ounce, the gram price that stands in for a
 # failed poll, and the price at which cash is always valued.
-RATE_PATH = "$.bpi.USD.rate_float"
+RATE_PATH = ("bpi", "USD", "rate_float")
 GRAMS_PER_OUNCE = 31.1035
 FALLBACK_PRICE = 155.14
 CASH_PRICE = 1.0
@@ -20,15 +22,15 @@ def per_gram(ounce_rate: ColumnOrName) -> Column:
     return column(ounce_rate) / GRAMS_PER_OUNCE
 
 
-def decode(polls: DataFrame, rate_path: str = RATE_PATH) -> DataFrame:
+def decode(polls: DataFrame, rate_path: Sequence[str] = RATE_PATH) -> DataFrame:
     """Each poll's ounce_rate and gram price, with is_fallback and its cause where it failed.
 
     Only status 200 with a readable rate is good. Works row by row, so also on a stream.
     """
     status = F.col("status")
     rated = (
-        json.with_parsed(polls, "body", "document")
-        .withColumn("rate", F.try_variant_get("document", rate_path, "variant"))
+        json.with_document(polls, "body", "document")
+        .withColumn("rate", json.member("document", *rate_path))
         .select(
             "series_id",
             "seq",

@@ -15,6 +15,7 @@ from assayer.strategy import BREAKOUT, BUY, HISTORY_LIMIT, NEUTRAL_RSI, SELL, TO
 from assayer.timelines import Timeline
 from assayer.timelines.blocks import Block
 from assayer.timelines.decay import DecayingSums
+from assayer.timelines.memory import Memory
 
 # Below this, smoothed volatility is taken for none at all.
 _FLAT_ATR = 1e-12
@@ -87,6 +88,11 @@ def tick_signals(ticks: DataFrame, strategy: Strategy = BREAKOUT) -> Timeline:
     return with_signals(finite_ticks(ticks), strategy)
 
 
+def price_memory(strategy: Strategy) -> Memory:
+    """What a job has to remember of a series to go on signalling in its next run."""
+    return Memory("price", HISTORY_LIMIT, strategy.warmup)
+
+
 def alerts(ticks: DataFrame, feeds: DataFrame, strategy: Strategy = BREAKOUT) -> DataFrame:
     """The ticks that raise a signal, with their series' asset if it is listed."""
     raised = tick_signals(ticks, strategy).where("signal IS NOT NULL")

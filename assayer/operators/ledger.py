@@ -50,8 +50,8 @@ def fills(signals: Timeline, balances: DataFrame) -> Timeline:
 
 def account_ticks(signals: Timeline, balances: DataFrame) -> Timeline:
     """One row per account and tick of its series, with the balances before and after it."""
-    orders = signals.select("signal", "price", "atr").join(balances).per("account_id")
-    return execute(orders, keep=["signal", "price", "atr"])
+    tick = ("ts", "signal", "price", "atr")
+    return execute(signals.select(*tick).join(balances).per("account_id"), keep=tick)
 
 
 def untraded_ticks(signals: Timeline, balances: DataFrame) -> Timeline:

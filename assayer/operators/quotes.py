@@ -38,26 +38,27 @@ def decode(polls: DataFrame, with_changes: bool = False) -> DataFrame:
     fails the whole poll, and then no asset is quoted. `with_changes` adds `<asset>_change`, the
     provider's own 24-hour change. Works row by row, so also on a stream.
     """
-    place = ("series_id", "seq", "ts")
-    fields = ("usd", "usd_24h_change") if with_changes else ("usd",)
-    entries = {asset: F.col("document")[key] for asset, key in ENTRIES.items()}
-    usd = {asset: F.col(f"{asset}_entry.usd") for asset in ENTRIES}
-    is_sound = (
-        entries[asset].isNull()
-        | (F.col(f"{asset}_entry").isNotNull() & (usd[asset].isNull() | F.col(asset).isNotNull()))
-        for asset in ENTRIES
-    )
+
+    def is_sound(asset: str) -> Column:
+        entry = json.member("document", ENTRIES[asset])
+        is_absent = F.col(f"{asset}_value").isNull() & (entry.isNull() | json.is_object(entry))
+        return F.col(asset).isNotNull() | is_absent
+
+    # Any price proves that the body is an object, which spares most polls the closer look.
+    is_object = F.coalesce(*ENTRIES).isNotNull() | json.is_object(json.member("document"))
+    values = {f"{asset}_value": json.member("document", key, "usd") for asset, key in ENTRIES.items()}
     judged = (
-        json.with_object(polls, "body", "document", ENTRIES.values())
-        .withColumns({f"{asset}_entry": json.members(entries[asset], fields) for asset in ENTRIES})
-        .withColumns({asset: json.readable_number(usd[asset]) for asset in ENTRIES})
-        .withColumn("outcome", _outcome(reduce(and_, is_sound, F.col("document").isNotNull())))
+        json.with_document(polls, "body", "document")
+        .withColumns(values)
+        .withColumns({asset: json.readable_number(f"{asset}_value") for asset in ENTRIES})
+        .withColumn("outcome", _outcome(reduce(and_, map(is_sound, ENTRIES), is_object)))
     )
-    values = {asset: F.when(F.col("outcome") == "ok", F.col(asset)) for asset in ENTRIES}
+    quoted = {asset: F.when(F.col("outcome") == "ok", F.col(asset)) for asset in ENTRIES}
     if with_changes:
-        for asset in ENTRIES:
-            values[f"{asset}_change"] = json.strict_number(f"{asset}_entry.usd_24h_change")
-    return judged.select(*place, computed_once(outcome="outcome", **values))
+        for asset, key in ENTRIES.items():
+            change = json.member("document", key, "usd_24h_change")
+            quoted[f"{asset}_change"] = json.strict_number(change)
+    return judged.select("series_id", "seq", "ts", computed_once(outcome="outcome", **quoted))
 
 
 def _outcome(body_is_sound: Column) -> Column:

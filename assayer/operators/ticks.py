@@ -13,12 +13,12 @@ TICK = ("series_id", "seq", "ts", "price")
 
 def finite_ticks(ticks: DataFrame) -> Timeline:
     """The distinct ticks with a finite price, zero and negative ones included, by (ts, seq)."""
-    return Timeline.of(ticks.where(is_finite("price")), measured_on=ticks).distinct()
+    return Timeline.of(ticks.where(is_finite("price"))).distinct()
 
 
 def positive_ticks(ticks: DataFrame) -> Timeline:
     """The distinct ticks with a finite price above 0, by (ts, seq)."""
-    return Timeline.of(ticks.where(is_positive("price")), measured_on=ticks).distinct()
+    return Timeline.of(ticks.where(is_positive("price"))).distinct()
 
 
 def with_earlier_price(ticks: DataFrame, back: int) -> Timeline:

@@ -32,7 +32,7 @@ def ratio_zscores(polls: DataFrame, threshold: float = 2.0) -> DataFrame:
         measured_on=_in_each_role(polls),
     )
     hours = timeline.with_columns(hour=floor_minutes("at", WINDOW_MINUTES)).per("pair", "hour")
-    summed = hours.distinct().pinned().running(
+    summed = hours.distinct().running(
         **{f"{part}_n": _over(part, F.lit(1)) for part in _PARTS},
         **{f"{part}_sum": _over(part, F.col("ratio")) for part in _PARTS},
     )

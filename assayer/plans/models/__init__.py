@@ -2,12 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.models.anomalies import learn_anomalies
-from assayer.models.breakout_success import learn_success
+from assayer.jobs import training
 from assayer.models.feed_bias import fit_feed_bias
-from assayer.models.forecast import learn_forecast
 from assayer.models.garch import fit_garch
-from assayer.models.regimes import learn_regimes
 from assayer.sources.scratch import fresh_folder
 from assayer.sources.tables import Tables
 
@@ -25,21 +22,23 @@ def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed hour's regime, from calm to wild and from choppy to trending."""
-    return learn_regimes(Tables(spark, data_dir)["ticks"], fresh_folder(spark, "regimes"))
+    ticks_path = Tables(spark, data_dir).path("ticks")
+    return training.train_regimes(spark, ticks_path, fresh_folder(spark, "regimes"))
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the next 14 ticks' ATR on the last three days, learnt from the days before."""
-    return learn_forecast(Tables(spark, data_dir)["ticks"], fresh_folder(spark, "forecast"))
+    ticks_path = Tables(spark, data_dir).path("ticks")
+    return training.train_forecast(spark, ticks_path, fresh_folder(spark, "forecast"))
 
 
 def breakout_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each signal of the last three days continues, learnt from the days before."""
-    tables = Tables(spark, data_dir)
-    return learn_success(tables["ticks"], tables["feeds"], fresh_folder(spark, "success"))
+    paths = map(Tables(spark, data_dir).path, ("ticks", "feeds"))
+    return training.train_success(spark, *paths, fresh_folder(spark, "success"))
 
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How implausible each well-formed poll is, and which asset is most to blame."""
-    tables = Tables(spark, data_dir)
-    return learn_anomalies(tables["quote_polls"], tables["feeds"], fresh_folder(spark, "anomalies"))
+    paths = map(Tables(spark, data_dir).path, ("quote_polls", "feeds"))
+    return training.train_anomalies(spark, *paths, fresh_folder(spark, "anomalies"))

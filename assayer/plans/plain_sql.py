@@ -20,10 +20,15 @@ def statement_for(query: Callable) -> str | None:
     name = query.__name__
     if not Path(inspect.getfile(query)).with_name(f"{name}.sql").exists():
         return None
+    return statement_named(name)
+
+
+def statement_named(name: str, source: str = "") -> str:
+    """The statement in the file of this name, with `source` as its `$input`."""
     steps: dict[str, str] = {}
-    _gather(name, "", steps)
+    _gather(name, source, steps)
     named = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
-    return f"WITH {named}\nSELECT * FROM {name}"
+    return f"WITH {named}\nSELECT * FROM {list(steps)[-1]}"
 
 
 def _gather(name: str, source: str, steps: dict[str, str]) -> None:

@@ -12,19 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 from assayer.sources.json_lines import PORTFOLIO_LOG, RATIO_HISTORY
 from assayer.sources.scratch import fresh_folder
 from assayer.sources.tables import Tables
-from assayer.streaming import alerts, bars, collector, portfolios, signals
+from assayer.streaming import alerts, bars, portfolios, quotes, signals
 
 
 def ratio_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratio history, appended as quote responses arrive."""
-    output = _catch_up(spark, data_dir, collector.start_ratio_history, "quote_polls")
+    output = _catch_up(spark, data_dir, quotes.start_ratio_history, "quote_polls")
     return RATIO_HISTORY.read(spark, output)
 
 
 def latest_quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each feed's newest complete quote and health."""
-    output = _catch_up(spark, data_dir, collector.start_latest_quotes, "quote_polls")
-    return collector.latest_quotes_table(spark, output).read().drop("batch")
+    output = _catch_up(spark, data_dir, quotes.start_latest_quotes, "quote_polls")
+    return quotes.read_latest(spark, output)
 
 
 def signal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def portfolio_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bars from arriving ticks that are at most ten minutes late."""
     output = _catch_up(spark, data_dir, bars.start_bars, "ticks")
-    return bars.bars_table(spark, output).read().drop("batch", "day")
+    return bars.read_bars(spark, output)
 
 
 def outage_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,4 +97,5 @@ def tracker_daily_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly tracker once per date, and return each account's stored state."""
     paths = map(Tables(spark, data_dir).path, ("ticks", "accounts"))
     state = nightly.catch_up(spark, *paths, fresh_folder(spark, "nightly"))
-    return state.select("account_id", "cash", "units", "ticks_seen", "last_seq", "recent_prices")
+    named = state.withColumnsRenamed({"seen": "ticks_seen", "recent": "recent_prices"})
+    return named.select("account_id", "cash", "units", "ticks_seen", "last_seq", "recent_prices")

@@ -3,9 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from assayer.sources.folders import Folder, no_rows
+from assayer.sources.folders import Folder
+from assayer.sources.schemas import column_names, no_rows
 
 # ISO 8601 with microseconds, and nulls spelt out. By default Spark would lose both.
 OPTIONS = {
@@ -24,7 +24,7 @@ class LogFormat:
 
     def lines(self, rows: DataFrame) -> DataFrame:
         """Just the log's columns."""
-        return rows.select(*StructType.fromDDL(self.schema).names)
+        return rows.select(*column_names(self.schema))
 
     def append(self, rows: DataFrame, folder: str) -> None:
         """Add one line per row, keeping the lines that are there."""

@@ -3,10 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assayer.sources.schemas import column_names
+from assayer.sources.tables import SCHEMAS, read_table
+
 # The digits that a file's name starts with, as in `1042.jsonl` or `1042-march.jsonl.gz`.
 OWNER_IN_FILE_NAME = r"/(\d+)[^/]*$"
 
 
+def read_lines(spark: SparkSession, path: str, archive: str, from_files: bool) -> DataFrame:
+    """The lines of an archive, from its table or from a folder of text files."""
+    if not from_files:
+        return read_table(spark, path, archive)
+    return read_numbered_lines(spark, path, owner=column_names(SCHEMAS[archive])[0])
+
+
 def read_numbered_lines(
     spark: SparkSession, folder: str, owner: str, owner_pattern: str = OWNER_IN_FILE_NAME
 ) -> DataFrame:

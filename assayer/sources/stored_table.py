@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from assayer.sources.folders import Folder, no_rows
+from assayer.sources.folders import Folder
+from assayer.sources.schemas import column_names, no_rows
 from assayer.sources.scratch import checkpointed
 
 
@@ -31,9 +31,9 @@ class StoredTable:
     partition_by: tuple[str, ...] = ()
 
     @property
-    def columns(self) -> list[str]:
+    def columns(self) -> tuple[str, ...]:
         """The column names in declared order."""
-        return StructType.fromDDL(self.schema).names
+        return column_names(self.schema)
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""

@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from assayer.sources.folders import Folder
+from assayer.sources.schemas import column_names
 
 _POLL = "series_id bigint, seq bigint, ts timestamp_ntz"
 _LEVELS = "array<struct<price: double, qty: double>>"
@@ -32,6 +34,14 @@ SCHEMAS = {
     "portfolio_archive": "account_id bigint, line_no bigint, raw_line string",
 }
 
+# Tables of JSON text, which is small on disk but costly to parse, and what identifies their rows.
+_TEXT_TABLES = {
+    "quote_polls": ("series_id", "seq"),
+    "index_polls": ("series_id", "seq"),
+    "ratio_archive": ("series_id", "line_no"),
+    "portfolio_archive": ("account_id", "line_no"),
+}
+
 
 class SchemaMismatch(ValueError):
     """Stored data lacks a declared column or holds it under another type."""
@@ -39,8 +49,30 @@ class SchemaMismatch(ValueError):
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder with the schema declared for the table `name`."""
-    frame = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return frame.select(*StructType.fromDDL(SCHEMAS[name]).names)
+    scan = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _prepared(scan, scan, name)
+
+
+def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None) -> DataFrame:
+    """The Parquet files that arrive at `path` as a stream, at most `max_files` in a batch."""
+    present = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if Folder(spark, path).is_plain_file():
+        # A file source takes a folder or a pattern, so make a pattern that matches the one file.
+        parent, slash, file_name = path.rpartition("/")
+        path = f"{parent}{slash}{{{file_name}}}"
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _prepared(reader.parquet(path), present, name)
+
+
+def _prepared(rows: DataFrame, scan: DataFrame, name: str) -> DataFrame:
+    """The declared columns. Text in so few splits that most cores would idle is dealt out first."""
+    rows = rows.select(*column_names(SCHEMAS[name]))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if name in _TEXT_TABLES and 2 * scan.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, *_TEXT_TABLES[name])
+    return rows
 
 
 def read_checked_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -59,14 +59,6 @@ class Strategy:
         """How many earlier prices a signal depends on."""
         return max(self.atr_period, self.lookback)
 
-    @property
-    def can_signal(self) -> bool:
-        """False if no prices whatever could raise a signal."""
-        rsi_is_stuck = (
-            self.fixed_rsi is not None and self.rsi_short <= self.fixed_rsi <= self.rsi_long
-        )
-        return not (self.channel_includes_current or rsi_is_stuck)
-
     def watch_only(self) -> "Strategy":
         """The variant that tracks volatility and value but never trades.
 

@@ -73,7 +73,6 @@ def _with_streaks(polls: DataFrame, state: DataFrame) -> DataFrame:
         .join(state.select("series_id", F.struct("seq", "streak").alias("stored")), "left")
         .where("stored IS NULL OR seq > stored.seq")
         .distinct()
-        .pinned()
         .running(place=total(F.lit(1)))
         .running(last_good=highest(F.when(~failed, F.col("place"))).before())
     )

@@ -3,7 +3,7 @@
 Spark's watermark is shared by all keys, so under it a fast feed would make a slow one late.
 """
 
-from pyspark.sql import SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,3 +76,8 @@ def start_bars(
 def bars_table(spark: SparkSession, output: str) -> StoredTable:
     """The table that `start_bars` keeps."""
     return StoredTable(spark, output, _TABLE_SCHEMA, ("series_id", "bar_start"), ("batch",), ("day",))
+
+
+def read_bars(spark: SparkSession, output: str) -> DataFrame:
+    """The current bars in that table, unfinished ones included."""
+    return bars_table(spark, output).read().drop("batch", "day")

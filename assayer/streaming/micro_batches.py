@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from assayer.sources.folders import Folder, no_rows
+from assayer.sources.folders import Folder
+from assayer.sources.schemas import no_rows
 from assayer.sources.stored_table import StoredTable
-from assayer.sources.tables import SCHEMAS
+from assayer.sources.tables import read_stream
 
 
 @dataclass(frozen=True)
@@ -32,14 +32,7 @@ class Pace:
 
     def read(self, spark: SparkSession, path: str, table: str) -> DataFrame:
         """The Parquet files that arrive at `path`, as a stream with the table's declared schema."""
-        if Folder(spark, path).is_plain_file():
-            # A file source takes a folder or a pattern, so make a pattern that matches one file.
-            parent, slash, name = path.rpartition("/")
-            path = f"{parent}{slash}{{{name}}}"
-        reader = spark.readStream.schema(SCHEMAS[table])
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(path).select(*StructType.fromDDL(SCHEMAS[table]).names)
+        return read_stream(spark, path, table, self.max_files)
 
     def writer(self, stream: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
         """A writer with this trigger. Batch numbers tie an output to its checkpoint."""

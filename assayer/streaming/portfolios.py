@@ -29,8 +29,8 @@ def start_portfolio_log(
 
     def step(batch: MicroBatch) -> None:
         accounts = read_table(batch.rows.sparkSession, accounts_path, "accounts")
-        delivery = Delivery.after(batch.state, batch.rows, accounts, strategy, by_arrival=True)
-        traded = ledger.account_ticks(delivery.signals, delivery.trading_balances)
+        delivery = Delivery(batch.state, batch.rows, accounts, strategy, by_arrival=True)
+        traded = ledger.account_ticks(delivery.signals, delivery.balances)
         with cached(traded.rows):
             batch.append(output, lambda path: PORTFOLIO_LOG.append(ledger.log_rows(traded), path))
             batch.save_state(delivery.next_state(traded.rows.where("signal IS NOT NULL")))

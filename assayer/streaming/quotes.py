@@ -64,3 +64,8 @@ def start_latest_quotes(
 def latest_quotes_table(spark: SparkSession, output: str) -> StoredTable:
     """The table that `start_latest_quotes` keeps."""
     return StoredTable(spark, output, _LATEST_SCHEMA, ("series_id",), version=("batch",))
+
+
+def read_latest(spark: SparkSession, output: str) -> DataFrame:
+    """Each feed's current row in that table."""
+    return latest_quotes_table(spark, output).read().drop("batch")

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assayer.functions.numeric import is_finite
 from assayer.operators import ratios
-from assayer.operators.indicators import with_signals
+from assayer.operators.indicators import price_memory, with_signals
 from assayer.operators.ticks import TICK
 from assayer.sources.scratch import cached
 from assayer.sources.tables import SCHEMAS
-from assayer.strategy import BREAKOUT, HISTORY_LIMIT, Strategy
+from assayer.strategy import BREAKOUT, Strategy
 from assayer.streaming.micro_batches import (
     UNTIL_CAUGHT_UP,
     MicroBatch,
@@ -23,12 +23,10 @@ from assayer.streaming.micro_batches import (
     start_steps,
 )
 from assayer.timelines import latest
-from assayer.timelines.memory import Memory
+from assayer.timelines.memory import MEMORY_SCHEMA, Memory
 
-_REMEMBERED = "last_seq bigint, last_ts timestamp_ntz, recent array<double>"
-
-_PRICES = Memory("price", HISTORY_LIMIT)
-_RATIOS = Memory("ratio", ratios.SLOW_POLLS - 1, per=("pair",), carried=("side",))
+_EARLIER_POLLS = ratios.SLOW_POLLS - 1
+_RATIOS = Memory("ratio", _EARLIER_POLLS, _EARLIER_POLLS, per=("pair",), carried=("side",))
 
 
 def start_breakouts(
@@ -40,15 +38,17 @@ def start_breakouts(
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append each arriving tick with its atr, rsi and signal."""
+    memory = price_memory(strategy)
 
     def step(batch: MicroBatch) -> None:
-        prices = _PRICES.resume_by_arrival(batch.state, batch.rows.where(is_finite("price")), batch.rows)
+        usable = batch.rows.where(is_finite("price"))
+        prices = memory.resume_by_arrival(batch.state, usable, batch.rows)
         signals = with_signals(prices, strategy).rows.where("is_new")
         batch.append(output, signals.select(*TICK, "atr", "rsi", "signal").write.parquet)
-        batch.save_state(_PRICES.of(prices))
+        batch.save_state(memory.updated(batch.state, prices))
 
     ticks = pace.read(spark, source, "ticks")
-    return start_steps(ticks, step, f"series_id bigint, {_REMEMBERED}", output, checkpoint, pace)
+    return start_steps(ticks, step, f"series_id bigint, {MEMORY_SCHEMA}", output, checkpoint, pace)
 
 
 def read_breakouts(spark: SparkSession, output: str) -> DataFrame:
@@ -69,10 +69,10 @@ def start_crossovers(
         with cached(sided.rows):
             turns = sided.rows.where("signal <> previous")
             batch.append(output, turns.select(*ratios.CROSSOVER).write.parquet)
-            batch.save_state(_RATIOS.of(sided))
+            batch.save_state(_RATIOS.updated(batch.state, sided))
 
     polls = pace.read(spark, source, "quote_polls")
-    state_schema = f"series_id bigint, pair string, {_REMEMBERED}, side string"
+    state_schema = f"series_id bigint, pair string, {MEMORY_SCHEMA}, side string"
     return start_steps(polls, step, state_schema, output, checkpoint, pace)
 
 

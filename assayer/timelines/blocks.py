@@ -1,11 +1,10 @@
 """Hand sorted Arrow batches to NumPy kernels as blocks of whole segments."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 
 @dataclass(frozen=True)
@@ -49,34 +48,28 @@ def with_arrays(table: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
     return pa.table(dict(zip(table.column_names, table.columns)) | columns)
 
 
-def whole_segments(batches: Iterable[pa.RecordBatch], group: Sequence[str]) -> Iterator[Block]:
-    """Regroup batches sorted by `group`. A block holds at most a batch plus one segment."""
+def whole_segments(batches: Iterable[pa.RecordBatch], opens: str) -> Iterator[Block]:
+    """Regroup batches in which the column `opens` marks the first row of each segment.
+
+    A block holds at most one batch plus one segment.
+    """
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        if held and _last_group(batch, group) != _last_group(held[-1], group):
-            tail_start = int(_group_starts(batch, group)[-1])
-            yield _block([*held, batch.slice(0, tail_start)], group)
-            held, batch = [], batch.slice(tail_start)
-        held.append(batch)
+        starts = _marked(batch[opens])
+        if held and starts.size:
+            yield _block([*held, batch.slice(0, starts[-1])], opens)
+            held = [batch.slice(starts[-1])]
+        elif batch.num_rows:
+            held.append(batch)
     if held:
-        yield _block(held, group)
+        yield _block(held, opens)
 
 
-def _block(batches: list[pa.RecordBatch], group: Sequence[str]) -> Block:
+def _block(batches: list[pa.RecordBatch], opens: str) -> Block:
     table = pa.Table.from_batches(batches).combine_chunks()
-    starts = _group_starts(table, group)
-    return Block(table, starts, np.append(starts[1:], table.num_rows))
-
-
-def _last_group(batch: pa.RecordBatch, group: Sequence[str]) -> list[pa.Scalar]:
-    return [batch[name][-1] for name in group]
+    starts = _marked(table[opens])
+    return Block(table.drop_columns(opens), starts, np.append(starts[1:], table.num_rows))
 
 
-def _group_starts(rows: pa.Table | pa.RecordBatch, group: Sequence[str]) -> np.ndarray:
-    opens = np.zeros(rows.num_rows, dtype=bool)
-    opens[0] = True
-    for name in group:
-        opens[1:] |= pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False)
-    return np.flatnonzero(opens)
+def _marked(flags: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.flatnonzero(flags.to_numpy(zero_copy_only=False))

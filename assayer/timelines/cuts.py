@@ -7,20 +7,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import computed_once
 
 SEGMENT = "segment"
 
-SEGMENT_ROWS_SETTING = "spark.assayer.segmentRows"
-DEFAULT_SEGMENT_ROWS = 100_000
+# A key with more rows than this is cut. For a shorter one, that would cost more than it saves.
+KEY_ROWS_SETTING = "spark.assayer.maxKeyRows"
+DEFAULT_KEY_ROWS = 600_000
 
-# The cuts are broadcast, so their number has a limit: beyond it, segments get longer instead.
+# The cuts are broadcast, so their number has a limit. Beyond it, segments get longer instead.
 MAX_CUTS = 200_000
 
-_SAMPLES_PER_SEGMENT = 48
+# A key at the limit has this many sampled rows. Segments are shorter, so that tasks balance out.
+_SAMPLES_AT_LIMIT = 192
+_SEGMENTS_AT_LIMIT = 6
 _SEED = 1
 
 
@@ -30,6 +33,7 @@ class Cuts:
 
     Attributes:
         table: the long keys with their sorted `cuts`, at most `MAX_CUTS` in all.
+        is_long: a test on the key columns alone, which Spark can push all the way to a scan.
         most: the greatest number of cuts of one key.
         has_pile: whether the copies of a single row fill more than a segment.
     """
@@ -37,6 +41,7 @@ class Cuts:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     table: DataFrame
+    is_long: Column
     most: int
     has_pile: bool
 
@@ -52,59 +57,62 @@ class Cuts:
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every segment of its key, so that a join can spread over them."""
         last = F.coalesce(F.array_size("cuts"), F.lit(0))
-        segments = F.explode(F.sequence(F.lit(0), last)).alias(SEGMENT)
-        return self._beside_cuts(rows).select(*rows.columns, segments)
-
-    def of_long_keys(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key has more than one segment."""
-        return rows.join(F.broadcast(self.table.select(*self.keys)), list(self.keys), "left_semi")
+        counted = self._beside_cuts(rows).select(*rows.columns, last.alias(SEGMENT))
+        return counted.withColumn(SEGMENT, F.explode(F.sequence(F.lit(0), SEGMENT)))
 
     def _beside_cuts(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self.table), list(self.keys), "left")
 
 
 def fits_one_task(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether no key has much more than one segment's worth of rows."""
-    return _long_key_samples(rows, keys).isEmpty()
+    """Whether, going by a sample, no key has more rows than the limit."""
+    return _long_keys(rows, keys, *_sampling(rows)).isEmpty()
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Cut long keys at evenly spaced positions of a sample; None if no key is long."""
-    if fits_one_task(rows, keys):
-        return None
-    rate, step = _sampling(rows)
-    sampled = _long_key_samples(rows, keys).agg(F.sum("count")).first()[0] or 1
-    rate *= min(1.0, MAX_CUTS / 2 * step / sampled)
-
-    positions = rows.select(*keys, F.struct(*order).alias("position")).sample(rate, _SEED)
+    """Cut the long keys at evenly spaced positions of a sample; None if no key is long."""
+    rate, limit = _sampling(rows)
+    step = max(limit // _SEGMENTS_AT_LIMIT, 1)
+    budget = MAX_CUTS // 2 * step
+    while True:
+        long_keys = dict(_long_keys(rows, keys, rate, limit).take(budget // limit + 1))
+        if not long_keys:
+            return None
+        if sum(long_keys.values()) <= budget:
+            break
+        rate *= min(0.5, 0.9 * budget / sum(long_keys.values()))
+
+    is_long = F.xxhash64(*keys).isin(list(long_keys))
+    positions = rows.where(is_long).select(*keys, F.struct(*order).alias("position"))
     passed = F.row_number().over(Window.partitionBy(*keys).orderBy("position")) - 1
     table = (
-        positions.withColumn("passed", passed)
+        positions.sample(rate, _SEED)
+        .withColumn("passed", passed)
         .where((F.col("passed") > 0) & (F.col("passed") % step == 0))
+        .limit(MAX_CUTS)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("position")).alias("cuts"), F.count("*").alias("picked"))
     )
+    # Fixed here, because a sample drawn again after a lost executor could cut elsewhere.
     found = table.toArrow()
     sizes = pc.list_value_length(found["cuts"]).to_numpy()
     if not sizes.size:
         return None
-    if sizes.sum() > MAX_CUTS:
-        raise RuntimeError(f"{sizes.sum()} cuts: the input grew while it was being measured")
     fixed = rows.sparkSession.createDataFrame(found, table.schema).drop("picked")
     has_pile = bool((sizes < found["picked"].to_numpy()).any())
-    return Cuts(tuple(keys), tuple(order), fixed, int(sizes.max()), has_pile)
+    return Cuts(tuple(keys), tuple(order), fixed, is_long, int(sizes.max()), has_pile)
 
 
 def _sampling(rows: DataFrame) -> tuple[float, int]:
-    """The share of rows to sample, and how many sampled rows then stand for one segment."""
-    segment_rows = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-    if segment_rows < 1:
-        raise ValueError(f"{SEGMENT_ROWS_SETTING} must be at least 1, not {segment_rows}")
-    step = min(_SAMPLES_PER_SEGMENT, segment_rows)
-    return step / segment_rows, step
-
-
-def _long_key_samples(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    rate, step = _sampling(rows)
-    counts = rows.select(*keys).sample(rate, _SEED).groupBy(*keys).count()
-    return counts.where(F.col("count") > step)
+    """The share of rows to sample, and how many sampled rows then stand for a key at the limit."""
+    key_rows = int(rows.sparkSession.conf.get(KEY_ROWS_SETTING, str(DEFAULT_KEY_ROWS)))
+    if key_rows < 1:
+        raise ValueError(f"{KEY_ROWS_SETTING} must be at least 1, not {key_rows}")
+    limit = min(_SAMPLES_AT_LIMIT, key_rows)
+    return limit / key_rows, limit
+
+
+def _long_keys(rows: DataFrame, keys: Sequence[str], rate: float, limit: int) -> DataFrame:
+    """The hash of each key with more than `limit` sampled rows, and their number."""
+    counts = rows.select(*keys).sample(rate, _SEED).groupBy(F.xxhash64(*keys)).count()
+    return counts.where(F.col("count") > limit)

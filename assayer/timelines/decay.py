@@ -27,10 +27,11 @@ class DecayingSums:
         if not timeline.is_cut:
             return timeline
         timeline = timeline.pinned()
-        long_keys = timeline.transform(timeline.cuts.of_long_keys)
-        ends = long_keys.map_segments(self._from_zero, [], f"length long, {self._declare('own')}")
+        ends = timeline.long_keys().map_segments(
+            self._from_zero, [], f"length long, {self._declare('own')}"
+        )
         inherited = Timeline(ends, timeline.keys, (SEGMENT,)).map_segments(
-            self._hand_on, [], self._declare("inherited")
+            self._hand_on, [SEGMENT], self._declare("inherited")
         )
 
         def attach(rows: DataFrame) -> DataFrame:

@@ -2,45 +2,35 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.timelines.scans import highest
+from assayer.timelines.scans import highest, total
 from assayer.timelines.timeline import BY_ARRIVAL, BY_TIME, Timeline
 
+MEMORY_SCHEMA = "seen bigint, last_seq bigint, last_ts timestamp_ntz, recent array<double>"
+
 
 @dataclass(frozen=True)
 class Memory:
     """What to keep of each series between runs.
 
-    A memory has one row per key, with last_seq, last_ts, `recent` (the last values, oldest first)
-    and the `carried` columns of the last row.
+    A stored row has the columns of `MEMORY_SCHEMA`: the number of rows seen, the last one's place,
+    and the most recent values, oldest first. It also has the `carried` columns of that last row.
 
     Attributes:
         value: the column whose values are kept.
-        length: how many of them at most.
+        length: how many of them are kept at most.
+        reach: how many of them a new row looks back on.
         per: further keys within a series.
     """
 
     value: str
     length: int
+    reach: int
     per: tuple[str, ...] = ()
     carried: tuple[str, ...] = ()
 
-    def of(self, timeline: Timeline) -> DataFrame:
-        """The memory that a timeline leaves."""
-        oldest_first = F.sort_array(F.collect_list(F.struct("age", self.value)), asc=False)
-        return (
-            timeline.last(self.length)
-            .groupBy(*timeline.keys)
-            .agg(
-                F.min_by("seq", "age").alias("last_seq"),
-                F.min_by("ts", "age").alias("last_ts"),
-                oldest_first[self.value].alias("recent"),
-                *(F.min_by(name, "age").alias(name) for name in self.carried),
-            )
-        )
-
     def resume_by_time(self, stored: DataFrame, rows: DataFrame, polls: DataFrame) -> Timeline:
         """The remembered values, then the distinct new rows by (ts, seq); `is_new` tells which.
 
@@ -58,19 +48,41 @@ class Memory:
         )
         return seen.with_rows(seen.rows.drop("seen_seq", "seen_ts")).pinned()
 
+    def updated(self, stored: DataFrame, resumed: Timeline, how: str = "full") -> DataFrame:
+        """The stored rows with the timeline's new rows remembered; `how` is the join's type."""
+        new = resumed.where("is_new").running(seen=total(F.lit(1))).last(self.length)
+        newest = {"last_seq": "seq", "last_ts": "ts", **{name: name for name in self.carried}}
+        added = F.struct(
+            F.max("seen").alias("seen"),
+            F.sort_array(F.collect_list(F.struct("age", self.value)), asc=False).alias("rows"),
+            *(F.min_by(source, "age").alias(name) for name, source in newest.items()),
+        )
+        additions = new.groupBy(*resumed.keys).agg(added.alias("added"))
+        recent = F.concat(_or_empty("recent"), _or_empty(f"added.rows.{self.value}"))
+        memory = {
+            "seen": F.coalesce("seen", F.lit(0)) + F.coalesce("added.seen", F.lit(0)),
+            "recent": F.reverse(F.slice(F.reverse(recent), 1, self.length)),
+            **{name: F.coalesce(f"added.{name}", name) for name in newest},
+        }
+        return stored.join(additions, list(resumed.keys), how).withColumns(memory).drop("added")
+
     def _resume(
         self, stored: DataFrame, rows: DataFrame, polls: DataFrame, order: tuple[str, ...]
     ) -> Timeline:
-        values = stored.select("*", F.posexplode(F.reverse("recent")).alias("age", self.value))
-        remembered = values.select(
+        in_reach = F.slice(F.reverse("recent"), 1, self.reach)
+        remembered = stored.select("*", F.posexplode(in_reach).alias("age", self.value)).select(
             "series_id",
             *self.per,
             F.lit(False).alias("is_new"),
             F.col("last_ts").alias("ts"),
             (F.col("last_seq") - F.col("age")).alias("seq"),
             self.value,
-            *(F.when(F.col("age") == 0, F.col(name)).alias(name) for name in self.carried),
+            *self.carried,
         )
         rows, polls = (frame.withColumn("is_new", F.lit(True)) for frame in (rows, polls))
         merged = rows.unionByName(remembered, allowMissingColumns=True)
         return Timeline.of(merged, order=("is_new", *order), measured_on=polls).per(*self.per)
+
+
+def _or_empty(values: str) -> Column:
+    return F.coalesce(values, F.array())

@@ -10,7 +10,6 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,19 +51,22 @@ class Relay:
         if not timeline.is_cut:
             return timeline
         timeline = timeline.pinned()
-        work = timeline.transform(timeline.cuts.of_long_keys)
+        work = timeline.long_keys()
         if moves_state:
             stand_ins = work.rows.where(f"NOT ({moves_state})").dropDuplicates(list(work.group))
             work = work.transform(lambda rows: rows.where(moves_state).unionByName(stand_ins))
-        guessed = work = work.pinned()
-        for passes in count(1):
+        guessed = work = work.transform(checkpointed)
+        for passes in range(1, timeline.cuts.most + 3):
             summaries = guessed.map_segments(self.summarise, self.state, self.summary)
             walk = Timeline(summaries, timeline.keys, (SEGMENT,))
-            openings = checkpointed(walk.map_segments(self._walk, self.state, "moved boolean"))
+            openings = checkpointed(
+                walk.map_segments(self._walk, [SEGMENT, *self.state], "moved boolean")
+            )
             if openings.where("moved").isEmpty():
                 _log.info("opening %s settled in %d passes", ", ".join(self.state), passes)
                 return self._opened_with(timeline, openings)
             guessed = self._opened_with(work, openings)
+        raise RuntimeError("the fold did not settle within one pass per segment")
 
     def _opened_with(self, timeline: Timeline, openings: DataFrame) -> Timeline:
         opening = openings.select(*timeline.group, F.struct(*self.state).alias("opening"))

@@ -46,11 +46,12 @@ class Timeline:
     ) -> "Timeline":
         """Measure the keys, which runs a small job, and cut the long ones.
 
-        `measured_on` may name rows that are cheaper to scan and have about the same keys and
-        positions, such as the responses that `rows` is decoded from.
+        For rows that are costly to compute, `measured_on` names cheaper ones with about the same
+        keys and positions, such as the responses that they are decoded from.
         """
         cuts = find_cuts(rows if measured_on is None else measured_on, keys, order)
-        return cls(cuts.assign(rows) if cuts else rows, tuple(keys), tuple(order), cuts)
+        timeline = cls(cuts.assign(rows) if cuts else rows, tuple(keys), tuple(order), cuts)
+        return timeline if measured_on is None else timeline.pinned()
 
     @property
     def is_cut(self) -> bool:
@@ -80,7 +81,9 @@ class Timeline:
 
     def select(self, *columns: ColumnOrName) -> "Timeline":
         """Keep these columns, beside those that place a row."""
-        return self.with_rows(self.rows.select(*self.group, *self.order, *columns))
+        place = (*self.group, *self.order)
+        others = (item for item in columns if not (isinstance(item, str) and item in place))
+        return self.with_rows(self.rows.select(*place, *others))
 
     def per(self, *keys: str) -> "Timeline":
         """Treat the rows as a separate sequence for each value of these further keys."""
@@ -90,9 +93,16 @@ class Timeline:
         """Order rows that share a position by these further columns."""
         return replace(self, order=(*self.order, *order))
 
+    def long_keys(self) -> "Timeline":
+        """Only the keys that are cut."""
+        return self.where(self.cuts.is_long)
+
     def pinned(self) -> "Timeline":
-        """Store costly rows if they are cut, since handing values across cuts reads them twice."""
-        return self.transform(checkpointed) if self.is_cut else self
+        """Store the rows of long keys if they are costly, as crossing a cut reads them again."""
+        if not self.is_cut:
+            return self
+        stored = checkpointed(self.long_keys().rows)
+        return self.with_rows(self.rows.where(~self.cuts.is_long).unionByName(stored))
 
     def without_piles(self) -> "Timeline":
         """Merge copies before the shuffle if one row has too many for a task; else do nothing."""
@@ -143,8 +153,8 @@ class Timeline:
             return self.with_columns(**own)
         position = F.struct(*self.order)
         summaries = (
-            self.cuts.of_long_keys(self.rows)
-            .groupBy(*self.group)
+            self.long_keys()
+            .rows.groupBy(*self.group)
             .agg(*(scan.of_segment(position).alias(name) for name, scan in scans.items()))
         )
         passed = (
@@ -172,15 +182,18 @@ class Timeline:
         known = self.rows.schema
         kept = [known[name] for name in dict.fromkeys([*self.group, *keep])]
         schema = StructType([*kept, *StructType.fromDDL(add)]).toNullable()
-        arrow_schema, group = to_arrow_schema(schema), self.group
+        arrow_schema = to_arrow_schema(schema)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in whole_segments(batches, group):
+            for block in whole_segments(batches, "_opens"):
                 result = kernel(block).select(arrow_schema.names).cast(arrow_schema)
                 yield from result.to_batches(max_chunksize=2**16)
 
-        ordered = self.rows.repartition(*group).sortWithinPartitions(*group, *self.order)
-        return ordered.mapInArrow(run, schema)
+        # The window is what guarantees whole segments. A repartition alone may be optimized away,
+        # after which adaptive execution is free to read the shuffle below it in any other layout.
+        opens = F.row_number().over(self._window(self.group, self.order)) == 1
+        marked = self.rows.repartition(*self.group).withColumn("_opens", opens)
+        return marked.sortWithinPartitions(*self.group, *self.order).mapInArrow(run, schema)
 
     def _lent(self, count: int, forward: bool) -> DataFrame:
         """Copies of the rows near each cut, moved into the segments that have them in reach.
@@ -188,7 +201,7 @@ class Timeline:
         Only the `count` rows at the edge of each segment can be in reach of another, and a row is
         needed by exactly the other segments that occur among the next `count` such rows.
         """
-        edges = self._edge(self.cuts.of_long_keys(self.rows), count, at_end=forward)
+        edges = self._edge(self.long_keys().rows, count, at_end=forward)
         reach = self._window(self.keys, self.order, descending=not forward).rowsBetween(1, count)
         borrowers = F.array_remove(F.collect_set(SEGMENT).over(reach), F.col(SEGMENT))
         lent = edges.withColumn(SEGMENT, borrowers).withColumn(SEGMENT, F.explode(SEGMENT))
