@@ -110,7 +110,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     name, kind, default = parameter.name, parameter.annotation, parameter.default
     if kind in _FIELDS:
         for field, parse in _FIELDS[kind].items():
-            command.add_argument(_flag(field), type=parse, help=f"default {getattr(default, field)}")
+            command.add_argument(
+                _flag(field), type=parse, help=f"default {getattr(default, field)}"
+            )
     elif name == "name":
         command.add_argument(name, choices=all_queries(), metavar=name)
     elif default is parameter.empty:

@@ -9,5 +9,6 @@ from assayer.sources.tables import read_table
 
 def collect_history(spark: SparkSession, polls_path: str, history_folder: str) -> DataFrame:
     """Append one JSON line per quote response to the history, and return all of it as read back."""
-    RATIO_HISTORY.append(ratio_history(read_table(spark, polls_path, "quote_polls")), history_folder)
+    polls = read_table(spark, polls_path, "quote_polls")
+    RATIO_HISTORY.append(ratio_history(polls), history_folder)
     return RATIO_HISTORY.read(spark, history_folder)

@@ -52,7 +52,9 @@ def _report(raw: DataFrame, judged: DataFrame) -> DataFrame:
     kept = judged.groupBy("series_id", "day").agg(
         F.count("*").alias("kept"), *(F.count_if(test).alias(name) for name, test in counts.items())
     )
-    received = raw.groupBy("series_id", day_of("ts").alias("day")).agg(F.count("*").alias("received"))
+    received = raw.groupBy("series_id", day_of("ts").alias("day")).agg(
+        F.count("*").alias("received")
+    )
     return received.join(kept, ["series_id", "day"]).select(
         "series_id", "day", "received", F.expr("received - kept").alias("repeats"), *counts
     )

@@ -36,7 +36,7 @@ def store_on_time_signals(
 def repair_late_ticks(
     spark: SparkSession, ticks_path: str, table_path: str, strategy: Strategy = BREAKOUT
 ) -> DataFrame:
-    """Upsert the late ticks and those that look back on one; return them with old and new values."""
+    """Upsert the late ticks and those that look back on one; return their old and new values."""
 
     def recompute(rows: DataFrame, window: WindowSpec) -> DataFrame:
         sees_late = F.max("is_late").over(window.rowsBetween(-strategy.warmup, 0))

@@ -37,7 +37,8 @@ def run_day(
 
     # A plain range on ts lets the scan skip the row groups of other dates.
     start, end = (F.lit(edge).cast("timestamp_ntz") for edge in (day, day + timedelta(days=1)))
-    ticks = read_table(spark, ticks_path, "ticks").where((F.col("ts") >= start) & (F.col("ts") < end))
+    on_day = (F.col("ts") >= start) & (F.col("ts") < end)
+    ticks = read_table(spark, ticks_path, "ticks").where(on_day)
     accounts = read_table(spark, accounts_path, "accounts")
     delivery = Delivery(read_state(spark, output_folder), ticks, accounts, strategy)
 

@@ -46,7 +46,7 @@ def train_success(
     output_folder: str,
     strategy: Strategy = BREAKOUT,
 ) -> DataFrame:
-    """Learn from the signals judged before the test days which ones win, and score those on them."""
+    """Learn which signals win from those judged before the test days, and score the later ones."""
     ticks, feeds = read_table(spark, ticks_path, "ticks"), read_table(spark, feeds_path, "feeds")
     start = holdout_start(ticks)
     signals = breakout_success.examples(ticks, feeds, strategy)

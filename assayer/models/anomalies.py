@@ -42,7 +42,9 @@ class AnomalyModel:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add score, is_anomaly and the `suspect` asset to rows of `deviations`."""
-        standard = [F.coalesce(F.col(a) / scale, F.lit(0.0)) for a, scale in zip(ASSETS, self.scales)]
+        standard = [
+            F.coalesce(F.col(a) / scale, F.lit(0.0)) for a, scale in zip(ASSETS, self.scales)
+        ]
         case = sum(F.col(a).isNotNull().cast("int") * 2**bit for bit, a in enumerate(ASSETS))
         precision = F.from_json(F.lit(json.dumps(self._precisions())), "array<array<double>>")[case]
         products = (first * second for first, second in product(standard, repeat=2))

@@ -93,7 +93,9 @@ def examples(ticks: DataFrame, feeds: DataFrame, strategy: Strategy = BREAKOUT)
 def fit(training: DataFrame) -> SuccessModel:
     """Fit the model to judged `examples`."""
     wins, losses = (F.count_if(F.col("won") == won) + _PRIOR_WEIGHT / 2 for won in (True, False))
-    by_asset = training.groupBy("asset").agg(F.ln(wins / losses).alias("odds"), F.count("*").alias("n"))
+    by_asset = training.groupBy("asset").agg(
+        F.ln(wins / losses).alias("odds"), F.count("*").alias("n")
+    )
     commonest = by_asset.orderBy(F.desc("n"), "asset").take(_MAX_ASSETS)
     odds = {row.asset: row.odds for row in commonest}
     linear = fit_logistic(training.withColumn("asset_odds", _look_up(odds)), FEATURES, F.col("won"))
@@ -104,7 +106,9 @@ def report(tested: DataFrame) -> SuccessReport:
     """How well the probabilities of judged examples tell wins from losses."""
     scored = tested.select("probability", F.col("won").cast("double").alias("label"))
     favoured = F.when(F.col("probability") > 0.5, F.col("label"))
-    count, hit_rate, favoured_rate = scored.agg(F.count("*"), F.avg("label"), F.avg(favoured)).first()
+    count, hit_rate, favoured_rate = scored.agg(
+        F.count("*"), F.avg("label"), F.avg(favoured)
+    ).first()
     area = None
     if count and 0 < hit_rate < 1:
         area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)

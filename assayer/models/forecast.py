@@ -29,7 +29,7 @@ class ForecastReport:
 
 
 def examples(ticks: DataFrame, period: int = BREAKOUT.atr_period) -> DataFrame:
-    """Each tick with an ATR above 0: its `FEATURES`, and next_atr and next_ts once they are known."""
+    """Each tick with an ATR above 0: its `FEATURES`, and next_atr and next_ts once known."""
 
     def measure(rows: DataFrame, window: WindowSpec) -> DataFrame:
         recent = window.rowsBetween(1 - period, 0)
@@ -44,7 +44,9 @@ def examples(ticks: DataFrame, period: int = BREAKOUT.atr_period) -> DataFrame:
                     "recent_moves": F.count("log_move").over(recent),
                 }
             )
-            .withColumns({f"next_{name}": F.lead(name, period).over(window) for name in ("atr", "ts")})
+            .withColumns(
+                {f"next_{name}": F.lead(name, period).over(window) for name in ("atr", "ts")}
+            )
         )
 
     measured = (

@@ -49,7 +49,7 @@ def fit_garch(ticks: DataFrame, min_samples: int = 100) -> DataFrame:
 
 
 def _try_weights(block: Block) -> pa.Table:
-    """Each segment's share of the loss per pair of weights; just the best if it is a whole series."""
+    """Each segment's share of the loss per pair of weights; for a whole series, the best."""
     base, square = block["base_variance"], block["square"]
     samples, last = block["samples"][block.starts], block.ends - 1
     weights, losses, forecasts = [], [], []

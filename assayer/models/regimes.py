@@ -41,7 +41,9 @@ class RegimeModel:
         """The number, from 1, of the nearest centre."""
         point = self.scaled()
         choices = (
-            record(distance=sum((x - at) ** 2 for x, at in zip(point, centre)), regime=F.lit(number))
+            record(
+                distance=sum((x - at) ** 2 for x, at in zip(point, centre)), regime=F.lit(number)
+            )
             for number, centre in enumerate(self.centres, start=1)
         )
         return F.array_min(F.array(*choices)).regime
@@ -85,7 +87,8 @@ def fit(hours: DataFrame, regimes: int = 4) -> RegimeModel:
 
     model = RegimeModel(means.tolist(), deviations.tolist(), centres.tolist())
     for _ in range(_MAX_PASSES):
-        for regime, *centre in hours.groupBy(model.regime()).agg(*map(F.avg, model.scaled())).collect():
+        regime_means = hours.groupBy(model.regime()).agg(*map(F.avg, model.scaled()))
+        for regime, *centre in regime_means.collect():
             centres[regime - 1] = np.round(centre, 9)
         shift = np.abs(centres - model.centres).max()
         model = replace(model, centres=centres.tolist())

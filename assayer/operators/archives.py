@@ -90,7 +90,7 @@ def ratio_lines(lines: DataFrame) -> DataFrame:
 
 
 def portfolio_lines(lines: DataFrame, accounts: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Parsed log lines with their account's series_id, and the local time moved to UTC as utc_ts."""
+    """Parsed log lines with their account's series_id and their UTC time, utc_ts."""
     clocks = accounts.select("account_id", "series_id").join(
         feeds.select("series_id", "utc_offset_minutes"), "series_id", "left"
     )

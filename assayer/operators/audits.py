@@ -64,7 +64,9 @@ def bookkeeping_findings(lines: DataFrame) -> DataFrame:
 def restarts(lines: DataFrame) -> DataFrame:
     """One row per run of a tracker. A restart shows as an ATR of 0 although the price moved."""
     previous = F.col("previous")
-    was_reset = (F.col("atr") == 0) & (previous.atr > 0) & (previous.kau_price != F.col("kau_price"))
+    was_reset = (F.col("atr") == 0) & (previous.atr > 0) & (
+        previous.kau_price != F.col("kau_price")
+    )
     starts = F.when(previous.isNull() | was_reset, 1)
     numbered = _with_previous_line(lines, "atr", "kau_price").running(run_no=total(starts))
     return numbered.rows.groupBy("account_id", F.col("run_no").cast("int").alias("run_no")).agg(
@@ -87,7 +89,9 @@ def align(
     within_seconds: int = 120,
 ) -> DataFrame:
     """Revalue each log line at the history line of its feed that is nearest in time."""
-    logged = portfolio_lines(portfolio_archive, accounts, feeds).dropna(subset=["series_id", "utc_ts"])
+    logged = portfolio_lines(portfolio_archive, accounts, feeds).dropna(
+        subset=["series_id", "utc_ts"]
+    )
     quote = F.struct("line_no", "timestamp", "kau_usd", "c1usd_usd")
     quoted = (
         RATIO_LINES.valid(ratio_archive)

@@ -128,7 +128,9 @@ def _trade(ticks: DataFrame, strategies: dict[int, Strategy], per: dict[str, Col
         .per(*per)
         .sliding(measure, before=max(strategy.warmup for strategy in strategies.values()))
         .with_columns(**sides)
-        .transform(lambda rows: rows.select("*", F.posexplode(F.array(*sides)).alias("at", "signal")))
+        .transform(
+            lambda rows: rows.select("*", F.posexplode(F.array(*sides)).alias("at", "signal"))
+        )
         .where("signal IS NOT NULL")
         .with_columns(**{name: F.array(*each)[F.col("at")] for name, each in offers.items()})
         .with_columns(cash=F.lit(BREAKOUT.opening_cash), units=F.lit(BREAKOUT.opening_units))

@@ -30,7 +30,9 @@ def overlay(quote_polls: DataFrame, snapshots: DataFrame) -> DataFrame:
             levels.depth("asks").alias("ask_qty"),
         )
 
-    matched = asof_join(Polled(quote_polls, gold_ratios), Polled(snapshots, outlines), FRESH_SECONDS)
+    matched = asof_join(
+        Polled(quote_polls, gold_ratios), Polled(snapshots, outlines), FRESH_SECONDS
+    )
     return matched.rows.select(
         *_PLACE,
         "kvt_kau_ratio",
@@ -66,7 +68,9 @@ def slippage(
     )
 
 
-def cross_feed_arbitrage(snapshots: DataFrame, feeds: DataFrame, slot_minutes: int = 5) -> DataFrame:
+def cross_feed_arbitrage(
+    snapshots: DataFrame, feeds: DataFrame, slot_minutes: int = 5
+) -> DataFrame:
     """The slots in which an asset's best bid is above the best ask of any other feed.
 
     The best bidder can own only one of the two best asks, so two offers per side settle a slot and

@@ -38,7 +38,7 @@ def gold_premium(quote_polls: DataFrame, index_polls: DataFrame) -> DataFrame:
 
 
 def source_failover(index_polls: DataFrame, quote_polls: DataFrame) -> DataFrame:
-    """A price for every index poll: its own, a fresh token quote, the last good one, or a constant."""
+    """A price per index poll: its own, a fresh token quote, the last good one, or a constant."""
 
     def own_prices(polls: DataFrame) -> DataFrame:
         return index_prices.decode(polls).select("series_id", "seq", "ts", "price", "is_fallback")

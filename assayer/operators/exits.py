@@ -95,7 +95,9 @@ def _across_segments(followed: DataFrame, ticks: Timeline, rule: ExitRule) -> Da
     later_ticks = long_ticks.select("series_id", F.col(SEGMENT).alias("reached"), *_EXIT_TICK)
     # One row per segment of a long series, so at most twice `MAX_CUTS`.
     summaries = _segment_summaries(long_ticks, ticks).toArrow()
-    skip_ahead = partial(_skip_quiet, ticks.rows.sparkSession.sparkContext.broadcast(summaries), rule)
+    skip_ahead = partial(
+        _skip_quiet, ticks.rows.sparkSession.sparkContext.broadcast(summaries), rule
+    )
     followed = followed.withColumn("reached", F.col(SEGMENT))
     schema = followed.schema
 

@@ -136,7 +136,7 @@ def payload_drift(polls: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def fallback_signal_impact(index_polls: DataFrame, strategy: Strategy = BREAKOUT) -> DataFrame:
-    """Per series, the signals with and without the fallback price, and how many it makes or hides."""
+    """Each series' signals with and without the fallback price, and those it makes or hides."""
     raw = with_signals(index_prices.price_timeline(index_polls), strategy)
     # Keyed by is_fallback too, the good polls form a sequence of their own on the same rows.
     apart = raw.select("price", "is_fallback", F.col("signal").alias("raw")).per("is_fallback")

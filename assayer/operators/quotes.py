@@ -46,7 +46,9 @@ def decode(polls: DataFrame, with_changes: bool = False) -> DataFrame:
 
     # Any price proves that the body is an object, which spares most polls the closer look.
     is_object = F.coalesce(*ENTRIES).isNotNull() | json.is_object(json.member("document"))
-    values = {f"{asset}_value": json.member("document", key, "usd") for asset, key in ENTRIES.items()}
+    values = {
+        f"{asset}_value": json.member("document", key, "usd") for asset, key in ENTRIES.items()
+    }
     judged = (
         json.with_document(polls, "body", "document")
         .withColumns(values)

@@ -25,7 +25,7 @@ _PARTS = ("head", "tail")
 
 
 def ratio_zscores(polls: DataFrame, threshold: float = 2.0) -> DataFrame:
-    """The polls whose ratio lies more than `threshold` deviations from the mean of its last hour."""
+    """The polls whose ratio lies over `threshold` deviations from its last hour's mean."""
     timeline = Timeline.of(
         _in_each_role(pair_ratios(polls)),
         order=("at", "role", "seq"),

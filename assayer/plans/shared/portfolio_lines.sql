@@ -2,7 +2,8 @@
 WITH typed AS (
     SELECT account_id, line_no,
            try_cast(regexp_extract(line ->> 'timestamp',
-               '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?$') AS TIMESTAMP) AS timestamp,
+               '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?$') AS TIMESTAMP)
+               AS timestamp,
            try_cast((line -> 'c1usd')::VARCHAR AS DOUBLE) AS c1usd,
            try_cast((line -> 'kau_grams')::VARCHAR AS DOUBLE) AS kau_grams,
            try_cast((line -> 'kau_price')::VARCHAR AS DOUBLE) AS kau_price,

@@ -1,7 +1,8 @@
 -- A run is some failed polls and the good one that ends them.
 -- uses: decode_index_price
 WITH runs AS (
-    SELECT *, count(*) FILTER (NOT is_fallback) OVER (PARTITION BY series_id ORDER BY seq DESC) AS run
+    SELECT *,
+           count(*) FILTER (NOT is_fallback) OVER (PARTITION BY series_id ORDER BY seq DESC) AS run
     FROM decode_index_price
 )
 SELECT series_id, seq, ts, if(is_fallback, 'down', 'up') AS alert,

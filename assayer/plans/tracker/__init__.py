@@ -75,7 +75,7 @@ def signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_tick_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the signals without the late ticks, merge those in, and list the rows that it touched."""
+    """Store the signals without the late ticks, merge those in, and list the rows touched."""
     ticks_path, table_path = Tables(spark, data_dir).path("ticks"), fresh_folder(spark, "signals")
     late_repair.store_on_time_signals(spark, ticks_path, table_path)
     return late_repair.repair_late_ticks(spark, ticks_path, table_path)
@@ -88,7 +88,7 @@ def track_portfolio_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_portfolio_trading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade on the index polls, write alerts, fills and the portfolio log, and read the log back."""
+    """Trade on the index polls, write alerts, fills and the log, and read the log back."""
     paths = map(Tables(spark, data_dir).path, ("index_polls", "accounts"))
     return tracker.trade_portfolios(spark, *paths, fresh_folder(spark, "tracker"))
 

@@ -1 +1 @@
-"""Structured Streaming jobs. Each `start_*` returns a running query, and can be stopped and resumed."""
+"""Structured Streaming jobs. Each `start_*` returns a query that can be stopped and resumed."""

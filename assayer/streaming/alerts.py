@@ -148,7 +148,9 @@ def _last_readings(readings: DataFrame) -> DataFrame:
 
 def _alert_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     """The touched minutes that are alerts now, or were before."""
-    before = old.select(*_MINUTE, record(token="token", metal="metal", stance=_stance()).alias("old"))
+    before = old.select(
+        *_MINUTE, record(token="token", metal="metal", stance=_stance()).alias("old")
+    )
     merged = new.join(before, list(_MINUTE), "left").withColumns(
         {side: F.greatest(side, f"old.{side}") for side in ("token", "metal")}
     )

@@ -75,7 +75,9 @@ def start_bars(
 
 def bars_table(spark: SparkSession, output: str) -> StoredTable:
     """The table that `start_bars` keeps."""
-    return StoredTable(spark, output, _TABLE_SCHEMA, ("series_id", "bar_start"), ("batch",), ("day",))
+    return StoredTable(
+        spark, output, _TABLE_SCHEMA, ("series_id", "bar_start"), ("batch",), ("day",)
+    )
 
 
 def read_bars(spark: SparkSession, output: str) -> DataFrame:

@@ -53,7 +53,9 @@ def start_breakouts(
 
 def read_breakouts(spark: SparkSession, output: str) -> DataFrame:
     """Everything that `start_breakouts` has appended."""
-    return read_appended(spark, output, f"{SCHEMAS['ticks']}, atr double, rsi double, signal string")
+    return read_appended(
+        spark, output, f"{SCHEMAS['ticks']}, atr double, rsi double, signal string"
+    )
 
 
 def start_crossovers(

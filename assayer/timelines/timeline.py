@@ -162,7 +162,9 @@ class Timeline:
             for name, scan in scans.items()
         )
         carried = summaries.select(*self.group, F.struct(*passed).alias("_passed"))
-        merged = {name: scan.merge(F.col("_passed")[name], own[name]) for name, scan in scans.items()}
+        merged = {
+            name: scan.merge(F.col("_passed")[name], own[name]) for name, scan in scans.items()
+        }
         rows = self.rows.join(carried, list(self.group), "left").withColumns(merged)
         return self.with_rows(rows.drop("_passed"))
 
@@ -177,7 +179,7 @@ class Timeline:
         """Run a NumPy kernel over blocks of whole segments, for recursions that SQL cannot state.
 
         The kernel's table has to hold the `group` columns, those in `keep` and the new ones that
-        `add` declares. It knows nothing of other segments; handing state across is up to the caller.
+        `add` declares. Handing state from segment to segment is up to the caller.
         """
         known = self.rows.schema
         kept = [known[name] for name in dict.fromkeys([*self.group, *keep])]

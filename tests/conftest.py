@@ -32,7 +32,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # Many tiny jobs finish before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # The data spans this zone's change to summer time, which must shift no result.
             "spark.sql.session.timeZone": "Europe/Berlin",

@@ -179,7 +179,9 @@ def _archive(rng: random.Random, owners: list[int], zone: str, records) -> list[
             ts = START + timedelta(seconds=90 * line_no + rng.choice([0, 0, 45, 90, 0.25]))
             text = json.dumps({"timestamp": ts.isoformat() + zone, **record})
             odd = ["", text[:40], text + text, text.replace("-03-2", "-02-3"), f" {text} "]
-            odd.append(json.dumps({"timestamp": ts.isoformat() + zone, **dict.fromkeys(record, "1")}))
+            odd.append(
+                json.dumps({"timestamp": ts.isoformat() + zone, **dict.fromkeys(record, "1")})
+            )
             rows.append((owner, line_no, rng.choice(odd) if rng.random() < 0.15 else text))
     return _redelivered(rng, rows)
 
@@ -227,7 +229,9 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for all tables, with one series that holds nearly half of each."""
     rng = random.Random(seed)
     terms = [(None, None, None), (5000.0, 50.0, 1e-4), (800.0, 0.0, 5e-4), (0.0, 5.0, 0.5)]
-    strange = [(-100.0, 5.0, 1e-4), (500.0, -2.0, 1e-4), (math.nan, math.inf, -1e-4), (9.0, 9.0, 0.0)]
+    strange = [
+        (-100.0, 5.0, 1e-4), (500.0, -2.0, 1e-4), (math.nan, math.inf, -1e-4), (9.0, 9.0, 0.0)
+    ]
     held = [(HOT, *t) for t in terms + strange] + [(s, *t) for s in (2, 3, 6, -8, 9) for t in terms]
     return {
         "ticks": _polled(rng, _prices),

@@ -29,7 +29,9 @@ def test_a_query_is_stored_as_parquet(spark, odd_dir, tmp_path):
 
 
 def test_strategy_options_reach_a_stream(spark, tmp_path):
-    ticks = made_up.write_file(tmp_path / "ticks.parquet", "ticks", made_up.minutely([1.0, 2.0, 4.0]))
+    ticks = made_up.write_file(
+        tmp_path / "ticks.parquet", "ticks", made_up.minutely([1.0, 2.0, 4.0])
+    )
     output, options = str(tmp_path / "out"), ["--atr-period", "2", "--lookback", "2"]
     cli.main(["stream-signals", ticks, output, str(tmp_path / "checkpoint"), *options], spark)
     last = read_breakouts(spark, output).where("seq = 3").select("atr", "signal")

@@ -18,8 +18,8 @@ FAILED = (0.0, 0.0, 0.0, 1.0, 0.0, 0.0)
 
 
 def with_gold(entry: str) -> str:
-    others = '"velocity-token":{"usd":1000},"silver-token":{"usd":30},"dollar-token":{"usd":0.99987}'
-    return f'{{{others},"gold-token":{entry}}}'
+    others = '"velocity-token":{"usd":1000},"silver-token":{"usd":30}'
+    return f'{{{others},"dollar-token":{{"usd":0.99987}},"gold-token":{entry}}}'
 
 
 def ok(gold: float, ratio: float) -> tuple:
@@ -28,6 +28,8 @@ def ok(gold: float, ratio: float) -> tuple:
 
 GOOD = with_gold('{"usd":150}')
 UNEXPECTED = (*FAILED, "unexpected")
+UNREADABLE = ["null", '"x"', '""', '"1d"', '"0x1p3"', '"1,5"', '"true"', "NaN", "1e999", "[1]"]
+NO_OBJECT = [None, "", "null", "[]", "{'a':1}", GOOD[:-1], GOOD * 2, f"{GOOD},1", f"{GOOD}]"]
 QUOTE_CASES = [
     ((200, GOOD), ok(150.0, 6.666667)),
     ((304, f"\n {GOOD}\r\n"), ok(150.0, 6.666667)),
@@ -45,22 +47,16 @@ QUOTE_CASES = [
     ((429, GOOD), (*FAILED, "rate_limited")),
     ((599, GOOD), (*FAILED, "http_error")),
     ((None, GOOD), UNEXPECTED),
-    *(
-        ((200, with_gold(f'{{"usd":{value}}}')), UNEXPECTED)
-        for value in ("null", '"x"', '""', '"1d"', '"0x1p3"', '"1,5"', '"true"', "NaN", "1e999", "[1]")
-    ),
+    *(((200, with_gold(f'{{"usd":{value}}}')), UNEXPECTED) for value in UNREADABLE),
     *(((200, with_gold(entry)), UNEXPECTED) for entry in ("null", "3", '"{}"', '[{"usd":1}]')),
-    *(
-        ((200, body), UNEXPECTED)
-        for body in (None, "", "null", "[]", "{'a':1}", GOOD[:-1], GOOD * 2, f"{GOOD},1", f"{GOOD}]")
-    ),
+    *(((200, body), UNEXPECTED) for body in NO_OBJECT),
 ]
 
 
 def test_quote_responses_become_history_rows(spark):
     polls = frame(spark, "quote_polls", minutely([response for response, _ in QUOTE_CASES]))
-    rows = quotes.ratio_history(polls).orderBy("seq").drop("series_id", "seq", "timestamp").collect()
-    for (response, expected), row in zip(QUOTE_CASES, rows, strict=True):
+    history = quotes.ratio_history(polls).orderBy("seq").drop("series_id", "seq", "timestamp")
+    for (response, expected), row in zip(QUOTE_CASES, history.collect(), strict=True):
         assert tuple(row) == expected, response
 
 
@@ -82,7 +78,9 @@ def test_index_responses_fall_back_with_a_cause(spark):
 
 
 def test_of_a_repeated_key_only_the_last_is_profiled(spark):
-    polls = frame(spark, "quote_polls", minutely([(200, '{"a":{"b":1},"a":{"c":1,"c":null},"":[]}')]))
+    polls = frame(
+        spark, "quote_polls", minutely([(200, '{"a":{"b":1},"a":{"c":1,"c":null},"":[]}')])
+    )
     fields = feed_health.payload_drift(polls, frame(spark, "feeds", []))
     assert_same(
         fields.select("outer_key", "inner_key", "json_type"),
@@ -100,7 +98,9 @@ def test_log_lines_must_match_their_schema(spark):
         line('"2024-02-29T23:59:59.5"', "-1e-3", ',"signal":"SELL","note":[]'),
         f' {line(rest=',"signal":null')}\r',
     ]
-    times = ["2026-02-29T00:00:00", "2026-03-01T24:00:00", "2026-03-01T00:00:60", "0000-01-01T00:00:00"]
+    times = [
+        "2026-02-29T00:00:00", "2026-03-01T24:00:00", "2026-03-01T00:00:60", "0000-01-01T00:00:00"
+    ]
     times += ["2026-03-01 00:00:00", "2026-03-01T00:00:00+00:00", "2026-03-01T00:00:00.1234567"]
     invalid = [line(f'"{time}"') for time in times] + [line('"2026-03-01T00:00:00\\n"'), line("1")]
     invalid += [line(cash=cash) for cash in ('"1"', "true", "null", "NaN", "1e999", "[1]")]
@@ -129,6 +129,8 @@ def test_clock_arithmetic_ignores_the_session_zone(spark, text):
     instant, slot = clock.as_utc(ts), clock.floor_minutes(ts, 5)
     start = time.replace(minute=time.minute // 5 * 5, second=0, microsecond=0)
     assert_same(
-        spark.range(1).select(instant, clock.utc_day(instant), slot, clock.seconds_between(slot, ts)),
+        spark.range(1).select(
+            instant, clock.utc_day(instant), slot, clock.seconds_between(slot, ts)
+        ),
         [(time.replace(tzinfo=UTC), time.date(), start, (time - start).total_seconds())],
     )

@@ -9,7 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.jobs import archive_loads, collector, history_merge, ingest, late_repair, nightly, tracker
+from assayer.jobs import (
+    archive_loads,
+    collector,
+    history_merge,
+    ingest,
+    late_repair,
+    nightly,
+    tracker,
+)
 from assayer.operators.account_state import Delivery
 from assayer.plans import archives as archive_queries
 from assayer.plans import collector as collector_queries
@@ -55,7 +63,9 @@ def test_the_watch_log_spells_out_null_signals_and_keeps_earlier_lines(spark, tm
 
 
 def test_the_trading_tracker_writes_every_alert_and_fill(spark, tables, odd_dir, tmp_path):
-    tracker.trade_portfolios(spark, tables.path("index_polls"), tables.path("accounts"), str(tmp_path))
+    tracker.trade_portfolios(
+        spark, tables.path("index_polls"), tables.path("accounts"), str(tmp_path)
+    )
     for log, folder, statement in [(ALERT_LOG, "alerts", "signals"), (FILL_LOG, "fills", "ledger")]:
         written = log.read(spark, str(tmp_path / folder))
         expected = run_sql(statement_named(statement, "index_ticks"), odd_dir)
@@ -150,7 +160,9 @@ def test_every_archive_line_is_typed_or_has_a_reason(spark, odd_dir, query, arch
         row["timestamp"] = row["timestamp"].replace(tzinfo=None)
         assert all(row[name] == value for name, value in expected[key].items() if name in row)
         if "is_placeholder" in row:
-            assert row["is_placeholder"] == (row["kvt_usd"] == row["kau_usd"] == row["kag_usd"] == 0)
+            assert row["is_placeholder"] == (
+                row["kvt_usd"] == row["kau_usd"] == row["kag_usd"] == 0
+            )
 
 
 def test_a_folder_of_log_files_loads_like_the_table_of_lines(spark, odd_dir, tmp_path):

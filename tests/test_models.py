@@ -46,9 +46,13 @@ def test_move_quantiles_lie_near_their_ranks(spark, odd_dir):
     assets, moves = {feed[0]: feed[1] for feed in ODD["feeds"]}, defaultdict(list)
     for series_id, rows in by_hand.series(ODD["ticks"], above=0).items():
         for (_, _, earlier), (ts, _, price) in pairwise(rows):
-            moves[assets.get(series_id, "unknown"), ts.date()].append(abs(price - earlier) / earlier)
+            moves[assets.get(series_id, "unknown"), ts.date()].append(
+                abs(price - earlier) / earlier
+            )
     rows = markets.move_quantiles(spark, odd_dir).collect()
-    assert {(row.asset, row.day): row.moves for row in rows} == {k: len(v) for k, v in moves.items()}
+    assert {(row.asset, row.day): row.moves for row in rows} == {
+        k: len(v) for k, v in moves.items()
+    }
     for row in rows:
         for value, share in [(row.p50, 0.5), (row.p95, 0.95), (row.p99, 0.99)]:
             assert is_near_rank(value, moves[row.asset, row.day], share, 0.001)
@@ -56,7 +60,9 @@ def test_move_quantiles_lie_near_their_ranks(spark, odd_dir):
 
 def test_value_at_risk_uses_the_low_quantile_of_sixty_tick_factors(spark, odd_dir):
     histories = by_hand.series(ODD["ticks"], above=0)
-    rows = {row.account_id: row for row in portfolios.account_value_at_risk(spark, odd_dir).collect()}
+    rows = {
+        row.account_id: row for row in portfolios.account_value_at_risk(spark, odd_dir).collect()
+    }
     assert rows
     for account_id, series_id, _, units, _ in ODD["accounts"]:
         prices = [price for _, _, price in histories.get(series_id, [])]
@@ -122,7 +128,9 @@ def test_regimes_are_tight_ordered_and_repeatable(spark, sample, sample_series,
         assert hours.where(F.col("regime") != model.regime()).isEmpty()
 
 
-def test_the_forecast_beats_the_current_atr_on_held_out_days(spark, sample, sample_series, tmp_path):
+def test_the_forecast_beats_the_current_atr_on_held_out_days(
+    spark, sample, sample_series, tmp_path
+):
     tested = training.train_forecast(spark, sample.path("ticks"), str(tmp_path))
     start, expected = first_test_day(sample_series), []
     for series_id, rows in sample_series.items():
@@ -136,7 +144,9 @@ def test_the_forecast_beats_the_current_atr_on_held_out_days(spark, sample, samp
     assert_same(tested.drop("forecast"), expected)
 
     table = tested.toPandas()
-    errors = [(np.log(table[name] / table.next_atr) ** 2).mean() ** 0.5 for name in ("forecast", "atr")]
+    errors = [
+        (np.log(table[name] / table.next_atr) ** 2).mean() ** 0.5 for name in ("forecast", "atr")
+    ]
     assert errors[0] <= 0.95 * errors[1]
     report = load_record(spark, forecast.ForecastReport, str(tmp_path / "report"))
     assert [report.forecast_error, report.current_atr_error] == pytest.approx(errors)
@@ -144,7 +154,9 @@ def test_the_forecast_beats_the_current_atr_on_held_out_days(spark, sample, samp
     # The stored model gives the same forecasts when all later ticks are taken away.
     model = load_record(spark, LinearModel, str(tmp_path / "model"))
     earlier = sample["ticks"].where(F.to_date("ts") <= start)
-    rescored = forecast.apply(model, forecast.examples(earlier)).select("series_id", "seq", "forecast")
+    rescored = forecast.apply(model, forecast.examples(earlier)).select(
+        "series_id", "seq", "forecast"
+    )
     both = tested.join(rescored.withColumnRenamed("forecast", "again"), ["series_id", "seq"])
     assert both.agg(F.count("*") > 100, F.every(F.expr("forecast = again"))).first() == (True, True)
 
@@ -177,7 +189,9 @@ def test_breakout_odds_rank_held_out_signals(spark, sample, sample_series, tmp_p
 
 def test_planted_quote_faults_score_highest(spark, tmp_path):
     rng = random.Random(3)
-    levels = {"velocity-token": 860.0, "gold-token": 155.0, "silver-token": 39.0, "dollar-token": 1.0}
+    levels = {
+        "velocity-token": 860.0, "gold-token": 155.0, "silver-token": 39.0, "dollar-token": 1.0
+    }
     # Made-up faults by poll: a unit slip, a zero price, and two metals that part ways.
     faults = {
         50: {"gold-token": 31.1},

@@ -24,7 +24,9 @@ STREAMS = [
     (streams.ratio_stream, quotes.start_ratio_history, ["quote_polls"], RATIO_HISTORY.read),
     (streams.latest_quote_stream, quotes.start_latest_quotes, ["quote_polls"], quotes.read_latest),
     (streams.signal_stream, signals.start_breakouts, ["ticks"], signals.read_breakouts),
-    (streams.ratio_signal_stream, signals.start_crossovers, ["quote_polls"], signals.read_crossovers),
+    (
+        streams.ratio_signal_stream, signals.start_crossovers, ["quote_polls"], signals.read_crossovers
+    ),
     (
         streams.portfolio_stream,
         portfolios.start_portfolio_log,
@@ -64,7 +66,9 @@ def deliver(folder: Path, table: str, part: int) -> str:
     """Let one part of an odd table arrive, and return where the stream finds the table."""
     if table == "accounts":
         return made_up.write_file(folder / "accounts.parquet", table, made_up.ODD[table])
-    made_up.write_file(folder / table / f"{part}.parquet", table, deliveries(made_up.ODD[table])[part])
+    made_up.write_file(
+        folder / table / f"{part}.parquet", table, deliveries(made_up.ODD[table])[part]
+    )
     return str(folder / table)
 
 
@@ -74,7 +78,9 @@ def places(tmp_path):
     return str(tmp_path / "output"), str(tmp_path / "checkpoint")
 
 
-@pytest.mark.parametrize("query, start, tables, read", STREAMS, ids=[s[0].__name__ for s in STREAMS])
+@pytest.mark.parametrize(
+    "query, start, tables, read", STREAMS, ids=[s[0].__name__ for s in STREAMS]
+)
 def test_batch_cuts_and_restarts_change_nothing(
     spark, odd_dir, tmp_path, places, query, start, tables, read
 ):
@@ -138,7 +144,8 @@ def test_late_rows_raise_correct_and_withdraw_a_premium_alert(spark, tmp_path, p
         return [tuple(alert) for alert in standing.collect()]
 
     assert alerts_after("quote_polls", 10, {"gold-token": {"usd": 110}}) == []
-    assert alerts_after("index_polls", 5, {"bpi": {"USD": {"rate_float": 3110.35}}}) == [(110, "rich")]
+    hundred_a_gram = {"bpi": {"USD": {"rate_float": 3110.35}}}
+    assert alerts_after("index_polls", 5, hundred_a_gram) == [(110, "rich")]
     assert alerts_after("quote_polls", 20, {"gold-token": {"usd": 90}}) == [(90, "cheap")]
     assert alerts_after("quote_polls", 30, {"gold-token": {"usd": 100}}) == []
 

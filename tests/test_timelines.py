@@ -68,7 +68,9 @@ def test_running_aggregates_cross_cuts_in_both_directions(ticks, short_segments)
         scans[make.__name__] = make("price")
         scans[f"{make.__name__}_before"] = make("price").before()
         scans[f"{make.__name__}_after"] = make("price").before().backward()
-    cut, whole = (line.distinct().running(**scans) for line in (Timeline.of(ticks), Timeline(ticks)))
+    cut, whole = (
+        line.distinct().running(**scans) for line in (Timeline.of(ticks), Timeline(ticks))
+    )
     assert_same(cut.rows.select(whole.rows.columns), whole.rows)
 
 

@@ -94,7 +94,9 @@ def test_exit_distances_must_be_positive():
 
 
 def test_each_refused_setting_is_reported_with_its_reason(spark, caplog):
-    candidates = backtests.Candidates.read(frame(spark, "strategy_settings", ODD["strategy_settings"]))
+    candidates = backtests.Candidates.read(
+        frame(spark, "strategy_settings", ODD["strategy_settings"])
+    )
     assert list(candidates.usable) == [1, 2, 3]
     faults = {setting_id: reason.split()[0] for setting_id, reason in candidates.refused.items()}
     assert faults == {4: "atr_period", 5: "lookback", 6: "rsi_long"}
