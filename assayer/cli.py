@@ -17,6 +17,7 @@ from assayer.jobs import (
     ingest,
     late_repair,
     nightly,
+    scoring,
     tracker,
     training,
 )
@@ -43,6 +44,10 @@ JOBS = {
     "train-forecast": training.train_forecast,
     "train-success": training.train_success,
     "train-anomalies": training.train_anomalies,
+    "score-regimes": scoring.score_regimes,
+    "score-forecast": scoring.score_forecast,
+    "score-success": scoring.score_success,
+    "score-anomalies": scoring.score_anomalies,
     "stream-ratios": quotes.start_ratio_history,
     "stream-latest-quotes": quotes.start_latest_quotes,
     "stream-signals": signals.start_breakouts,
@@ -75,6 +80,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except ValueError as fault:
         parser.error(str(fault))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("assayer").setLevel(logging.INFO)
     result = job(spark or build_session(master), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -4,10 +4,9 @@ The output folder holds `fills/day=<date>` and `state/day=<date>`. Each appears
 and the state comes last, so a date is finished exactly when its state is there.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assayer.functions.clock import day_of
 from assayer.operators import ledger
@@ -15,7 +14,9 @@ from assayer.operators.account_state import STATE_SCHEMA, Delivery
 from assayer.sources.folders import Folder
 from assayer.sources.json_lines import FILL_LOG
 from assayer.sources.schemas import no_rows
-from assayer.sources.tables import read_table
+from assayer.sources.scratch import fresh_folder
+from assayer.sources.snapshots import Snapshots
+from assayer.sources.tables import SCHEMAS, read_table
 from assayer.strategy import BREAKOUT, Strategy
 
 
@@ -28,17 +29,14 @@ def run_day(
     strategy: Strategy = BREAKOUT,
 ) -> None:
     """Trade one date's ticks from the stored state. Repeating a finished date does nothing."""
-    states, name = Folder(spark, f"{output_folder}/state"), f"day={day.isoformat()}"
+    states, name = _states(spark, output_folder), _folder_of(day)
     finished = states.names()
     if name in finished:
         return
     if finished and name < finished[-1]:
         raise ValueError(f"cannot run {day}: the state has already reached {finished[-1]}")
 
-    # A plain range on ts lets the scan skip the row groups of other dates.
-    start, end = (F.lit(edge).cast("timestamp_ntz") for edge in (day, day + timedelta(days=1)))
-    on_day = (F.col("ts") >= start) & (F.col("ts") < end)
-    ticks = read_table(spark, ticks_path, "ticks").where(on_day)
+    ticks = _ticks_of(spark, ticks_path, day)
     accounts = read_table(spark, accounts_path, "accounts")
     delivery = Delivery(read_state(spark, output_folder), ticks, accounts, strategy)
 
@@ -46,7 +44,7 @@ def run_day(
     traded = ledger.fills(delivery.signals, delivery.balances).rows.select(*ledger.FILL)
     fills.publish(name, traded.write.parquet)
     booked = spark.read.schema(FILL_LOG.schema).parquet(f"{fills.path}/{name}")
-    states.publish(name, delivery.next_state(booked).write.parquet)
+    states.publish(name, delivery.next_state(booked))
 
 
 def catch_up(
@@ -56,22 +54,51 @@ def catch_up(
     output_folder: str,
     strategy: Strategy = BREAKOUT,
 ) -> DataFrame:
-    """Run every date that has ticks, in order, and return the stored state."""
-    ticks = read_table(spark, ticks_path, "ticks")
-    days = sorted(ticks.agg(F.collect_set(day_of("ts"))).first()[0])
-    for day in days:
+    """Run every date that has ticks, in order, and return the stored state.
+
+    Ticks that are not stored by day are sorted into days once, rather than scanned for each date.
+    """
+    if not _stored_days(spark, ticks_path):
+        dated = read_table(spark, ticks_path, "ticks").withColumn("day", day_of("ts"))
+        by_day = fresh_folder(spark, "ticks-by-day")
+        dated.write.partitionBy("day").parquet(by_day)
+        if not _stored_days(spark, by_day):
+            return _without_ticks(spark, accounts_path, output_folder, strategy)
+        ticks_path = by_day
+    for day in _stored_days(spark, ticks_path):
         run_day(spark, ticks_path, accounts_path, output_folder, day, strategy)
-    state = read_state(spark, output_folder)
-    if days:
-        return state
-    idle = Delivery(state, ticks, read_table(spark, accounts_path, "accounts"), strategy)
-    return idle.next_state(no_rows(spark, FILL_LOG.schema))
+    return read_state(spark, output_folder)
 
 
 def read_state(spark: SparkSession, output_folder: str) -> DataFrame:
     """Every account's state after the latest finished date; empty before the first."""
-    states = Folder(spark, f"{output_folder}/state")
-    finished = states.names()
-    if not finished:
-        return no_rows(spark, STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{states.path}/{finished[-1]}")
+    return _states(spark, output_folder).read()
+
+
+def _states(spark: SparkSession, output_folder: str) -> Snapshots:
+    return Snapshots(spark, f"{output_folder}/state", STATE_SCHEMA)
+
+
+def _ticks_of(spark: SparkSession, ticks_path: str, day: date) -> DataFrame:
+    """One date's ticks. If they are stored by day, as ingest leaves them, no others are opened."""
+    if day in _stored_days(spark, ticks_path):
+        return read_table(spark, f"{ticks_path}/{_folder_of(day)}", "ticks")
+    return read_table(spark, ticks_path, "ticks").where(day_of("ts") == day)
+
+
+def _without_ticks(
+    spark: SparkSession, accounts_path: str, output_folder: str, strategy: Strategy
+) -> DataFrame:
+    """The stored state, with the accounts that it lacks at their opening balances."""
+    ticks, accounts = no_rows(spark, SCHEMAS["ticks"]), read_table(spark, accounts_path, "accounts")
+    idle = Delivery(read_state(spark, output_folder), ticks, accounts, strategy)
+    return idle.next_state(no_rows(spark, FILL_LOG.schema))
+
+
+def _stored_days(spark: SparkSession, path: str) -> list[date]:
+    names = (name.partition("=") for name in Folder(spark, path).names())
+    return [date.fromisoformat(value) for column, _, value in names if column == "day"]
+
+
+def _folder_of(day: date) -> str:
+    return f"day={day.isoformat()}"

@@ -12,7 +12,7 @@ from assayer.timelines.memory import MEMORY_SCHEMA
 
 STATE_SCHEMA = f"account_id bigint, series_id bigint, cash double, units double, {MEMORY_SCHEMA}"
 
-_HOLDING = ("series_id", "cash", "units")
+_BALANCES = ("cash", "units")
 _HISTORY = ("last_seq", "last_ts", "recent")
 
 
@@ -42,19 +42,23 @@ class Delivery:
         prices = resume(histories, ticks.where(is_finite("price")), ticks)
         self.signals = with_signals(prices, strategy).where("is_new")
 
-        listed = opening_balances(accounts, strategy).select(
-            "account_id", "risk", F.struct(*_HOLDING).alias("opening")
-        )
-        self._columns = state.columns
-        self._accounts = state.join(listed, "account_id", "full").withColumns(
-            {name: F.coalesce(name, f"opening.{name}") for name in _HOLDING}
-        )
-        self.balances = self._accounts.select("account_id", *_HOLDING, "risk").dropna(subset="risk")
+        self._state = state
+        self._listed = opening_balances(accounts, strategy)
+        stored = state.select("account_id", F.struct(*_BALANCES).alias("stored"))
+        self.balances = _preferring("stored", self._listed.join(stored, "account_id", "left"))
 
     def next_state(self, fills: DataFrame) -> DataFrame:
         """Every account's state once these fills are booked and the new ticks remembered."""
-        closing = newest_by_time(F.struct("cash", "units")).alias("closing")
-        booked = self._accounts.join(fills.groupBy("account_id").agg(closing), "account_id", "left")
-        balances = {name: F.coalesce(f"closing.{name}", name) for name in ("cash", "units")}
-        updated = self._memory.updated(booked.withColumns(balances), self.signals, "left")
-        return updated.select(*self._columns)
+        newcomers = self._listed.join(self._state, "account_id", "left_anti")
+        known = self._state.unionByName(newcomers, allowMissingColumns=True)
+        closing = fills.groupBy("account_id").agg(
+            newest_by_time(F.struct(*_BALANCES)).alias("last")
+        )
+        booked = _preferring("last", known.join(closing, "account_id", "left"))
+        return self._memory.updated(booked, self.signals, "left").select(*self._state.columns)
+
+
+def _preferring(source: str, rows: DataFrame) -> DataFrame:
+    """Take cash and units from the struct `source` where a row has one."""
+    balances = {name: F.coalesce(F.col(source)[name], name) for name in _BALANCES}
+    return rows.withColumns(balances).drop(source)

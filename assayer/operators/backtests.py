@@ -1,6 +1,7 @@
 """Backtest a table of candidate strategy settings against every series."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import batched
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.clock import day_of
 from assayer.functions.columns import record
+from assayer.functions.frames import union_all
 from assayer.functions.trading import portfolio_value
 from assayer.operators import indicators, ledger
 from assayer.operators.statements import closing_prices
@@ -99,11 +101,9 @@ def _scores(ticks: DataFrame, strategies: dict[int, Strategy], **per: Column) ->
         "units": F.lit(BREAKOUT.opening_units),
     }
     scores = closes.withColumn("setting_id", F.explode(ids))
-    traded = None
-    for some in batched(strategies.items(), SETTINGS_PER_PASS):
-        part = _trade(ticks, dict(some), per)
-        traded = part if traded is None else traded.unionByName(part)
-    if traded is not None:
+    if strategies:
+        passes = batched(strategies.items(), SETTINGS_PER_PASS)
+        traded = union_all(_trade(ticks, dict(some), per) for some in passes)
         scores = scores.join(traded, ["series_id", *per, "setting_id"], "left")
         untraded = {name: F.coalesce(name, value) for name, value in untraded.items()}
     final_value = portfolio_value("cash", "units", "closing_price")
@@ -116,24 +116,24 @@ def _trade(ticks: DataFrame, strategies: dict[int, Strategy], per: dict[str, Col
     def measure(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return indicators.with_measures(rows, window, strategies.values())
 
-    sides = {f"side_{place}": indicators.signal(s) for place, s in enumerate(strategies.values())}
-    offers = {
-        "setting_id": [F.lit(setting_id).cast("long") for setting_id in strategies],
-        "atr": [indicators.atr(strategy) for strategy in strategies.values()],
-        "risk": [F.lit(strategy.risk) for strategy in strategies.values()],
-    }
-    orders = (
-        finite_ticks(ticks)
-        .with_columns(**per)
-        .per(*per)
-        .sliding(measure, before=max(strategy.warmup for strategy in strategies.values()))
-        .with_columns(**sides)
-        .transform(
-            lambda rows: rows.select("*", F.posexplode(F.array(*sides)).alias("at", "signal"))
-        )
+    warmup = max(strategy.warmup for strategy in strategies.values())
+    measured = finite_ticks(ticks).with_columns(**per).per(*per).sliding(measure, before=warmup)
+    # As columns of their own, the signals keep the generated code small enough to be compiled.
+    sides = {f"side_{at}": indicators.signal(each) for at, each in enumerate(strategies.values())}
+    signals = (
+        measured.rows.withColumns(sides)
+        .select("*", F.posexplode(F.array(*sides)).alias("at", "signal"))
         .where("signal IS NOT NULL")
-        .with_columns(**{name: F.array(*each)[F.col("at")] for name, each in offers.items()})
-        .with_columns(cash=F.lit(BREAKOUT.opening_cash), units=F.lit(BREAKOUT.opening_units))
-        .per("setting_id")
     )
-    return ledger.closing_balances(orders)
+
+    def of_setting(values: Iterable[Column]) -> Column:
+        return F.array(*values)[F.col("at")]
+
+    orders = measured.with_rows(signals).with_columns(
+        setting_id=of_setting(map(F.lit, strategies)).cast("long"),
+        atr=of_setting(map(indicators.atr, strategies.values())),
+        risk=of_setting(F.lit(strategy.risk) for strategy in strategies.values()),
+        cash=F.lit(BREAKOUT.opening_cash),
+        units=F.lit(BREAKOUT.opening_units),
+    )
+    return ledger.closing_balances(orders.per("setting_id"))

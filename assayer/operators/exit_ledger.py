@@ -40,8 +40,7 @@ def ledger_with_exits(
         taken.select("atr", "entry_price", one_row_each("closes", legs))
         .where("fill_seq IS NOT NULL")
         .then_by("closes")
-        .join(ledger.opening_balances(accounts, strategy))
-        .per("account_id")
+        .fan_out(ledger.opening_balances(accounts, strategy), "account_id")
     )
     margin = F.col("price") - F.col("entry_price")
     gain = F.col("qty") * F.when(F.col("signal") == SELL, margin).otherwise(-margin)

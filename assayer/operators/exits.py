@@ -7,7 +7,7 @@ first of them in which anything happens to it.
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayer.functions.frames import union_all
 from assayer.functions.trading import direction
 from assayer.operators.exit_search import ExitSearch, Stretches
 from assayer.sources.scratch import checkpointed
@@ -54,7 +55,7 @@ def positions(signals: Timeline, rule: ExitRule) -> Timeline:
     if ticks.is_cut:
         whole = ticks.where(~ticks.cuts.is_long).map_segments(within_own_segment, _ENTRY, _EXIT)
         begun = ticks.long_keys().map_segments(within_own_segment, _ENTRY, _EXIT)
-        followed = whole.unionByName(_across_segments(begun, ticks, rule).drop("reached"))
+        followed = whole.unionByName(_across_segments(begun, ticks, rule))
     else:
         followed = ticks.map_segments(within_own_segment, _ENTRY, _EXIT)
     held = F.col("exit_tick_no") - F.col("tick_no")
@@ -116,7 +117,7 @@ def _across_segments(followed: DataFrame, ticks: Timeline, rule: ExitRule) -> Da
         wanted = pending.select(*lookup).distinct().toDF(*lookup)
         later = later_ticks.join(wanted, ["series_id", "reached"]).groupBy(*lookup)
         followed = pending.groupBy(*lookup).cogroup(later).applyInArrow(look_up, schema)
-    return reduce(lambda rows, more: rows.unionByName(more), settled, followed)
+    return union_all([*settled, followed]).drop("reached")
 
 
 def _segment_summaries(rows: DataFrame, ticks: Timeline) -> DataFrame:

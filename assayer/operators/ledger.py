@@ -51,12 +51,12 @@ def fills(signals: Timeline, balances: DataFrame) -> Timeline:
 def account_ticks(signals: Timeline, balances: DataFrame) -> Timeline:
     """One row per account and tick of its series, with the balances before and after it."""
     tick = ("ts", "signal", "price", "atr")
-    return execute(signals.select(*tick).join(balances).per("account_id"), keep=tick)
+    return execute(signals.select(*tick).fan_out(balances, "account_id"), keep=tick)
 
 
 def untraded_ticks(signals: Timeline, balances: DataFrame) -> Timeline:
     """`account_ticks` for a strategy that never signals, which needs no fold."""
-    held = signals.join(balances).per("account_id")
+    held = signals.fan_out(balances, "account_id")
     return held.with_columns(cash_before=F.col("cash"), units_before=F.col("units"))
 
 

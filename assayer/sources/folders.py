@@ -37,7 +37,11 @@ class Folder:
         if self._files.exists(target):
             return
         staging = self._hadoop_path(self._root, f"_staging-{uuid.uuid4().hex}")
-        write(staging.toString())
+        try:
+            write(staging.toString())
+        except Exception:
+            self._files.delete(staging, True)
+            raise
         if not self._files.rename(staging, target):
             raise OSError(f"could not publish {target.toString()}")
         self._published.add(name)

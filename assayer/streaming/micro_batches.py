@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from assayer.sources.folders import Folder
-from assayer.sources.schemas import no_rows
+from assayer.sources.snapshots import Snapshots
 from assayer.sources.stored_table import StoredTable
 from assayer.sources.tables import read_stream
 
+# A reader may still be using the version before the current one.
+KEPT_VERSIONS = 2
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -58,7 +61,7 @@ class MicroBatch:
     rows: DataFrame
     number: int
     state: DataFrame
-    states: Folder
+    states: Snapshots
 
     def append(self, folder: str, write: Callable[[str], None]) -> None:
         """Add this batch's subfolder to an output, exactly once."""
@@ -70,8 +73,7 @@ class MicroBatch:
 
     def save_state(self, state: DataFrame) -> None:
         """Leave the state for the next batch, which also marks this one as finished."""
-        self.states.publish(_name(self.number), state.write.parquet)
-        self.states.retire(_name(self.number - 2))
+        publish_batch(self.states, state, self.number)
 
 
 def start_steps(
@@ -83,21 +85,29 @@ def start_steps(
     pace: Pace,
 ) -> StreamingQuery:
     """Call `step` for each batch, with the state that the batch before saved in the checkpoint."""
-    states = Folder(stream.sparkSession, f"{checkpoint}/carried")
+    states = Snapshots(stream.sparkSession, f"{checkpoint}/carried", state_schema)
 
     def run(rows: DataFrame, number: int) -> None:
-        if _name(number) in states.names():
+        if has_batch(states, number):
             return
-        spark = rows.sparkSession
-        if number == 0:
-            state = no_rows(spark, state_schema)
-        else:
-            state = spark.read.schema(state_schema).parquet(f"{states.path}/{_name(number - 1)}")
-        step(MicroBatch(rows, number, state, states))
+        if number and not has_batch(states, number - 1):
+            raise RuntimeError(f"the state after batch {number - 1} is missing from {checkpoint}")
+        step(MicroBatch(rows, number, states.read(), states))
 
     return pace.writer(stream, output, checkpoint).foreachBatch(run).start()
 
 
+def has_batch(table: Snapshots, batch_number: int) -> bool:
+    """Whether the table's current version is the one after this batch."""
+    return table.names()[-1:] == [_name(batch_number)]
+
+
+def publish_batch(table: Snapshots, rows: DataFrame, batch_number: int) -> None:
+    """Store a table as it is after a batch, and remove this run's long superseded versions."""
+    table.publish(_name(batch_number), rows)
+    table.prune(KEPT_VERSIONS)
+
+
 def stamped(rows: DataFrame, batch_number: int) -> DataFrame:
     """The rows with the version column `batch`, by which later batches replace earlier ones."""
     return rows.withColumn("batch", F.lit(batch_number).cast("long"))
@@ -109,4 +119,4 @@ def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def _name(batch_number: int) -> str:
-    return f"batch={batch_number}"
+    return f"batch={batch_number:09d}"

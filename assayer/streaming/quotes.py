@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assayer.operators import quotes
 from assayer.sources import json_lines
-from assayer.sources.stored_table import StoredTable
-from assayer.streaming.micro_batches import UNTIL_CAUGHT_UP, Pace, stamped
+from assayer.sources.snapshots import Snapshots
+from assayer.streaming.micro_batches import UNTIL_CAUGHT_UP, Pace, has_batch, publish_batch, stamped
 
 _LATEST_SCHEMA = (
     "series_id bigint, last_seq bigint, last_ts timestamp_ntz, last_ok boolean, "
     "quote_ts timestamp_ntz, kvt_usd double, kau_usd double, kag_usd double, "
-    "kvt_kau_ratio double, kvt_kag_ratio double, batch bigint"
+    "kvt_kau_ratio double, kvt_kag_ratio double"
 )
 
 
@@ -54,18 +54,20 @@ def start_latest_quotes(
             ),
         )
     )
+    table = Snapshots(spark, output, _LATEST_SCHEMA)
 
     def upsert(changed: DataFrame, number: int) -> None:
-        latest_quotes_table(spark, output).upsert(stamped(changed, number))
+        if has_batch(table, number):
+            # Spark saves its state as these rows are computed, so a repeated batch needs them too.
+            changed.count()
+            return
+        offers = stamped(changed, number).unionByName(stamped(table.read(), number - 1))
+        winner = F.max_by(F.struct(*changed.columns), "batch").alias("winner")
+        publish_batch(table, offers.groupBy("series_id").agg(winner).select("winner.*"), number)
 
     return pace.writer(newest, output, checkpoint).outputMode("update").foreachBatch(upsert).start()
 
 
-def latest_quotes_table(spark: SparkSession, output: str) -> StoredTable:
-    """The table that `start_latest_quotes` keeps."""
-    return StoredTable(spark, output, _LATEST_SCHEMA, ("series_id",), version=("batch",))
-
-
 def read_latest(spark: SparkSession, output: str) -> DataFrame:
-    """Each feed's current row in that table."""
-    return latest_quotes_table(spark, output).read().drop("batch")
+    """The table that `start_latest_quotes` keeps."""
+    return Snapshots(spark, output, _LATEST_SCHEMA).read()

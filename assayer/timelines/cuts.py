@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import computed_once
+from assayer.functions.frames import source_bytes
 
 SEGMENT = "segment"
 
@@ -26,6 +27,9 @@ _SAMPLES_AT_LIMIT = 192
 _SEGMENTS_AT_LIMIT = 6
 _SEED = 1
 
+# Input that is smaller than a key at the limit would be at this many bytes a row is not sampled.
+_LEAST_ROW_BYTES = 6
+
 
 @dataclass(frozen=True)
 class Cuts:
@@ -66,11 +70,13 @@ class Cuts:
 
 def fits_one_task(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether, going by a sample, no key has more rows than the limit."""
-    return _long_keys(rows, keys, *_sampling(rows)).isEmpty()
+    return _is_tiny(rows) or _long_keys(rows, keys, *_sampling(rows)).isEmpty()
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Cut the long keys at evenly spaced positions of a sample; None if no key is long."""
+    if _is_tiny(rows):
+        return None
     rate, limit = _sampling(rows)
     step = max(limit // _SEGMENTS_AT_LIMIT, 1)
     budget = MAX_CUTS // 2 * step
@@ -103,11 +109,20 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     return Cuts(tuple(keys), tuple(order), fixed, is_long, int(sizes.max()), has_pile)
 
 
-def _sampling(rows: DataFrame) -> tuple[float, int]:
-    """The share of rows to sample, and how many sampled rows then stand for a key at the limit."""
+def _key_rows(rows: DataFrame) -> int:
     key_rows = int(rows.sparkSession.conf.get(KEY_ROWS_SETTING, str(DEFAULT_KEY_ROWS)))
     if key_rows < 1:
         raise ValueError(f"{KEY_ROWS_SETTING} must be at least 1, not {key_rows}")
+    return key_rows
+
+
+def _is_tiny(rows: DataFrame) -> bool:
+    return source_bytes(rows) < _LEAST_ROW_BYTES * _key_rows(rows)
+
+
+def _sampling(rows: DataFrame) -> tuple[float, int]:
+    """The share of rows to sample, and how many sampled rows then stand for a key at the limit."""
+    key_rows = _key_rows(rows)
     limit = min(_SAMPLES_AT_LIMIT, key_rows)
     return limit / key_rows, limit
 

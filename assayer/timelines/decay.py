@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from assayer.timelines.blocks import Block
 from assayer.timelines.cuts import SEGMENT
@@ -33,12 +32,8 @@ class DecayingSums:
         inherited = Timeline(ends, timeline.keys, (SEGMENT,)).map_segments(
             self._hand_on, [SEGMENT], self._declare("inherited")
         )
-
-        def attach(rows: DataFrame) -> DataFrame:
-            joined = rows.join(inherited, list(timeline.group), "left")
-            return joined.fillna(0.0, [f"inherited_{name}" for name in self.sums])
-
-        return timeline.transform(attach)
+        joined = timeline.rows.join(inherited, list(timeline.group), "left")
+        return timeline.with_rows(joined.fillna(0.0, [f"inherited_{name}" for name in self.sums]))
 
     def evaluate(self, block: Block, name: str) -> np.ndarray:
         """The named sum at every row of a block from a prepared timeline."""

@@ -11,10 +11,12 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.functions.frames import union_all
 from assayer.sources.scratch import checkpointed
 from assayer.timelines.blocks import Block, Kernel
 from assayer.timelines.cuts import SEGMENT
@@ -24,6 +26,8 @@ _log = logging.getLogger(__name__)
 
 # Two guesses of a double that agree this closely differ by rounding alone.
 _SAME_WITHIN = 1e-12
+# Nor do amounts this small differ: near underflow, arithmetic is too coarse for guesses to agree.
+_DUST = 1e-200
 
 
 @dataclass(frozen=True)
@@ -54,24 +58,31 @@ class Relay:
         work = timeline.long_keys()
         if moves_state:
             stand_ins = work.rows.where(f"NOT ({moves_state})").dropDuplicates(list(work.group))
-            work = work.transform(lambda rows: rows.where(moves_state).unionByName(stand_ins))
-        guessed = work = work.transform(checkpointed)
-        for passes in range(1, timeline.cuts.most + 3):
+            thinned = work.rows.where(moves_state).unionByName(stand_ins)
+            work = work.with_rows(checkpointed(thinned))
+        return self._opened_with(timeline, self._openings(work))
+
+    def _openings(self, work: Timeline) -> DataFrame:
+        """The opening state of every segment. Each pass folds only the keys that still moved."""
+        settled, guessed = [], work
+        for passes in range(1, work.cuts.most + 3):
             summaries = guessed.map_segments(self.summarise, self.state, self.summary)
-            walk = Timeline(summaries, timeline.keys, (SEGMENT,))
-            openings = checkpointed(
-                walk.map_segments(self._walk, [SEGMENT, *self.state], "moved boolean")
+            walk = Timeline(summaries, work.keys, (SEGMENT,))
+            guesses = checkpointed(
+                walk.map_segments(self._walk, [SEGMENT, *self.state], "key_moved boolean")
             )
-            if openings.where("moved").isEmpty():
+            settled.append(guesses.where("NOT key_moved"))
+            moving = guesses.where("key_moved")
+            if moving.isEmpty():
                 _log.info("opening %s settled in %d passes", ", ".join(self.state), passes)
-                return self._opened_with(timeline, openings)
-            guessed = self._opened_with(work, openings)
+                return union_all(settled)
+            guessed = self._opened_with(work, moving, "inner")
         raise RuntimeError("the fold did not settle within one pass per segment")
 
-    def _opened_with(self, timeline: Timeline, openings: DataFrame) -> Timeline:
+    def _opened_with(self, timeline: Timeline, openings: DataFrame, how: str = "left") -> Timeline:
         opening = openings.select(*timeline.group, F.struct(*self.state).alias("opening"))
         state = {name: F.coalesce(F.col("opening")[name], name) for name in self.state}
-        joined = timeline.rows.join(opening, list(timeline.group), "left")
+        joined = timeline.rows.join(opening, list(timeline.group), how)
         return timeline.with_rows(joined.withColumns(state).drop("opening"))
 
     def _walk(self, block: Block) -> pa.Table:
@@ -84,11 +95,12 @@ class Relay:
                 openings.append(state)
                 moved.append(not all(map(_same, state, used)))
                 state = self.advance(state, summary)
-        return block.extended(moved=moved, **dict(zip(self.state, zip(*openings))))
+        key_moved = block.per_row(np.logical_or.reduceat(moved, block.starts))
+        return block.extended(key_moved=key_moved, **dict(zip(self.state, zip(*openings))))
 
 
 def _same(first: float, second: float) -> bool:
     if isinstance(first, int):
         return first == second
     both_nan = math.isnan(first) and math.isnan(second)
-    return both_nan or math.isclose(first, second, rel_tol=_SAME_WITHIN)
+    return both_nan or math.isclose(first, second, rel_tol=_SAME_WITHIN, abs_tol=_DUST)

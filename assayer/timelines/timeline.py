@@ -19,6 +19,9 @@ SERIES = ("series_id",)
 BY_TIME = ("ts", "seq")
 BY_ARRIVAL = ("seq",)
 
+# The most times that one task repeats a row in a single step.
+MAX_FAN_OUT = 64
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -67,10 +70,6 @@ class Timeline:
         """Other rows that have the same `group` and `order` columns."""
         return replace(self, rows=rows)
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
-        """Change the rows in a way that keeps the `group` and `order` columns."""
-        return self.with_rows(change(self.rows))
-
     def where(self, condition: ColumnOrName) -> "Timeline":
         """Keep the matching rows."""
         return self.with_rows(self.rows.where(condition))
@@ -124,6 +123,23 @@ class Timeline:
             table, on = self.cuts.replicate(table), [*on, SEGMENT]
         return self.with_rows(self.rows.join(table, on, how))
 
+    def fan_out(self, table: DataFrame, key: str) -> "Timeline":
+        """Repeat each sequence for every row of `table` that joins it, as told apart by `key`.
+
+        If a key has very many such rows, it is repeated in two steps with a shuffle between them,
+        so that no task multiplies its rows by more than the square root of their number.
+        """
+        on = [name for name in self.keys if name in table.columns]
+        sizes = table.groupBy(*on).agg(F.count_distinct(key).alias("size"))
+        if sizes.where(F.col("size") > MAX_FAN_OUT).isEmpty():
+            return self.join(table).per(key)
+        lanes = F.ceil(F.sqrt("size"))
+        every_lane = sizes.select(*on, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane"))
+        laned = table.join(sizes, on).withColumn("_lane", F.pmod(F.xxhash64(key), lanes))
+        spread = self.join(every_lane).per("_lane")
+        joined = spread.with_rows(spread.rows.repartition(*spread.group)).join(laned)
+        return self.with_rows(joined.rows.drop("_lane", "size")).per(key)
+
     def sliding(
         self, compute: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0
     ) -> "Timeline":
@@ -191,10 +207,10 @@ class Timeline:
                 result = kernel(block).select(arrow_schema.names).cast(arrow_schema)
                 yield from result.to_batches(max_chunksize=2**16)
 
-        # The window is what guarantees whole segments. A repartition alone may be optimized away,
-        # after which adaptive execution is free to read the shuffle below it in any other layout.
+        # Only a window guarantees whole segments. A repartition may be optimized away, after which
+        # adaptive execution is free to read the shuffle below it in any other layout.
         opens = F.row_number().over(self._window(self.group, self.order)) == 1
-        marked = self.rows.repartition(*self.group).withColumn("_opens", opens)
+        marked = self.rows.withColumn("_opens", opens)
         return marked.sortWithinPartitions(*self.group, *self.order).mapInArrow(run, schema)
 
     def _lent(self, count: int, forward: bool) -> DataFrame:
@@ -223,4 +239,4 @@ class Timeline:
 
     @staticmethod
     def _window(keys: Sequence[str], order: Sequence[str], descending: bool = False) -> WindowSpec:
-        return Window.partitionBy(*keys).orderBy(*map(F.desc if descending else F.asc, order))
+        return Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if descending else order))

@@ -10,9 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.jobs import training
+from assayer.jobs import scoring, training
 from assayer.models import anomalies, breakout_success, forecast, regimes
-from assayer.models.linear import LinearModel
 from assayer.models.records import load_record
 from assayer.plans import markets, models, portfolios
 from assayer.sources.tables import Tables
@@ -31,6 +30,12 @@ def sample_series(sample_dir):
     return by_hand.series(by_hand.stored_rows(sample_dir, "ticks"))
 
 
+def rescored(spark, job, trained_in, *inputs: str):
+    """What a scoring job stores, given the model in a training job's folder."""
+    job(spark, *inputs, str(trained_in / "model"), str(trained_in / "scored"))
+    return spark.read.parquet(str(trained_in / "scored"))
+
+
 def first_test_day(histories: dict):
     return sorted({ts.date() for rows in histories.values() for ts, _, _ in rows})[-3]
 
@@ -121,11 +126,8 @@ def test_regimes_are_tight_ordered_and_repeatable(spark, sample, sample_series,
     assert (distances.argmin(axis=1) + 1 == table.regime).mean() >= 0.98
     assert distances.min(axis=1).sum() <= 0.45 * (points**2).sum()
 
-    for model in (
-        load_record(spark, regimes.RegimeModel, str(tmp_path / "model")),
-        regimes.fit(hours.repartition(3)),
-    ):
-        assert hours.where(F.col("regime") != model.regime()).isEmpty()
+    assert hours.where(F.col("regime") != regimes.fit(hours.repartition(3)).regime()).isEmpty()
+    assert_same(rescored(spark, scoring.score_regimes, tmp_path, sample.path("ticks")), hours)
 
 
 def test_the_forecast_beats_the_current_atr_on_held_out_days(
@@ -152,12 +154,10 @@ def test_the_forecast_beats_the_current_atr_on_held_out_days(
     assert [report.forecast_error, report.current_atr_error] == pytest.approx(errors)
 
     # The stored model gives the same forecasts when all later ticks are taken away.
-    model = load_record(spark, LinearModel, str(tmp_path / "model"))
-    earlier = sample["ticks"].where(F.to_date("ts") <= start)
-    rescored = forecast.apply(model, forecast.examples(earlier)).select(
-        "series_id", "seq", "forecast"
-    )
-    both = tested.join(rescored.withColumnRenamed("forecast", "again"), ["series_id", "seq"])
+    earlier = str(tmp_path / "earlier")
+    sample["ticks"].where(F.to_date("ts") <= start).write.parquet(earlier)
+    again = rescored(spark, scoring.score_forecast, tmp_path, earlier)
+    both = tested.join(again.withColumnRenamed("forecast", "again"), ["series_id", "seq"])
     assert both.agg(F.count("*") > 100, F.every(F.expr("forecast = again"))).first() == (True, True)
 
 
@@ -184,7 +184,9 @@ def test_breakout_odds_rank_held_out_signals(spark, sample, sample_series, tmp_p
     assert table.probability.between(0, 1).all() and area >= 0.6
     report = load_record(spark, breakout_success.SuccessReport, str(tmp_path / "report"))
     assert (report.area_under_roc, report.hit_rate) == pytest.approx((area, table.won.mean()), 0.01)
-    assert load_record(spark, breakout_success.SuccessModel, str(tmp_path / "model")).asset_odds
+    again = rescored(spark, scoring.score_success, tmp_path, *paths[:2])
+    columns = ("series_id", "seq", "probability")
+    assert tested.select(*columns).exceptAll(again.select(*columns)).isEmpty()
 
 
 def test_planted_quote_faults_score_highest(spark, tmp_path):
@@ -219,3 +221,5 @@ def test_planted_quote_faults_score_highest(spark, tmp_path):
     assert (suspects[50], suspects[120]) == ("kau", "kvt")
     model = load_record(spark, anomalies.AnomalyModel, str(tmp_path / "out" / "model"))
     assert model.correlations[1][2] > 0.9
+    again = rescored(spark, scoring.score_anomalies, tmp_path / "out", paths[0])
+    assert_same(again.select("seq", "score"), [(row.seq, row.score) for row in rows])

@@ -30,7 +30,7 @@ def test_a_half_written_folder_never_appears(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     with pytest.raises(OSError):
         folder.publish("part=1", die_after_writing)
-    assert folder.names() == []
+    assert list(tmp_path.iterdir()) == []
     for rows in (5, 7):
         folder.publish("part=1", spark.range(rows).write.parquet)
     assert spark.read.parquet(str(tmp_path)).count() == 5

@@ -25,7 +25,10 @@ STREAMS = [
     (streams.latest_quote_stream, quotes.start_latest_quotes, ["quote_polls"], quotes.read_latest),
     (streams.signal_stream, signals.start_breakouts, ["ticks"], signals.read_breakouts),
     (
-        streams.ratio_signal_stream, signals.start_crossovers, ["quote_polls"], signals.read_crossovers
+        streams.ratio_signal_stream,
+        signals.start_crossovers,
+        ["quote_polls"],
+        signals.read_crossovers,
     ),
     (
         streams.portfolio_stream,
@@ -113,7 +116,7 @@ def test_a_stop_between_output_and_state_doubles_no_line(
 
     lines = [line for file in Path(places[0]).glob("*/*.json") for line in file.open()]
     assert {json.loads(line)["signal"] for line in lines} == {"BUY", "SELL", None}
-    state = spark.read.parquet(f"{places[1]}/carried/batch=1")
+    state = spark.read.parquet(f"{places[1]}/carried")
     assert state.agg(F.max(F.size("recent"))).first()[0] == 100
 
 
@@ -124,9 +127,9 @@ def test_only_bars_that_can_still_change_are_held(spark, tmp_path, places):
         os.utime(tmp_path / "in" / f"{part}.parquet", (part, part))
     bars.start_bars(spark, str(tmp_path / "in"), *places, pace=Pace(max_files=1)).awaitTermination()
 
-    carried = Path(places[1], "carried")
-    assert sorted(path.name for path in carried.iterdir()) == ["batch=1", "batch=2"]
-    held = spark.read.parquet(str(carried / "batch=2")).select("bar_start")
+    carried = spark.read.parquet(f"{places[1]}/carried")
+    assert_same(carried.select("batch").distinct(), [(1,), (2,)])
+    held = carried.where("batch = 2").select("bar_start")
     assert_same(held, [(made_up.START + timedelta(minutes=minute),) for minute in (50, 55, 60)])
     assert bars.read_bars(spark, places[0]).agg(F.sum("tick_count")).first()[0] == 60
 

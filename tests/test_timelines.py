@@ -84,6 +84,17 @@ def test_a_join_meets_every_segment_once(spark, ticks, short_segments):
     assert_same(joined, ticks.join(accounts, "series_id"))
 
 
+def test_a_series_with_very_many_accounts_meets_each_once(spark, ticks, whole_or_cut):
+    series = F.when(F.col("id") < 3, 2).otherwise(HOT).alias("series_id")
+    accounts = spark.range(200).select(F.col("id").alias("account_id"), series)
+    repeated = Timeline.of(ticks).fan_out(accounts, "account_id").rows
+    got, wanted = (
+        rows.groupBy("account_id").agg(F.count("*"), F.sum("seq"))
+        for rows in (repeated, ticks.join(accounts, "series_id"))
+    )
+    assert_same(got, wanted)
+
+
 def test_a_kernel_gets_whole_keys_when_a_join_is_replanned(spark):
     rows = spark.range(0, 4000, 1, 8).select((F.col("id") % 5).alias("series_id"), "id")
     names = spark.range(10**8).where("id % 100000000 < 5").select(F.col("id").alias("series_id"))
