@@ -22,6 +22,8 @@ _STARTS = 12
 _MAX_PASSES = 30
 # Centres that move less than this many standard deviations have settled.
 _SETTLED = 0.002
+# Sums over partitions differ in their last digits from run to run; these many stay the same.
+_CENTRE_PLACES = 9
 
 
 @dataclass(frozen=True)
@@ -85,16 +87,15 @@ def fit(hours: DataFrame, regimes: int = 4) -> RegimeModel:
     points = (lows + cells[:, :-1] * widths - means) / deviations
     centres = _best_clustering(points, cells[:, -1], min(regimes, len(points)))
 
-    model = RegimeModel(means.tolist(), deviations.tolist(), centres.tolist())
     for _ in range(_MAX_PASSES):
+        model = RegimeModel(means.tolist(), deviations.tolist(), centres.tolist())
         regime_means = hours.groupBy(model.regime()).agg(*map(F.avg, model.scaled()))
-        for regime, *centre in regime_means.collect():
-            centres[regime - 1] = np.round(centre, 9)
-        shift = np.abs(centres - model.centres).max()
-        model = replace(model, centres=centres.tolist())
-        if shift < _SETTLED:
+        for regime, *mean in regime_means.collect():
+            centres[regime - 1] = np.round(mean, _CENTRE_PLACES)
+        if np.abs(centres - model.centres).max() < _SETTLED:
             break
-    return replace(model, centres=sorted(model.centres))
+    # Numbered by the means of the hours that this very model assigns, not by its centres.
+    return replace(model, centres=[model.centres[place] for place in centres[:, 0].argsort()])
 
 
 def _best_clustering(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:

@@ -1,18 +1,14 @@
-"""Ticks on a regular clock: bars and the minute grid.
-
-Ticks are first reduced to one row per series and slot. The windows that follow therefore see at
-most one row a minute, however dense a series is.
-"""
+"""Ticks on a regular clock: bars and the minute grid."""
 
 from collections.abc import Sequence
 from math import gcd
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.functions.clock import floor_minutes, minutes, seconds_between
 from assayer.functions.columns import one_row_each
-from assayer.functions.numeric import is_positive
+from assayer.operators.ticks import positive_ticks
 
 
 def one_tick_bars(ticks: DataFrame, bar_minutes: int) -> DataFrame:
@@ -52,8 +48,9 @@ def bar_values() -> list[Column]:
 
 def price_bars(ticks: DataFrame, sizes: Sequence[int] = (5, 60, 1440)) -> DataFrame:
     """Open, high, low and close bars of several sizes in minutes, with the classical true range."""
-    usable = ticks.where(is_positive("price")).distinct()
+    usable = positive_ticks(ticks).rows
     finest = merge_bars(one_tick_bars(usable, gcd(*sizes)), ["series_id", "bar_start"])
+    # From here on a series has one row per slot, however dense its ticks are.
     slots = {size: {"slot": floor_minutes("bar_start", size)} for size in sizes}
     sized = finest.repartition("series_id").select("*", one_row_each("bar_minutes", slots))
     bars = merge_bars(sized, ["series_id", "bar_minutes", F.col("slot").alias("bar_start")])
@@ -67,22 +64,25 @@ def price_bars(ticks: DataFrame, sizes: Sequence[int] = (5, 60, 1440)) -> DataFr
 
 def minute_grid(ticks: DataFrame, max_age_minutes: int = 5) -> DataFrame:
     """Each series' current tick at every whole minute at which it is younger than the limit."""
-    floor = floor_minutes("ts")
+
+    def with_next(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("next_ts", F.lead("ts").over(window))
+
+    floor = F.col("floor")
     first_minute = F.when(floor == F.col("ts"), floor).otherwise(floor + minutes(1))
-    in_turn = Window.partitionBy("series_id").orderBy("since")
-    reach = F.array(*(F.col("since") + minutes(ahead) for ahead in range(max_age_minutes)))
+    reach = F.array(*(F.col("first_minute") + minutes(ahead) for ahead in range(max_age_minutes)))
     return (
-        ticks.where(is_positive("price"))
-        .groupBy("series_id", first_minute.alias("since"))
-        .agg(F.max(F.struct("ts", "seq", "price")).alias("tick"))
-        .withColumn("until", F.lead("since").over(in_turn))
+        positive_ticks(ticks)
+        .sliding(with_next, after=1)
+        .rows.withColumn("floor", floor_minutes("ts"))
+        .withColumn("first_minute", first_minute)
         .withColumn("grid_ts", F.explode(reach))
-        .where("until IS NULL OR grid_ts < until")
+        .where("next_ts IS NULL OR grid_ts < next_ts")
         .select(
             "series_id",
             "grid_ts",
-            F.col("tick.seq").alias("source_seq"),
-            "tick.price",
-            seconds_between("tick.ts", "grid_ts").alias("age_seconds"),
+            F.col("seq").alias("source_seq"),
+            "price",
+            seconds_between("ts", "grid_ts").alias("age_seconds"),
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from assayer.functions.clock import day_of, floor_minutes, minutes
 from assayer.functions.columns import newest_by_time
 from assayer.functions.numeric import is_positive
+from assayer.operators.ticks import positive_ticks
 from assayer.timelines.cuts import fits_one_task
 from assayer.timelines.medians import with_median
 
@@ -82,9 +83,8 @@ def top_movers(
     """The feeds with the widest range between high and low, per asset and day."""
     widest_first = Window.partitionBy("asset", "day").orderBy(F.desc("range_factor"), "series_id")
     return (
-        ticks.where(is_positive("price"))
-        .distinct()
-        .groupBy("series_id", day_of("ts").alias("day"))
+        positive_ticks(ticks)
+        .rows.groupBy("series_id", day_of("ts").alias("day"))
         .agg(
             F.count("*").alias("tick_count"),
             F.min("price").alias("low"),

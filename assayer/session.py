@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
     # Windows do much work per byte, so even small shuffles are worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Otherwise a small cached batch is written as one tiny file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams and nightly catch-ups repeat plans with more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

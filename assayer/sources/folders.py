@@ -1,17 +1,21 @@
 """Folders on any file system that Spark can write to."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+# Spark skips names that start with an underscore or a dot.
+_VISIBLE = "[^_.]*"
+
 
 class Folder:
     """One folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._hadoop_path, self._glob_filter = hadoop.Path, hadoop.GlobFilter
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._published: set[str] = set()
@@ -20,12 +24,13 @@ class Folder:
         """Whether the path names a single file and no folder."""
         return self._files.exists(self._root) and self._files.getFileStatus(self._root).isFile()
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries that Spark's readers would not skip as hidden."""
-        if not self._files.exists(self._root):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def is_empty(self) -> bool:
+        """Whether there is nothing in it that Spark would read."""
+        return not self._matches(_VISIBLE)
+
+    def names(self, pattern: str = _VISIBLE) -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        return sorted(status.getPath().getName() for status in self._matches(pattern))
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Make the subfolder `name` appear whole or not at all; do nothing if it is there.
@@ -51,3 +56,8 @@ class Folder:
         if name in self._published:
             self._published.remove(name)
             self._files.delete(self._hadoop_path(self._root, name), True)
+
+    def _matches(self, pattern: str) -> Sequence:
+        if not self._files.exists(self._root):
+            return []
+        return self._files.listStatus(self._root, self._glob_filter(pattern))

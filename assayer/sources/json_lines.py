@@ -32,7 +32,7 @@ class LogFormat:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Every line in the folder. A damaged line is an error, not a row of nulls."""
-        if not Folder(spark, folder).names():
+        if Folder(spark, folder).is_empty():
             return no_rows(spark, self.schema)
         reader = spark.read.schema(self.schema).options(**OPTIONS, mode="FAILFAST")
         return self.lines(reader.json(folder))

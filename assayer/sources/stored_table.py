@@ -37,7 +37,7 @@ class StoredTable:
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
-        return not Folder(self.spark, self.path).names()
+        return Folder(self.spark, self.path).is_empty()
 
     def history(self) -> DataFrame:
         """Every row ever written, superseded ones included."""

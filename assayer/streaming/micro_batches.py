@@ -40,7 +40,7 @@ class Pace:
     def writer(self, stream: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
         """A writer with this trigger. Batch numbers tie an output to its checkpoint."""
         spark = stream.sparkSession
-        if Folder(spark, output).names() and not Folder(spark, checkpoint).names():
+        if Folder(spark, checkpoint).is_empty() and not Folder(spark, output).is_empty():
             raise ValueError(f"{output} was written under a checkpoint other than {checkpoint}")
         writer = stream.writeStream.option("checkpointLocation", checkpoint)
         if self.every_seconds is None:

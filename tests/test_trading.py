@@ -74,6 +74,20 @@ def test_single_orders_and_the_ledger_fill_alike(spark):
     assert_same(folded.select("account_id", "qty", "cash", "units"), expected, rel=0, abs_tol=0)
 
 
+def test_a_long_ledger_settles_in_few_passes_although_its_cash_underflows(
+    spark, short_segments, caplog
+):
+    # Each purchase leaves a thousandth of the cash, so hardly any is left after a hundred.
+    rows = [
+        (1, seq, "BUY" if seq % 3 else "SELL", 1.0, 1.0, 5e3, 50.0, 0.999) for seq in range(600)
+    ]
+    place = frame(spark, "order_requests", rows), ("account_id",), ("seq",)
+    with caplog.at_level("INFO", "assayer"):
+        cut = ledger.closing_balances(Timeline.of(*place))
+    assert caplog.records[-1].args[-1] <= 4
+    assert_same(cut, ledger.closing_balances(Timeline(*place)))
+
+
 def test_a_fill_keeps_the_portfolios_value(spark, odd_dir):
     after = F.col("c1usd") + F.col("kau_grams") * F.col("kau_price")
     log = portfolios.portfolio_log(spark, odd_dir)
