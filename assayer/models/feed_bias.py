@@ -1,9 +1,10 @@
 """Estimate how far each feed steadily quotes off the market, by Tukey's median polish."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.operators import market
+from assayer.operators.market import ASSET_MINUTE
 from assayer.timelines.medians import with_median
 
 
@@ -17,11 +18,14 @@ def fit_feed_bias(
     """
     few_voters = market.has_few_voters(feeds)
     votes = market.votes(ticks, feeds).withColumns({"vote": F.ln("vote"), "bias": F.lit(0.0)})
-    quorate = votes.groupBy(*market.ASSET_MINUTE).count().where(F.col("count") >= min_votes)
-    votes = votes.join(quorate, list(market.ASSET_MINUTE), "left_semi")
+    if few_voters:
+        votes = votes.withColumn("count", F.count("*").over(Window.partitionBy(*ASSET_MINUTE)))
+    else:
+        votes = votes.join(votes.groupBy(*ASSET_MINUTE).count(), list(ASSET_MINUTE))
+    votes = votes.where(F.col("count") >= min_votes).drop("count")
     for _ in range(passes):
         unbiased = votes.withColumn("residual", F.col("vote") - F.col("bias")).drop("bias")
-        levelled = with_median(unbiased, market.ASSET_MINUTE, "residual", "level", few_voters)
+        levelled = with_median(unbiased, ASSET_MINUTE, "residual", "level", few_voters)
         offsets = levelled.withColumn("residual", F.col("vote") - F.col("level")).drop("level")
         # A feed votes once a minute, so its group is bounded by the calendar and not by its ticks.
         votes = with_median(offsets, ["series_id"], "residual", "bias", known_small=True)

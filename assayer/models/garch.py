@@ -26,12 +26,11 @@ def fit_garch(ticks: DataFrame, min_samples: int = 100) -> DataFrame:
     """Each series' alpha and beta of least loss, that loss, and the variance of its next return."""
     square = F.ln(F.col("price") / F.col("earlier")) ** 2
     returns = with_earlier_price(ticks, 1).select(square.alias("square")).pinned()
-    moments = (
-        returns.rows.groupBy("series_id")
-        .agg(F.count("*").alias("samples"), F.avg("square").alias("base_variance"))
+    surprises = (
+        returns.overall(samples=F.count("*"), base_variance=F.avg("square"))
         .where((F.col("samples") >= min_samples) & (F.col("base_variance") > 0))
+        .with_columns(surprise=F.expr("square - base_variance"))
     )
-    surprises = returns.join(moments).with_columns(surprise=F.expr("square - base_variance"))
     series = ("series_id", "samples", "base_variance")
     trials = _SURPRISES.prepare(surprises).map_segments(
         _try_weights, series, "alpha double, beta double, loss double, next_variance double"

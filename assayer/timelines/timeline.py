@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assayer.functions.columns import ColumnOrName
+from assayer.functions.columns import ColumnOrName, record
 from assayer.sources.scratch import checkpointed
 from assayer.timelines.blocks import Kernel, whole_segments
 from assayer.timelines.cuts import SEGMENT, Cuts, find_cuts
@@ -184,6 +184,16 @@ class Timeline:
         rows = self.rows.join(carried, list(self.group), "left").withColumns(merged)
         return self.with_rows(rows.drop("_passed"))
 
+    def overall(self, **aggregates: Column) -> "Timeline":
+        """Add aggregates of each row's whole key."""
+        segment = Window.partitionBy(*self.group)
+        own = {name: aggregate.over(segment) for name, aggregate in aggregates.items()}
+        if not self.is_cut:
+            return self.with_columns(**own)
+        wholes = self.long_keys().rows.groupBy(*self.keys).agg(record(**aggregates).alias("_whole"))
+        merged = {name: F.coalesce(F.col("_whole")[name], own[name]) for name in aggregates}
+        return self.with_rows(self.join(wholes, "left").rows.withColumns(merged).drop("_whole"))
+
     def last(self, count: int) -> DataFrame:
         """The last rows of each key, with their `age`: 0 for the very last."""
         rows = self._edge(self.rows, count, at_end=True).drop(SEGMENT) if self.is_cut else self.rows

@@ -15,6 +15,7 @@ from assayer.models import anomalies, breakout_success, forecast, regimes
 from assayer.models.records import load_record
 from assayer.plans import markets, models, portfolios
 from assayer.sources.tables import Tables
+from assayer.timelines.cuts import KEY_ROWS_SETTING
 from tests import by_hand, made_up
 from tests.compare import assert_same
 from tests.made_up import ODD
@@ -86,6 +87,16 @@ def test_feed_bias_equals_a_plain_median_polish(spark, odd_dir):
     assert_same(models.feed_bias_fit(spark, odd_dir), expected)
 
 
+@pytest.mark.thorough
+def test_feed_bias_is_the_same_when_a_minutes_votes_exceed_one_task(spark, odd_dir):
+    spark.conf.set(KEY_ROWS_SETTING, "3")
+    try:
+        fitted = models.feed_bias_fit(spark, odd_dir)
+    finally:
+        spark.conf.unset(KEY_ROWS_SETTING)
+    assert_same(fitted, by_hand.feed_bias(ODD["ticks"], ODD["feeds"]))
+
+
 def test_garch_weights_beat_the_coarse_grid_and_explain_their_figures(spark, odd_dir, whole_or_cut):
     returns = {
         series_id: [math.log(later[2] / earlier[2]) for earlier, later in pairwise(rows)]
@@ -161,6 +172,20 @@ def test_the_forecast_beats_the_current_atr_on_held_out_days(
     assert both.agg(F.count("*") > 100, F.every(F.expr("forecast = again"))).first() == (True, True)
 
 
+@pytest.mark.thorough
+def test_model_features_do_not_depend_on_cuts(spark, odd_dir, request):
+    ticks, feeds = (Tables(spark, odd_dir)[name] for name in ("ticks", "feeds"))
+
+    def features() -> list:
+        examples = forecast.examples(ticks), breakout_success.examples(ticks, feeds)
+        return [*examples, regimes.hourly_features(ticks)]
+
+    whole = features()
+    request.getfixturevalue("short_segments")
+    for cut, expected in zip(features(), whole):
+        assert_same(cut, expected)
+
+
 def test_without_training_days_the_forecast_is_the_atr(spark, odd_dir):
     rows = models.volatility_forecast(spark, odd_dir).collect()
     assert rows and all(row.forecast == row.atr for row in rows)

@@ -96,12 +96,13 @@ def test_a_series_with_very_many_accounts_meets_each_once(spark, ticks, whole_or
 
 
 def test_a_kernel_gets_whole_keys_when_a_join_is_replanned(spark):
-    rows = spark.range(0, 4000, 1, 8).select((F.col("id") % 5).alias("series_id"), "id")
+    # `names` looks too large to broadcast until it has run; fewer rows would all share one task.
+    rows = spark.range(0, 400_000, 1, 8).select((F.col("id") % 5).alias("series_id"), "id")
     names = spark.range(10**8).where("id % 100000000 < 5").select(F.col("id").alias("series_id"))
     sizes = Timeline(rows, order=("id",)).join(names, "left").map_segments(
         lambda block: block.extended(block.starts, size=block.ends - block.starts), [], "size long"
     )
-    assert_same(sizes, [(series_id, 800) for series_id in range(5)])
+    assert_same(sizes, [(series_id, 80_000) for series_id in range(5)])
 
 
 @pytest.mark.parametrize("batch_rows", [1, 3, 4, 100])
