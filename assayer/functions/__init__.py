@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Column expressions, all of which run inside the JVM, and a few DataFrame helpers."""

@@ -59,7 +59,8 @@ def repair_late_ticks(
     )
     changes = checkpointed(repaired.join(versions, _KEY, "left"))
     outdated = changes.where("NOT (now.atr <=> atr AND now.signal <=> signal)")
-    table.upsert(outdated.withColumn("revision", F.coalesce("now.revision", F.lit(0)) + 1))
+    if not outdated.isEmpty():
+        table.upsert(outdated.withColumn("revision", F.coalesce("now.revision", F.lit(0)) + 1))
     return changes.select(
         *_KEY,
         F.when(F.col("is_late"), "insert").otherwise("update").alias("action"),

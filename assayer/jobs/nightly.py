@@ -81,9 +81,12 @@ def _states(spark: SparkSession, output_folder: str) -> Snapshots:
 
 def _ticks_of(spark: SparkSession, ticks_path: str, day: date) -> DataFrame:
     """One date's ticks. If they are stored by day, as ingest leaves them, no others are opened."""
-    if day in _stored_days(spark, ticks_path):
-        return read_table(spark, f"{ticks_path}/{_folder_of(day)}", "ticks")
-    return read_table(spark, ticks_path, "ticks").where(day_of("ts") == day)
+    days = _stored_days(spark, ticks_path)
+    if not days:
+        return read_table(spark, ticks_path, "ticks").where(day_of("ts") == day)
+    if day not in days:
+        return no_rows(spark, SCHEMAS["ticks"])
+    return read_table(spark, f"{ticks_path}/{_folder_of(day)}", "ticks")
 
 
 def _without_ticks(
@@ -96,8 +99,8 @@ def _without_ticks(
 
 
 def _stored_days(spark: SparkSession, path: str) -> list[date]:
-    names = (name.partition("=") for name in Folder(spark, path).names())
-    return [date.fromisoformat(value) for column, _, value in names if column == "day"]
+    names = Folder(spark, path).names("day=*")
+    return [date.fromisoformat(name.removeprefix("day=")) for name in names]
 
 
 def _folder_of(day: date) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from assayer.operators.ticks import with_earlier_price
 from assayer.timelines.blocks import Block
+from assayer.timelines.cuts import SEGMENT
 from assayer.timelines.decay import DecayingSums
 
 # The weights tried: every tenth, and finer steps where fits to market data usually lie.
@@ -39,7 +40,7 @@ def fit_garch(ticks: DataFrame, min_samples: int = 100) -> DataFrame:
         return trials
     whole = trials.groupBy(*series, "alpha", "beta").agg(
         F.sum("loss").alias("loss"),
-        F.max_by("next_variance", returns.group[-1]).alias("next_variance"),
+        F.max_by("next_variance", SEGMENT).alias("next_variance"),
     )
     best = whole.groupBy(*series).agg(
         F.min(F.struct("loss", "beta", "alpha", "next_variance")).alias("best")

@@ -1,9 +1,9 @@
 """Set a feed's gold token quotes and its index prices against each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import record
+from assayer.functions.columns import ColumnOrName, record
 from assayer.operators import index_prices, quotes
 from assayer.timelines import latest
 from assayer.timelines.asof import Polled, asof_join
@@ -43,7 +43,7 @@ def source_failover(index_polls: DataFrame, quote_polls: DataFrame) -> DataFrame
     def own_prices(polls: DataFrame) -> DataFrame:
         return index_prices.decode(polls).select("series_id", "seq", "ts", "price", "is_fallback")
 
-    def supplied(source: str, price, ts):
+    def supplied(source: str, price: ColumnOrName, ts: ColumnOrName) -> Column:
         return record(source=F.lit(source), price=price, price_ts=ts)
 
     is_good = ~F.col("is_fallback")

@@ -18,12 +18,16 @@ from assayer.functions.trading import direction, portfolio_value
 from assayer.strategy import BREAKOUT, Strategy
 from assayer.timelines import Timeline
 from assayer.timelines.blocks import Block
+from assayer.timelines.cuts import SEGMENT
 from assayer.timelines.relay import Relay
 
 FILL = ("account_id", "seq", "ts", "signal", "qty", "price", "notional", "cash", "units")
 
 _AMOUNTS = ("qty", "notional", "cash", "units")
 
+# What the fold yields for one order.
+_STEP = np.dtype([(name, float) for name in (*_AMOUNTS, "capped")])
+
 # A segment's closing cash and units: as folded, per opening dollar, and per opening unit.
 _EFFECTS = [
     f"{balance}_{basis}"
@@ -96,10 +100,9 @@ def closing_balances(orders: Timeline) -> DataFrame:
     )
     if not orders.is_cut:
         return closed
-    segment = orders.group[-1]
     return closed.groupBy(*orders.keys).agg(
         *(F.sum(name).alias(name) for name in ("buys", "sells")),
-        *(F.max_by(name, segment).alias(name) for name in ("cash", "units")),
+        *(F.max_by(name, SEGMENT).alias(name) for name in ("cash", "units")),
     )
 
 
@@ -146,32 +149,35 @@ def _segments(block: Block) -> Iterator[tuple[list[tuple], float, float]]:
 
 
 def _every_row(block: Block) -> pa.Table:
+    """Each row's fill, and the balances before and after it."""
     trades = block["side"] != 0
     folded = chain.from_iterable(_fold(*segment) for segment in _segments(block))
-    amounts = np.zeros((len(block), len(_AMOUNTS)))
-    cash, units = block["cash"][block.starts], block["units"][block.starts]
-    amounts[block.starts, 2:] = np.column_stack([cash, units])
-    amounts[trades] = np.fromiter(chain.from_iterable(folded), float).reshape(-1, 5)[:, :4]
+    rows = np.zeros(len(block), _STEP)
+    rows["cash"], rows["units"] = block["cash"], block["units"]
+    rows[trades] = np.fromiter(folded, _STEP)
 
     # A row without a trade repeats the balances of the latest trade, or of its segment's start.
-    trades[block.starts] = True
-    source = np.maximum.accumulate(np.where(trades, np.arange(len(block)), 0))
-    amounts[:, 2:] = amounts[source, 2:]
-    after = dict(zip(_AMOUNTS, amounts.T))
-    return block.extended(
-        cash_before=block.previous(after["cash"], cash),
-        units_before=block.previous(after["units"], units),
-        **after,
-    )
+    latest_trade = np.maximum.accumulate(np.where(trades, np.arange(len(block)), 0))
+    source = np.maximum(latest_trade, block.per_row(block.starts))
+    columns = {"qty": rows["qty"], "notional": rows["notional"]}
+    for name in ("cash", "units"):
+        columns[name] = rows[name][source]
+        columns[f"{name}_before"] = block.previous(columns[name], block[name][block.starts])
+    return block.extended(**columns)
 
 
-def _closing(orders: list[tuple], cash: float, units: float, caps: list[bool] | None = None):
-    for _, _, cash, units, _ in _fold(orders, cash, units, caps):
-        pass
-    return cash, units
+def _closing(
+    orders: list[tuple], cash: float, units: float, caps: list[bool] | None = None
+) -> tuple[float, float]:
+    """The cash and units after the last order."""
+    closing = cash, units
+    for _, _, cash_after, units_after, _ in _fold(orders, cash, units, caps):
+        closing = cash_after, units_after
+    return closing
 
 
 def _last_row(block: Block) -> pa.Table:
+    """One row per segment, with its numbers of trades and its closing balances."""
     cash, units = np.array([_closing(*segment) for segment in _segments(block)]).T
     buys, sells = (np.add.reduceat(block["side"] == side, block.starts) for side in (1, -1))
     return block.extended(block.starts, buys=buys, sells=sells, cash=cash, units=units)

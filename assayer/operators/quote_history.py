@@ -1,6 +1,6 @@
 """What a feed's own earlier quotes say about its current ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.clock import minutes, seconds_between
@@ -56,7 +56,7 @@ def change_24h(polls: DataFrame) -> DataFrame:
         times = {False: {"at": F.col("ts") + minutes(_DAY_MINUTES)}, True: {"at": "ts"}}
         return rows.select("*", one_row_each("is_probe", times))
 
-    def offer(asset: str):
+    def offer(asset: str) -> Column:
         return F.when(~F.col("is_probe") & (F.col(asset) > 0), record(at="at", price=asset))
 
     def quote(asset: str) -> dict:

@@ -74,11 +74,17 @@ class StoredTable:
         rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
     def upsert_unseen(self, rows: DataFrame) -> None:
-        """Write only rows whose key and version are new, so that a repeat adds no row."""
+        """Write only rows whose key and version are new, so that a repeat adds no file."""
         identity = list(dict.fromkeys(self.key + self.version + self.partition_by))
-        if self.partition_by and not self.is_empty():
+        if self.is_empty():
+            self.upsert(rows)
+        elif self.partition_by:
             rows = checkpointed(rows)
-        self.upsert(rows.join(self.history_near(rows), identity, "left_anti"))
+            self.upsert(rows.join(self.history_near(rows), identity, "left_anti"))
+        else:
+            unseen = checkpointed(rows.join(self.history(), identity, "left_anti"))
+            if not unseen.isEmpty():
+                self.upsert(unseen)
 
     def compact_into(self, path: str) -> None:
         """Copy the current rows to a new location, leaving the superseded ones behind."""

@@ -20,7 +20,7 @@ KEY_ROWS_SETTING = "spark.assayer.maxKeyRows"
 DEFAULT_KEY_ROWS = 600_000
 
 # The cuts are broadcast, so their number has a limit. Beyond it, segments get longer instead.
-MAX_CUTS = 200_000
+MAX_CUTS = 500_000
 
 # A key at the limit has this many sampled rows. Segments are shorter, so that tasks balance out.
 _SAMPLES_AT_LIMIT = 192

@@ -96,6 +96,18 @@ def test_nightly_runs_survive_a_stop_and_a_repeat(spark, tables, odd_dir, tmp_pa
         nightly.run_day(spark, *paths, date(2026, 3, 1))
 
 
+def test_accounts_may_join_and_leave_between_nights(spark, tmp_path):
+    ticks, output = tmp_path / "ticks", str(tmp_path / "out")
+    rising = made_up.minutely([100.0 + step for step in range(15)])
+    made_up.write_file(ticks / "day=2026-03-28" / "part.parquet", "ticks", rising)
+    for account_id, day in [(1, 28), (2, 29)]:
+        listed = [(account_id, 1, None, None, None)]
+        accounts = made_up.write_file(tmp_path / f"accounts-{day}.parquet", "accounts", listed)
+        nightly.run_day(spark, str(ticks), accounts, output, date(2026, 3, day))
+    state = nightly.read_state(spark, output).select("account_id", "cash", "units", "seen")
+    assert_same(state, [(1, 5000.0 - 25 * 114, 75.0, 15), (2, 5000.0, 50.0, 0)])
+
+
 def test_history_deliveries_may_come_in_any_order_and_again(spark, tables, odd_dir, tmp_path):
     polls, table = tables["quote_polls"], str(tmp_path)
     history_merge.merge_polls(polls.where("seq > 100"), table)
@@ -109,8 +121,10 @@ def test_history_deliveries_may_come_in_any_order_and_again(spark, tables, odd_d
 
 
 def test_ingesting_twice_stores_each_tick_once(spark, tables, tmp_path):
-    first, second = (ingest.ingest_ticks(spark, tables.path("ticks"), str(tmp_path)) for _ in "12")
-    assert_same(first, second)
+    report = ingest.ingest_ticks(spark, tables.path("ticks"), str(tmp_path))
+    files = sorted(tmp_path.rglob("*"))
+    assert_same(ingest.ingest_ticks(spark, tables.path("ticks"), str(tmp_path)), report)
+    assert sorted(tmp_path.rglob("*")) == files
     accepted = ingest.accepted_table(spark, str(tmp_path)).read().drop("day")
     rejected = ingest.quarantine_table(spark, str(tmp_path)).read()
     assert_same(accepted.union(rejected.drop("reason")), tables["ticks"].distinct())
