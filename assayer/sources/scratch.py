@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,9 +33,20 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute the frame now, store it in the shared folder and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute the frame now, store it in the shared folder and cut its lineage.
+
+    Nothing can read the shuffles behind a checkpoint again, so Spark is told to free them at once.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    # A frame takes the setting over when it is made, so no other frame is affected.
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        tidy = frame.select("*")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return tidy.checkpoint()
 
 
 @contextmanager
