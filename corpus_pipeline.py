@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.llm import jaccard_join, mixing, pii, quality, queries
-from assayer.llm.corpus import SCHEMAS, read_corpus_table
-from assayer.sources.schemas import column_names
+from assayer.llm.corpus import read_corpus_table
 from assayer.sources.scratch import fresh_folder
 
-COLUMNS = column_names(SCHEMAS["documents"])
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
