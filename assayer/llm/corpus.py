@@ -25,4 +25,6 @@ def restored(frame: DataFrame, **results: Column) -> DataFrame:
     """The columns that were set aside, then the results, which replace any of the same name."""
     names = frame.schema["row"].dataType.names
     own = (F.col("row")[name].alias(name) for name in names if name.lower() not in results)
-    return frame.select(*own, *(value.alias(name) for name, value in results.items()))
+    # In a single projection, a name within a lambda could mean a restored column beside it.
+    computed = frame.select("row", *(value.alias(name) for name, value in results.items()))
+    return computed.select(*own, *results)
