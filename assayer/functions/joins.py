@@ -11,6 +11,9 @@ from assayer.sources.scratch import checkpointed
 BROADCAST_ROWS_SETTING = "spark.assayer.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
+# Salts fall on tasks at random, so it takes several to a task to load them evenly.
+_SALTS_PER_TASK = 8
+
 
 def salted_join(
     rows: DataFrame,
@@ -28,12 +31,12 @@ def salted_join(
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*keys)
     counts = table.select(key, n_rows) if n_rows else rows.groupBy(key).count()
-    counts = counts.toDF("key", "n").where(F.col("n") > n_tasks)
+    counts = counts.toDF("key", "n").where(F.col("n") > _SALTS_PER_TASK * n_tasks)
     frequent = [row.key for row in counts.orderBy(F.desc("n")).take(n_tasks)]
     if not frequent:
         return rows.join(table, list(keys), how)
 
-    n_salts = F.when(key.isin(frequent), n_tasks).otherwise(1)
+    n_salts = F.when(key.isin(frequent), _SALTS_PER_TASK * n_tasks).otherwise(1)
     scalars = [
         rows[number]
         for number, field in enumerate(rows.schema)
@@ -51,14 +54,16 @@ def lookup(
     how: str = "inner",
     n_rows: str | None = None,
 ) -> DataFrame:
-    """Join a table of narrow rows: by broadcast if it is counted as small, else by `salted_join`.
-
-    Each element of an array column counts as a row.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    """Join a table of narrow rows: by broadcast if it `is_small`, else by `salted_join`."""
     table = checkpointed(table)
-    arrays = [name for name, kind in table.dtypes if kind.startswith("array")]
-    weight = sum((F.coalesce(F.array_size(name), F.lit(0)) for name in arrays), F.lit(1))
-    if (table.agg(F.sum(weight)).first()[0] or 0) <= limit:
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, n_rows)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Count whether a table of narrow rows may be broadcast. An array's elements count as rows."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    arrays = [name for name, kind in table.dtypes if kind.startswith("array")]
+    weight = sum((F.coalesce(F.array_size(name), F.lit(0)) for name in arrays), F.lit(1))
+    return (table.agg(F.sum(weight)).first()[0] or 0) <= limit
