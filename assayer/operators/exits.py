@@ -53,7 +53,7 @@ def positions(signals: Timeline, rule: ExitRule) -> Timeline:
         .pinned()
     )
     if ticks.is_cut:
-        whole = ticks.where(~ticks.cuts.is_long).map_segments(within_own_segment, _ENTRY, _EXIT)
+        whole = ticks.short_keys().map_segments(within_own_segment, _ENTRY, _EXIT)
         begun = ticks.long_keys().map_segments(within_own_segment, _ENTRY, _EXIT)
         followed = whole.unionByName(_across_segments(begun, ticks, rule))
     else:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from assayer.functions.numeric import is_finite
 from assayer.operators.ticks import TICK, finite_ticks
 from assayer.strategy import BREAKOUT, BUY, HISTORY_LIMIT, NEUTRAL_RSI, SELL, TOLERANCE, Strategy
 from assayer.timelines import Timeline
@@ -56,36 +57,47 @@ def is_ready(strategy: Strategy) -> Column:
     return (F.col("known") > strategy.lookback) & (atr(strategy) > 0)
 
 
-def signal(strategy: Strategy) -> Column:
-    """BUY above the channel with a strong RSI, SELL below it with a weak one, otherwise null."""
+def signal(strategy: Strategy, own_rsi: Column | None = None) -> Column:
+    """BUY above the channel with a strong RSI, SELL below it with a weak one, otherwise null.
+
+    `own_rsi` stands in for the measured RSI. Where it is null or not finite there is no signal.
+    """
     above = F.col("price") > F.col(_channel_column("high", strategy))
     below = F.col("price") < F.col(_channel_column("low", strategy))
-    ready, strength = is_ready(strategy), rsi(strategy)
+    ready = is_ready(strategy)
+    strength = rsi(strategy) if own_rsi is None else F.when(is_finite(own_rsi), own_rsi)
     buys = above & ready & (strength > strategy.rsi_long + TOLERANCE)
     sells = below & ready & (strength < strategy.rsi_short - TOLERANCE)
     return F.when(buys, BUY).when(sells, SELL)
 
 
-def with_signal_columns(rows: DataFrame, window: WindowSpec, strategy: Strategy) -> DataFrame:
+def with_signal_columns(
+    rows: DataFrame, window: WindowSpec, strategy: Strategy, own_rsi: Column | None = None
+) -> DataFrame:
     """Add atr, rsi and signal inside a `Timeline.sliding` that reaches `strategy.warmup` back."""
+    strength = rsi(strategy) if own_rsi is None else own_rsi
     return with_measures(rows, window, [strategy]).withColumns(
-        {"atr": atr(strategy), "rsi": rsi(strategy), "signal": signal(strategy)}
+        {"atr": atr(strategy), "rsi": strength, "signal": signal(strategy, own_rsi)}
     )
 
 
-def with_signals(prices: Timeline, strategy: Strategy = BREAKOUT) -> Timeline:
-    """Add atr, rsi and signal to a timeline of prices."""
+def with_signals(
+    prices: Timeline, strategy: Strategy = BREAKOUT, own_rsi: Column | None = None
+) -> Timeline:
+    """Add atr, rsi and signal to a timeline of prices; `own_rsi` is any expression of its rows."""
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        signals = with_signal_columns(rows, window, strategy)
-        return signals.select(*rows.columns, "atr", "rsi", "signal")
+        signals = with_signal_columns(rows, window, strategy, own_rsi)
+        return signals.select(*dict.fromkeys([*rows.columns, "atr", "rsi", "signal"]))
 
     return prices.sliding(compute, before=strategy.warmup)
 
 
-def tick_signals(ticks: DataFrame, strategy: Strategy = BREAKOUT) -> Timeline:
+def tick_signals(
+    ticks: DataFrame, strategy: Strategy = BREAKOUT, own_rsi: Column | None = None
+) -> Timeline:
     """The distinct finite ticks with their atr, rsi and signal."""
-    return with_signals(finite_ticks(ticks), strategy)
+    return with_signals(finite_ticks(ticks), strategy, own_rsi)
 
 
 def price_memory(strategy: Strategy) -> Memory:

@@ -1,7 +1,8 @@
 """Running balances, where each order is sized from what the previous one left.
 
 Sizes depend on cash and the caps tie cash to units, so no window aggregate can state this. It is
-a fold, run in Arrow batches per account and segment.
+a fold, run in Arrow batches per account and segment. Only orders enter it; windows carry the
+balances over the ticks between them.
 """
 
 import math
@@ -13,16 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.functions.joins import is_small
 from assayer.functions.numeric import finite_or
 from assayer.functions.trading import direction, portfolio_value
+from assayer.operators.indicators import tick_signals
 from assayer.strategy import BREAKOUT, Strategy
-from assayer.timelines import Timeline
+from assayer.timelines import Timeline, latest
 from assayer.timelines.blocks import Block
 from assayer.timelines.cuts import SEGMENT
 from assayer.timelines.relay import Relay
 
 FILL = ("account_id", "seq", "ts", "signal", "qty", "price", "notional", "cash", "units")
 
+_TICK = ("ts", "signal", "price", "atr")
+_BALANCES = ("cash", "units")
 _AMOUNTS = ("qty", "notional", "cash", "units")
 
 # What the fold yields for one order.
@@ -32,7 +37,7 @@ _STEP = np.dtype([(name, float) for name in (*_AMOUNTS, "capped")])
 _EFFECTS = [
     f"{balance}_{basis}"
     for basis in ("folded", "per_dollar", "per_unit")
-    for balance in ("cash", "units")
+    for balance in _BALANCES
 ]
 
 
@@ -47,15 +52,55 @@ def opening_balances(accounts: DataFrame, strategy: Strategy = BREAKOUT) -> Data
     )
 
 
-def fills(signals: Timeline, balances: DataFrame) -> Timeline:
-    """One row per account and signal of its series, fills of zero units included."""
-    return account_ticks(signals.where("signal IS NOT NULL"), balances)
+def traded_signals(
+    ticks: DataFrame, accounts: DataFrame, strategy: Strategy = BREAKOUT
+) -> Timeline:
+    """The `tick_signals` of only those series that have an account."""
+    return tick_signals(of_traded_series(ticks, accounts), strategy)
+
+
+def of_traded_series(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Drop the series without an account before any shuffle, if the accounts can be broadcast.
+
+    Otherwise all rows stay, since a join of its own would cost more than it saves.
+    """
+    traded = accounts.select("series_id")
+    return rows.join(F.broadcast(traded), "series_id", "semi") if is_small(traded) else rows
+
+
+def by_account(signals: Timeline, balances: DataFrame, is_wide: bool | None = None) -> Timeline:
+    """The ticks once per account of their series, with its opening balances and risk.
+
+    `is_wide` is as in `Timeline.fan_out`.
+    """
+    return signals.select(*_TICK).fan_out(balances, "account_id", is_wide)
+
+
+def fill_signals(ticks: Timeline) -> Timeline:
+    """The fills of those ticks `by_account` that have a signal, fills of zero units included."""
+    return execute(ticks.where("signal IS NOT NULL"), keep=_TICK)
+
+
+def fills(signals: Timeline, balances: DataFrame, is_wide: bool | None = None) -> Timeline:
+    """One row per account and signal of its series."""
+    return fill_signals(by_account(signals, balances, is_wide))
 
 
 def account_ticks(signals: Timeline, balances: DataFrame) -> Timeline:
     """One row per account and tick of its series, with the balances before and after it."""
-    tick = ("ts", "signal", "price", "atr")
-    return execute(signals.select(*tick).fan_out(balances, "account_id"), keep=tick)
+    ticks = by_account(signals.select(*_TICK).pinned(), balances)
+    return with_balances(ticks, fill_signals(ticks).pinned())
+
+
+def with_balances(ticks: Timeline, filled: Timeline) -> Timeline:
+    """The fills, and the other ticks `by_account` with the balances that the latest fill left."""
+    idle = ticks.where("signal IS NULL").select(*_TICK, *_BALANCES)
+    merged = ticks.with_rows(filled.rows.unionByName(idle.rows, allowMissingColumns=True))
+    traded = F.col("signal").isNotNull()
+    carried = merged.running(**{f"last_{n}": latest(F.when(traded, F.col(n))) for n in _BALANCES})
+    held = {name: F.coalesce(f"last_{name}", name) for name in _BALANCES}
+    before = {f"{name}_before": F.coalesce(f"{name}_before", held[name]) for name in _BALANCES}
+    return carried.with_columns(**held, **before).select(*filled.rows.columns)
 
 
 def untraded_ticks(signals: Timeline, balances: DataFrame) -> Timeline:
@@ -84,9 +129,9 @@ def log_rows(ticks_by_account: Timeline, *extra: str) -> DataFrame:
 def execute(orders: Timeline, keep: Sequence[str] = ()) -> Timeline:
     """Fill each key's orders in turn.
 
-    A row has signal, price, atr, risk, and its key's opening cash and units; one without a signal
-    trades nothing. An order column named `closes` marks orders for the quantity of the previous
-    fill. The result has qty, notional, cash_before, units_before, and cash and units afterwards.
+    An order has signal, price, atr, risk, and its key's opening cash and units. An order column
+    named `closes` marks orders for the quantity of the previous fill. The result has qty,
+    notional, cash_before, units_before, and cash and units afterwards.
     """
     added = ", ".join(f"{name} double" for name in (*_AMOUNTS, "cash_before", "units_before"))
     prepared = _prepared(orders, keep)
@@ -114,7 +159,7 @@ def _prepared(orders: Timeline, keep: Sequence[str] = ()) -> Timeline:
         rows = rows.with_columns(closes=F.lit(False))
     summary = ", ".join(f"{name} double" for name in _EFFECTS)
     relay = Relay(("cash", "units"), _segment_effects, summary, _apply_effect)
-    return relay.settle(rows, moves_state="side <> 0")
+    return relay.settle(rows)
 
 
 def _fold(
@@ -140,34 +185,25 @@ def _fold(
 
 def _segments(block: Block) -> Iterator[tuple[list[tuple], float, float]]:
     """Each segment's orders, opening cash and opening units, as plain Python values."""
-    trading = np.flatnonzero(block["side"])
-    terms = (block[name][trading].tolist() for name in ("side", "price", "atr", "risk", "closes"))
+    terms = (block[name].tolist() for name in ("side", "price", "atr", "risk", "closes"))
     orders = list(zip(*terms))
-    spans = map(slice, trading.searchsorted(block.starts), trading.searchsorted(block.ends))
+    spans = map(slice, block.starts, block.ends)
     cash, units = (block[name][block.starts].tolist() for name in ("cash", "units"))
     return zip((orders[span] for span in spans), cash, units)
 
 
 def _every_row(block: Block) -> pa.Table:
     """Each row's fill, and the balances before and after it."""
-    trades = block["side"] != 0
     folded = chain.from_iterable(_fold(*segment) for segment in _segments(block))
-    rows = np.zeros(len(block), _STEP)
-    rows["cash"], rows["units"] = block["cash"], block["units"]
-    rows[trades] = np.fromiter(folded, _STEP)
-
-    # A row without a trade repeats the balances of the latest trade, or of its segment's start.
-    latest_trade = np.maximum.accumulate(np.where(trades, np.arange(len(block)), 0))
-    source = np.maximum(latest_trade, block.per_row(block.starts))
-    columns = {"qty": rows["qty"], "notional": rows["notional"]}
-    for name in ("cash", "units"):
-        columns[name] = rows[name][source]
-        columns[f"{name}_before"] = block.previous(columns[name], block[name][block.starts])
+    rows = np.fromiter(folded, _STEP)
+    columns = {name: rows[name] for name in _AMOUNTS}
+    for name in _BALANCES:
+        columns[f"{name}_before"] = block.previous(rows[name], block[name][block.starts])
     return block.extended(**columns)
 
 
 def _closing(
-    orders: list[tuple], cash: float, units: float, caps: list[bool] | None = None
+    orders: list[tuple], cash: float, units: float, caps: Sequence[bool] | None = None
 ) -> tuple[float, float]:
     """The cash and units after the last order."""
     closing = cash, units
@@ -187,9 +223,9 @@ def _segment_effects(block: Block) -> pa.Table:
     """Given which orders are capped, closing balances are linear in the opening ones."""
     effects = []
     for orders, cash, units in _segments(block):
-        caps = [fill[-1] for fill in _fold(orders, cash, units)]
-        openings = ((cash, units), (1.0, 0.0), (0.0, 1.0))
-        effects.append([value for start in openings for value in _closing(orders, *start, caps)])
+        _, _, cashes, holdings, caps = zip(*_fold(orders, cash, units))
+        rates = (*_closing(orders, 1.0, 0.0, caps), *_closing(orders, 0.0, 1.0, caps))
+        effects.append([cashes[-1], holdings[-1], *rates])
     return block.extended(block.starts, **dict(zip(_EFFECTS, np.array(effects).T)))
 
 

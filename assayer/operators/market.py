@@ -83,7 +83,7 @@ def top_movers(
     """The feeds with the widest range between high and low, per asset and day."""
     widest_first = Window.partitionBy("asset", "day").orderBy(F.desc("range_factor"), "series_id")
     return (
-        positive_ticks(ticks)
+        positive_ticks(ticks, is_read_once=True)
         .rows.groupBy("series_id", day_of("ts").alias("day"))
         .agg(
             F.count("*").alias("tick_count"),

@@ -8,7 +8,6 @@ from assayer.functions.columns import earliest_by_time, newest_by_time
 from assayer.functions.numeric import is_finite
 from assayer.functions.trading import portfolio_value
 from assayer.operators import ledger
-from assayer.operators.indicators import tick_signals
 from assayer.operators.ticks import or_unknown
 from assayer.strategy import BREAKOUT, BUY, SELL, Strategy
 from assayer.timelines import highest, total
@@ -22,7 +21,7 @@ def performance(ticks: DataFrame, accounts: DataFrame, strategy: Strategy = BREA
     balances = ledger.opening_balances(accounts, strategy)
     value = portfolio_value("cash_before", "units_before", "price").alias("value")
     valued = (
-        ledger.account_ticks(tick_signals(ticks, strategy), balances)
+        ledger.account_ticks(ledger.traded_signals(ticks, accounts, strategy), balances)
         .select("signal", "price", "cash", "units", value)
         .running(peak=highest("value"))
     )
@@ -90,7 +89,7 @@ def realized_gains(
     """
     balances = ledger.opening_balances(accounts, strategy).where("units >= 0")
     sold = _on(SELL, "qty")
-    queued = ledger.fills(tick_signals(ticks, strategy), balances).running(
+    queued = ledger.fills(ledger.traded_signals(ticks, accounts, strategy), balances).running(
         sold_later=total(sold).backward()
     )
     # Later sales reach a purchase only after the units that were held before it.
@@ -127,7 +126,7 @@ def _account_days(ticks: DataFrame, accounts: DataFrame, strategy: Strategy) ->
     """Only fills are folded; balances are then carried over an account's few rows, one per day."""
     balances = ledger.opening_balances(accounts, strategy)
     day = day_of("ts").alias("day")
-    fills = ledger.fills(tick_signals(ticks, strategy), balances).rows
+    fills = ledger.fills(ledger.traded_signals(ticks, accounts, strategy), balances).rows
     traded = fills.groupBy("account_id", day).agg(
         F.count_if(F.col("signal") == BUY).alias("buys"),
         F.count_if(F.col("signal") == SELL).alias("sells"),

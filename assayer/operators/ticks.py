@@ -11,14 +11,14 @@ from assayer.timelines.timeline import BY_ARRIVAL
 TICK = ("series_id", "seq", "ts", "price")
 
 
-def finite_ticks(ticks: DataFrame) -> Timeline:
+def finite_ticks(ticks: DataFrame, is_read_once: bool = False) -> Timeline:
     """The distinct ticks with a finite price, zero and negative ones included, by (ts, seq)."""
-    return Timeline.of(ticks.where(is_finite("price"))).distinct()
+    return Timeline.of(ticks.where(is_finite("price")), is_read_once=is_read_once).distinct()
 
 
-def positive_ticks(ticks: DataFrame) -> Timeline:
+def positive_ticks(ticks: DataFrame, is_read_once: bool = False) -> Timeline:
     """The distinct ticks with a finite price above 0, by (ts, seq)."""
-    return Timeline.of(ticks.where(is_positive("price"))).distinct()
+    return Timeline.of(ticks.where(is_positive("price")), is_read_once=is_read_once).distinct()
 
 
 def with_earlier_price(ticks: DataFrame, back: int) -> Timeline:
@@ -33,16 +33,20 @@ def with_earlier_price(ticks: DataFrame, back: int) -> Timeline:
 
 
 def arrivals(ticks: DataFrame) -> Timeline:
-    """The distinct ticks by seq. `is_late` marks a finite one that a later-stamped one overtook."""
+    """The distinct ticks by seq, with their number of `copies`.
+
+    `is_late` marks a finite one that a later-stamped one overtook.
+    """
     usable_ts = F.when(is_finite("price"), F.col("ts"))
-    seen = Timeline.of(ticks, order=BY_ARRIVAL).distinct().running(seen_ts=highest(usable_ts))
+    distinct = Timeline.of(ticks, order=BY_ARRIVAL).distinct(copies="copies")
+    seen = distinct.running(seen_ts=highest(usable_ts))
     is_late = F.coalesce(usable_ts < F.col("seen_ts"), F.lit(False))
-    return seen.select("ts", "price", is_late.alias("is_late"))
+    return seen.select("ts", "price", "copies", is_late.alias("is_late"))
 
 
 def recent_history(ticks: DataFrame, length: int = HISTORY_LIMIT) -> DataFrame:
     """The newest finite prices of every series, with `age` 0 for the newest."""
-    return finite_ticks(ticks).last(length).select(*TICK, "age")
+    return finite_ticks(ticks, is_read_once=True).last(length).select(*TICK, "age")
 
 
 def or_unknown(name: str) -> Column:

@@ -1,6 +1,7 @@
 """Find the keys that are too long for one task and cut them into segments of similar size.
 
-A sample decides only where the cuts fall. Every row is kept, and no result depends on the cuts.
+A sample decides only where the cuts fall, and every row is kept. Sums and balances that cross a cut
+are added up in another order, so they may differ from the uncut ones by rounding.
 """
 
 from collections.abc import Sequence
@@ -33,11 +34,11 @@ _LEAST_ROW_BYTES = 6
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where each long key is cut. Any other key is one segment, numbered 0.
+    """Where each long key is cut. Its segments count from 1; any other key is segment 0.
 
     Attributes:
         table: the long keys with their sorted `cuts`, at most `MAX_CUTS` in all.
-        is_long: a test on the key columns alone, which Spark can push all the way to a scan.
+        is_long: a test on the key columns alone. For a single column, Parquet can apply it.
         most: the greatest number of cuts of one key.
         has_pile: whether the copies of a single row fill more than a segment.
     """
@@ -51,23 +52,31 @@ class Cuts:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's segment, found by binary search in its key's cuts without a shuffle."""
-        placed = self._beside_cuts(rows).withColumn(SEGMENT, F.lit(0))
+        placed = self._beside_cuts(rows.where(self.is_long)).withColumn(SEGMENT, F.lit(0))
         for power in reversed(range(self.most.bit_length())):
             further = F.col(SEGMENT) + 2**power
             is_past = F.try_element_at("cuts", further) <= F.struct(*self.order)
             placed = placed.withColumn(SEGMENT, F.when(is_past, further).otherwise(F.col(SEGMENT)))
-        return placed.select(*rows.columns, computed_once(**{SEGMENT: SEGMENT}))
+        placed = placed.select(*rows.columns, computed_once(**{SEGMENT: F.col(SEGMENT) + 1}))
+        return side_by_side(rows.where(~self.is_long), placed)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every segment of its key, so that a join can spread over them."""
-        last = F.coalesce(F.array_size("cuts"), F.lit(0))
-        counted = self._beside_cuts(rows).select(*rows.columns, last.alias(SEGMENT))
-        return counted.withColumn(SEGMENT, F.explode(F.sequence(F.lit(0), SEGMENT)))
+        segments = F.coalesce(F.sequence(F.lit(1), F.array_size("cuts") + 1), F.array(F.lit(0)))
+        return self._beside_cuts(rows).select(*rows.columns, F.explode(segments).alias(SEGMENT))
 
     def _beside_cuts(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self.table), list(self.keys), "left")
 
 
+def side_by_side(short: DataFrame, long: DataFrame) -> DataFrame:
+    """The rows of both kinds of keys, such that a plan that asks for one kind drops the other.
+
+    The constant and the filter change no row. They let the optimizer prove a branch empty.
+    """
+    return short.withColumn(SEGMENT, F.lit(0)).unionByName(long.where(F.col(SEGMENT) > 0))
+
+
 def fits_one_task(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether, going by a sample, no key has more rows than the limit."""
     return _is_tiny(rows) or _long_keys(rows, keys, *_sampling(rows)).isEmpty()
@@ -88,8 +97,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
             break
         rate *= min(0.5, 0.9 * budget / sum(long_keys.values()))
 
-    is_long = F.xxhash64(*keys).isin(list(long_keys))
-    positions = rows.where(is_long).select(*keys, F.struct(*order).alias("position"))
+    long_rows = rows.where(_identity(keys).isin(list(long_keys)))
+    positions = long_rows.select(*keys, F.struct(*order).alias("position"))
     passed = F.row_number().over(Window.partitionBy(*keys).orderBy("position")) - 1
     table = (
         positions.sample(rate, _SEED)
@@ -100,15 +109,22 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         .agg(F.sort_array(F.collect_set("position")).alias("cuts"), F.count("*").alias("picked"))
     )
     # Fixed here, because a sample drawn again after a lost executor could cut elsewhere.
+    table = table.withColumn("identity", _identity(keys))
     found = table.toArrow()
     sizes = pc.list_value_length(found["cuts"]).to_numpy()
     if not sizes.size:
         return None
-    fixed = rows.sparkSession.createDataFrame(found, table.schema).drop("picked")
+    fixed = rows.sparkSession.createDataFrame(found, table.schema).drop("picked", "identity")
+    is_long = _identity(keys).isin(found["identity"].to_pylist())
     has_pile = bool((sizes < found["picked"].to_numpy()).any())
     return Cuts(tuple(keys), tuple(order), fixed, is_long, int(sizes.max()), has_pile)
 
 
+def _identity(keys: Sequence[str]) -> Column:
+    """A key as one value: itself if it is one column, else its hash."""
+    return F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+
+
 def _key_rows(rows: DataFrame) -> int:
     key_rows = int(rows.sparkSession.conf.get(KEY_ROWS_SETTING, str(DEFAULT_KEY_ROWS)))
     if key_rows < 1:
@@ -128,6 +144,6 @@ def _sampling(rows: DataFrame) -> tuple[float, int]:
 
 
 def _long_keys(rows: DataFrame, keys: Sequence[str], rate: float, limit: int) -> DataFrame:
-    """The hash of each key with more than `limit` sampled rows, and their number."""
-    counts = rows.select(*keys).sample(rate, _SEED).groupBy(F.xxhash64(*keys)).count()
+    """The `_identity` of each key with more than `limit` sampled rows, and their number."""
+    counts = rows.select(*keys).sample(rate, _SEED).groupBy(_identity(keys)).count()
     return counts.where(F.col("count") > limit)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import ColumnOrName, column
+from assayer.functions.joins import lookup
 from assayer.sources.scratch import checkpointed
 from assayer.timelines.cuts import fits_one_task
 from assayer.timelines.scans import total
@@ -23,14 +24,14 @@ def with_median(
     if not known_small:
         rows = checkpointed(rows)
         if not fits_one_task(rows, keys):
-            return rows.join(_median_by_rank(rows, keys, value, name), list(keys))
+            return lookup(rows, median_by_rank(rows, keys, value, name), keys)
     return rows.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
 
 
-def _median_by_rank(
+def median_by_rank(
     rows: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str
 ) -> DataFrame:
-    """The middle values are those that leave at most half of the group on either side."""
+    """Each group's median: the mean of the values that leave at most half on either side."""
     values = rows.select(*keys, column(value).alias("value"))
     counted = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
     ranked = Timeline.of(counted, keys, ["value"], measured_on=values).running(

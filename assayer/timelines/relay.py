@@ -11,12 +11,10 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.frames import union_all
 from assayer.sources.scratch import checkpointed
 from assayer.timelines.blocks import Block, Kernel
 from assayer.timelines.cuts import SEGMENT
@@ -47,43 +45,40 @@ class Relay:
     summary: str
     advance: Callable[[tuple, dict], tuple]
 
-    def settle(self, timeline: Timeline, moves_state: str | None = None) -> Timeline:
-        """Replace the state columns by the true state at the start of each row's segment.
-
-        `moves_state` is an SQL condition for the rows that matter to the fold, if not all do.
-        """
+    def settle(self, timeline: Timeline) -> Timeline:
+        """Replace the state columns by the true state at the start of each row's segment."""
         if not timeline.is_cut:
             return timeline
         timeline = timeline.pinned()
         work = timeline.long_keys()
-        if moves_state:
-            stand_ins = work.rows.where(f"NOT ({moves_state})").dropDuplicates(list(work.group))
-            thinned = work.rows.where(moves_state).unionByName(stand_ins)
-            work = work.with_rows(checkpointed(thinned))
-        return self._opened_with(timeline, self._openings(work))
+        return self._opened_with(timeline, self._openings(work), "left")
 
     def _openings(self, work: Timeline) -> DataFrame:
-        """The opening state of every segment. Each pass folds only the keys that still moved."""
-        settled, guessed = [], work
+        """The opening state of every segment. A pass folds only the segments whose guess moved."""
+        summaries = work.map_segments(self.summarise, self.state, self.summary)
+        kept = summaries.columns
+        kinds = dict(summaries.dtypes)
+        added = "".join(f"guessed_{name} {kinds[name]}, " for name in self.state) + "moved boolean"
+        n_refolded = 0
         for passes in range(1, work.cuts.most + 3):
-            summaries = guessed.map_segments(self.summarise, self.state, self.summary)
             walk = Timeline(summaries, work.keys, (SEGMENT,))
-            guesses = checkpointed(
-                walk.map_segments(self._walk, [SEGMENT, *self.state], "key_moved boolean")
-            )
-            settled.append(guesses.where("NOT key_moved"))
-            moving = guesses.where("key_moved")
-            if moving.isEmpty():
-                _log.info("opening %s settled in %d passes", ", ".join(self.state), passes)
-                return union_all(settled)
-            guessed = self._opened_with(work, moving, "inner")
+            guesses = checkpointed(walk.map_segments(self._walk, kept, added))
+            moved = guesses.where("moved")
+            if not (n_moved := moved.count()):
+                _log.info("refolded %d segments and settled in %d passes", n_refolded, passes)
+                return guesses
+            n_refolded += n_moved
+            refolded = self._opened_with(work, moved, "inner")
+            summaries = refolded.map_segments(self.summarise, self.state, self.summary)
+            summaries = summaries.unionByName(guesses.where("NOT moved").select(*kept))
         raise RuntimeError("the fold did not settle within one pass per segment")
 
-    def _opened_with(self, timeline: Timeline, openings: DataFrame, how: str = "left") -> Timeline:
-        opening = openings.select(*timeline.group, F.struct(*self.state).alias("opening"))
-        state = {name: F.coalesce(F.col("opening")[name], name) for name in self.state}
+    def _opened_with(self, timeline: Timeline, guesses: DataFrame, how: str) -> Timeline:
+        guessed = {name: f"guessed_{name}" for name in self.state}
+        opening = guesses.select(*timeline.group, *guessed.values())
+        state = {name: F.coalesce(guess, name) for name, guess in guessed.items()}
         joined = timeline.rows.join(opening, list(timeline.group), how)
-        return timeline.with_rows(joined.withColumns(state).drop("opening"))
+        return timeline.with_rows(joined.withColumns(state).drop(*guessed.values()))
 
     def _walk(self, block: Block) -> pa.Table:
         summaries = block.table.to_pylist()
@@ -95,8 +90,8 @@ class Relay:
                 openings.append(state)
                 moved.append(not all(map(_same, state, used)))
                 state = self.advance(state, summary)
-        key_moved = block.per_row(np.logical_or.reduceat(moved, block.starts))
-        return block.extended(key_moved=key_moved, **dict(zip(self.state, zip(*openings))))
+        guesses = {f"guessed_{name}": values for name, values in zip(self.state, zip(*openings))}
+        return block.extended(moved=moved, **guesses)
 
 
 def _same(first: float, second: float) -> bool:

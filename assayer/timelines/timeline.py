@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from assayer.functions.columns import ColumnOrName, record
 from assayer.sources.scratch import checkpointed
 from assayer.timelines.blocks import Kernel, whole_segments
-from assayer.timelines.cuts import SEGMENT, Cuts, find_cuts
+from assayer.timelines.cuts import SEGMENT, Cuts, find_cuts, side_by_side
 from assayer.timelines.scans import Scan
 
 SERIES = ("series_id",)
@@ -23,6 +23,11 @@ BY_ARRIVAL = ("seq",)
 MAX_FAN_OUT = 64
 
 
+def fans_out_widely(table: DataFrame, keys: Sequence[str] = SERIES) -> bool:
+    """Whether any key has more than `MAX_FAN_OUT` rows in the table."""
+    return not table.groupBy(*keys).count().where(F.col("count") > MAX_FAN_OUT).isEmpty()
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows that form one ordered sequence per key, with long keys cut into segments.
@@ -46,15 +51,17 @@ class Timeline:
         keys: Sequence[str] = SERIES,
         order: Sequence[str] = BY_TIME,
         measured_on: DataFrame | None = None,
+        is_read_once: bool = False,
     ) -> "Timeline":
         """Measure the keys, which runs a small job, and cut the long ones.
 
         For rows that are costly to compute, `measured_on` names cheaper ones with about the same
-        keys and positions, such as the responses that they are decoded from.
+        keys and positions, such as the responses that they are decoded from. The long keys are
+        `pinned`, unless the caller will cross no cut and says that the timeline `is_read_once`.
         """
         cuts = find_cuts(rows if measured_on is None else measured_on, keys, order)
         timeline = cls(cuts.assign(rows) if cuts else rows, tuple(keys), tuple(order), cuts)
-        return timeline if measured_on is None else timeline.pinned()
+        return timeline if is_read_once else timeline.pinned()
 
     @property
     def is_cut(self) -> bool:
@@ -92,28 +99,49 @@ class Timeline:
         """Order rows that share a position by these further columns."""
         return replace(self, order=(*self.order, *order))
 
+    def including(self, rows: DataFrame) -> "Timeline":
+        """Add rows that have the key and order columns. Columns that a side lacks are null."""
+        placed = self.cuts.assign(rows) if self.is_cut else rows
+        return self.with_rows(self.rows.unionByName(placed, allowMissingColumns=True))
+
     def long_keys(self) -> "Timeline":
         """Only the keys that are cut."""
-        return self.where(self.cuts.is_long)
+        return self.where(F.col(SEGMENT) > 0)
+
+    def short_keys(self) -> "Timeline":
+        """Only the keys that are not, in a timeline that has cuts."""
+        return self.where(F.col(SEGMENT) == 0)
 
     def pinned(self) -> "Timeline":
-        """Store the rows of long keys if they are costly, as crossing a cut reads them again."""
+        """Store the rows of long keys, because every step that crosses a cut reads them again."""
         if not self.is_cut:
             return self
         stored = checkpointed(self.long_keys().rows)
-        return self.with_rows(self.rows.where(~self.cuts.is_long).unionByName(stored))
+        return self.with_rows(side_by_side(self.short_keys().rows, stored))
+
+    def without_piles(self, copies: str | None = None) -> "Timeline":
+        """Merge copies before the shuffle if one row has too many for a task; else do nothing.
 
-    def without_piles(self) -> "Timeline":
-        """Merge copies before the shuffle if one row has too many for a task; else do nothing."""
-        if self.is_cut and self.cuts.has_pile:
+        The column named by `copies` is added up over the rows that are merged.
+        """
+        if not (self.is_cut and self.cuts.has_pile):
+            return self
+        if copies is None:
             return self.with_rows(self.rows.dropDuplicates([*self.group, *self.order]))
-        return self
+        alike = self.rows.groupBy(*self.rows.drop(copies).columns)
+        return self.with_rows(alike.agg(F.sum(copies).alias(copies)))
 
-    def distinct(self) -> "Timeline":
-        """Keep one of the rows at each position, within the sort that later windows share."""
+    def distinct(self, copies: str | None = None) -> "Timeline":
+        """Keep one of the rows at each position, within the sort that later windows share.
+
+        `copies` names a column to add, with the number of rows that were there.
+        """
         window = self._window(self.group, self.order)
-        is_first = F.row_number().over(window) == F.rank().over(window)
-        marked = self.without_piles().rows.withColumn("_first", is_first)
+        marks, counted = {"_first": F.row_number().over(window) == F.rank().over(window)}, self
+        if copies:
+            counted = self.with_columns(**{copies: F.lit(1)})
+            marks[copies] = F.sum(copies).over(window.rangeBetween(0, 0))
+        marked = counted.without_piles(copies).rows.withColumns(marks)
         return self.with_rows(marked.where("_first").drop("_first"))
 
     def join(self, table: DataFrame, how: str = "inner") -> "Timeline":
@@ -123,16 +151,17 @@ class Timeline:
             table, on = self.cuts.replicate(table), [*on, SEGMENT]
         return self.with_rows(self.rows.join(table, on, how))
 
-    def fan_out(self, table: DataFrame, key: str) -> "Timeline":
+    def fan_out(self, table: DataFrame, key: str, is_wide: bool | None = None) -> "Timeline":
         """Repeat each sequence for every row of `table` that joins it, as told apart by `key`.
 
         If a key has very many such rows, it is repeated in two steps with a shuffle between them,
-        so that no task multiplies its rows by more than the square root of their number.
+        so that no task multiplies its rows by more than the square root of their number. A caller
+        that joins the same table often can pass in what `fans_out_widely` said of it.
         """
         on = [name for name in self.keys if name in table.columns]
-        sizes = table.groupBy(*on).agg(F.count_distinct(key).alias("size"))
-        if sizes.where(F.col("size") > MAX_FAN_OUT).isEmpty():
+        if not (fans_out_widely(table, on) if is_wide is None else is_wide):
             return self.join(table).per(key)
+        sizes = table.groupBy(*on).agg(F.count("*").alias("size"))
         lanes = F.ceil(F.sqrt("size"))
         every_lane = sizes.select(*on, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane"))
         laned = table.join(sizes, on).withColumn("_lane", F.pmod(F.xxhash64(key), lanes))
