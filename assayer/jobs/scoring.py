@@ -34,7 +34,7 @@ def score_success(
     strategy: Strategy = BREAKOUT,
 ) -> None:
     """Give every signal its probability of winning, those not yet judged included."""
-    model = load_record(spark, breakout_success.SuccessModel, model_path)
+    model = breakout_success.SuccessModel.load(spark, model_path)
     ticks, feeds = read_table(spark, ticks_path, "ticks"), read_table(spark, feeds_path, "feeds")
     scored = model.apply(breakout_success.examples(ticks, feeds, strategy))
     scored.select(*_TICK, "signal", "probability").write.parquet(output)

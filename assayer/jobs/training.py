@@ -1,7 +1,7 @@
 """Fit a model, store it for later scoring, and return the rows that it scored.
 
-Each job writes `model/` into its output folder, which `models.records.load_record` reads back. One
-that is tested on held-out days also writes `report/`.
+Each job writes `model/` into its output folder, which its scoring job reads back. One that is
+tested on held-out days also writes `report/`.
 """
 
 import logging
@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.functions.joins import lookup
 from assayer.models import anomalies, breakout_success, forecast, regimes
 from assayer.models.linear import holdout_start
 from assayer.models.records import save_record
@@ -53,7 +54,8 @@ def train_success(
     judged = checkpointed(signals.where("won IS NOT NULL"))
     model = breakout_success.fit(judged.where(F.col("judged_at") < start))
     tested = model.apply(judged.where(F.col("ts") >= start))
-    _store(spark, output_folder, model=model, report=breakout_success.report(tested))
+    model.save(f"{output_folder}/model")
+    _store(spark, output_folder, report=breakout_success.report(tested))
     return tested.select("series_id", "seq", "signal", "won", "probability")
 
 
@@ -65,7 +67,7 @@ def train_anomalies(
     model = anomalies.fit(rows)
     _store(spark, output_folder, model=model)
     providers = read_table(spark, feeds_path, "feeds").select("series_id", "provider")
-    scored = model.apply(rows).join(providers, "series_id", "left")
+    scored = lookup(model.apply(rows), providers, ["series_id"], "left")
     return scored.select(
         "series_id", "seq", "ts", or_unknown("provider"), "score", "is_anomaly", "suspect"
     )

@@ -3,14 +3,17 @@
 from dataclasses import dataclass
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from assayer.functions.joins import lookup
 from assayer.functions.numeric import finite_or
 from assayer.functions.trading import direction
 from assayer.models.linear import LinearModel, fit_logistic
+from assayer.models.records import load_record, save_record
 from assayer.operators.indicators import with_signal_columns
 from assayer.operators.ticks import finite_ticks, with_asset
+from assayer.sources.scratch import checkpointed
 from assayer.strategy import BREAKOUT, NEUTRAL_RSI, Strategy
 from assayer.timelines import total
 
@@ -19,22 +22,32 @@ FEATURES = ("asset_odds", "strength", "jump", "steadiness", "persistence")
 # The ticks after which a signal is judged.
 HORIZON = 14
 
-# Assets beyond this many, the rarest, are all scored as the average asset.
-_MAX_ASSETS = 256
 # A rate is shrunk as if this many neutral observations had come before it.
 _PRIOR_WEIGHT = 30
 
 
 @dataclass(frozen=True)
-class SuccessModel(LinearModel):
-    """A logistic model of `FEATURES`, and each asset's log odds of a win in training."""
+class SuccessModel:
+    """A logistic model of `FEATURES`, and a table of each asset's log odds of a win in training."""
 
-    asset_odds: dict[str, float]
+    linear: LinearModel
+    asset_odds: DataFrame
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of a win to rows of `examples`."""
-        rated = rows.withColumn("asset_odds", _look_up(self.asset_odds))
-        return rated.withColumn("probability", self.probability())
+        rated = _with_odds(rows, self.asset_odds)
+        return rated.withColumn("probability", self.linear.probability())
+
+    def save(self, path: str) -> None:
+        """Write the weights as JSON and the odds as Parquet, into a new folder."""
+        save_record(self.asset_odds.sparkSession, self.linear, f"{path}/weights")
+        self.asset_odds.write.parquet(f"{path}/asset_odds")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SuccessModel":
+        """Read back what `save` wrote."""
+        linear = load_record(spark, LinearModel, f"{path}/weights")
+        return cls(linear, spark.read.parquet(f"{path}/asset_odds"))
 
 
 @dataclass(frozen=True)
@@ -93,13 +106,8 @@ def examples(ticks: DataFrame, feeds: DataFrame, strategy: Strategy = BREAKOUT)
 def fit(training: DataFrame) -> SuccessModel:
     """Fit the model to judged `examples`."""
     wins, losses = (F.count_if(F.col("won") == won) + _PRIOR_WEIGHT / 2 for won in (True, False))
-    by_asset = training.groupBy("asset").agg(
-        F.ln(wins / losses).alias("odds"), F.count("*").alias("n")
-    )
-    commonest = by_asset.orderBy(F.desc("n"), "asset").take(_MAX_ASSETS)
-    odds = {row.asset: row.odds for row in commonest}
-    linear = fit_logistic(training.withColumn("asset_odds", _look_up(odds)), FEATURES, F.col("won"))
-    return SuccessModel(linear.intercept, linear.weights, odds)
+    odds = checkpointed(training.groupBy("asset").agg(F.ln(wins / losses).alias("asset_odds")))
+    return SuccessModel(fit_logistic(_with_odds(training, odds), FEATURES, F.col("won")), odds)
 
 
 def report(tested: DataFrame) -> SuccessReport:
@@ -115,8 +123,7 @@ def report(tested: DataFrame) -> SuccessReport:
     return SuccessReport(count, hit_rate, favoured_rate, area)
 
 
-def _look_up(asset_odds: dict[str, float]) -> Column:
-    pairs = (F.lit(value) for pair in asset_odds.items() for value in pair)
-    table = F.create_map(*pairs).cast("map<string, double>")
-    average = sum(asset_odds.values()) / max(len(asset_odds), 1)
-    return F.coalesce(F.try_element_at(table, F.col("asset")), F.lit(average))
+def _with_odds(rows: DataFrame, odds: DataFrame) -> DataFrame:
+    """An asset that was not seen in training counts as the average one."""
+    average = odds.agg(F.round(F.avg("asset_odds"), 9)).first()[0] or 0.0
+    return lookup(rows, odds, ["asset"], "left").fillna(average, ["asset_odds"])

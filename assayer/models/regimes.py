@@ -5,6 +5,7 @@ hours, which unlike a random sample does not depend on how the rows are partitio
 refines the centres on the hours themselves.
 """
 
+import logging
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,6 +16,8 @@ from assayer.functions.clock import floor_minutes
 from assayer.functions.columns import earliest_by_time, newest_by_time, record
 from assayer.operators.ticks import with_earlier_price
 
+_log = logging.getLogger(__name__)
+
 FEATURES = ("log_volatility", "trend")
 
 _BINS = 128
@@ -94,6 +97,8 @@ def fit(hours: DataFrame, regimes: int = 4) -> RegimeModel:
             centres[regime - 1] = np.round(mean, _CENTRE_PLACES)
         if np.abs(centres - model.centres).max() < _SETTLED:
             break
+    else:
+        _log.warning("the centres of the regimes still moved after %d passes", _MAX_PASSES)
     # Numbered by the means of the hours that this very model assigns, not by its centres.
     return replace(model, centres=[model.centres[place] for place in centres[:, 0].argsort()])
 

@@ -1,97 +1,96 @@
 """Backtest a table of candidate strategy settings against every series."""
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.functions.clock import day_of
-from assayer.functions.columns import record
-from assayer.functions.frames import union_all
 from assayer.functions.trading import portfolio_value
 from assayer.operators import indicators, ledger
 from assayer.operators.statements import closing_prices
 from assayer.operators.ticks import finite_ticks
+from assayer.sources.scratch import fresh_folder
 from assayer.strategy import BREAKOUT, Strategy
 
 _log = logging.getLogger(__name__)
 
 # Settings become literals in the plan. This many share one pass over the ticks.
 SETTINGS_PER_PASS = 32
-# A table beyond this size is no hand-picked list of candidates, and is refused before it is read.
-MAX_SETTINGS = 10_000
 
 # Scores this close to the best count as equally good.
 SCORE_TOLERANCE = 0.0001
 
 
-@dataclass(frozen=True)
-class Candidates:
-    """A settings table, sorted into usable strategies and reasons for refusal, by setting_id."""
-
-    usable: dict[int, Strategy]
-    refused: dict[int, str]
-
-    @classmethod
-    def read(cls, settings: DataFrame) -> "Candidates":
-        """Check every setting, and log a warning with the reason for each refused one."""
-        rows = settings.take(MAX_SETTINGS + 1)
-        if len(rows) > MAX_SETTINGS:
-            raise ValueError(f"more than {MAX_SETTINGS} settings; sweep them in several runs")
-        usable, refused = {}, {}
-        for row in sorted(rows, key=lambda row: row.setting_id):
-            values = row.asDict()
-            setting_id = values.pop("setting_id")
-            try:
-                usable[setting_id] = Strategy(**values)
-            except ValueError as fault:
-                refused[setting_id] = str(fault)
-                _log.warning("setting %d is refused: %s", setting_id, fault)
-        return cls(usable, refused)
-
-
-def sweep(ticks: DataFrame, candidates: Candidates) -> DataFrame:
+def usable_settings(settings: DataFrame) -> Iterator[tuple[int, Strategy]]:
+    """Read the settings a partition at a time, and log the reason for each one that is refused."""
+    for row in settings.toLocalIterator():
+        values = row.asDict()
+        setting_id = values.pop("setting_id")
+        try:
+            strategy = Strategy(**values)
+        except ValueError as fault:
+            _log.warning("setting %d is refused: %s", setting_id, fault)
+        else:
+            yield setting_id, strategy
+
+
+def sweep(ticks: DataFrame, settings: DataFrame) -> DataFrame:
     """Each usable setting's trades and closing balances over each series' whole history."""
-    return _scores(ticks, candidates.usable).select(
+    return _scores(ticks, settings).select(
         "setting_id", "series_id", "buys", "sells", "cash", "units", "final_value"
     )
 
 
-def walk_forward(ticks: DataFrame, candidates: Candidates) -> DataFrame:
+def walk_forward(ticks: DataFrame, settings: DataFrame) -> DataFrame:
     """Pick each series' best setting on one day, and score it on the series' next day.
 
     Every day starts afresh, with no price history and the default balances.
     """
-    scores = _scores(ticks, candidates.usable, day=day_of("ts"))
-    days = scores.groupBy("series_id", "day").agg(
-        F.map_from_entries(F.collect_list(F.struct("setting_id", "final_value"))).alias("scores"),
-        F.max("final_value").alias("best"),
-        F.max("closing_price").alias("closing_price"),
-    )
-    leaders = F.map_filter("scores", lambda _, score: score >= F.col("best") - SCORE_TOLERANCE)
-    choice = record(trained_on="day", setting_id="choice", train_value=F.expr("scores[choice]"))
+    in_turn = Window.partitionBy("series_id", "setting_id").orderBy("day")
+    before = {"trained_on": F.lag("day"), "train_value": F.lag("final_value")}
+    rivals = Window.partitionBy("series_id", "day")
     held = portfolio_value(
         F.lit(BREAKOUT.opening_cash), F.lit(BREAKOUT.opening_units), "closing_price"
     )
     return (
-        days.withColumn("choice", F.array_min(F.map_keys(leaders)))
-        .withColumn("chosen", F.lag(choice).over(Window.partitionBy("series_id").orderBy("day")))
-        .where("chosen IS NOT NULL")
+        _scores(ticks, settings, day=day_of("ts"))
+        .withColumns({name: value.over(in_turn) for name, value in before.items()})
+        .withColumn("best", F.max("train_value").over(rivals))
+        .where(F.col("train_value") >= F.col("best") - SCORE_TOLERANCE)
+        .withColumn("choice", F.min("setting_id").over(rivals))
+        .where(F.col("setting_id") == F.col("choice"))
         .select(
-            "series_id",
-            "day",
-            "chosen.*",
-            F.expr("scores[chosen.setting_id]").alias("test_value"),
+            *("series_id", "day", "trained_on", "setting_id", "train_value"),
+            F.col("final_value").alias("test_value"),
             held.alias("hold_value"),
         )
     )
 
 
-def _scores(ticks: DataFrame, strategies: dict[int, Strategy], **per: Column) -> DataFrame:
-    """One backtest per setting, series and value of `per`, also where it never trades."""
+def _scores(ticks: DataFrame, settings: DataFrame, **per: Column) -> DataFrame:
+    """One backtest per setting, series and value of `per`, also where it never trades.
+
+    Every pass but the last is stored, so that the plan does not grow with the number of settings.
+    """
+    spark = ticks.sparkSession
+    passes = map(dict, batched(usable_settings(settings), SETTINGS_PER_PASS))
+    current, folder = next(passes, {}), None
+    for following in passes:
+        folder = folder or fresh_folder(spark, "scores")
+        _pass_scores(ticks, current, per).write.mode("append").parquet(folder)
+        current = following
+    scores = _pass_scores(ticks, current, per)
+    if folder is None:
+        return scores
+    return scores.unionByName(spark.read.schema(scores.schema).parquet(folder))
+
+
+def _pass_scores(
+    ticks: DataFrame, strategies: dict[int, Strategy], per: dict[str, Column]
+) -> DataFrame:
     ids = F.array(*map(F.lit, strategies)).cast("array<bigint>")
     closes = closing_prices(ticks, *(value.alias(name) for name, value in per.items()))
     untraded = {
@@ -102,8 +101,7 @@ def _scores(ticks: DataFrame, strategies: dict[int, Strategy], **per: Column) ->
     }
     scores = closes.withColumn("setting_id", F.explode(ids))
     if strategies:
-        passes = batched(strategies.items(), SETTINGS_PER_PASS)
-        traded = union_all(_trade(ticks, dict(some), per) for some in passes)
+        traded = _trade(ticks, strategies, per)
         scores = scores.join(traded, ["series_id", *per, "setting_id"], "left")
         untraded = {name: F.coalesce(name, value) for name, value in untraded.items()}
     final_value = portfolio_value("cash", "units", "closing_price")
