@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import ColumnOrName
+from assayer.session import REPEATED_KEYS_SETTING
+
+# By default Spark also reads single quotes, and NaN and infinities as bare words.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
@@ -32,13 +36,15 @@ def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     Spark's parser stops after the first value and would accept two run-together lines. The text is
     therefore parsed as an array element followed by its own hash, which only a whole value reaches.
 
-    Of a repeated key the last counts. Spark offers that only as a session setting, set here.
+    Of a repeated key the last counts. Spark offers that only as a session setting, which
+    `session.prepare` turns on.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_KEYS_SETTING) != "true":
+        raise RuntimeError(f"set {REPEATED_KEYS_SETTING}, or call assayer.session.prepare(spark)")
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get(name, "$[1]", "long") == seal
-    parsed = rows.withColumn(name, F.from_json(sealed, "variant", {"allowSingleQuotes": "false"}))
+    parsed = rows.withColumn(name, F.from_json(sealed, "variant", _STRICT))
     return parsed.withColumn(name, F.when(is_whole, F.col(name)))
 
 

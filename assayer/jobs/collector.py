@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.formats import TOKEN_KEYS, QuoteKeys
 from assayer.operators.quotes import ratio_history
 from assayer.sources.json_lines import RATIO_HISTORY
 from assayer.sources.tables import read_table
 
 
-def collect_history(spark: SparkSession, polls_path: str, history_folder: str) -> DataFrame:
+def collect_history(
+    spark: SparkSession, polls_path: str, history_folder: str, keys: QuoteKeys = TOKEN_KEYS
+) -> DataFrame:
     """Append one JSON line per quote response to the history, and return all of it as read back."""
     polls = read_table(spark, polls_path, "quote_polls")
-    RATIO_HISTORY.append(ratio_history(polls), history_folder)
+    RATIO_HISTORY.append(ratio_history(polls, keys), history_folder)
     return RATIO_HISTORY.read(spark, history_folder)

@@ -8,6 +8,7 @@ deliveries may come in any order and any number of times.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.formats import TOKEN_KEYS, QuoteKeys
 from assayer.functions.clock import utc_day
 from assayer.operators.archives import RATIO_LINES, ratio_lines
 from assayer.operators.quotes import ratio_history
@@ -31,11 +32,11 @@ def merge_archive(lines: DataFrame, table_path: str) -> None:
     _merge(offers.withColumns({"origin": F.lit("archive"), **rank}), table_path)
 
 
-def merge_polls(polls: DataFrame, table_path: str) -> None:
+def merge_polls(polls: DataFrame, table_path: str, keys: QuoteKeys = TOKEN_KEYS) -> None:
     """Upsert one delivery of quote responses."""
     trust = F.when(F.col("outcome") == "ok", _OK_POLL).otherwise(_FAILED_POLL)
     rank = {"trust": trust, "position": F.col("seq")}
-    _merge(ratio_history(polls).withColumns({"origin": F.lit("poll"), **rank}), table_path)
+    _merge(ratio_history(polls, keys).withColumns({"origin": F.lit("poll"), **rank}), table_path)
 
 
 def merge_stored_archive(
@@ -45,9 +46,11 @@ def merge_stored_archive(
     merge_archive(read_lines(spark, archive_path, "ratio_archive", from_files), table_path)
 
 
-def merge_stored_polls(spark: SparkSession, polls_path: str, table_path: str) -> None:
+def merge_stored_polls(
+    spark: SparkSession, polls_path: str, table_path: str, keys: QuoteKeys = TOKEN_KEYS
+) -> None:
     """Upsert a stored delivery of quote responses into the history table."""
-    merge_polls(read_table(spark, polls_path, "quote_polls"), table_path)
+    merge_polls(read_table(spark, polls_path, "quote_polls"), table_path, keys)
 
 
 def read_history(spark: SparkSession, table_path: str) -> DataFrame:

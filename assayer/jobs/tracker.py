@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.formats import GOLD_PER_GRAM, IndexRate
 from assayer.operators import ledger
 from assayer.operators.index_prices import price_timeline
 from assayer.operators.indicators import with_signals
@@ -9,7 +10,6 @@ from assayer.sources.json_lines import ALERT_LOG, FILL_LOG, PORTFOLIO_LOG, WATCH
 from assayer.sources.scratch import cached
 from assayer.sources.tables import read_table
 from assayer.strategy import BREAKOUT, Strategy
-from assayer.timelines import Timeline
 
 
 def watch_portfolios(
@@ -18,10 +18,13 @@ def watch_portfolios(
     accounts_path: str,
     log_folder: str,
     strategy: Strategy = BREAKOUT,
+    rate: IndexRate = GOLD_PER_GRAM,
 ) -> DataFrame:
     """Log every account's value at every poll without trading; return the log as read back."""
-    signals, balances = _inputs(spark, polls_path, accounts_path, strategy.watch_only())
-    held = ledger.untraded_ticks(signals, balances)
+    polls, accounts = _inputs(spark, polls_path, accounts_path)
+    prices = price_timeline(ledger.of_traded_series(polls, accounts), rate)
+    signals = with_signals(prices, strategy.watch_only())
+    held = ledger.untraded_ticks(signals, ledger.opening_balances(accounts, strategy))
     WATCH_LOG.append(ledger.log_rows(held, "is_fallback"), log_folder)
     return WATCH_LOG.read(spark, log_folder)
 
@@ -32,21 +35,24 @@ def trade_portfolios(
     accounts_path: str,
     output_folder: str,
     strategy: Strategy = BREAKOUT,
+    rate: IndexRate = GOLD_PER_GRAM,
 ) -> DataFrame:
     """Trade every signal on paper; append to alerts/, fills/ and log/, and return that log."""
-    signals, balances = _inputs(spark, polls_path, accounts_path, strategy)
+    polls, accounts = _inputs(spark, polls_path, accounts_path)
+    signals = with_signals(price_timeline(polls, rate), strategy)
     with cached(signals.rows):
         ALERT_LOG.append(signals.rows.where("signal IS NOT NULL"), f"{output_folder}/alerts")
-        traded = ledger.account_ticks(signals, balances)
-        with cached(traded.rows):
-            PORTFOLIO_LOG.append(ledger.log_rows(traded), f"{output_folder}/log")
-            FILL_LOG.append(traded.rows.where("signal IS NOT NULL"), f"{output_folder}/fills")
+        ticks = ledger.by_account(signals, ledger.opening_balances(accounts, strategy))
+        filled = ledger.fill_signals(ticks)
+        with cached(filled.rows):
+            FILL_LOG.append(filled.rows, f"{output_folder}/fills")
+            log = ledger.log_rows(ledger.with_balances(ticks, filled))
+            PORTFOLIO_LOG.append(log, f"{output_folder}/log")
     return PORTFOLIO_LOG.read(spark, f"{output_folder}/log")
 
 
 def _inputs(
-    spark: SparkSession, polls_path: str, accounts_path: str, strategy: Strategy
-) -> tuple[Timeline, DataFrame]:
-    prices = price_timeline(read_table(spark, polls_path, "index_polls"))
-    accounts = read_table(spark, accounts_path, "accounts")
-    return with_signals(prices, strategy), ledger.opening_balances(accounts, strategy)
+    spark: SparkSession, polls_path: str, accounts_path: str
+) -> tuple[DataFrame, DataFrame]:
+    polls = read_table(spark, polls_path, "index_polls")
+    return polls, read_table(spark, accounts_path, "accounts")

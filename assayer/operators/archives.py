@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from assayer.functions import json_values as json
 from assayer.functions.clock import as_utc, minutes
 from assayer.functions.columns import computed_once
+from assayer.functions.joins import lookup
 from assayer.strategy import BUY, SELL
 
 _CLOCK_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
@@ -95,7 +96,7 @@ def portfolio_lines(lines: DataFrame, accounts: DataFrame, feeds: DataFrame) ->
         feeds.select("series_id", "utc_offset_minutes"), "series_id", "left"
     )
     offset = minutes(F.coalesce("utc_offset_minutes", F.lit(0)))
-    located = PORTFOLIO_LINES.parse(lines).join(clocks, "account_id", "left")
+    located = lookup(PORTFOLIO_LINES.parse(lines), clocks, ["account_id"], "left")
     return located.select(
         *("account_id", "line_no", "series_id", "timestamp", "c1usd", "kau_grams", "kau_price"),
         *("signal", "portfolio_value", "atr", "reason", "raw_line"),

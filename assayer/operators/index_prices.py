@@ -1,44 +1,34 @@
 """Decode stored index responses, which price gold per ounce, into prices per gram."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayer.formats import GOLD_PER_GRAM, IndexRate
 from assayer.functions import json_values as json
-from assayer.functions.columns import ColumnOrName, column, computed_once
+from assayer.functions.columns import computed_once
 from assayer.timelines import Timeline
 
-# Where a response holds its rate, the grams in a troy ounce, the gram price that stands in for a
-# failed poll, and the price at which cash is always valued.
-RATE_PATH = ("bpi", "USD", "rate_float")
-GRAMS_PER_OUNCE = 31.1035
-FALLBACK_PRICE = 155.14
+FALLBACK_PRICE = GOLD_PER_GRAM.fallback_price
+# The price at which cash is always valued.
 CASH_PRICE = 1.0
 
 
-def per_gram(ounce_rate: ColumnOrName) -> Column:
-    """The price of a gram, from that of a troy ounce."""
-    return column(ounce_rate) / GRAMS_PER_OUNCE
+def good_rate(rate: IndexRate) -> Column:
+    """The rate in a poll's parsed `document`, if it is readable and the status is 200."""
+    value = json.member("document", *rate.rate_path.split("."))
+    return F.when(F.col("status") == 200, json.readable_number(value))
 
 
-def decode(polls: DataFrame, rate_path: Sequence[str] = RATE_PATH) -> DataFrame:
+def decode(polls: DataFrame, rate: IndexRate = GOLD_PER_GRAM) -> DataFrame:
     """Each poll's ounce_rate and gram price, with is_fallback and its cause where it failed.
 
-    Only status 200 with a readable rate is good. Works row by row, so also on a stream.
+    Works row by row, so also on a stream.
     """
     status = F.col("status")
-    rated = (
-        json.with_document(polls, "body", "document")
-        .withColumn("rate", json.member("document", *rate_path))
-        .select(
-            "series_id",
-            "seq",
-            "ts",
-            "status",
-            computed_once(ounce_rate=F.when(status == 200, json.readable_number("rate"))),
-        )
+    rated = json.with_document(polls, "body", "document").select(
+        "series_id", "seq", "ts", "status", computed_once(ounce_rate=good_rate(rate))
     )
+    price = F.coalesce(F.col("ounce_rate") / rate.divisor, F.lit(float(rate.fallback_price)))
     failed = F.col("ounce_rate").isNull()
     cause = F.when(status.isNull(), "transport").when(status != 200, "status").when(failed, "body")
     return rated.select(
@@ -46,14 +36,14 @@ def decode(polls: DataFrame, rate_path: Sequence[str] = RATE_PATH) -> DataFrame:
         "seq",
         "ts",
         "ounce_rate",
-        F.coalesce(per_gram("ounce_rate"), F.lit(FALLBACK_PRICE)).alias("price"),
+        price.alias("price"),
         F.lit(CASH_PRICE).alias("cash_price"),
         failed.alias("is_fallback"),
         cause.alias("cause"),
     )
 
 
-def price_timeline(polls: DataFrame) -> Timeline:
+def price_timeline(polls: DataFrame, rate: IndexRate = GOLD_PER_GRAM) -> Timeline:
     """The distinct polls as ticks, with price and is_fallback. Failed polls stay in."""
-    prices = decode(polls).select("series_id", "seq", "ts", "price", "is_fallback")
+    prices = decode(polls, rate).select("series_id", "seq", "ts", "price", "is_fallback")
     return Timeline.of(prices, measured_on=polls).distinct()

@@ -1,23 +1,20 @@
 """Decode stored quote responses into four prices and two cross ratios."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayer.formats import TOKEN_KEYS, QuoteKeys
 from assayer.functions import json_values as json
 from assayer.functions.clock import as_utc
 from assayer.functions.columns import computed_once, one_row_each
 from assayer.functions.numeric import round_exact
 
 # The response's entry for each asset, and the price that stands in when it is not quoted.
-ENTRIES = {
-    "kvt": "velocity-token",
-    "kau": "gold-token",
-    "kag": "silver-token",
-    "c1usd": "dollar-token",
-}
+ENTRIES = TOKEN_KEYS.entries
 DEFAULT_PRICES = {"kvt": 0.0, "kau": 0.0, "kag": 0.0, "c1usd": 1.0}
 
 TOKENS = ("kvt", "kau", "kag")
@@ -31,8 +28,10 @@ PRICE_PLACES = 4
 RATIO_PLACES = 6
 
 
-def decode(polls: DataFrame, with_changes: bool = False) -> DataFrame:
-    """Each poll's `outcome`, and a column per asset with its price if quoted, else null.
+def decode(
+    polls: DataFrame, entries: Mapping[str, str] = ENTRIES, with_changes: bool = False
+) -> DataFrame:
+    """Each poll's `outcome`, and for each asset of `entries` its price if quoted, else null.
 
     An absent entry or `usd` only leaves that asset unquoted. One that is present but malformed
     fails the whole poll, and then no asset is quoted. `with_changes` adds `<asset>_change`, the
@@ -40,24 +39,24 @@ def decode(polls: DataFrame, with_changes: bool = False) -> DataFrame:
     """
 
     def is_sound(asset: str) -> Column:
-        entry = json.member("document", ENTRIES[asset])
+        entry = json.member("document", entries[asset])
         is_absent = F.col(f"{asset}_value").isNull() & (entry.isNull() | json.is_object(entry))
         return F.col(asset).isNotNull() | is_absent
 
     # Any price proves that the body is an object, which spares most polls the closer look.
-    is_object = F.coalesce(*ENTRIES).isNotNull() | json.is_object(json.member("document"))
+    is_object = F.coalesce(*entries).isNotNull() | json.is_object(json.member("document"))
     values = {
-        f"{asset}_value": json.member("document", key, "usd") for asset, key in ENTRIES.items()
+        f"{asset}_value": json.member("document", key, "usd") for asset, key in entries.items()
     }
     judged = (
         json.with_document(polls, "body", "document")
         .withColumns(values)
-        .withColumns({asset: json.readable_number(f"{asset}_value") for asset in ENTRIES})
-        .withColumn("outcome", _outcome(reduce(and_, map(is_sound, ENTRIES), is_object)))
+        .withColumns({asset: json.readable_number(f"{asset}_value") for asset in entries})
+        .withColumn("outcome", _outcome(reduce(and_, map(is_sound, entries), is_object)))
     )
-    quoted = {asset: F.when(F.col("outcome") == "ok", F.col(asset)) for asset in ENTRIES}
+    quoted = {asset: F.when(F.col("outcome") == "ok", F.col(asset)) for asset in entries}
     if with_changes:
-        for asset, key in ENTRIES.items():
+        for asset, key in entries.items():
             change = json.member("document", key, "usd_24h_change")
             quoted[f"{asset}_change"] = json.strict_number(change)
     return judged.select("series_id", "seq", "ts", computed_once(outcome="outcome", **quoted))
@@ -95,9 +94,9 @@ def with_cross_ratios(priced: DataFrame) -> DataFrame:
     return priced.withColumns(ratios).withColumns(rounded)
 
 
-def ratio_history(polls: DataFrame) -> DataFrame:
+def ratio_history(polls: DataFrame, keys: QuoteKeys = TOKEN_KEYS) -> DataFrame:
     """One history row per poll, repeats and failures included. Needs no shuffle and no state."""
-    return with_cross_ratios(with_default_prices(decode(polls))).select(
+    return with_cross_ratios(with_default_prices(decode(polls, keys.entries))).select(
         "series_id",
         "seq",
         as_utc("ts").alias("timestamp"),

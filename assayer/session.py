@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +30,12 @@ SETTINGS = {
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. No result depends on these settings, only speed and tidiness."""
+    """Start or reuse a prepared session. No result depends on `SETTINGS`, only speed."""
     builder = SparkSession.builder.appName("assayer").config(map={**SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepare((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Let a session decode responses and logs, in which the last of a repeated JSON key counts."""
+    spark.conf.set(REPEATED_KEYS_SETTING, "true")
+    return spark

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.session import prepare
 from assayer.sources.folders import Folder
 from assayer.sources.schemas import column_names
 
@@ -91,11 +92,17 @@ def read_checked_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """A data folder that holds each table as `<name>.parquet`; index it by table name."""
+    """A data folder that holds each table as `<name>.parquet`; index it by table name.
+
+    Ready-made queries start here with any session, so opening a folder also prepares the session.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        prepare(self.spark)
+
     def path(self, name: str) -> str:
         """Where the table lies."""
         return f"{self.folder}/{name}.parquet"
