@@ -1,34 +1,44 @@
 """Score quote polls that decode well but are implausible.
 
-Each log price is set against the median of all feeds in that hour, which removes the market's own
-drift. The usual joint behaviour of those four deviations is learnt as a covariance of the polls
-that are not wild in any one asset. A poll's score is its Mahalanobis distance over the assets that
-it quotes, so prices that are each believable can still be implausible together.
+Each token's log price is set against the market's in that hour, which removes the market's own
+drift, and cash against its peg. The usual joint behaviour of those four deviations is learnt as a
+covariance of the polls that are not wild in any one asset. A poll's score is its Mahalanobis
+distance over the assets that it quotes, so prices that are each believable can still be implausible
+together. Throughout, a feed counts once an hour however often it polls.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from assayer.functions.clock import floor_minutes
-from assayer.functions.columns import record
+from assayer.functions.clock import floor_minutes, minutes
+from assayer.functions.columns import ColumnOrName, one_row_each, record
+from assayer.functions.joins import lookup
 from assayer.operators import quotes
+from assayer.sources.scratch import checkpointed
 
 ASSETS = tuple(quotes.ENTRIES)
 
 # Normal data would pass this distance less than once in a million polls.
 ANOMALY_SCORE = 6.0
 
+# A market level needs so many feeds, which are sought up to so many hours away.
+_MIN_VOTERS = 3
+_REACH_HOURS = 12
 # Deviations of the log price are held within this, which is also that of a price of 0 or less.
 _MAX_DEVIATION = 10.0
-# No asset's deviations are taken to be tighter than this, about the rounding of a quote.
+# No mix of deviations is taken to be tighter than this, about the rounding of a quote.
 _MIN_SCALE = 1e-4
-# Nine in ten normal values lie within this many standard deviations.
-_NINE_IN_TEN = 1.645
+# However calm the rest, one asset alone may be this far off: a token moves within the hour, and
+# cash strays from its peg.
+_PLAUSIBLE = {"kvt": 0.03, "kau": 0.03, "kag": 0.03, "c1usd": 0.01}
+# Three in four normal values lie within this many standard deviations.
+_THREE_IN_FOUR = 1.15
 # A deviation of more than this many scales is kept out of the covariance.
 _WILD = 5.0
 
@@ -41,7 +51,7 @@ class AnomalyModel:
     correlations: list[list[float]]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add score, is_anomaly and the `suspect` asset to rows of `deviations`."""
+        """Add score, is_anomaly and an anomaly's `suspect` asset to rows of `deviations`."""
         standard = [
             F.coalesce(F.col(a) / scale, F.lit(0.0)) for a, scale in zip(ASSETS, self.scales)
         ]
@@ -55,8 +65,9 @@ class AnomalyModel:
         )
         return (
             rows.withColumn("precision", precision)
-            .withColumns({"score": F.sqrt(squared), "suspect": F.greatest(*sizes).asset})
+            .withColumn("score", F.sqrt(squared))
             .withColumn("is_anomaly", F.col("score") > ANOMALY_SCORE)
+            .withColumn("suspect", F.when(F.col("is_anomaly"), F.greatest(*sizes).asset))
             .drop("precision")
         )
 
@@ -71,30 +82,65 @@ class AnomalyModel:
 
 
 def deviations(polls: DataFrame) -> DataFrame:
-    """The distinct polls that quote anything, with each asset's log distance from the market."""
+    """The distinct polls that quote anything, with each asset's log distance from its level."""
     quoted = quotes.decode(polls).drop("outcome").dropna(how="all", subset=ASSETS).distinct()
-    timed = quoted.withColumn("hour", floor_minutes("ts", 60))
-    levels = timed.groupBy("hour").agg(
-        *(F.percentile_approx(F.ln(asset), 0.5).alias(f"{asset}_level") for asset in ASSETS)
-    )
+    timed = checkpointed(quoted.withColumn("hour", floor_minutes("ts", 60)))
 
     def deviation(asset: str) -> Column:
-        distance = F.ln(asset) - F.col(f"{asset}_level")
+        distance = F.ln(asset) - (F.col(f"{asset}_level") if asset in quotes.TOKENS else 0.0)
         held = F.least(F.greatest(distance, F.lit(-_MAX_DEVIATION)), F.lit(_MAX_DEVIATION))
         return F.when(F.col(asset).isNotNull(), held).alias(asset)
 
-    return timed.join(levels, "hour").select("series_id", "seq", "ts", *map(deviation, ASSETS))
+    levelled = lookup(timed, _market_levels(timed), ["hour"], "left")
+    return levelled.select("series_id", "seq", "ts", "hour", *map(deviation, ASSETS))
+
+
+def _market_levels(polls: DataFrame) -> DataFrame:
+    """Per hour, each token's median vote, where a feed votes its own median log price of the hour.
+
+    An hour with too few voters hears the feeds of the hours nearest to it as well.
+    """
+    medians = {token: {"vote": F.percentile_approx(F.ln(token), 0.5)} for token in quotes.TOKENS}
+    votes = polls.groupBy("series_id", "hour").agg(one_row_each("asset", medians))
+    votes = checkpointed(votes.where("vote IS NOT NULL"))
+    slot = ["asset", "hour"]
+    thin = checkpointed(votes.groupBy(*slot).count().where(F.col("count") < _MIN_VOTERS))
+    shifts = F.explode(F.sequence(F.lit(-_REACH_HOURS), F.lit(_REACH_HOURS))).alias("shift")
+    heard = thin.select("asset", F.col("hour").alias("thin_hour"), shifts)
+    heard = heard.withColumn("hour", F.col("thin_hour") + minutes(60 * F.col("shift")))
+    nearest = (
+        votes.join(heard, slot)
+        .groupBy("asset", F.col("thin_hour").alias("hour"), "series_id")
+        .agg(F.min(record(distance=F.abs("shift"), shift="shift", vote="vote")).alias("nearest"))
+        .withColumn("place", F.rank().over(Window.partitionBy(*slot).orderBy("nearest.distance")))
+        .where(F.col("place") <= _MIN_VOTERS)
+        .select(*slot, "nearest.vote")
+    )
+    ballots = votes.join(thin, slot, "anti").select(*slot, "vote").union(nearest)
+    by_token = ballots.groupBy("hour").pivot("asset", list(quotes.TOKENS))
+    levels = by_token.agg(F.percentile_approx("vote", 0.5))
+    return levels.withColumnsRenamed({token: f"{token}_level" for token in quotes.TOKENS})
 
 
 def fit(rows: DataFrame) -> AnomalyModel:
     """Learn the model from `deviations` in two passes: rough scales, then trimmed moments."""
-    spreads = rows.agg(*(F.percentile_approx(F.abs(asset), 0.9) for asset in ASSETS)).first()
-    limits = (_WILD * max((spread or 0.0) / _NINE_IN_TEN, _MIN_SCALE) for spread in spreads)
+
+    def per_feed_hour(polls: DataFrame, measures: list[Column], combine: Callable) -> Row:
+        named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+        hours = polls.groupBy("series_id", "hour").agg(*(named[name].alias(name) for name in named))
+        return hours.agg(*map(combine, named)).first()
+
+    def upper_quartile(values: ColumnOrName) -> Column:
+        return F.percentile_approx(F.abs(values), 0.75)
+
+    spreads = per_feed_hour(rows, [upper_quartile(asset) for asset in ASSETS], upper_quartile)
+    limits = (_WILD * max((spread or 0.0) / _THREE_IN_FOUR, _MIN_SCALE) for spread in spreads)
     tame = rows
     for asset, limit in zip(ASSETS, limits):
         tame = tame.where(F.col(asset).isNull() | (F.abs(asset) <= limit))
     pairs = list(combinations_with_replacement(range(len(ASSETS)), 2))
-    moments = tame.agg(*(F.avg(F.col(ASSETS[i]) * F.col(ASSETS[j])) for i, j in pairs)).first()
+    products = [F.avg(F.col(ASSETS[i]) * F.col(ASSETS[j])) for i, j in pairs]
+    moments = per_feed_hour(tame, products, F.avg)
     covariance = np.zeros((len(ASSETS), len(ASSETS)))
     for (i, j), moment in zip(pairs, moments):
         covariance[i, j] = covariance[j, i] = moment or 0.0
@@ -103,4 +149,5 @@ def fit(rows: DataFrame) -> AnomalyModel:
     variances, axes = np.linalg.eigh(covariance)
     covariance = axes * np.maximum(variances, _MIN_SCALE**2) @ axes.T
     scales = np.sqrt(covariance.diagonal())
-    return AnomalyModel(scales.tolist(), (covariance / np.outer(scales, scales)).tolist())
+    widened = np.maximum(scales, [_PLAUSIBLE[asset] / ANOMALY_SCORE for asset in ASSETS])
+    return AnomalyModel(widened.tolist(), (covariance / np.outer(scales, scales)).tolist())
