@@ -1,11 +1,15 @@
 """Estimate how far each feed steadily quotes off the market, by Tukey's median polish."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayer.functions.joins import is_small, salted_join
 from assayer.operators import market
 from assayer.operators.market import ASSET_MINUTE
-from assayer.timelines.medians import with_median
+from assayer.sources.scratch import cached, checkpointed
+from assayer.timelines.medians import median_by_rank
 
 
 def fit_feed_bias(
@@ -14,21 +18,47 @@ def fit_feed_bias(
     """Each feed's bias_factor, where 1 is on the market, from minutes with enough votes.
 
     Each pass sets every minute's level to the median of its log votes less their feeds' biases,
-    and then every feed's bias to the median of its log votes less those levels.
+    and then every feed's bias to the median of its log votes less those levels. The votes are held
+    twice, by minute and by feed, so that only the levels and the biases move between the passes.
     """
+    if passes < 1:
+        raise ValueError(f"passes must be at least 1, not {passes}")
     few_voters = market.has_few_voters(feeds)
-    votes = market.votes(ticks, feeds).withColumns({"vote": F.ln("vote"), "bias": F.lit(0.0)})
+    votes = _counted(market.votes(ticks, feeds), few_voters).where(F.col("count") >= min_votes)
+    votes = votes.select(*ASSET_MINUTE, "series_id", "count", F.ln("vote").alias("vote"))
+    with cached(votes) as by_minute, cached(by_minute.repartition("series_id")) as by_feed:
+        few_levels = is_small(by_minute.select(*ASSET_MINUTE).distinct())
+        few_biases = is_small(by_feed.select("series_id").distinct())
+        unbiased = by_minute
+        for _ in range(passes):
+            # A feed votes once a minute, so its group is bounded by the calendar.
+            biases = checkpointed(
+                _beside(by_feed, _levels(unbiased, few_voters), ASSET_MINUTE, few_levels)
+                .groupBy("series_id", "asset")
+                .agg(F.count("*").alias("votes"), F.median(F.expr("vote - level")).alias("bias"))
+            )
+            unbiased = _beside(
+                by_minute, biases.select("series_id", "bias"), ["series_id"], few_biases
+            )
+            unbiased = unbiased.withColumn("vote", F.expr("vote - bias"))
+    return biases.select("series_id", "asset", "votes", F.exp("bias").alias("bias_factor"))
+
+
+def _counted(votes: DataFrame, few_voters: bool) -> DataFrame:
+    """The votes with the `count` of their minute, by which they are partitioned if it is small."""
+    if few_voters:
+        return votes.withColumn("count", F.count("*").over(Window.partitionBy(*ASSET_MINUTE)))
+    counts = votes.groupBy(*ASSET_MINUTE).count()
+    return salted_join(votes, counts, ASSET_MINUTE, n_rows="count")
+
+
+def _levels(votes: DataFrame, few_voters: bool) -> DataFrame:
     if few_voters:
-        votes = votes.withColumn("count", F.count("*").over(Window.partitionBy(*ASSET_MINUTE)))
-    else:
-        votes = votes.join(votes.groupBy(*ASSET_MINUTE).count(), list(ASSET_MINUTE))
-    votes = votes.where(F.col("count") >= min_votes).drop("count")
-    for _ in range(passes):
-        unbiased = votes.withColumn("residual", F.col("vote") - F.col("bias")).drop("bias")
-        levelled = with_median(unbiased, ASSET_MINUTE, "residual", "level", few_voters)
-        offsets = levelled.withColumn("residual", F.col("vote") - F.col("level")).drop("level")
-        # A feed votes once a minute, so its group is bounded by the calendar and not by its ticks.
-        votes = with_median(offsets, ["series_id"], "residual", "bias", known_small=True)
-    return votes.groupBy("series_id", "asset").agg(
-        F.count("*").alias("votes"), F.exp(F.max("bias")).alias("bias_factor")
-    )
+        return votes.groupBy(*ASSET_MINUTE).agg(F.median("vote").alias("level"))
+    return median_by_rank(votes, ASSET_MINUTE, "vote", "level")
+
+
+def _beside(votes: DataFrame, table: DataFrame, keys: Sequence[str], has_few: bool) -> DataFrame:
+    if has_few:
+        return votes.join(F.broadcast(table), list(keys))
+    return salted_join(votes, table, keys)

@@ -1,10 +1,13 @@
 """Flaws in tick series that distort indicators: gaps, frozen prices, spikes and stand-ins."""
 
+import math
+
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.functions.clock import MICROS_PER_SECOND, micros_between, seconds, seconds_between
 from assayer.functions.columns import computed_once
+from assayer.functions.joins import lookup
 from assayer.functions.numeric import is_finite
 from assayer.operators.index_prices import FALLBACK_PRICE
 from assayer.operators.ticks import TICK, finite_ticks
@@ -78,17 +81,27 @@ def price_spikes(ticks: DataFrame, lookback: int = 15, tolerance: float = 0.03)
 
 
 def frequent_prices(ticks: DataFrame, feeds: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The prices that make up at least this share of an asset's rows, with exact counts."""
-    assets = feeds.select("series_id", "asset")
-    usable = ticks.where(is_finite("price"))
-
-    def per_asset(name: str, *keys: str) -> DataFrame:
-        per_feed = usable.groupBy("series_id", *keys).count().join(assets, "series_id")
-        return per_feed.groupBy("asset", *keys).agg(F.sum("count").alias(name))
-
+    """The prices that make up at least this share of an asset's rows, with exact counts.
+
+    A frequent-items sketch names the candidates, and a second scan counts only those, so no
+    shuffle grows with the number of distinct prices.
+    """
+    # Adding 0 turns a negative zero into the other, which the sketch would tell apart.
+    prices = ticks.where(is_finite("price")).select(
+        "series_id", (F.col("price") + 0).alias("price")
+    )
+    prices = lookup(prices, feeds.select("series_id", "asset"), ["series_id"])
+    # A sketch of m counters is off by under 3.5 / m of the rows: here a third of the share at most.
+    n_candidates, n_counters = math.ceil(2 / min_share), math.ceil(12 / min_share)
+    sketch = F.call_function("approx_top_k", F.col("price"), F.lit(n_candidates), F.lit(n_counters))
+    candidates = (
+        prices.groupBy("asset")
+        .agg(sketch.alias("top"), F.count("*").alias("asset_ticks"))
+        .select("asset", "asset_ticks", F.explode("top.item").alias("price"))
+    )
     return (
-        per_asset("est_ticks", "price")
-        .join(per_asset("asset_ticks"), "asset")
+        lookup(prices, candidates, ["asset", "price"])
+        .groupBy("asset", "price", "asset_ticks")
+        .agg(F.count("*").alias("est_ticks"))
         .where(F.col("est_ticks") / F.col("asset_ticks") >= min_share)
-        .select("asset", "price", "asset_ticks", "est_ticks")
     )
