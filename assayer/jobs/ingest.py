@@ -25,7 +25,7 @@ def ingest_ticks(spark: SparkSession, ticks_path: str, output_folder: str) -> Da
     with cached(judged):
         accepted_table(spark, output_folder).upsert_unseen(judged.where("reason IS NULL"))
         quarantine_table(spark, output_folder).upsert_unseen(judged.where("reason IS NOT NULL"))
-        return checkpointed(_report(raw, judged))
+        return checkpointed(_report(judged))
 
 
 def accepted_table(spark: SparkSession, output_folder: str) -> StoredTable:
@@ -40,7 +40,7 @@ def quarantine_table(spark: SparkSession, output_folder: str) -> StoredTable:
     return StoredTable(spark, f"{output_folder}/quarantine", schema, _KEY)
 
 
-def _report(raw: DataFrame, judged: DataFrame) -> DataFrame:
+def _report(judged: DataFrame) -> DataFrame:
     is_accepted = F.col("reason").isNull()
     counts = {
         "null_prices": F.col("reason") == "null_price",
@@ -49,12 +49,8 @@ def _report(raw: DataFrame, judged: DataFrame) -> DataFrame:
         "non_positive": is_accepted & (F.col("price") <= 0),
         "late": F.col("is_late"),
     }
-    kept = judged.groupBy("series_id", "day").agg(
-        F.count("*").alias("kept"), *(F.count_if(test).alias(name) for name, test in counts.items())
-    )
-    received = raw.groupBy("series_id", day_of("ts").alias("day")).agg(
-        F.count("*").alias("received")
-    )
-    return received.join(kept, ["series_id", "day"]).select(
-        "series_id", "day", "received", F.expr("received - kept").alias("repeats"), *counts
+    return judged.groupBy("series_id", "day").agg(
+        F.sum("copies").alias("received"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        *(F.count_if(test).alias(name) for name, test in counts.items()),
     )

@@ -3,9 +3,11 @@
 The first load is revision 0. A repair writes a higher revision of just the rows that it changes.
 """
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from assayer.functions.clock import day_of
+from assayer.functions.joins import lookup
 from assayer.functions.numeric import is_finite
 from assayer.operators.indicators import with_signal_columns, with_signals
 from assayer.operators.ticks import TICK, arrivals
@@ -19,9 +21,9 @@ _KEY = ["series_id", "seq"]
 
 
 def signal_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored ticks with their atr and signal."""
-    schema = f"{SCHEMAS['ticks']}, atr double, signal string, revision int"
-    return StoredTable(spark, path, schema, tuple(_KEY), version=("revision",))
+    """The stored ticks with their atr and signal, partitioned by day."""
+    schema = f"{SCHEMAS['ticks']}, atr double, signal string, revision int, day date"
+    return StoredTable(spark, path, schema, tuple(_KEY), ("revision",), partition_by=("day",))
 
 
 def store_on_time_signals(
@@ -29,38 +31,48 @@ def store_on_time_signals(
 ) -> None:
     """Store the signals as a stream sees them, without the late ticks."""
     # With the late ticks gone, the order of arrival is also the order in time.
-    signals = with_signals(_arrivals(spark, ticks_path).where("NOT is_late"), strategy)
-    signal_table(spark, table_path).upsert_unseen(signals.rows.withColumn("revision", F.lit(0)))
+    on_time = _arrivals(spark, ticks_path).where("NOT is_late").select("ts", "price")
+    signals = with_signals(on_time.pinned(), strategy)
+    first_load = signals.rows.withColumns({"revision": F.lit(0), "day": day_of("ts")})
+    signal_table(spark, table_path).upsert_unseen(first_load)
 
 
 def repair_late_ticks(
     spark: SparkSession, ticks_path: str, table_path: str, strategy: Strategy = BREAKOUT
 ) -> DataFrame:
-    """Upsert the late ticks and those that look back on one; return their old and new values."""
+    """Upsert the late ticks and those that look back on one; return their old and new values.
+
+    The ticks are read once, to find the late ones. Their neighbours come from the stored days in
+    reach of one, and signals are computed for those neighbours only.
+    """
+    reach, table = strategy.warmup, signal_table(spark, table_path)
 
     def recompute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        sees_late = F.max("is_late").over(window.rowsBetween(-strategy.warmup, 0))
-        return with_signal_columns(rows, window, strategy).withColumn("sees_late", sees_late)
+        marks = {
+            name: F.max("is_late").over(window.rowsBetween(-reach, ahead))
+            for name, ahead in (("sees_late", 0), ("is_needed", reach))
+        }
+        return with_signal_columns(rows.withColumns(marks).where("is_needed"), window, strategy)
 
-    table = signal_table(spark, table_path)
-    in_time_order = Timeline.of(
-        _arrivals(spark, ticks_path).rows.select(*TICK, "is_late"),
-        measured_on=read_table(spark, ticks_path, "ticks"),
-    )
-    affected = in_time_order.sliding(recompute, before=strategy.warmup).where("sees_late")
-    repaired = checkpointed(affected.rows.select(*TICK, "is_late", "atr", "signal"))
-
-    stored = F.struct("revision", "atr", "signal")
-    versions = (
-        table.history()
-        .join(repaired, _KEY, "left_semi")
-        .groupBy(*_KEY)
-        .agg(F.max(F.when(F.col("revision") == 0, stored)).alias("old"), F.max(stored).alias("now"))
+    late = F.when(F.col("is_late"), F.struct(*TICK, "is_late")).alias("late")
+    arrived = _arrivals(spark, ticks_path).rows
+    census = checkpointed(arrived.groupBy("series_id", day_of("ts").alias("day"), late).count())
+    days = checkpointed(_days_in_reach(census, reach))
+    stored = lookup(table.history_near(days), days, ["series_id", "day"], "semi")
+
+    values = F.struct("revision", "atr", "signal")
+    on_time = stored.where("revision = 0").select(*TICK, values.alias("old"))
+    merged = on_time.withColumn("is_late", F.lit(False)).unionByName(
+        census.where("late IS NOT NULL").select("late.*"), allowMissingColumns=True
     )
-    changes = checkpointed(repaired.join(versions, _KEY, "left"))
+    repaired = Timeline.of(merged).sliding(recompute, before=reach).rows.where("sees_late")
+    revised = stored.where("revision > 0").groupBy(*_KEY).agg(F.max(values).alias("now"))
+    changes = repaired.select(*merged.columns, "atr", "signal").join(revised, _KEY, "left")
+    changes = checkpointed(changes.withColumn("now", F.coalesce("now", "old")))
+
     outdated = changes.where("NOT (now.atr <=> atr AND now.signal <=> signal)")
-    if not outdated.isEmpty():
-        table.upsert(outdated.withColumn("revision", F.coalesce("now.revision", F.lit(0)) + 1))
+    revision = F.coalesce("now.revision", F.lit(0)) + 1
+    table.upsert(outdated.withColumns({"revision": revision, "day": day_of("ts")}))
     return changes.select(
         *_KEY,
         F.when(F.col("is_late"), "insert").otherwise("update").alias("action"),
@@ -70,5 +82,23 @@ def repair_late_ticks(
     )
 
 
+def _days_in_reach(census: DataFrame, reach: int) -> DataFrame:
+    """Each series' days with a late tick, or with fewer than `reach` ticks between them and one."""
+    days = census.groupBy("series_id", "day").agg(
+        F.sum("count").alias("ticks"), (F.count("late") > 0).alias("has_late")
+    )
+    in_turn = Window.partitionBy("series_id").orderBy("day")
+    onwards = Window.partitionBy("series_id").orderBy(F.desc("day"))
+    until, before = F.col("until"), F.col("until") - F.col("ticks")
+    since_late = before - F.max(F.when(F.col("has_late"), until)).over(in_turn)
+    until_late = F.min(F.when(F.col("has_late"), before)).over(onwards) - until
+    return (
+        days.withColumn("until", F.sum("ticks").over(in_turn))
+        .withColumn("between", F.least(since_late, until_late))
+        .where(F.col("between") < reach)
+        .select("series_id", "day")
+    )
+
+
 def _arrivals(spark: SparkSession, ticks_path: str) -> Timeline:
-    return arrivals(read_table(spark, ticks_path, "ticks").where(is_finite("price"))).pinned()
+    return arrivals(read_table(spark, ticks_path, "ticks").where(is_finite("price")))

@@ -4,6 +4,8 @@ The output folder holds `fills/day=<date>` and `state/day=<date>`. Each appears
 and the state comes last, so a date is finished exactly when its state is there.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from assayer.sources.scratch import fresh_folder
 from assayer.sources.snapshots import Snapshots
 from assayer.sources.tables import SCHEMAS, read_table
 from assayer.strategy import BREAKOUT, Strategy
+from assayer.timelines.timeline import fans_out_widely
 
 
 def run_day(
@@ -29,22 +32,8 @@ def run_day(
     strategy: Strategy = BREAKOUT,
 ) -> None:
     """Trade one date's ticks from the stored state. Repeating a finished date does nothing."""
-    states, name = _states(spark, output_folder), _folder_of(day)
-    finished = states.names()
-    if name in finished:
-        return
-    if finished and name < finished[-1]:
-        raise ValueError(f"cannot run {day}: the state has already reached {finished[-1]}")
-
-    ticks = _ticks_of(spark, ticks_path, day)
     accounts = read_table(spark, accounts_path, "accounts")
-    delivery = Delivery(read_state(spark, output_folder), ticks, accounts, strategy)
-
-    fills = Folder(spark, f"{output_folder}/fills")
-    traded = ledger.fills(delivery.signals, delivery.balances).rows.select(*ledger.FILL)
-    fills.publish(name, traded.write.parquet)
-    booked = spark.read.schema(FILL_LOG.schema).parquet(f"{fills.path}/{name}")
-    states.publish(name, delivery.next_state(booked))
+    _run_day(ticks_path, accounts, output_folder, day, strategy)
 
 
 def catch_up(
@@ -56,18 +45,20 @@ def catch_up(
 ) -> DataFrame:
     """Run every date that has ticks, in order, and return the stored state.
 
-    Ticks that are not stored by day are sorted into days once, rather than scanned for each date.
+    Ticks that are not stored by day, as ingest leaves them, are sorted into days once rather than
+    scanned for each date. That copy is removed afterwards.
     """
-    if not _stored_days(spark, ticks_path):
-        dated = read_table(spark, ticks_path, "ticks").withColumn("day", day_of("ts"))
-        by_day = fresh_folder(spark, "ticks-by-day")
-        dated.write.partitionBy("day").parquet(by_day)
-        if not _stored_days(spark, by_day):
-            return _without_ticks(spark, accounts_path, output_folder, strategy)
-        ticks_path = by_day
-    for day in _stored_days(spark, ticks_path):
-        run_day(spark, ticks_path, accounts_path, output_folder, day, strategy)
-    return read_state(spark, output_folder)
+    accounts = read_table(spark, accounts_path, "accounts")
+    is_wide = fans_out_widely(accounts)
+    with _stored_by_day(spark, ticks_path) as path:
+        days = _stored_days(spark, path)
+        for day in days:
+            _run_day(path, accounts, output_folder, day, strategy, is_wide)
+    state = read_state(spark, output_folder)
+    if days:
+        return state
+    idle = Delivery(state, no_rows(spark, SCHEMAS["ticks"]), accounts, strategy)
+    return idle.next_state(no_rows(spark, FILL_LOG.schema))
 
 
 def read_state(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -75,6 +66,31 @@ def read_state(spark: SparkSession, output_folder: str) -> DataFrame:
     return _states(spark, output_folder).read()
 
 
+def _run_day(
+    ticks_path: str,
+    accounts: DataFrame,
+    output_folder: str,
+    day: date,
+    strategy: Strategy,
+    is_wide: bool | None = None,
+) -> None:
+    spark = accounts.sparkSession
+    states, name = _states(spark, output_folder), _folder_of(day)
+    finished = states.names()
+    if name in finished:
+        return
+    if finished and name < finished[-1]:
+        raise ValueError(f"cannot run {day}: the state has already reached {finished[-1]}")
+
+    fills = Folder(spark, f"{output_folder}/fills")
+    delivery = Delivery(states.read(), _ticks_of(spark, ticks_path, day), accounts, strategy)
+    with delivery.held():
+        traded = ledger.fills(delivery.signals, delivery.balances, is_wide).rows
+        fills.publish(name, traded.select(*ledger.FILL).write.parquet)
+        booked = spark.read.schema(FILL_LOG.schema).parquet(f"{fills.path}/{name}")
+        states.publish(name, delivery.next_state(booked))
+
+
 def _states(spark: SparkSession, output_folder: str) -> Snapshots:
     return Snapshots(spark, f"{output_folder}/state", STATE_SCHEMA)
 
@@ -89,13 +105,19 @@ def _ticks_of(spark: SparkSession, ticks_path: str, day: date) -> DataFrame:
     return read_table(spark, f"{ticks_path}/{_folder_of(day)}", "ticks")
 
 
-def _without_ticks(
-    spark: SparkSession, accounts_path: str, output_folder: str, strategy: Strategy
-) -> DataFrame:
-    """The stored state, with the accounts that it lacks at their opening balances."""
-    ticks, accounts = no_rows(spark, SCHEMAS["ticks"]), read_table(spark, accounts_path, "accounts")
-    idle = Delivery(read_state(spark, output_folder), ticks, accounts, strategy)
-    return idle.next_state(no_rows(spark, FILL_LOG.schema))
+@contextmanager
+def _stored_by_day(spark: SparkSession, ticks_path: str) -> Iterator[str]:
+    """A folder with the ticks by day: their own, or a copy that lasts as long as the block."""
+    if _stored_days(spark, ticks_path):
+        yield ticks_path
+        return
+    scratch = Folder(spark, fresh_folder(spark, "ticks"))
+    dated = read_table(spark, ticks_path, "ticks").withColumn("day", day_of("ts"))
+    scratch.publish("by-day", dated.write.partitionBy("day").parquet)
+    try:
+        yield f"{scratch.path}/by-day"
+    finally:
+        scratch.retire("by-day")
 
 
 def _stored_days(spark: SparkSession, path: str) -> list[date]:

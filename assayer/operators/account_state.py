@@ -1,5 +1,8 @@
 """Move stored account state forward by one delivery of ticks."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from assayer.functions.columns import newest_by_time
 from assayer.functions.numeric import is_finite
 from assayer.operators.indicators import price_memory, with_signals
 from assayer.operators.ledger import opening_balances
+from assayer.sources.schemas import column_names
+from assayer.sources.scratch import cached
 from assayer.strategy import Strategy
 from assayer.timelines.memory import MEMORY_SCHEMA
 
@@ -42,23 +47,27 @@ class Delivery:
         prices = resume(histories, ticks.where(is_finite("price")), ticks)
         self.signals = with_signals(prices, strategy).where("is_new")
 
-        self._state = state
-        self._listed = opening_balances(accounts, strategy)
-        stored = state.select("account_id", F.struct(*_BALANCES).alias("stored"))
-        self.balances = _preferring("stored", self._listed.join(stored, "account_id", "left"))
+        # One row per account that is listed or stored; only the listed ones have a risk.
+        listed = opening_balances(accounts, strategy)
+        listed = listed.select("account_id", F.struct("*").alias("listed"))
+        known = {name: F.coalesce(name, f"listed.{name}") for name in ("series_id", *_BALANCES)}
+        self._accounts = state.join(listed, "account_id", "full").withColumns(known)
+        self.balances = self._accounts.where("listed IS NOT NULL").select(
+            "account_id", "listed.series_id", *_BALANCES, "listed.risk"
+        )
+
+    @contextmanager
+    def held(self) -> Iterator[None]:
+        """Compute the signals and the accounts once, for both the trades and the next state."""
+        with cached(self.signals.rows), cached(self._accounts):
+            yield
 
     def next_state(self, fills: DataFrame) -> DataFrame:
         """Every account's state once these fills are booked and the new ticks remembered."""
-        newcomers = self._listed.join(self._state, "account_id", "left_anti")
-        known = self._state.unionByName(newcomers, allowMissingColumns=True)
         closing = fills.groupBy("account_id").agg(
             newest_by_time(F.struct(*_BALANCES)).alias("last")
         )
-        booked = _preferring("last", known.join(closing, "account_id", "left"))
-        return self._memory.updated(booked, self.signals, "left").select(*self._state.columns)
-
-
-def _preferring(source: str, rows: DataFrame) -> DataFrame:
-    """Take cash and units from the struct `source` where a row has one."""
-    balances = {name: F.coalesce(F.col(source)[name], name) for name in _BALANCES}
-    return rows.withColumns(balances).drop(source)
+        balances = {name: F.coalesce(f"last.{name}", name) for name in _BALANCES}
+        booked = self._accounts.join(closing, "account_id", "left").withColumns(balances)
+        updated = self._memory.updated(booked, self.signals, "left")
+        return updated.select(*column_names(STATE_SCHEMA))

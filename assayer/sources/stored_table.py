@@ -45,12 +45,15 @@ class StoredTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
-    def history_near(self, rows: DataFrame) -> DataFrame:
-        """The `history` of only the partitions that these rows fall into."""
-        history = self.history()
-        if self.partition_by and not self.is_empty():
-            touched = rows.agg(*map(F.collect_set, self.partition_by)).first()
-            for name, values in zip(self.partition_by, touched):
+    def history_near(self, rows: DataFrame, *narrower: str) -> DataFrame:
+        """The `history` of only the partitions that these rows fall into.
+
+        The scan is also filtered to the rows' values in the `narrower` columns. Like the partition
+        columns, these must have few values, as the units of a calendar do.
+        """
+        history, names = self.history(), (*self.partition_by, *narrower)
+        if names and not self.is_empty():
+            for name, values in zip(names, rows.agg(*map(F.collect_set, names)).first()):
                 history = history.where(F.col(name).isin(values))
         return history
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayer.functions.clock import day_of, floor_minutes
+from assayer.formats import GOLD_PER_GRAM, IndexRate
+from assayer.functions.clock import as_utc, floor_minutes
 from assayer.functions.columns import record
 from assayer.operators import index_prices
 from assayer.operators.cross_source import gold_quotes, metal_prices
@@ -35,11 +36,12 @@ def start_outage_alerts(
     checkpoint: str,
     down_after: int = 3,
     pace: Pace = UNTIL_CAUGHT_UP,
+    rate: IndexRate = GOLD_PER_GRAM,
 ) -> StreamingQuery:
     """Append 'down' when so many index polls in a row have failed, and 'up' on recovery."""
 
     def step(batch: MicroBatch) -> None:
-        with cached(_with_streaks(batch.rows, batch.state)) as polls:
+        with cached(_with_streaks(batch.rows, batch.state, rate)) as polls:
             goes_down = F.col("streak") == down_after
             comes_up = (F.col("streak") == 0) & (F.col("streak_before") >= down_after)
             alerts = polls.where(goes_down | comes_up).select(
@@ -64,10 +66,10 @@ def read_outage_alerts(spark: SparkSession, output: str) -> DataFrame:
     return read_appended(spark, output, schema)
 
 
-def _with_streaks(polls: DataFrame, state: DataFrame) -> DataFrame:
+def _with_streaks(polls: DataFrame, state: DataFrame, rate: IndexRate) -> DataFrame:
     """The unseen polls with the number of failures in a row just before each, and with it."""
     failed = F.col("is_fallback")
-    decoded = index_prices.decode(polls).select("series_id", "seq", "ts", "is_fallback")
+    decoded = index_prices.decode(polls, rate).select("series_id", "seq", "ts", "is_fallback")
     numbered = (
         Timeline.of(decoded, order=BY_ARRIVAL, measured_on=polls)
         .join(state.select("series_id", F.struct("seq", "streak").alias("stored")), "left")
@@ -95,14 +97,13 @@ def start_premium_alerts(
     """Keep a table of the minutes in which a feed's gold token is rich or cheap against its index.
 
     A row may be any amount late and still correct or withdraw an alert. No watermark could allow
-    that, so each minute's last readings are kept in a table by day and not in Spark's state store.
-    A batch reads only the days that it touches.
+    that, so each minute's last readings are kept in a table by hour and not in Spark's state store.
+    A batch opens only the hours that it touches, and in those reads only its own minutes.
     """
 
     def as_side(rows: DataFrame, price: str, side: str) -> DataFrame:
         reading = record(ts="ts", seq="seq", price=price).alias(side)
-        minute = floor_minutes("ts").alias("minute_start")
-        return rows.select("series_id", minute, day_of("ts").alias("day"), reading)
+        return rows.select("series_id", floor_minutes("ts").alias("minute_start"), reading)
 
     token = as_side(gold_quotes(pace.read(spark, quote_source, "quote_polls")), "kau_usd", "token")
     metal = metal_prices(pace.read(spark, index_source, "index_polls"))
@@ -111,7 +112,7 @@ def start_premium_alerts(
     def apply(arrived: DataFrame, number: int) -> None:
         kept = _readings_table(arrived.sparkSession, f"{checkpoint}/readings")
         with cached(_last_readings(arrived)) as new:
-            earlier = kept.history_near(new).where(F.col("batch") < number)
+            earlier = kept.history_near(new, "minute_no").where(F.col("batch") < number)
             old = _last_readings(earlier.join(new, list(_MINUTE), "left_semi"))
             premium_alerts_table(spark, output).upsert(stamped(_alert_changes(new, old), number))
             kept.upsert(stamped(new, number))
@@ -136,14 +137,17 @@ def read_premium_alerts(spark: SparkSession, output: str) -> DataFrame:
 def _readings_table(spark: SparkSession, path: str) -> StoredTable:
     schema = (
         f"series_id bigint, minute_start timestamp_ntz, token {_READING}, metal {_READING}, "
-        "batch bigint, day date"
+        "batch bigint, minute_no bigint, hour_no bigint"
     )
-    return StoredTable(spark, path, schema, (*_MINUTE, "batch"), partition_by=("day",))
+    return StoredTable(spark, path, schema, (*_MINUTE, "batch"), partition_by=("hour_no",))
 
 
 def _last_readings(readings: DataFrame) -> DataFrame:
+    """Each minute's last readings, with the numbers of its minute and hour since 1970."""
     last = (F.max(side).alias(side) for side in ("token", "metal"))
-    return readings.groupBy(*_MINUTE, "day").agg(*last)
+    elapsed = F.unix_seconds(as_utc("minute_start"))
+    numbers = {"minute_no": F.floor(elapsed / 60), "hour_no": F.floor(elapsed / 3600)}
+    return readings.groupBy(*_MINUTE).agg(*last).withColumns(numbers)
 
 
 def _alert_changes(new: DataFrame, old: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ class MicroBatch:
 
     def save_state(self, state: DataFrame) -> None:
         """Leave the state for the next batch, which also marks this one as finished."""
-        publish_batch(self.states, state, self.number)
+        self.states.publish(_name(self.number), state)
+        self.states.prune(KEPT_VERSIONS)
 
 
 def start_steps(
@@ -88,26 +89,20 @@ def start_steps(
     states = Snapshots(stream.sparkSession, f"{checkpoint}/carried", state_schema)
 
     def run(rows: DataFrame, number: int) -> None:
-        if has_batch(states, number):
+        if _has_batch(states, number):
             return
-        if number and not has_batch(states, number - 1):
+        if number and not _has_batch(states, number - 1):
             raise RuntimeError(f"the state after batch {number - 1} is missing from {checkpoint}")
         step(MicroBatch(rows, number, states.read(), states))
 
     return pace.writer(stream, output, checkpoint).foreachBatch(run).start()
 
 
-def has_batch(table: Snapshots, batch_number: int) -> bool:
+def _has_batch(table: Snapshots, batch_number: int) -> bool:
     """Whether the table's current version is the one after this batch."""
     return table.names()[-1:] == [_name(batch_number)]
 
 
-def publish_batch(table: Snapshots, rows: DataFrame, batch_number: int) -> None:
-    """Store a table as it is after a batch, and remove this run's long superseded versions."""
-    table.publish(_name(batch_number), rows)
-    table.prune(KEPT_VERSIONS)
-
-
 def stamped(rows: DataFrame, batch_number: int) -> DataFrame:
     """The rows with the version column `batch`, by which later batches replace earlier ones."""
     return rows.withColumn("batch", F.lit(batch_number).cast("long"))

@@ -30,10 +30,13 @@ def start_portfolio_log(
     def step(batch: MicroBatch) -> None:
         accounts = read_table(batch.rows.sparkSession, accounts_path, "accounts")
         delivery = Delivery(batch.state, batch.rows, accounts, strategy, by_arrival=True)
-        traded = ledger.account_ticks(delivery.signals, delivery.balances)
-        with cached(traded.rows):
-            batch.append(output, lambda path: PORTFOLIO_LOG.append(ledger.log_rows(traded), path))
-            batch.save_state(delivery.next_state(traded.rows.where("signal IS NOT NULL")))
+        with delivery.held():
+            ticks = ledger.by_account(delivery.signals, delivery.balances)
+            filled = ledger.fill_signals(ticks)
+            with cached(filled.rows):
+                log = ledger.log_rows(ledger.with_balances(ticks, filled))
+                batch.append(output, lambda path: PORTFOLIO_LOG.append(log, path))
+                batch.save_state(delivery.next_state(filled.rows))
 
-    ticks = pace.read(spark, source, "ticks")
-    return start_steps(ticks, step, STATE_SCHEMA, output, checkpoint, pace)
+    arriving = pace.read(spark, source, "ticks")
+    return start_steps(arriving, step, STATE_SCHEMA, output, checkpoint, pace)

@@ -4,29 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assayer.formats import TOKEN_KEYS, QuoteKeys
 from assayer.operators import quotes
 from assayer.sources import json_lines
-from assayer.sources.snapshots import Snapshots
-from assayer.streaming.micro_batches import UNTIL_CAUGHT_UP, Pace, has_batch, publish_batch, stamped
+from assayer.sources.stored_table import StoredTable
+from assayer.streaming.micro_batches import UNTIL_CAUGHT_UP, Pace, stamped
 
 _LATEST_SCHEMA = (
     "series_id bigint, last_seq bigint, last_ts timestamp_ntz, last_ok boolean, "
     "quote_ts timestamp_ntz, kvt_usd double, kau_usd double, kag_usd double, "
-    "kvt_kau_ratio double, kvt_kag_ratio double"
+    "kvt_kau_ratio double, kvt_kag_ratio double, batch bigint"
 )
 
 
 def start_ratio_history(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    keys: QuoteKeys = TOKEN_KEYS,
 ) -> StreamingQuery:
     """Append exactly one ratio-history line per arriving quote response."""
-    lines = quotes.ratio_history(pace.read(spark, source, "quote_polls"))
+    lines = quotes.ratio_history(pace.read(spark, source, "quote_polls"), keys)
     writer = pace.writer(json_lines.RATIO_HISTORY.lines(lines), output, checkpoint)
     return writer.format("json").options(**json_lines.OPTIONS).start(output)
 
 
 def start_latest_quotes(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    keys: QuoteKeys = TOKEN_KEYS,
 ) -> StreamingQuery:
     """Keep a table of each feed's newest poll and newest complete quote.
 
@@ -35,7 +46,7 @@ def start_latest_quotes(
     """
     is_complete = F.expr("kvt > 0 AND kau > 0 AND kag > 0")
     newest = (
-        quotes.decode(pace.read(spark, source, "quote_polls"))
+        quotes.decode(pace.read(spark, source, "quote_polls"), keys.entries)
         .groupBy("series_id")
         .agg(
             F.max(F.struct("ts", "seq", "outcome")).alias("poll"),
@@ -54,20 +65,18 @@ def start_latest_quotes(
             ),
         )
     )
-    table = Snapshots(spark, output, _LATEST_SCHEMA)
 
     def upsert(changed: DataFrame, number: int) -> None:
-        if has_batch(table, number):
-            # Spark saves its state as these rows are computed, so a repeated batch needs them too.
-            changed.count()
-            return
-        offers = stamped(changed, number).unionByName(stamped(table.read(), number - 1))
-        winner = F.max_by(F.struct(*changed.columns), "batch").alias("winner")
-        publish_batch(table, offers.groupBy("series_id").agg(winner).select("winner.*"), number)
+        latest_table(changed.sparkSession, output).upsert(stamped(changed, number))
 
     return pace.writer(newest, output, checkpoint).outputMode("update").foreachBatch(upsert).start()
 
 
+def latest_table(spark: SparkSession, output: str) -> StoredTable:
+    """The table that `start_latest_quotes` keeps. A batch adds a row for each feed that it has."""
+    return StoredTable(spark, output, _LATEST_SCHEMA, ("series_id",), version=("batch",))
+
+
 def read_latest(spark: SparkSession, output: str) -> DataFrame:
-    """The table that `start_latest_quotes` keeps."""
-    return Snapshots(spark, output, _LATEST_SCHEMA).read()
+    """The current row of each feed in that table."""
+    return latest_table(spark, output).read().drop("batch")

@@ -43,9 +43,10 @@ def start_breakouts(
     def step(batch: MicroBatch) -> None:
         usable = batch.rows.where(is_finite("price"))
         prices = memory.resume_by_arrival(batch.state, usable, batch.rows)
-        signals = with_signals(prices, strategy).rows.where("is_new")
-        batch.append(output, signals.select(*TICK, "atr", "rsi", "signal").write.parquet)
-        batch.save_state(memory.updated(batch.state, prices))
+        signals = with_signals(prices, strategy).where("is_new")
+        with cached(signals.rows) as rows:
+            batch.append(output, rows.select(*TICK, "atr", "rsi", "signal").write.parquet)
+            batch.save_state(memory.updated(batch.state, signals))
 
     ticks = pace.read(spark, source, "ticks")
     return start_steps(ticks, step, f"series_id bigint, {MEMORY_SCHEMA}", output, checkpoint, pace)
