@@ -10,17 +10,21 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from assayer.formats import IndexRate, QuoteKeys
 from assayer.jobs import (
     archive_loads,
     collector,
+    cutover,
     history_merge,
     ingest,
     late_repair,
     nightly,
+    price_ingest,
     scoring,
     tracker,
     training,
 )
+from assayer.operators.mapped_prices import PriceMapping
 from assayer.plans.catalog import all_queries
 from assayer.session import build_session
 from assayer.strategy import Strategy
@@ -33,7 +37,9 @@ JOBS = {
     "trade": tracker.trade_portfolios,
     "nightly": nightly.run_day,
     "catch-up": nightly.catch_up,
+    "take-over": cutover.take_over,
     "ingest": ingest.ingest_ticks,
+    "ingest-prices": price_ingest.ingest_prices,
     "merge-archive": history_merge.merge_stored_archive,
     "merge-polls": history_merge.merge_stored_polls,
     "load-ratio-archive": archive_loads.load_ratio_archive,
@@ -60,9 +66,12 @@ JOBS = {
 
 # The parameters that are given field by field, as in `--atr-period 21`.
 _FIELDS = {
-    Strategy: {field.name: field.type for field in fields(Strategy) if field.type in (int, float)},
-    Pace: {"every_seconds": int, "max_files": int},
-}
+    kind: {field.name: field.type for field in fields(kind) if field.type in (int, float, str)}
+    for kind in (Strategy, QuoteKeys, IndexRate)
+} | {Pace: {"every_seconds": int, "max_files": int}}
+
+# How to read an argument whose type cannot read it itself.
+_READERS = {date: date.fromisoformat, PriceMapping: price_ingest.parse_mapping}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -122,7 +131,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif name == "name":
         command.add_argument(name, choices=all_queries(), metavar=name)
     elif default is parameter.empty:
-        command.add_argument(name, type=date.fromisoformat if kind is date else kind)
+        command.add_argument(name, type=_READERS.get(kind, kind))
     elif kind is bool:
         command.add_argument(_flag(name), action="store_true")
     else:

@@ -36,16 +36,24 @@ def spend(asks: ColumnOrName, budget: float) -> Column:
     return F.aggregate(F.sort_array(asks), _nothing_traded(), take)
 
 
-def unload(bids: ColumnOrName, units: float) -> Column:
+def unload(bids: ColumnOrName, units: Column | float) -> Column:
     """Struct of the qty and notional that a holding sells for, highest level first."""
+    return _take_units(F.sort_array(bids, asc=False), F.lit(units))
 
+
+def acquire(asks: ColumnOrName, units: Column | float) -> Column:
+    """Struct of the qty and notional of buying up to so many units, cheapest level first."""
+    return _take_units(F.sort_array(asks), F.lit(units))
+
+
+def _take_units(levels: Column, units: Column) -> Column:
     def take(done: Column, level: Column) -> Column:
         return record(
-            qty=F.least(done.qty + level.qty, F.lit(units)),
+            qty=F.least(done.qty + level.qty, units),
             notional=done.notional + F.least(level.qty, units - done.qty) * level.price,
         )
 
-    return F.aggregate(F.sort_array(bids, asc=False), _nothing_traded(), take)
+    return F.aggregate(levels, _nothing_traded(), take)
 
 
 def _nothing_traded() -> Column:

@@ -61,14 +61,19 @@ def bookkeeping_findings(lines: DataFrame) -> DataFrame:
     )
 
 
-def restarts(lines: DataFrame) -> DataFrame:
-    """One row per run of a tracker. A restart shows as an ATR of 0 although the price moved."""
+def numbered_runs(lines: DataFrame) -> Timeline:
+    """The valid lines with `run_no`. A restart shows as an ATR of 0 although the price moved."""
     previous = F.col("previous")
     was_reset = (F.col("atr") == 0) & (previous.atr > 0) & (
         previous.kau_price != F.col("kau_price")
     )
     starts = F.when(previous.isNull() | was_reset, 1)
-    numbered = _with_previous_line(lines, "atr", "kau_price").running(run_no=total(starts))
+    return _with_previous_line(lines, "atr", "kau_price").running(run_no=total(starts))
+
+
+def restarts(lines: DataFrame) -> DataFrame:
+    """One row per run of a tracker."""
+    numbered = numbered_runs(lines)
     return numbered.rows.groupBy("account_id", F.col("run_no").cast("int").alias("run_no")).agg(
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from assayer.functions import levels
 from assayer.functions.clock import floor_minutes
 from assayer.functions.columns import newest_by_time, one_row_each, record
-from assayer.operators import quotes
+from assayer.operators import ledger, quotes
 from assayer.operators.cross_source import FRESH_SECONDS
+from assayer.sources.scratch import checkpointed
 from assayer.strategy import BREAKOUT, BUY, SELL
+from assayer.timelines import Timeline
 from assayer.timelines.asof import Polled, asof_join
 
 _PLACE = ("series_id", "seq", "ts")
@@ -68,6 +70,42 @@ def slippage(
     )
 
 
+def execution_costs(signals: Timeline, balances: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per account and side, its paper fills priced against its feed's latest fresh book.
+
+    Every fill sees the whole book, and the ledger stays as it is. A book is looked up once per
+    signal, however many accounts trade on it.
+    """
+    raised = checkpointed(signals.where("signal IS NOT NULL").select("signal", "price", "atr").rows)
+    matched = asof_join(
+        Polled(raised, lambda rows: rows.select(*_PLACE, "signal")),
+        Polled(snapshots, lambda books: _usable(books).select(*_PLACE, "bids", "asks")),
+        FRESH_SECONDS,
+    )
+    is_buy = F.col("signal") == BUY
+    offers = F.when(is_buy, F.col("match.asks")).otherwise(F.col("match.bids")).alias("offers")
+    booked = matched.rows.where("match IS NOT NULL").select("series_id", "seq", offers)
+    fills = ledger.fills(signals.with_rows(raised), balances).rows
+    wanted = F.when(F.isnotnull("offers"), F.greatest("qty", F.lit(0.0)))
+    bought, sold = levels.acquire("offers", wanted), levels.unload("offers", wanted)
+    sums = {
+        "paper_qty": wanted,
+        "book_qty": F.col("taken.qty"),
+        "book_notional": F.col("taken.notional"),
+        "paper_notional": F.col("taken.qty") * F.col("price"),
+    }
+    return (
+        fills.join(booked, ["series_id", "seq"], "left")
+        .withColumn("taken", F.when(is_buy, bought).otherwise(sold))
+        .groupBy("account_id", "signal")
+        .agg(
+            F.count("*").alias("fills"),
+            F.count("offers").alias("booked_fills"),
+            *(F.coalesce(F.sum(value), F.lit(0.0)).alias(name) for name, value in sums.items()),
+        )
+    )
+
+
 def cross_feed_arbitrage(
     snapshots: DataFrame, feeds: DataFrame, slot_minutes: int = 5
 ) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.jobs import history_merge
+from assayer.formats import IndexRate, QuoteEntry
+from assayer.jobs import history_merge, price_ingest
 from assayer.jobs.collector import collect_history
 from assayer.operators import quotes
 from assayer.sources.scratch import fresh_folder
@@ -12,6 +13,14 @@ from assayer.sources.tables import Tables
 _POLL = ("series_id", "seq", "ts")
 _PRICES = [f"{asset}_usd" for asset in quotes.ENTRIES]
 
+METAL_PRICES = {
+    "gold": QuoteEntry("gold-token"),
+    "silver": QuoteEntry("silver-token"),
+    "platinum": QuoteEntry("platinum-token"),
+    "index_kilo": IndexRate("bpi.USD.rate_float", divisor=0.0311035, fallback_price=155140.0),
+    "index_eur": IndexRate("bpi.EUR.rate_float", divisor=31.1035, fallback_price=140.0),
+}
+
 
 def decode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unrounded price per poll and asset, marked as quoted, absent or failed."""
@@ -65,5 +74,11 @@ def ratio_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_merge.read_history(spark, table_path)
 
 
+def mapped_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store three metals' quotes and the index per kilogram and in euros as one price table."""
+    paths = map(Tables(spark, data_dir).path, ("quote_polls", "index_polls"))
+    return price_ingest.ingest_prices(spark, *paths, fresh_folder(spark, "prices"), METAL_PRICES)
+
+
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.with_default_prices(quotes.decode(Tables(spark, data_dir)["quote_polls"]))

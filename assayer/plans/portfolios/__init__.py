@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.operators import exit_ledger, ledger, orders, risk, statements
-from assayer.operators.indicators import tick_signals
+from assayer.operators import books, exit_ledger, ledger, orders, risk, statements
 from assayer.sources.json_lines import PORTFOLIO_LOG
 from assayer.sources.scratch import fresh_folder
 from assayer.sources.tables import Tables
+from assayer.timelines import Timeline
 
 
 def position_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +32,12 @@ def sell_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fill of every account, each sized from the balances that the previous one left."""
-    tables = Tables(spark, data_dir)
-    fills = ledger.fills(tick_signals(tables["ticks"]), ledger.opening_balances(tables["accounts"]))
-    return fills.rows.select(*ledger.FILL)
+    return ledger.fills(*_signals_and_balances(spark, data_dir)).rows.select(*ledger.FILL)
 
 
 def portfolio_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's balances and value at every tick of its series."""
-    tables = Tables(spark, data_dir)
-    balances = ledger.opening_balances(tables["accounts"])
-    return ledger.log_rows(ledger.account_ticks(tick_signals(tables["ticks"]), balances))
+    return ledger.log_rows(ledger.account_ticks(*_signals_and_balances(spark, data_dir)))
 
 
 def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +88,15 @@ def account_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss that each opening holding exceeded in one of twenty stretches of 60 ticks."""
     tables = Tables(spark, data_dir)
     return risk.value_at_risk(tables["ticks"], tables["accounts"])
+
+
+def execution_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each account's buying and selling the order books could have carried."""
+    snapshots = Tables(spark, data_dir)["book_snapshots"]
+    return books.execution_costs(*_signals_and_balances(spark, data_dir), snapshots)
+
+
+def _signals_and_balances(spark: SparkSession, data_dir: str) -> tuple[Timeline, DataFrame]:
+    tables = Tables(spark, data_dir)
+    accounts = tables["accounts"]
+    return ledger.traded_signals(tables["ticks"], accounts), ledger.opening_balances(accounts)

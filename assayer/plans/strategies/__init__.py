@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayer.operators import backtests, exits
 from assayer.operators.follow_through import follow_through
-from assayer.operators.indicators import tick_signals
+from assayer.operators.indicators import smoothed, tick_signals
+from assayer.operators.rsi_trial import rsi_trial
 from assayer.sources.tables import Tables
 from assayer.strategy import BRACKET, TRAILING_STOP
 
@@ -32,11 +33,17 @@ def signal_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable setting backtested on every series; refused ones are logged with the reason."""
     tables = Tables(spark, data_dir)
-    return backtests.sweep(tables["ticks"], backtests.Candidates.read(tables["strategy_settings"]))
+    return backtests.sweep(tables["ticks"], tables["strategy_settings"])
 
 
 def walk_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' best setting of one day, and how it did on the next."""
     tables = Tables(spark, data_dir)
-    candidates = backtests.Candidates.read(tables["strategy_settings"])
-    return backtests.walk_forward(tables["ticks"], candidates)
+    return backtests.walk_forward(tables["ticks"], tables["strategy_settings"])
+
+
+def own_rsi_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's signals and final value under the plain RSI and under the smoothed one."""
+    tables = Tables(spark, data_dir)
+    own_rsi = smoothed(tables["ticks"]).withColumnRenamed("smooth_rsi", "rsi")
+    return rsi_trial(tables["ticks"], own_rsi, tables["accounts"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.jobs import ingest, late_repair, nightly, tracker
+from assayer.jobs import cutover, ingest, late_repair, nightly, tracker
 from assayer.operators import index_prices, indicators, ticks
 from assayer.sources.scratch import fresh_folder
 from assayer.sources.tables import Tables
@@ -99,3 +99,10 @@ def tracker_daily_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     state = nightly.catch_up(spark, *paths, fresh_folder(spark, "nightly"))
     named = state.withColumnsRenamed({"seen": "ticks_seen", "recent": "recent_prices"})
     return named.select("account_id", "cash", "units", "ticks_seen", "last_seq", "recent_prices")
+
+
+def tracker_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover each account from its old log, trade on the index polls, and read the log back."""
+    tables = ("portfolio_archive", "index_polls", "accounts", "feeds")
+    paths = map(Tables(spark, data_dir).path, tables)
+    return cutover.take_over(spark, *paths, fresh_folder(spark, "cutover"))
