@@ -55,6 +55,25 @@ def usable(value: float | None, default: float) -> float:
     return value if value is not None and math.isfinite(value) else default
 
 
+def portfolio_log(ticks: list[tuple], accounts: list[tuple]) -> list[tuple]:
+    """Every account's balances after each tick, and its value before it."""
+    log, histories = [], series(ticks)
+    for account_id, series_id, *terms in accounts:
+        cash, units, risk = map(usable, terms, (5000.0, 50.0, 0.005))
+        rows = histories.get(series_id, [])
+        prices = [price for _, _, price in rows]
+        for at, (_, seq, price) in enumerate(rows):
+            value, (atr, side) = cash + units * price, atr_and_side(prices, at)
+            qty = cash * risk / atr if side else 0.0
+            qty = min(qty, units) if side < 0 else qty
+            paid = qty * price
+            if side > 0 and paid > cash:
+                qty, paid = (cash / price, cash) if price else (0.0, 0.0)
+            cash, units = cash - side * paid, units + side * qty
+            log.append((account_id, seq, cash, units, value))
+    return log
+
+
 def ledger_with_exits(ticks: list[tuple], accounts: list[tuple], rule: ExitRule) -> list[tuple]:
     """Every fill of accounts that hold one position at a time."""
     fills, histories = [], series(ticks)

@@ -45,10 +45,21 @@ def tuples(result: DataFrame | pa.Table | list) -> list[tuple]:
     return sorted(rows, key=order)
 
 
+def _family(kind: pa.DataType) -> str:
+    """A type without its width, which the engines choose differently. DuckDB sums to decimals."""
+    if pa.types.is_integer(kind) or pa.types.is_decimal(kind) and not kind.scale:
+        return "integer"
+    if pa.types.is_timestamp(kind):
+        return "instant" if kind.tz else "clock time"
+    return f"list of {_family(kind.value_type)}" if pa.types.is_list(kind) else str(kind)
+
+
 def assert_same(actual, expected, rel: float = 1e-9, abs_tol: float = 1e-9) -> None:
     """Fail unless both hold the same rows. Doubles may differ by rounding."""
     if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+        actual = actual.toArrow()
+        assert actual.column_names == expected.column_names
+        assert list(map(_family, actual.schema.types)) == list(map(_family, expected.schema.types))
 
     def same(left, right) -> bool:
         if isinstance(left, float) and isinstance(right, float | int):

@@ -38,6 +38,26 @@ def test_strategy_options_reach_a_stream(spark, tmp_path):
     assert_same(last, [(1.5, "BUY")])
 
 
+def test_another_provider_s_responses_are_decoded_end_to_end(spark, tmp_path):
+    # Made-up responses, with other keys than the default ones.
+    body = '{"v":{"usd":900},"au":{"usd":150},"gold-token":3,"spot":{"eur":4000}}'
+    polls = made_up.minutely([(200, body), (500, body)])
+    polls = made_up.write_file(tmp_path / "polls.parquet", "quote_polls", polls)
+    accounts = [(1, 1, None, None, None)]
+    accounts = made_up.write_file(tmp_path / "accounts.parquet", "accounts", accounts)
+    history, log, table = (str(tmp_path / name) for name in ("history", "log", "table"))
+
+    cli.main(["collect", polls, history, "--kvt-key", "v", "--kau-key", "au"], spark)
+    assert_same(spark.read.json(history).select("seq", "kvt_kau_ratio"), [(1, 6.0), (2, 0.0)])
+    rate = ["--rate-path", "spot.eur", "--divisor", "40", "--fallback-price", "7"]
+    cli.main(["watch", polls, accounts, log, *rate], spark)
+    assert_same(spark.read.json(log).select("seq", "kau_price"), [(1, 100.0), (2, 7.0)])
+    mapping = '{"a": {"key": "au", "divisor": 2}, "b": {"key": "pt"}, "c": {"rate_path": "no"}}'
+    cli.main(["ingest-prices", polls, polls, table, mapping], spark)
+    stored = spark.read.parquet(table).where("seq = 1").select("label", "state", "price")
+    assert_same(stored, [("a", "read", 75.0), ("b", "absent", 0.0), ("c", "failed", 155.14)])
+
+
 def test_an_unusable_period_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["watch", "polls", "accounts", "log", "--lookback", "100"])

@@ -77,6 +77,35 @@ def test_index_responses_fall_back_with_a_cause(spark):
     assert [tuple(row) for row in rows] == [expected for _, expected in cases]
 
 
+def test_bare_nan_and_infinities_are_no_json_wherever_they_stand(spark):
+    words = ["1", "NaN", "Infinity", "-Infinity", "+INF", "-INF"]
+
+    def polls(fields: str):
+        bodies = [(200, f'{{{fields},"note":{word}}}') for word in words]
+        return frame(spark, "quote_polls", minutely(bodies))
+
+    def lines(schema: archives.LineSchema, zone: str):
+        numbers = "".join(f',"{name}":1' for name in schema.numbers)
+        rows = polls(f'"timestamp":"2026-03-01T00:00:00{zone}"{numbers}')
+        return schema.valid(rows.toDF(schema.owner, "line_no", "ts", "status", "raw_line"))
+
+    quoted = polls('"gold-token":{"usd":150}')
+    accepted = [
+        quotes.decode(quoted).where("outcome = 'ok'"),
+        index_prices.decode(polls('"bpi":{"USD":{"rate_float":1}}')).where("cause IS NULL"),
+        lines(archives.RATIO_LINES, "+00:00"),
+        lines(archives.PORTFOLIO_LINES, ""),
+    ]
+    assert [[row[1] for row in rows.collect()] for rows in accepted] == [[1]] * 4
+    drift = feed_health.payload_drift(quoted, frame(spark, "feeds", []))
+    assert {row.polls for row in drift.collect()} == {1}
+
+
+def test_decoding_asks_for_its_setting_instead_of_changing_the_session(spark):
+    with pytest.raises(RuntimeError, match="allowDuplicateKeys"):
+        quotes.decode(frame(spark.newSession(), "quote_polls", []))
+
+
 def test_of_a_repeated_key_only_the_last_is_profiled(spark):
     polls = frame(
         spark, "quote_polls", minutely([(200, '{"a":{"b":1},"a":{"c":1,"c":null},"":[]}')])

@@ -1,7 +1,7 @@
 """What the batch jobs store, and what happens when they are repeated or stopped halfway."""
 
 import json
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from assayer.formats import IndexRate
 from assayer.jobs import (
     archive_loads,
     collector,
+    cutover,
     history_merge,
     ingest,
     late_repair,
@@ -72,7 +74,9 @@ def test_the_trading_tracker_writes_every_alert_and_fill(spark, tables, odd_dir,
         assert_same(written, expected.select(written.columns).drop_null())
 
 
-def test_nightly_runs_survive_a_stop_and_a_repeat(spark, tables, odd_dir, tmp_path, monkeypatch):
+def test_nightly_runs_survive_a_stop_and_a_repeat(
+    spark, tables, odd_dir, tmp_path, monkeypatch, whole_or_cut
+):
     paths = tables.path("ticks"), tables.path("accounts"), str(tmp_path)
     nightly.run_day(spark, *paths, date(2026, 3, 28))
     first_state = tuples(nightly.read_state(spark, str(tmp_path)))
@@ -150,7 +154,48 @@ def test_a_repaired_table_equals_a_full_recomputation(spark, tables, odd_dir, tm
     assert_same(late_repair.repair_late_ticks(spark, *paths), changes)
     assert table.history().count() == stored
     expected = stated(tracker_queries.breakout_signal, odd_dir).drop_columns("rsi")
-    assert_same(table.read().drop("revision"), expected)
+    assert_same(table.read().drop("revision", "day"), expected)
+
+
+def test_a_repair_opens_only_the_days_in_reach_of_a_late_tick(spark, tmp_path):
+    lengths = [30, 30, 5, 30, 3, 30, 30]
+    times = [datetime(2026, 3, 1 + d, 12, m) for d, n in enumerate(lengths) for m in range(n)]
+    times += [datetime(2026, 3, 4, 11), datetime(2026, 3, 4, 13)]
+    rows = [(1, seq, ts, 100.0 + seq % 7) for seq, ts in enumerate(times)]
+    data_dir = made_up.write_tables(tmp_path, ticks=rows)
+    paths = Tables(spark, data_dir).path("ticks"), str(tmp_path / "signals")
+    late_repair.store_on_time_signals(spark, *paths)
+    for file in tmp_path.glob("signals/day=2026-03-0[17]/*.parquet"):
+        file.write_text("made-up damage, on which any read would fail")
+    changes = late_repair.repair_late_ticks(spark, *paths)
+    assert_same(changes, stated(tracker_queries.late_tick_repair, data_dir))
+
+
+def test_a_cutover_goes_on_from_the_last_run_without_a_new_warm_up(spark, tmp_path):
+    def line(minute: int, price: float, atr: float) -> str:
+        local = made_up.START + timedelta(minutes=60 + minute)
+        numbers = {
+            "c1usd": 3000, "kau_grams": 5, "kau_price": price, "portfolio_value": 1, "atr": atr
+        }
+        return json.dumps({"timestamp": local.isoformat(), **numbers})
+
+    run = [line(step - 12, 100.0 + step, 0) for step in range(14)]
+    logs = {1: [line(-99, 7.0, 2), *run], 2: [line(-99, 7.0, 2), *run[1:]], 3: ["{"], 4: run}
+    data_dir = made_up.write_tables(
+        tmp_path,
+        portfolio_archive=[(owner, *row) for owner in logs for row in enumerate(logs[owner], 1)],
+        index_polls=made_up.minutely([(200, '{"usd":50}'), (200, '{"usd":114}')]),
+        accounts=[(owner, 1, None, None, None) for owner in (1, 2, 3)],
+        feeds=[(1, "kau", None, None, 60)],
+    )
+    paths = map(
+        Tables(spark, data_dir).path, ("portfolio_archive", "index_polls", "accounts", "feeds")
+    )
+    log = cutover.take_over(spark, *paths, str(tmp_path / "out"), rate=IndexRate("usd", 1.0))
+    expected = [(1, 2, "BUY", 3000.0 - 15 * 114, 20.0, 1.0), (2, 2, None, 3000.0, 5.0, 0.0)]
+    assert_same(log.select("account_id", "seq", "signal", "c1usd", "kau_grams", "atr"), expected)
+    refused = spark.read.parquet(str(tmp_path / "out" / "refused"))
+    assert_same(refused, [(3, "no line is valid"), (4, "the account is not listed")])
 
 
 @pytest.mark.parametrize(

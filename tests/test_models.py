@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from assayer.jobs import scoring, training
 from assayer.models import anomalies, breakout_success, forecast, regimes
 from assayer.models.records import load_record
+from assayer.operators.tick_quality import frequent_prices
 from assayer.plans import markets, models, portfolios
 from assayer.sources.tables import Tables
 from assayer.timelines.cuts import KEY_ROWS_SETTING
@@ -248,3 +249,46 @@ def test_planted_quote_faults_score_highest(spark, tmp_path):
     assert model.correlations[1][2] > 0.9
     again = rescored(spark, scoring.score_anomalies, tmp_path / "out", paths[0])
     assert_same(again.select("seq", "score"), [(row.seq, row.score) for row in rows])
+
+
+def test_a_dense_faulty_feed_is_not_taken_for_the_market(spark, tmp_path):
+    rng = random.Random(4)
+
+    def polls(series_id: int, every_minutes: int, gold: float, cash: float) -> list[tuple]:
+        def body() -> str:
+            tokens = {"velocity-token": 860.0, "gold-token": gold, "silver-token": 39.0}
+            prices = {key: usd * rng.gauss(1, 0.001) for key, usd in tokens.items()}
+            return json.dumps({k: {"usd": v} for k, v in (prices | {"dollar-token": cash}).items()})
+
+        rows = made_up.minutely([(200, body()) for _ in range(600)], series_id)
+        return rows[17 * series_id % every_minutes :: every_minutes]
+
+    # Made-up feeds: one polls every minute and is far off, and many sound ones poll seldom.
+    faulty = polls(0, 1, gold=170.0, cash=0.97)
+    sound = [row for n in range(1, 13) for row in polls(n, 150, gold=155.0, cash=1.00003)]
+    given = Tables(spark, made_up.write_tables(tmp_path, quote_polls=faulty + sound))
+    paths = given.path("quote_polls"), given.path("feeds"), str(tmp_path / "out")
+    flagged = training.train_anomalies(spark, *paths).where("is_anomaly OR suspect IS NOT NULL")
+    assert_same(flagged.groupBy("series_id").count(), [(0, len(faulty))])
+
+
+def test_each_of_very_many_assets_keeps_its_odds_when_stored(spark, tmp_path):
+    asset = F.col("id") % 300
+    rows = spark.range(30_000).select(
+        asset.cast("string").alias("asset"), (asset % 2 == 0).alias("won")
+    )
+    rows = rows.withColumns(dict.fromkeys(breakout_success.FEATURES[1:], F.lit(0.0)))
+    breakout_success.fit(rows).save(str(tmp_path))
+    scored = breakout_success.SuccessModel.load(spark, str(tmp_path)).apply(rows)
+    assert scored.where(F.abs(F.col("probability") - F.col("won").cast("int")) > 0.1).isEmpty()
+
+
+def test_frequent_prices_are_found_among_more_than_the_sketch_can_count(spark):
+    # Of 200,000 rows, one price has exactly the least share, and another one row fewer.
+    price = F.when(F.col("id") % 500 == 0, -1.0).when(F.col("id") % 500 == 1, -2.0)
+    price = F.when(F.col("id") != 1, price)
+    ticks = spark.range(200_000).select(
+        F.lit(1).alias("series_id"), F.coalesce(price, "id").alias("price")
+    )
+    found = frequent_prices(ticks, made_up.frame(spark, "feeds", [(1, "kau", None, None, None)]))
+    assert_same(found, [("kau", -1.0, 200_000, 400)])

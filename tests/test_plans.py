@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from assayer.models import feed_bias, forecast
 from assayer.operators import quotes
-from assayer.plans import feeds, markets, portfolios, tracker
+from assayer.plans import feeds, markets, models, portfolios, tracker
+from assayer.sources.scratch import checkpointed
+from assayer.sources.tables import Tables
 
 
 @pytest.fixture
@@ -51,3 +54,34 @@ def test_rankings_are_limited_before_the_shuffle(spark, sample_dir, plan, query)
 @pytest.mark.parametrize("query", [portfolios.asset_exposure, markets.asset_correlation])
 def test_calendars_and_pairs_need_no_cross_join(spark, sample_dir, plan, query):
     assert not re.search("CartesianProduct|NestedLoop", plan(query(spark, sample_dir)))
+
+
+def forecast_features(spark, data_dir):
+    return forecast.examples(Tables(spark, data_dir)["ticks"])
+
+
+@pytest.mark.parametrize(
+    "query", [feeds.frozen_prices, portfolios.account_performance, forecast_features]
+)
+def test_cut_plans_scan_the_ticks_at_most_twice(spark, odd_dir, short_segments, plan, query):
+    scans = re.findall(r"ticks\.parquet\]\nPushedFilters: (.*)", plan(query(spark, odd_dir)))
+    assert 1 <= len(scans) <= 2
+    assert all("Not(In(series_id" in filters for filters in scans)
+
+
+def test_only_the_counts_of_candidate_prices_are_shuffled(spark, sample_dir, plan):
+    text = plan(feeds.frequent_prices(spark, sample_dir))
+    assert shuffles(text) == 1 and "SortMergeJoin" not in text
+
+
+def test_a_pass_of_the_bias_fit_shuffles_no_votes(spark, odd_dir, plan, monkeypatch):
+    passes = []
+
+    def recording(biases):
+        passes.append(plan(biases))
+        return checkpointed(biases)
+
+    monkeypatch.setattr(feed_bias, "checkpointed", recording)
+    models.feed_bias_fit(spark, odd_dir)
+    shuffled = re.findall(r"\) Exchange\nInput.*: (.*)", "".join(passes))
+    assert len(passes) == 5 and not any("buf#" in columns for columns in shuffled)

@@ -39,6 +39,11 @@ def test_on_odd_rows(spark, odd_dir, name):
         "gold_premium",
         "ratio_zscores",
         "ratio_daily_summary",
+        "realized_gains",
+        "parameter_sweep",
+        "bracket_exits",
+        "ingest_ticks",
+        "tracker_cutover",
     ),
 )
 def test_on_odd_rows_with_long_series_cut(spark, odd_dir, short_segments, name):

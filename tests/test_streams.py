@@ -81,11 +81,20 @@ def places(tmp_path):
     return str(tmp_path / "output"), str(tmp_path / "checkpoint")
 
 
+ALSO_CUT = (streams.signal_stream, streams.portfolio_stream, streams.bar_stream)
+
+
 @pytest.mark.parametrize(
-    "query, start, tables, read", STREAMS, ids=[s[0].__name__ for s in STREAMS]
+    "whole_or_cut, query, start, tables, read",
+    [
+        pytest.param(series, *stream, id=f"{stream[0].__name__}-{series}")
+        for stream in STREAMS
+        for series in (["whole", "cut"] if stream[0] in ALSO_CUT else ["whole"])
+    ],
+    indirect=["whole_or_cut"],
 )
 def test_batch_cuts_and_restarts_change_nothing(
-    spark, odd_dir, tmp_path, places, query, start, tables, read
+    spark, odd_dir, tmp_path, places, whole_or_cut, query, start, tables, read
 ):
     for part in range(PARTS):
         sources = [deliver(tmp_path, table, part) for table in tables]
@@ -120,6 +129,15 @@ def test_a_stop_between_output_and_state_doubles_no_line(
     assert state.agg(F.max(F.size("recent"))).first()[0] == 100
 
 
+def test_a_batch_of_one_feed_writes_one_latest_quote(spark, tmp_path, places):
+    source = deliver(tmp_path, "quote_polls", 0)
+    quotes.start_latest_quotes(spark, source, *places).awaitTermination()
+    made_up.write_file(Path(source, "one.parquet"), "quote_polls", made_up.minutely([(200, "{}")]))
+    quotes.start_latest_quotes(spark, source, *places).awaitTermination()
+    written = quotes.latest_table(spark, places[0]).history().where("batch = 1")
+    assert_same(written.select("series_id", "last_ok"), [(1, True)])
+
+
 def test_only_bars_that_can_still_change_are_held(spark, tmp_path, places):
     ticks = made_up.minutely([float(price) for price in range(1, 61)])
     for part in range(3):

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from assayer.operators import backtests, indicators, ledger, orders
 from assayer.operators.exit_search import ExitSearch, Stretches
+from assayer.operators.rsi_trial import rsi_trial
 from assayer.plans import portfolios
 from assayer.strategy import ALL_EXITS, BRACKET, BREAKOUT, ExitRule, Strategy
 from assayer.timelines import Timeline
 from tests import by_hand
-from tests.compare import assert_same
-from tests.made_up import ODD, frame, minutely
+from tests.compare import assert_same, tuples
+from tests.made_up import HOT, ODD, frame, minutely
 
 RISING = [100.0 + step for step in range(15)]
 
@@ -108,21 +109,75 @@ def test_exit_distances_must_be_positive():
 
 
 def test_each_refused_setting_is_reported_with_its_reason(spark, caplog):
-    candidates = backtests.Candidates.read(
-        frame(spark, "strategy_settings", ODD["strategy_settings"])
-    )
-    assert list(candidates.usable) == [1, 2, 3]
-    faults = {setting_id: reason.split()[0] for setting_id, reason in candidates.refused.items()}
+    usable = backtests.usable_settings(frame(spark, "strategy_settings", ODD["strategy_settings"]))
+    assert sorted(dict(usable)) == [1, 2, 3]
+    faults = {record.args[0]: str(record.args[1]).split()[0] for record in caplog.records}
     assert faults == {4: "atr_period", 5: "lookback", 6: "rsi_long"}
-    assert all(reason in caplog.text for reason in candidates.refused.values())
+
+
+def test_no_number_of_settings_is_refused(spark):
+    many = frame(spark, "strategy_settings", [(n, 14, 8, 60.0, 40.0, 0.1) for n in range(12_000)])
+    assert len(dict(backtests.usable_settings(many))) == 12_000
 
 
 def test_a_sweep_in_several_passes_equals_one_pass(spark, monkeypatch):
-    ticks = frame(spark, "ticks", ODD["ticks"])
-    candidates = backtests.Candidates({1: BREAKOUT, 2: Strategy(3, 2, risk=1e-4)}, {})
-    together = backtests.sweep(ticks, candidates)
+    tables = [frame(spark, name, ODD[name]) for name in ("ticks", "strategy_settings")]
+    together = backtests.sweep(*tables)
     monkeypatch.setattr(backtests, "SETTINGS_PER_PASS", 1)
-    assert_same(backtests.sweep(ticks, candidates), together)
+    assert_same(backtests.sweep(*tables), together)
+
+
+def test_the_portfolio_log_equals_a_tick_by_tick_replay(spark, odd_dir, whole_or_cut):
+    log = portfolios.portfolio_log(spark, odd_dir)
+    columns = ("account_id", "seq", "c1usd", "kau_grams", "portfolio_value")
+    assert_same(log.select(*columns), by_hand.portfolio_log(ODD["ticks"], ODD["accounts"]))
+
+
+def test_only_signals_enter_the_fold(spark, odd_dir, monkeypatch):
+    folded, execute = [], ledger.execute
+
+    def counting(orders: Timeline, **options) -> Timeline:
+        folded.append(orders.rows.count())
+        return execute(orders, **options)
+
+    monkeypatch.setattr(ledger, "execute", counting)
+    assert [portfolios.portfolio_log(spark, odd_dir).where("signal IS NOT NULL").count()] == folded
+
+
+def test_a_segment_whose_opening_holds_is_not_folded_again(spark, short_segments, caplog):
+    # Without units to sell, nothing moves before the purchase in the last segment but one.
+    rows = [
+        (1, seq, "BUY" if seq == 589 else "SELL", seq, 1.0, 5e3, 0.0, 0.1) for seq in range(600)
+    ]
+    orders = Timeline.of(frame(spark, "order_requests", rows), ("account_id",), ("seq",))
+    with caplog.at_level("INFO", "assayer"):
+        ledger.closing_balances(orders)
+    assert orders.cuts.most > 50 and caplog.records[-1].args == (1, 2)
+
+
+def test_cuts_flip_the_sign_of_no_fill(spark, odd_dir, request):
+    def signs() -> list[tuple]:
+        fills = portfolios.account_ledger(spark, odd_dir)
+        return tuples(fills.select("account_id", "seq", *map(F.signum, ("qty", "cash", "units"))))
+
+    whole = signs()
+    request.getfixturevalue("short_segments")
+    assert signs() == whole
+
+
+def test_a_callers_rsi_takes_the_place_of_the_measured_one(spark, whole_or_cut):
+    ticks, accounts = (frame(spark, name, ODD[name]) for name in ("ticks", "accounts"))
+    measured = indicators.tick_signals(ticks).rows
+    # One series gets the measured RSI, and the others a neutral, an unusable or no value.
+    others = F.array(F.lit(50.0), F.lit(math.inf), F.lit(math.nan), F.lit(None))[F.abs("seq") % 4]
+    own = measured.withColumn(
+        "rsi", F.when(F.col("series_id") == HOT, F.col("rsi")).otherwise(others)
+    )
+    rows = rsi_trial(ticks, own, accounts).join(accounts, "account_id").collect()
+    assert {row.series_id == HOT for row in rows if row.base_signals} == {True, False}
+    for row in rows:
+        assert row.own_signals == row.shared_signals == row.base_signals * (row.series_id == HOT)
+        assert row.series_id != HOT or row.own_value == row.base_value
 
 
 @settings(deadline=None, database=None)
