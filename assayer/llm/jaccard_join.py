@@ -153,7 +153,7 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
 
 
 def _postings(frame: DataFrame, bucket: Column, room: Column, seeks: Column) -> DataFrame:
-    """`room` bounds the overlap with a set that is first met here; a pair needs one that `seeks`."""
+    """`room` bounds the overlap with a set first met here; a pair needs one that `seeks`."""
     return frame.select(
         bucket.alias("bucket"), "set_id", "size", room.alias("room"), seeks.alias("seeks")
     )
@@ -205,7 +205,9 @@ def _connect(postings: DataFrame, sets: DataFrame, min_percent: int) -> DataFram
             & is_enough(room, F.col("size"), F.col("probe.size"), min_percent)
         )
         pairs = met.select("set_id", F.col("probe.set_id").alias("probe_id"))
-        components = connected_components(components.union(verified_links(pairs, sets, min_percent)))
+        components = connected_components(
+            components.union(verified_links(pairs, sets, min_percent))
+        )
         if is_last:
             return components
         spent = probes.select("bucket", "probe.set_id")

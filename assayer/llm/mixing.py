@@ -12,14 +12,16 @@ from assayer.functions.joins import lookup
 from assayer.llm.corpus import restored, set_aside
 from assayer.llm.text import text_slices, word_counts
 from assayer.sources.scratch import checkpointed
+from assayer.timelines import Timeline, total
 
 
 def rotating_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """(source, weight) with the weights of `cycle` in turn, by code point and with null last."""
-    sources = documents.select("source").distinct()
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    order = {"is_null": F.isnull("source"), "name": F.coalesce("source", F.lit(""))}
+    sources = documents.select("source").distinct().withColumns({"corpus": F.lit(0), **order})
+    ranked = Timeline.of(checkpointed(sources), ["corpus"], order).running(place=total(F.lit(1)))
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
-    return sources.withColumn("weight", weights[place % len(cycle)])
+    return ranked.rows.select("source", weights[(F.col("place") - 1) % len(cycle)].alias("weight"))
 
 
 def plan_mix(
@@ -143,7 +145,9 @@ def _cutoffs(sizes: DataFrame, sources: DataFrame) -> DataFrame:
         return F.sum("words").over(Window.partitionBy("source").orderBy(order)) - F.col("words")
 
     ranked = lookup(sizes, sources, ["source"], n_rows="n_rows").where(F.isnotnull(_rank()))
-    ranked = ranked.select("source", "rest", "size", _rank().alias("rank"), _rank_bin().alias("bin"))
+    ranked = ranked.select(
+        "source", "rest", "size", _rank().alias("rank"), _rank_bin().alias("bin")
+    )
     last_bins = (
         ranked.groupBy("source", "rest", "bin")
         .agg(F.sum("size").alias("words"))

@@ -23,7 +23,9 @@ from assayer.llm.text import text_slices
 
 _EXAMPLES_PER_LESSON = 32
 _SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
+    )
 )
 
 Finding = tuple[str, int, int, bool]
@@ -80,7 +82,7 @@ def redact(documents: DataFrame, tagger: SemiMarkovField | None = None) -> DataF
 def _finder(
     documents: DataFrame, tagger: SemiMarkovField | None
 ) -> Callable[[pa.Array], Iterator[tuple[int, str, list[Finding]]]]:
-    """A function that gives row, text and findings for the texts of a column that hold a trigger."""
+    """A function that gives row, text and findings for the texts that hold a trigger."""
     tagger = tagger or default_tagger()
     shared = documents.sparkSession.sparkContext.broadcast((tagger.weights, tagger.transitions))
 

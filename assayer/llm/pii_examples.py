@@ -155,7 +155,8 @@ def _filled(form: str, random: Random) -> str:
 
 def _ending(random: Random) -> str:
     noise = random.choice("!#$%&*|;)") * random.randint(1, 3)
-    return random.choices((" ", ". ", ", ", ".\n", f"{noise} ", f" {noise} "), (12, 2, 2, 1, 1, 1))[0]
+    endings = (" ", ". ", ", ", ".\n", f"{noise} ", f" {noise} ")
+    return random.choices(endings, weights=(12, 2, 2, 1, 1, 1))[0]
 
 
 def _filler(random: Random) -> str:

@@ -109,9 +109,8 @@ class Tokens:
         self._blanks, self._gaps = offsets_of(number == 0), offsets_of(~self._glued)
         # Which digits Luhn doubles depends on whether a span ends after an even number of them.
         is_even = self._digits[1:] % 2 == 0
-        self._luhn = np.stack(
-            [offsets_of(np.where(at_end, luhn_at_end, luhn_shifted)) for at_end in (is_even, ~is_even)]
-        )
+        by_parity = np.where([is_even, ~is_even], luhn_at_end, luhn_shifted)
+        self._luhn = np.stack([offsets_of(sums) for sums in by_parity])
 
     def candidates(self) -> Iterator[Candidates]:
         """In order of their start, all spans of up to `MAX_TOKENS` at or just after a trigger."""
@@ -121,7 +120,8 @@ class Tokens:
             counts = np.minimum(MAX_TOKENS, len(self.start) - start)
             start, end = start[owners(counts)], ranges(start + 1, counts)
             is_near = self._triggers[end] > self._triggers[np.maximum(start - _TRIGGER_REACH, 0)]
-            fits = is_near & (self._may_close[end - 1] > 0) & (self._blanks[end] == self._blanks[start])
+            is_unbroken = self._blanks[end] == self._blanks[start]
+            fits = is_near & is_unbroken & (self._may_close[end - 1] > 0)
             yield Candidates(start[fits], end[fits], self._features(start[fits], end[fits]))
 
     def _features(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -139,7 +139,8 @@ class Tokens:
         digits, words, ats = count(self._digits, 24), count(self._words, 4), count(self._ats, 2)
         dots, gaps = count(self._dots, 4), np.minimum(self._gaps[end] - self._gaps[start + 1], 6)
         parity = self._digits[end] % 2
-        passes_luhn = (digits >= 13) & ((self._luhn[parity, end] - self._luhn[parity, start]) % 10 == 0)
+        checksum = self._luhn[parity, end] - self._luhn[parity, start]
+        passes_luhn = (digits >= 13) & (checksum % 10 == 0)
         width = np.minimum((self.end[end - 1] - self.start[start]) // 4, 10)
         cue = np.zeros_like(start)
         for back in range(_TRIGGER_REACH, 0, -1):

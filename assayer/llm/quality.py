@@ -190,7 +190,8 @@ def _counts(texts: pa.Array) -> Iterator[np.ndarray]:
     """The counts of each family of terms, with a row for each text."""
 
     def table(text: np.ndarray, term: np.ndarray, n_terms: int, weights=None) -> np.ndarray:
-        return np.bincount(text * n_terms + term, weights, len(texts) * n_terms).reshape(-1, n_terms)
+        cells = np.bincount(text * n_terms + term, weights, len(texts) * n_terms)
+        return cells.reshape(-1, n_terms)
 
     words, words_at = word_hashes(texts)
     n_words = np.diff(words_at)

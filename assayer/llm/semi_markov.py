@@ -87,7 +87,9 @@ class SemiMarkovField:
         potentials[start, end - start - 1, lesson.sequence] = own
 
         # The mass of all ways up to a boundary, if an entity closes or opens there, and from it on.
-        closing, opening, after, from_entity = np.zeros((4, n_tokens + reach, n_sequences, n_labels))
+        closing, opening, after, from_entity = np.zeros(
+            (4, n_tokens + reach, n_sequences, n_labels)
+        )
         outside = np.ones((n_sequences, 1))
         for t in range(n_tokens):
             opening[t] = outside + closing[t] @ touching

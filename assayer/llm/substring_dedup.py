@@ -18,7 +18,6 @@ from assayer.functions.columns import computed_once, record
 from assayer.functions.joins import lookup, salted_join
 from assayer.llm.anchors import segments_of
 from assayer.llm.arrays import (
-    changes,
     mixed,
     offsets_of,
     owners,
@@ -52,7 +51,7 @@ def remove_repeats(
     if min_bytes < 8:
         raise ValueError(f"min_bytes must be at least 8, not {min_bytes}")
     data = F.coalesce("text", F.lit("")).cast("binary")
-    digest = F.unhex(F.md5(data))
+    digest = F.unhex(F.left(F.sha2(data, 256), F.lit(32)))
     contents = documents.select(digest.alias("digest"), data.alias("data"))
     contents = contents.where(F.length("data") >= min_bytes)
 
@@ -204,7 +203,8 @@ class _SortedShards:
 
     def repeated_spans(self) -> pa.RecordBatch:
         """The spans that runs of repeated windows cover, in every text that has their segment."""
-        first, beyond = changes(np.append(False, self.is_repeated))[1:].nonzero()[0].reshape(-1, 2).T
+        edges = np.flatnonzero(np.diff(self.is_repeated, prepend=False))
+        first, beyond = edges[::2], edges[1::2]
         runs_at = first.searchsorted(self.offsets)
         counts = np.diff(runs_at)[self.distinct_of]
         run, use = ranges(runs_at[self.distinct_of], counts), owners(counts)
