@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayer.formats import GOLD_PER_GRAM, TOKEN_KEYS, IndexRate, QuoteKeys
 from assayer.functions.columns import ColumnOrName, record
 from assayer.operators import index_prices, quotes
 from assayer.timelines import latest
@@ -12,15 +13,15 @@ from assayer.timelines.asof import Polled, asof_join
 FRESH_SECONDS = 300
 
 
-def gold_quotes(quote_polls: DataFrame) -> DataFrame:
+def gold_quotes(quote_polls: DataFrame, keys: QuoteKeys = TOKEN_KEYS) -> DataFrame:
     """The polls that quote the gold token above 0, with that price as kau_usd."""
-    quoted = quotes.decode(quote_polls).where("kau > 0")
+    quoted = quotes.decode(quote_polls, keys.entries).where("kau > 0")
     return quoted.select("series_id", "seq", "ts", F.col("kau").alias("kau_usd"))
 
 
-def metal_prices(index_polls: DataFrame) -> DataFrame:
+def metal_prices(index_polls: DataFrame, rate: IndexRate = GOLD_PER_GRAM) -> DataFrame:
     """The good index polls with a rate above 0, with the price per gram as index_price."""
-    rated = index_prices.decode(index_polls).where("ounce_rate > 0")
+    rated = index_prices.decode(index_polls, rate).where("ounce_rate > 0")
     return rated.select("series_id", "seq", "ts", F.col("price").alias("index_price"))
 
 

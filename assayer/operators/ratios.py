@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from assayer.formats import TOKEN_KEYS, QuoteKeys
 from assayer.functions.clock import day_of, seconds, seconds_between
 from assayer.functions.columns import earliest_by_time, newest_by_time, one_row_each
 from assayer.operators import quotes
@@ -28,13 +29,13 @@ _MIN_FIT_SAMPLES = 30
 _RANDOM_WALK_SLOPE = 0.9999
 
 
-def pair_ratios(polls: DataFrame) -> DataFrame:
+def pair_ratios(polls: DataFrame, keys: QuoteKeys = TOKEN_KEYS) -> DataFrame:
     """One unrounded ratio per poll and pair whose assets are both quoted above 0."""
     cases = {
         pair: {"ratio": F.when(F.col(metal) > 0, F.col("kvt") / F.col(metal))}
         for pair, metal in quotes.PAIRS.items()
     }
-    quoted = quotes.decode(polls).where("kvt > 0")
+    quoted = quotes.decode(polls, keys.entries).where("kvt > 0")
     ratios = quoted.select("series_id", "seq", "ts", one_row_each("pair", cases))
     return ratios.where("ratio IS NOT NULL")
 

@@ -8,6 +8,8 @@ REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # A plan is described anew after every adaptive step, although no page shows the description.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

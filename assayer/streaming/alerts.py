@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayer.formats import GOLD_PER_GRAM, IndexRate
+from assayer.formats import GOLD_PER_GRAM, TOKEN_KEYS, IndexRate, QuoteKeys
 from assayer.functions.clock import as_utc, floor_minutes
 from assayer.functions.columns import record
 from assayer.operators import index_prices
@@ -93,6 +93,8 @@ def start_premium_alerts(
     output: str,
     checkpoint: str,
     pace: Pace = UNTIL_CAUGHT_UP,
+    keys: QuoteKeys = TOKEN_KEYS,
+    rate: IndexRate = GOLD_PER_GRAM,
 ) -> StreamingQuery:
     """Keep a table of the minutes in which a feed's gold token is rich or cheap against its index.
 
@@ -105,8 +107,9 @@ def start_premium_alerts(
         reading = record(ts="ts", seq="seq", price=price).alias(side)
         return rows.select("series_id", floor_minutes("ts").alias("minute_start"), reading)
 
-    token = as_side(gold_quotes(pace.read(spark, quote_source, "quote_polls")), "kau_usd", "token")
-    metal = metal_prices(pace.read(spark, index_source, "index_polls"))
+    quoted = gold_quotes(pace.read(spark, quote_source, "quote_polls"), keys)
+    token = as_side(quoted, "kau_usd", "token")
+    metal = metal_prices(pace.read(spark, index_source, "index_polls"), rate)
     readings = token.unionByName(as_side(metal, "index_price", "metal"), allowMissingColumns=True)
 
     def apply(arrived: DataFrame, number: int) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assayer.formats import TOKEN_KEYS, QuoteKeys
 from assayer.functions.numeric import is_finite
 from assayer.operators import ratios
 from assayer.operators.indicators import price_memory, with_signals
@@ -60,12 +61,18 @@ def read_breakouts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_crossovers(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    keys: QuoteKeys = TOKEN_KEYS,
 ) -> StreamingQuery:
     """Append each moving-average crossover of both ratios as its quote response arrives."""
 
     def step(batch: MicroBatch) -> None:
-        kept = _RATIOS.resume_by_arrival(batch.state, ratios.pair_ratios(batch.rows), batch.rows)
+        arrived = ratios.pair_ratios(batch.rows, keys)
+        kept = _RATIOS.resume_by_arrival(batch.state, arrived, batch.rows)
         # Too few ratios are remembered to have a signal, so the stored side speaks for them.
         side = F.coalesce("signal", "side")
         sided = ratios.with_sides(kept).running(previous=latest(side).before(), side=latest(side))
