@@ -9,9 +9,25 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    No result depends on it. Spark's default suits short rows, and costs hundreds of megabytes of
+    buffers for each task that reads documents.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 << 20))
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` of a data folder, with its declared columns."""
+    """The table `<name>.parquet` of a data folder, with its declared columns.
+
+    Ready-made queries start here with any session, so this also calls `use_small_batches`.
+    """
+    use_small_batches(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

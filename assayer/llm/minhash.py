@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.columns import ColumnOrName
 from assayer.functions.joins import salted_join
-from assayer.llm.arrays import GOLDEN, changes, mixed, owners, to_lists
+from assayer.llm.arrays import GOLDEN, changes, mixed, owners, to_binaries, to_lists
 from assayer.llm.components import connected_components
 from assayer.llm.jaccard_join import check_percent, linked_components
 from assayer.llm.shingled import Lists, ShingledCorpus, group_report, verified_links
@@ -37,21 +37,33 @@ class MinHash:
         """The number of permutations."""
         return self.n_bands * self.band_size
 
-    def signature(self, text: ColumnOrName) -> Column:
-        """The fingerprint of a whole text: an array of its least hash under each permutation.
+    def fingerprint(self, text: ColumnOrName) -> Column:
+        """A whole text's least hash under each permutation, as binary with four bytes to each.
 
         Case in A-Z and the kind of white space do not count. Null and wordless texts share one
-        fingerprint, which is all -1.
+        fingerprint, which has all bits set.
         """
+        return self.compare(text)[0]["fingerprint"]
 
-        @F.arrow_udf("array<int>")
-        def minhash_signature(texts: pa.Array) -> pa.Array:
-            minima = np.empty((len(texts), self.length), np.uint32)
-            for part in text_slices(texts):
-                minima[part] = self.minima(*shingle_hashes(texts[part], self.width))
-            return to_lists(minima.ravel().view(np.int32), self.length * np.arange(len(texts) + 1))
+    def compare(self, *texts: ColumnOrName) -> Column:
+        """An array with each text's `fingerprint` and its `likeness` to the first text's.
 
-        return minhash_signature(text)
+        Likeness is the share of permutations that agree, an estimate of the Jaccard similarity.
+        """
+
+        @F.arrow_udf("array<struct<fingerprint: binary, likeness: double>>")
+        def minhash_compare(*columns: pa.Array) -> pa.Array:
+            distinct = pa.concat_arrays(columns).fill_null("").dictionary_encode()
+            minima = np.empty((len(distinct.dictionary), self.length), ">u4")
+            for part in text_slices(distinct.dictionary):
+                minima[part] = self.minima(*shingle_hashes(distinct.dictionary[part], self.width))
+            rows = minima[distinct.indices.to_numpy().reshape(len(columns), -1).T]
+            likeness = (rows == rows[:, :1]).mean(axis=2).ravel()
+            prints = to_binaries(rows.ravel(), self.length * np.arange(len(likeness) + 1))
+            pairs = pa.StructArray.from_arrays([prints, likeness], ["fingerprint", "likeness"])
+            return to_lists(pairs, len(columns) * np.arange(len(rows) + 1))
+
+        return minhash_compare(*texts)
 
     def minima(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The signatures of lists of shingle hashes, one to a row.
@@ -84,18 +96,6 @@ class MinHash:
         return hashes, self.n_bands * np.arange(len(offsets))
 
 
-def likeness(signature: ColumnOrName, other: ColumnOrName) -> Column:
-    """The share of places where two signatures agree: an estimate of the Jaccard similarity."""
-    agreements = F.filter(F.zip_with(signature, other, lambda a, b: a == b), lambda same: same)
-    return F.size(agreements) / F.size(signature)
-
-
-def as_hex(signature: ColumnOrName) -> Column:
-    """A signature as text, with eight lower-case digits to a place."""
-    digits = F.transform(signature, lambda n: F.right(F.hex(n.cast("long") + 2**33), F.lit(8)))
-    return F.lower(F.array_join(digits, ""))
-
-
 def near_duplicate_groups(
     documents: DataFrame, minhash: MinHash = MinHash(), min_percent: int = 80
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.llm import mixing, packing, pii, quality, search
+from assayer.llm import minhash, mixing, packing, pii, quality, search
 from assayer.llm.corpus import read_corpus_table
 from assayer.llm.jaccard_join import jaccard_groups
 from assayer.llm.pii_patterns import PATTERN_KINDS
@@ -37,6 +37,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's MinHash fingerprint."""
+    fingerprint = minhash.MinHash().fingerprint("text").alias("fingerprint")
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", fingerprint)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share a MinHash band and 80% of their five-word shingles."""
+    return minhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from every document."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -60,7 +71,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in every document, with counts and a digest of the patterns'."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
@@ -88,7 +101,9 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """All documents packed into as few training sequences as possible."""
     return packing_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
@@ -113,7 +128,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeated strings of 200 bytes, and a digest of the rest."""
+    """How much of every document lies in repeats of 200 bytes, and a digest of the rest."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeats(documents).select(
         "doc_id",
