@@ -28,6 +28,10 @@ class Folder:
         """Whether there is nothing in it that Spark would read."""
         return not self._matches(_VISIBLE)
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def names(self, pattern: str = _VISIBLE) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))

@@ -7,8 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.functions.frames import source_bytes
+from assayer.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAST_TASK_BYTES = 4 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +50,25 @@ def checkpointed(frame: DataFrame) -> DataFrame:
         tidy = frame.select("*")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-    return tidy.checkpoint()
+    return _as_source(tidy.checkpoint())
+
+
+def _as_source(stored: DataFrame) -> DataFrame:
+    """Make a checkpoint behave like a scan, in which one task reads several small files.
+
+    A checkpoint also inherits the size estimate of its plan, which every join multiplies. In a loop
+    that number soon has millions of digits and stalls the planner, so an absurd one is dropped.
+    """
+    spark, plan = stored.sparkSession, stored._jdf.queryExecution().logical()
+    files = plan.rdd()
+    if source_bytes(stored).bit_length() > 64:
+        unsized = spark._jsparkSession.internalCreateDataFrame(files, plan.schema(), False)
+        stored = DataFrame(unsized, spark)
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    if files.getNumPartitions() <= n_tasks:
+        return stored
+    n_bytes = Folder(spark, files.getCheckpointFile().get()).size()
+    return stored.coalesce(max(n_tasks, n_bytes // _LEAST_TASK_BYTES))
 
 
 @contextmanager
