@@ -140,13 +140,17 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
 def cheapest_boundary(prefixes: DataFrame) -> int:
     """The size up to which enumerating subsets, and beyond which scanning lists, costs least.
 
-    Sizes are tried in steps of a fourth root of two, so at most 125 rows of costs are gathered.
+    A list costs its length up to `_FEW_PAIRS`, since a longer one is probed and not scanned by
+    each member. Sizes are tried in steps of a fourth root of two, which makes at most 125 rows.
     """
     length = F.size("prefix").cast("double")
-    entries_scanned = F.aggregate("prefix.n_sets", F.lit(0.0), lambda total, n: total + n)
+    n_subsets = length * (length - 1) / 2
+    entries_scanned = F.aggregate(
+        "prefix.n_sets", F.lit(0.0), lambda total, n: total + F.least(n, F.lit(_FEW_PAIRS))
+    )
     steps = prefixes.groupBy(F.ceil(4 * F.log2("size"))).agg(
         F.max("size").alias("size"),
-        F.sum(length * (length - 1) / 2 - entries_scanned).alias("extra_cost"),
+        F.sum(n_subsets - entries_scanned).alias("extra_cost"),
     )
     sizes, extra_costs = zip((0, 0.0), *sorted(steps.select("size", "extra_cost").collect()))
     return sizes[np.cumsum(extra_costs).argmin()]
