@@ -68,7 +68,8 @@ class ShingledCorpus:
 
     def sketch_entries(self) -> DataFrame:
         """(set_id, entry) for each entry of each distinct set's sketch."""
-        distinct = self._rows.join(self.sets, "set_id", "semi")
+        copies = self._rows.select("set_id").join(self.sets, "set_id", "anti")
+        distinct = lookup(self._rows, copies, ["set_id"], "anti")
         return distinct.select("set_id", F.explode("sketch").alias("entry"))
 
     def shingles_of(self, chosen: DataFrame) -> DataFrame:
@@ -124,7 +125,8 @@ def verified_links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataF
     ordered = (F.least(*pairs.columns).alias("low"), F.greatest(*pairs.columns).alias("high"))
     ends = checkpointed(pairs.select(*ordered).distinct())
     ends = ends.withColumn("set_id", F.explode(F.array("low", "high")))
-    both = salted_join(ends, sets, ["set_id"]).groupBy("low", "high")
+    needed = lookup(sets, ends.select("set_id").distinct(), ["set_id"], "semi")
+    both = salted_join(ends, needed, ["set_id"]).groupBy("low", "high")
     both = both.agg(F.collect_list("shingles").alias("both"))
     one, other = F.col("both")[0], F.col("both")[1]
     overlap = F.size(F.array_intersect(one, other))
