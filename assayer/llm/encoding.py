@@ -13,17 +13,22 @@ from assayer.llm.text import utf8
 
 # Marks that can end a word. Those that occur in contractions or special tokens are left out.
 _CLOSING_MARKS = '!"#$%&()*+,-./:;=?@[]^_{}~'
+# The letters of Latin-1, which no normalisation joins with their neighbours.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
 _PROBE = (
-    " The QUICK  fox's\tden,\r\n\nit'll cost 1,234.50 \N{EURO SIGN}! Déjà vu... "
+    f" The QUICK  fox's\tden,\r\n\nit'll cost 1,234.50 €! Déjà vu... {_LETTERS}, "
     + " ".join(f"Unworded{mark} a{mark}{mark}." for mark in _CLOSING_MARKS)
 )
+# With more words than this remembered, an encoder starts afresh.
+_REMEMBERED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 1 << 15
 
 
 class Encoder:
     """Encodes without added special tokens, with the same ids as the tokenizer itself.
 
     Some tokenizers ignore case and white space, and never join letters with the marks after them.
-    If a probe text shows that, each distinct word of a batch is encoded once, which is several
+    If a probe text shows that, each distinct word is encoded once and remembered, which is several
     times faster. Any other tokenizer gets the texts whole.
     """
 
@@ -31,8 +36,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_words, _ = self._encode_words(pa.array([_PROBE]))
-        self.is_wordwise = by_words.tolist() == self._ids(_PROBE)
+        self._forget()
+        self.is_wordwise = False
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer and splitter:
+            spelt = (splitter.pre_tokenize_str(normalizer.normalize_str(char)) for char in _LETTERS)
+            self._spelling = {ord(char): parts[0][0] for char, parts in zip(_LETTERS, spelt)}
+            by_words, _ = self._encode_words(pa.array([_PROBE]))
+            self.is_wordwise = by_words.tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. A null text is an empty one."""
@@ -44,34 +55,51 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.large_string()), _end_to_end([])
+
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words_at, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
         del split
-        parts = _stems_and_marks(words.dictionary).dictionary_encode()
-        ids, offsets = _gathered(*self._encode_parts(parts.dictionary), parts.indices.to_numpy())
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._forget()
+        n_known = len(self._known)
+        parts = pa.concat_arrays([self._known, _stems_and_marks(words.dictionary)])
+        parts = parts.dictionary_encode()
+        self._learn(parts.dictionary[n_known:])
+        ids, offsets = _gathered(*self._known_ids, parts.indices[n_known:].to_numpy())
         ids, offsets = _gathered(ids, offsets[::2], words.indices.to_numpy())
         return ids, offsets[words_at]
 
-    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Nothing but the model itself acts on a run of a-z, so those go straight to it."""
-        tokenize = self._tokenizer.model.tokenize
-        is_plain = pc.ascii_is_alpha(parts).to_numpy(zero_copy_only=False)
-        return _end_to_end(
-            [token.id for token in tokenize(part)] if plain else self._ids(part)
-            for part, plain in zip(parts.to_numpy(zero_copy_only=False), is_plain.tolist())
+    def _learn(self, parts: pa.Array) -> None:
+        """Encode new parts. A run of letters goes straight to the model, in its spelling."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        ids, offsets = _end_to_end(
+            [token.id for token in tokenize(part if part.isascii() else part.translate(spelling))]
+            if is_letters
+            else self._ids(part)
+            for part, is_letters in zip(np.asarray(parts), np.asarray(_is_letters(parts)).tolist())
+        )
+        old_ids, old_offsets = self._known_ids
+        self._known = pa.concat_arrays([self._known, parts])
+        self._known_ids = np.append(old_ids, ids), np.append(
+            old_offsets, offsets[1:] + len(old_ids)
         )
 
 
+def _is_letters(strings: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(strings, f"^[{_LETTERS}]+$")
+
+
 def _stems_and_marks(words: pa.Array) -> pa.Array:
-    """Two strings for each word: what follows its last a-z is split off if it is all marks."""
-    data, offsets = utf8(words)
+    """Two strings for each word: lower-cased letters and closing marks, or itself and none."""
     stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
-    ends_in_letter = pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1))
+    splits = _is_letters(stems)
+    data, offsets = utf8(pc.if_else(splits, pc.ascii_lower(words), words))
     cuts = offsets.repeat(2)[:-1]
-    cuts[1::2] += pc.binary_length(pc.if_else(ends_in_letter, stems, words)).to_numpy()
-    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts)
+    cuts[1::2] += np.where(splits, pc.binary_length(stems), np.diff(offsets))
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
 
 def _end_to_end(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -85,5 +113,12 @@ def _end_to_end(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 def _gathered(
     ids: np.ndarray, offsets: np.ndarray, chosen: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.diff(offsets)[chosen]
-    return ids[ranges(offsets[chosen], lengths)], offsets_of(lengths)
+    """The chosen lists end to end, copied in slices because their indices take twice the room."""
+    lengths = np.diff(offsets).astype(np.int32)[chosen]
+    ends = offsets_of(lengths)
+    gathered = np.empty(ends[-1], ids.dtype)
+    for at in range(0, len(chosen), _WORDS_AT_ONCE):
+        part = slice(at, at + _WORDS_AT_ONCE)
+        indices = ranges(offsets[chosen[part]], lengths[part])
+        gathered[ends[at] : ends[at] + len(indices)] = ids[indices]
+    return gathered, ends
