@@ -1,11 +1,13 @@
-"""Exact top-k BM25 search: every shard is searched with global statistics, and the results merged."""
+"""Exact top-k BM25 search: each shard is searched with global statistics, then merged."""
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ _SHARD_TYPES = {
 _HITS = "query_no bigint, shard_no bigint, hits array<struct<demerit: double, doc_id: bigint>>"
 _QUERY_BATCH_BYTES = 1 << 20
 _SHARDS_PER_MERGE = 1000
+_FIRST_WAVE_ONE_IN = 5
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,9 @@ def build_index(documents: DataFrame, shard_bytes: int = 32 << 20) -> Index:
         for batch in rebatched(batches, shard_bytes):
             shard = build_shard(batch["doc_id"].to_numpy(), *term_counts(batch["text"]))
             arrays = {
-                name: to_binaries(array.astype(_SHARD_TYPES[name], copy=False), np.r_[0, len(array)])
+                name: to_binaries(
+                    array.astype(_SHARD_TYPES[name], copy=False), np.r_[0, len(array)]
+                )
                 for name, array in shard._asdict().items()
             }
             totals = {"n_documents": [batch.num_rows], "n_terms": [int(shard.lengths.sum())]}
@@ -93,53 +98,82 @@ def search(
     def analysed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches, _QUERY_BATCH_BYTES):
             terms, _, offsets = term_counts(batch["text"])
-            yield pa.record_batch({"query_id": batch["query_id"], "terms": to_lists(terms, offsets)})
+            yield pa.record_batch(
+                {"query_id": batch["query_id"], "terms": to_lists(terms, offsets)}
+            )
 
     queries = queries.select(F.col("query_id").cast("long"), "text")
     queries = queries.mapInArrow(analysed, "query_id bigint, terms array<bigint>")
     queries = checkpointed(queries.withColumn("query_no", F.monotonically_increasing_id()))
     n_blocks = math.ceil((queries.agg(F.sum(F.size("terms") + 1)).first()[0] or 1) / block_terms)
     block = F.pmod(F.xxhash64("query_no"), F.lit(n_blocks))
-    hits = union_all(_search_block(index, queries.where(block == n), k, bm25) for n in range(n_blocks))
-    ranked = hits.join(queries, "query_no").select("query_id", F.posexplode("hits").alias("n", "hit"))
+    hits = union_all(
+        _search_block(index, queries.where(block == n), k, bm25) for n in range(n_blocks)
+    )
+    ranked = hits.join(queries, "query_no").select(
+        "query_id", F.posexplode("hits").alias("n", "hit")
+    )
     score = (-F.col("hit.demerit")).alias("score")
     return ranked.select("query_id", (F.col("n") + 1).alias("rank"), "hit.doc_id", score)
 
 
 def _search_block(index: Index, block: DataFrame, k: int, bm25: Bm25) -> DataFrame:
-    """(query_no, hits). A hit's demerit is its negated score, so that hits sort best first."""
-    shared = block.sparkSession.sparkContext.broadcast(_weighted(index, block, bm25))
-    mean_length = index.mean_length
-
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for arrays in _shard_arrays(batches):
-            numbers, *queries = shared.value
-            shard_no = np.full(len(numbers), arrays.pop("shard_no"))
-            found = list(Searcher(Shard(**arrays), Queries(*queries), bm25, mean_length).results(k))
-            if found:
-                doc_ids, scores = map(np.concatenate, zip(*found))
-                hits = pa.StructArray.from_arrays([-scores, doc_ids], ["demerit", "doc_id"])
-                hits = to_lists(hits, offsets_of([len(ids) for ids, _ in found]))
-                yield pa.record_batch({"query_no": numbers, "shard_no": shard_no, "hits": hits})
+    """(query_no, hits). A hit's demerit is its negated score, so that hits sort best first.
 
+    Some shards go first, and the k-th score that they find is where the others start pruning.
+    """
+    context, mean_length = block.sparkSession.sparkContext, index.mean_length
+    numbers, *queries = _weighted(index, block, bm25)
+
+    def best_hits(shards: DataFrame, floors: np.ndarray, *earlier: DataFrame) -> DataFrame:
+        shared = context.broadcast((numbers, floors, queries))
+        kernel = partial(_search_shards, shared, k, bm25, mean_length)
+        hits = shards.select("shard_no", *_SHARD_TYPES).mapInArrow(kernel, _HITS)
+        hits = checkpointed(_merged(union_all([hits, *earlier]), index.n_shards, k))
+        shared.destroy()
+        return hits
+
+    goes_first = F.pmod(F.xxhash64("shard_no"), F.lit(_FIRST_WAVE_ONE_IN)) == 0
+    floors = np.zeros(len(numbers))
+    first = best_hits(index.shards.where(goes_first), floors)
+    reached = first.select("query_no", F.get("hits.demerit", k - 1).alias("last"))
+    reached = reached.dropna().toArrow()
+    floors[numbers.searchsorted(reached["query_no"].to_numpy())] = -reached["last"].to_numpy()
+    return best_hits(index.shards.where(~goes_first), floors, first).drop("shard_no")
+
+
+def _search_shards(
+    shared: Broadcast, k: int, bm25: Bm25, mean_length: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for arrays in _shard_arrays(batches):
+        numbers, floors, queries = shared.value
+        shard_no = np.full(len(numbers), arrays.pop("shard_no"))
+        searcher = Searcher(Shard(**arrays), Queries(*queries), bm25, mean_length)
+        if found := list(searcher.results(k, floors.tolist())):
+            doc_ids, scores = map(np.concatenate, zip(*found))
+            hits = pa.StructArray.from_arrays([-scores, doc_ids], ["demerit", "doc_id"])
+            n_hits = np.array([len(ids) for ids, _ in found])
+            columns = [numbers, shard_no, to_lists(hits, offsets_of(n_hits))]
+            yield pa.record_batch(columns, ["query_no", "shard_no", "hits"]).filter(n_hits > 0)
+
+
+def _merged(hits: DataFrame, n_lists: int, k: int) -> DataFrame:
+    """The best k of each query's lists, merged in a tree so that no group has too many."""
     best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
-    hits, n_lists = index.shards.select("shard_no", *_SHARD_TYPES), index.n_shards
-    hits = hits.mapInArrow(searched, _HITS)
     while n_lists > 1:
         n_lists = math.ceil(n_lists / _SHARDS_PER_MERGE)
         merged_no = F.pmod(F.xxhash64("shard_no"), F.lit(n_lists)).alias("shard_no")
         hits = hits.groupBy("query_no", merged_no).agg(best)
-    hits = checkpointed(hits.drop("shard_no"))
-    shared.destroy()
     return hits
 
 
 def _weighted(index: Index, block: DataFrame, bm25: Bm25) -> tuple[np.ndarray, ...]:
-    """The numbers of a block's queries, followed by the fields of their `Queries`."""
+    """The sorted numbers of a block's queries, followed by the fields of their `Queries`."""
     asked = block.select(F.explode("terms").alias("term")).distinct()
     known = asked.join(index.frequencies, "term", "left").fillna(0).toArrow().sort_by("term")
     weights = bm25.weights(known["n_documents"].to_numpy(), index.n_documents)
-    vocabulary, rows = known["term"].to_numpy(), block.select("query_no", "terms").toArrow()
+    vocabulary = known["term"].to_numpy()
+    rows = block.select("query_no", "terms").toArrow().sort_by("query_no")
     terms, offsets = from_lists(rows["terms"])
     places = vocabulary.searchsorted(terms).astype(np.int32)
     return rows["query_no"].to_numpy(), vocabulary, weights, places, offsets

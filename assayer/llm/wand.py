@@ -6,7 +6,7 @@ skip all between them (Ding and Suel, "Faster Top-k Document Retrieval Using Blo
 2011). Cursors are replaced by array operations, which find and score many pivots at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -37,12 +37,13 @@ class Bm25:
 
     def gains(self, weights: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """What each posting adds to a score; lengths are relative to the mean."""
-        gains = weights * counts * (self.k1 + 1) / (counts + self.k1 * (1 - self.b + self.b * lengths))
+        saturation = self.k1 * (1 - self.b + self.b * lengths)
+        gains = weights * counts * (self.k1 + 1) / (counts + saturation)
         return (np.ceil(gains / _RESOLUTION) * _RESOLUTION).astype(np.float32)
 
 
 class Shard(NamedTuple):
-    """Documents from longest to shortest; sorted terms with the lengths and entries of their lists."""
+    """Documents, longest first; sorted terms with the lengths and entries of their lists."""
 
     doc_ids: np.ndarray
     lengths: np.ndarray
@@ -77,10 +78,8 @@ def build_shard(
     entries = owners(n_postings) << 32
     entries |= number.repeat(np.diff(offsets))[by_term]
     in_lists = entries.argsort(kind="stable")
-    documents = entries.astype(np.int32)[in_lists]
-    return Shard(
-        doc_ids[order], lengths[order], terms[firsts], n_postings, documents, counts[by_term][in_lists]
-    )
+    documents, counts = entries.astype(np.int32)[in_lists], counts[by_term][in_lists]
+    return Shard(doc_ids[order], lengths[order], terms[firsts], n_postings, documents, counts)
 
 
 class Searcher:
@@ -91,7 +90,8 @@ class Searcher:
         self._width = -(-len(shard.doc_ids) // _BLOCK) * _BLOCK
         self.n_scored = 0
         _, asked, lists = np.intersect1d(queries.vocabulary, shard.terms, True, True)
-        sizes, starts = shard.n_postings[lists].astype(np.int64), offsets_of(shard.n_postings)[lists]
+        sizes = shard.n_postings[lists].astype(np.int64)
+        starts = offsets_of(shard.n_postings)[lists]
         is_long = sizes * _LONG_LIST >= self._width
         relative_lengths = shard.lengths / mean_length
 
@@ -99,7 +99,9 @@ class Searcher:
             entries = ranges(starts[chosen], sizes[chosen])
             documents = shard.documents[entries].astype(np.int64)
             weights = queries.weights[asked[chosen]].repeat(sizes[chosen])
-            return documents, bm25.gains(weights, shard.counts[entries], relative_lengths[documents])
+            return documents, bm25.gains(
+                weights, shard.counts[entries], relative_lengths[documents]
+            )
 
         def per_query(chosen: np.ndarray) -> Iterator[np.ndarray]:
             number = np.full(len(queries.vocabulary), -1, np.int32)
@@ -112,34 +114,41 @@ class Searcher:
         self._long_gains = np.zeros((np.count_nonzero(is_long), self._width), np.float32)
         self._long_gains[owners(sizes[is_long]), documents] = gains
         blocks = self._long_gains.reshape(-1, self._width // _BLOCK, _BLOCK)
-        self._block_maxima = blocks.max(axis=2).astype(float)
+        self._block_maxima = blocks.max(axis=2)
         postings = np.rec.fromarrays(scored(~is_long), dtype=_POSTING).tobytes()
         ends = (offsets_of(sizes[~is_long]) * _POSTING.itemsize).tolist()
         self._short_lists = np.array([postings[start:end] for start, end in pairwise(ends)], object)
         self._queries = zip(per_query(~is_long), per_query(is_long))
 
-    def results(self, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and scores of the best k documents that have any of its terms."""
-        return (self._search(short, long, k) for short, long in self._queries)
+    def results(self, k: int, floors: Iterable[float]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ids and scores of the best k documents that have any of its terms.
 
-    def _search(self, short: np.ndarray, long: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        A query's floor is a score that k documents of other shards are known to reach.
+        """
+        return (self._search(*lists, k, floor) for lists, floor in zip(self._queries, floors))
+
+    def _search(
+        self, short: np.ndarray, long: np.ndarray, k: int, floor: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         postings = np.frombuffer(b"".join(self._short_lists[short].tolist()), _POSTING)
         from_short = np.bincount(postings["document"], postings["gain"], self._width)
-        bounds = from_short + self._block_maxima[long].sum(axis=0).repeat(_BLOCK)
+        bounds = self._block_maxima.take(long, axis=0).sum(axis=0, dtype=float).repeat(_BLOCK)
+        bounds += from_short
         rows = long.astype(np.int64)[:, None] * self._width
 
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        threshold, cursor, stride = _RESOLUTION, 0, 8 * k
-        while cursor < self._width:
-            pivots = cursor + (bounds[cursor : cursor + stride] >= threshold).nonzero()[0]
-            exact = from_short[pivots] + self._long_gains.take(rows + pivots).sum(0, dtype=float)
-            best, scores = np.concatenate([best, pivots]), np.concatenate([scores, exact])
+        threshold, stride = max(floor, _RESOLUTION), 8 * k
+        pivots = (bounds >= threshold).nonzero()[0]
+        best, scores = pivots[:0], bounds[:0]
+        while len(pivots):
+            reached, pivots, stride = pivots[:stride], pivots[stride:], 4 * stride
+            exact = from_short[reached] + self._long_gains.take(rows + reached).sum(0, dtype=float)
+            best, scores = np.concatenate([best, reached]), np.concatenate([scores, exact])
             if len(scores) >= k:
                 threshold = max(threshold, np.partition(scores, -k)[-k])
+                pivots = pivots[bounds[pivots] >= threshold]
             stays = scores >= threshold
             best, scores = best[stays], scores[stays]
-            self.n_scored += len(pivots)
-            cursor, stride = cursor + stride, 12 * stride
+            self.n_scored += len(reached)
         doc_ids = self._doc_ids[best]
         top = np.lexsort((doc_ids, -scores))[:k]
         return doc_ids[top], scores[top]
