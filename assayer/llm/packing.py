@@ -16,7 +16,7 @@ from assayer.llm.encoding import Encoder
 from assayer.llm.text import rebatched
 from assayer.sources.scratch import checkpointed
 
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 6 << 20
 
 
 def token_pieces(
@@ -49,12 +49,22 @@ def token_pieces(
                     "ids": to_binaries(ids.astype("<u4", copy=False), offsets_of(lengths)),
                 }
             )
+            del ids
+            _release_memory()
+        del encoder
+        _release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return texts.mapInArrow(cut, schema)
 
 
+def _release_memory() -> None:
+    """Allocators keep what was freed, and a Python worker lives on beside later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 25_000) -> DataFrame:
     """The pieces with sequence_id and offset, which leaves no gaps within a sequence.
 
