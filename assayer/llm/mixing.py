@@ -19,7 +19,8 @@ def rotating_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """(source, weight) with the weights of `cycle` in turn, by code point and with null last."""
     order = {"is_null": F.isnull("source"), "name": F.coalesce("source", F.lit(""))}
     sources = documents.select("source").distinct().withColumns({"corpus": F.lit(0), **order})
-    ranked = Timeline.of(checkpointed(sources), ["corpus"], order).running(place=total(F.lit(1)))
+    in_order = Timeline.of(checkpointed(sources), ["corpus"], list(order))
+    ranked = in_order.running(place=total(F.lit(1)))
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
     return ranked.rows.select("source", weights[(F.col("place") - 1) % len(cycle)].alias("weight"))
 

@@ -24,7 +24,7 @@ from assayer.llm.arrays import (
     to_binaries,
 )
 
-# Text handled by one round of array operations: small enough to stay in the processor's cache.
+# The text that goes through the array operations at once, which should stay in the CPU's cache.
 SLICE_BYTES = 1 << 18
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
