@@ -58,6 +58,9 @@ def _as_source(stored: DataFrame) -> DataFrame:
 
     A checkpoint also inherits the size estimate of its plan, which every join multiplies. In a loop
     that number soon has millions of digits and stalls the planner, so an absurd one is dropped.
+
+    It inherits its plan's constraints too, which after a self-join can name columns that are gone.
+    A union directly above would fail on them, so the `coalesce` stays even if it merges nothing.
     """
     spark, plan = stored.sparkSession, stored._jdf.queryExecution().logical()
     files = plan.rdd()
@@ -66,7 +69,7 @@ def _as_source(stored: DataFrame) -> DataFrame:
         stored = DataFrame(unsized, spark)
     n_tasks = 2 * spark.sparkContext.defaultParallelism
     if files.getNumPartitions() <= n_tasks:
-        return stored
+        return stored.coalesce(n_tasks)
     n_bytes = Folder(spark, files.getCheckpointFile().get()).size()
     return stored.coalesce(max(n_tasks, n_bytes // _LEAST_TASK_BYTES))
 
