@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.clock import floor_minutes, minutes
 from assayer.functions.columns import computed_once, one_row_each
+from assayer.operators.quotes import PAIRS
 from assayer.operators.ratios import NOISE, pair_ratios
 from assayer.timelines import Timeline, total
 from assayer.timelines.scans import Scan
@@ -30,7 +31,7 @@ def ratio_zscores(polls: DataFrame, threshold: float = 2.0) -> DataFrame:
         _in_each_role(pair_ratios(polls)),
         order=("at", "role", "seq"),
         measured_on=_in_each_role(polls),
-    )
+    ).sized_by(polls, repeats=len(PAIRS) * len(_ROLES))
     hours = timeline.with_columns(hour=floor_minutes("at", WINDOW_MINUTES)).per("pair", "hour")
     summed = hours.distinct().running(
         **{f"{part}_n": _over(part, F.lit(1)) for part in _PARTS},

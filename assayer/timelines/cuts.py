@@ -20,6 +20,10 @@ SEGMENT = "segment"
 KEY_ROWS_SETTING = "spark.assayer.maxKeyRows"
 DEFAULT_KEY_ROWS = 600_000
 
+# Large inputs are sorted in as many tasks as leave each about this many rows.
+TASK_ROWS_SETTING = "spark.assayer.taskRows"
+DEFAULT_TASK_ROWS = 400_000
+
 # The cuts are broadcast, so their number has a limit. Beyond it, segments get longer instead.
 MAX_CUTS = 500_000
 
@@ -82,6 +86,23 @@ def fits_one_task(rows: DataFrame, keys: Sequence[str]) -> bool:
     return _is_tiny(rows) or _long_keys(rows, keys, *_sampling(rows)).isEmpty()
 
 
+def tasks_for(rows: DataFrame, repeats: int = 1) -> int | None:
+    """How many tasks should sort the rows, each `repeats` times; None if one per core will do.
+
+    Spark sizes tasks by compressed bytes and never exceeds its set number of shuffle partitions,
+    so left to itself it sorts ever more rows in a task as the input grows.
+    """
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    if task_rows < 1:
+        raise ValueError(f"{TASK_ROWS_SETTING} must be at least 1, not {task_rows}")
+    cores = spark.sparkContext.defaultParallelism
+    if repeats * source_bytes(rows) < _LEAST_ROW_BYTES * task_rows * cores:
+        return None
+    waves = -(-repeats * rows.count() // (task_rows * cores))
+    return waves * cores if waves > 1 else None
+
+
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Cut the long keys at evenly spaced positions of a sample; None if no key is long."""
     if _is_tiny(rows):

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from assayer.functions.columns import ColumnOrName, record
 from assayer.sources.scratch import checkpointed
 from assayer.timelines.blocks import Kernel, whole_segments
-from assayer.timelines.cuts import SEGMENT, Cuts, find_cuts, side_by_side
+from assayer.timelines.cuts import SEGMENT, Cuts, find_cuts, side_by_side, tasks_for
 from assayer.timelines.scans import Scan
 
 SERIES = ("series_id",)
@@ -43,6 +43,7 @@ class Timeline:
     keys: tuple[str, ...] = SERIES
     order: tuple[str, ...] = BY_TIME
     cuts: Cuts | None = None
+    n_tasks: int | None = None
 
     @classmethod
     def of(
@@ -119,6 +120,16 @@ class Timeline:
         stored = checkpointed(self.long_keys().rows)
         return self.with_rows(side_by_side(self.short_keys().rows, stored))
 
+    def sized_by(self, rows: DataFrame, repeats: int = 1) -> "Timeline":
+        """Choose the number of tasks by counting cheap rows that each stand for `repeats` here."""
+        return replace(self, n_tasks=tasks_for(rows, repeats))
+
+    def dealt(self) -> "Timeline":
+        """Deal whole segments to the chosen number of tasks, in place of a window's own shuffle."""
+        if self.n_tasks is None:
+            return self
+        return self.with_rows(self.rows.repartition(self.n_tasks, *self.group))
+
     def without_piles(self, copies: str | None = None) -> "Timeline":
         """Merge copies before the shuffle if one row has too many for a task; else do nothing.
 
@@ -141,7 +152,7 @@ class Timeline:
         if copies:
             counted = self.with_columns(**{copies: F.lit(1)})
             marks[copies] = F.sum(copies).over(window.rangeBetween(0, 0))
-        marked = counted.without_piles(copies).rows.withColumns(marks)
+        marked = counted.without_piles(copies).dealt().rows.withColumns(marks)
         return self.with_rows(marked.where("_first").drop("_first"))
 
     def join(self, table: DataFrame, how: str = "inner") -> "Timeline":
@@ -262,7 +273,9 @@ class Timeline:
         reach = self._window(self.keys, self.order, descending=not forward).rowsBetween(1, count)
         borrowers = F.array_remove(F.collect_set(SEGMENT).over(reach), F.col(SEGMENT))
         lent = edges.withColumn(SEGMENT, borrowers).withColumn(SEGMENT, F.explode(SEGMENT))
-        return lent.repartition(*self.cuts.keys, SEGMENT)
+        if self.n_tasks is None:
+            return lent.repartition(*self.cuts.keys, SEGMENT)
+        return lent.repartition(self.n_tasks, *self.cuts.keys, SEGMENT)
 
     def _edge(self, rows: DataFrame, count: int, at_end: bool) -> DataFrame:
         place = F.row_number().over(self._window(self.group, self.order, descending=at_end))

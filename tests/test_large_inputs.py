@@ -1,12 +1,36 @@
 """The plans that only large inputs get, brought about on small ones by low limits."""
 
+import pytest
+
 from assayer.operators.cross_source import source_failover
 from assayer.plans import ratios
 from assayer.session import prepare
+from assayer.timelines.cuts import TASK_ROWS_SETTING
 from tests.compare import assert_same, stated
+from tests.made_up import ODD
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Call it with a number of rows to make those fill two tasks per core."""
+
+    def size(n_rows: int) -> int:
+        n_tasks = 2 * spark.sparkContext.defaultParallelism
+        spark.conf.set(TASK_ROWS_SETTING, str(-(-n_rows // n_tasks)))
+        return n_tasks
+
+    yield size
+    spark.conf.unset(TASK_ROWS_SETTING)
 
 
 def test_failover_works_on_cut_series_in_few_files(spark, odd_dir, short_segments):
     prepare(spark)
     polls = (spark.read.parquet(f"{odd_dir}/{kind}_polls.parquet") for kind in ("index", "quote"))
     assert_same(source_failover(*polls), stated(ratios.source_failover, odd_dir))
+
+
+def test_zscores_are_sorted_in_more_tasks_as_polls_grow(spark, odd_dir, small_tasks):
+    n_tasks = small_tasks(6 * len(ODD["quote_polls"]))
+    scores = ratios.ratio_zscores(spark, odd_dir)
+    assert scores.rdd.getNumPartitions() == n_tasks
+    assert_same(scores, stated(ratios.ratio_zscores, odd_dir))
