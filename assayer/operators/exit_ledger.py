@@ -66,7 +66,7 @@ def _one_at_a_time(positions: Timeline) -> Timeline:
     relay = Relay(["busy_until"], _segment_ends, "last_entry long, busy_after long", _hand_on)
     keep = ["seq", "ts", "signal", "entry_price", "atr", "outcome"]
     keep += ["exit_seq", "exit_ts", "exit_price"]
-    marked = relay.settle(candidates).map_segments(
+    marked = relay.settle(candidates).map_apart(
         lambda block: block.extended(taken=_taken(block)), keep, "taken boolean"
     )
     return positions.with_rows(marked.where("taken"))

@@ -22,7 +22,7 @@ from assayer.sources.scratch import checkpointed
 from assayer.strategy import TOLERANCE, ExitRule
 from assayer.timelines import Timeline, total
 from assayer.timelines.blocks import Block, with_arrays
-from assayer.timelines.cuts import SEGMENT
+from assayer.timelines.cuts import SEGMENT, side_by_side
 
 OUTCOMES = ("open", "stop", "target", "trail")
 _OPEN, _STOP, _TARGET, _TRAIL = range(len(OUTCOMES))
@@ -55,7 +55,7 @@ def positions(signals: Timeline, rule: ExitRule) -> Timeline:
     if ticks.is_cut:
         whole = ticks.short_keys().map_segments(within_own_segment, _ENTRY, _EXIT)
         begun = ticks.long_keys().map_segments(within_own_segment, _ENTRY, _EXIT)
-        followed = whole.unionByName(_across_segments(begun, ticks, rule))
+        followed = side_by_side(whole, _across_segments(begun, ticks, rule))
     else:
         followed = ticks.map_segments(within_own_segment, _ENTRY, _EXIT)
     held = F.col("exit_tick_no") - F.col("tick_no")

@@ -135,7 +135,7 @@ def execute(orders: Timeline, keep: Sequence[str] = ()) -> Timeline:
     """
     added = ", ".join(f"{name} double" for name in (*_AMOUNTS, "cash_before", "units_before"))
     prepared = _prepared(orders, keep)
-    return orders.with_rows(prepared.map_segments(_every_row, [*orders.order, *keep], added))
+    return orders.with_rows(prepared.map_apart(_every_row, [*orders.order, *keep], added))
 
 
 def closing_balances(orders: Timeline) -> DataFrame:

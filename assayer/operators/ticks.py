@@ -13,7 +13,8 @@ TICK = ("series_id", "seq", "ts", "price")
 
 def finite_ticks(ticks: DataFrame, is_read_once: bool = False) -> Timeline:
     """The distinct ticks with a finite price, zero and negative ones included, by (ts, seq)."""
-    return Timeline.of(ticks.where(is_finite("price")), is_read_once=is_read_once).distinct()
+    usable = Timeline.of(ticks.where(is_finite("price")), is_read_once=is_read_once)
+    return usable.sized_by(ticks).distinct()
 
 
 def positive_ticks(ticks: DataFrame, is_read_once: bool = False) -> Timeline:

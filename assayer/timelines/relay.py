@@ -51,7 +51,7 @@ class Relay:
             return timeline
         timeline = timeline.pinned()
         work = timeline.long_keys()
-        return self._opened_with(timeline, self._openings(work), "left")
+        return timeline.with_long_keys(self._opened_with(work, self._openings(work), "left").rows)
 
     def _openings(self, work: Timeline) -> DataFrame:
         """The opening state of every segment. A pass folds only the segments whose guess moved."""

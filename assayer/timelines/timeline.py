@@ -113,12 +113,15 @@ class Timeline:
         """Only the keys that are not, in a timeline that has cuts."""
         return self.where(F.col(SEGMENT) == 0)
 
+    def with_long_keys(self, rows: DataFrame) -> "Timeline":
+        """Other rows for the keys that are cut. The short keys stay in the tasks that have them."""
+        return self.with_rows(self.short_keys().rows.unionByName(rows.where(F.col(SEGMENT) > 0)))
+
     def pinned(self) -> "Timeline":
         """Store the rows of long keys, because every step that crosses a cut reads them again."""
         if not self.is_cut:
             return self
-        stored = checkpointed(self.long_keys().rows)
-        return self.with_rows(side_by_side(self.short_keys().rows, stored))
+        return self.with_long_keys(checkpointed(self.long_keys().rows))
 
     def sized_by(self, rows: DataFrame, repeats: int = 1) -> "Timeline":
         """Choose the number of tasks by counting cheap rows that each stand for `repeats` here."""
@@ -263,6 +266,18 @@ class Timeline:
         marked = self.rows.withColumn("_opens", opens)
         return marked.sortWithinPartitions(*self.group, *self.order).mapInArrow(run, schema)
 
+    def map_apart(self, kernel: Kernel, keep: Sequence[str], add: str) -> DataFrame:
+        """`map_segments` for the short and the long keys separately.
+
+        No filter passes through a kernel, so a later step that asks for the long keys would compute
+        all keys again. Apart, the short keys also need no shuffle to meet the stored long ones.
+        """
+        if not self.is_cut:
+            return self.map_segments(kernel, keep, add)
+        short = self.short_keys().map_segments(kernel, keep, add)
+        long = self.long_keys().map_segments(kernel, keep, add)
+        return side_by_side(short, long)
+
     def _lent(self, count: int, forward: bool) -> DataFrame:
         """Copies of the rows near each cut, moved into the segments that have them in reach.
 

@@ -1,10 +1,14 @@
 """The plans that only large inputs get, brought about on small ones by low limits."""
 
 import pytest
+from pyspark.sql import DataFrame
 
+from assayer.operators import exits, indicators, ledger
 from assayer.operators.cross_source import source_failover
 from assayer.plans import ratios
 from assayer.session import prepare
+from assayer.sources.tables import Tables
+from assayer.strategy import BRACKET
 from assayer.timelines.cuts import TASK_ROWS_SETTING
 from tests.compare import assert_same, stated
 from tests.made_up import ODD
@@ -23,6 +27,15 @@ def small_tasks(spark):
     spark.conf.unset(TASK_ROWS_SETTING)
 
 
+@pytest.fixture
+def plan(capsys):
+    def explain(frame: DataFrame) -> str:
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 def test_failover_works_on_cut_series_in_few_files(spark, odd_dir, short_segments):
     prepare(spark)
     polls = (spark.read.parquet(f"{odd_dir}/{kind}_polls.parquet") for kind in ("index", "quote"))
@@ -34,3 +47,12 @@ def test_zscores_are_sorted_in_more_tasks_as_polls_grow(spark, odd_dir, small_ta
     scores = ratios.ratio_zscores(spark, odd_dir)
     assert scores.rdd.getNumPartitions() == n_tasks
     assert_same(scores, stated(ratios.ratio_zscores, odd_dir))
+
+
+def test_long_series_are_traded_without_the_short_ones(spark, odd_dir, short_segments, plan):
+    tables = Tables(spark, odd_dir)
+    signals = indicators.tick_signals(tables["ticks"])
+    fills = ledger.fills(signals, ledger.opening_balances(tables["accounts"]))
+    for result in (fills, exits.positions(signals, BRACKET)):
+        assert "ticks.parquet" in plan(result.rows)
+        assert "ticks.parquet" not in plan(result.long_keys().rows)
