@@ -95,7 +95,7 @@ def account_ticks(signals: Timeline, balances: DataFrame) -> Timeline:
 def with_balances(ticks: Timeline, filled: Timeline) -> Timeline:
     """The fills, and the other ticks `by_account` with the balances that the latest fill left."""
     idle = ticks.where("signal IS NULL").select(*_TICK, *_BALANCES)
-    merged = ticks.with_rows(filled.rows.unionByName(idle.rows, allowMissingColumns=True))
+    merged = ticks.with_rows(filled.rows.unionByName(idle.rows, allowMissingColumns=True)).dealt()
     traded = F.col("signal").isNotNull()
     carried = merged.running(**{f"last_{n}": latest(F.when(traded, F.col(n))) for n in _BALANCES})
     held = {name: F.coalesce(f"last_{name}", name) for name in _BALANCES}

@@ -48,9 +48,9 @@ def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_portfolio_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the portfolio log of the ticks as JSON Lines and read it back."""
+    """Write the portfolio log of the ticks as gzipped JSON Lines and read it back."""
     folder = fresh_folder(spark, "portfolio-log")
-    PORTFOLIO_LOG.append(portfolio_log(spark, data_dir), folder)
+    PORTFOLIO_LOG.append(portfolio_log(spark, data_dir), folder, compressed=True)
     return PORTFOLIO_LOG.read(spark, folder)
 
 

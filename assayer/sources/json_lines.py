@@ -15,6 +15,9 @@ OPTIONS = {
     "ignoreNullFields": "false",
 }
 
+# One task has to read a gzip file whole, so a long log is spread over several.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "500000"}
+
 
 @dataclass(frozen=True)
 class LogFormat:
@@ -26,9 +29,13 @@ class LogFormat:
         """Just the log's columns."""
         return rows.select(*column_names(self.schema))
 
-    def append(self, rows: DataFrame, folder: str) -> None:
-        """Add one line per row, keeping the lines that are there."""
-        self.lines(rows).write.options(**OPTIONS).mode("append").json(folder)
+    def append(self, rows: DataFrame, folder: str, compressed: bool = False) -> None:
+        """Add one line per row, keeping the lines that are there.
+
+        `compressed` lines go into gzip files. A folder may hold files of both kinds.
+        """
+        options = OPTIONS | _GZIP if compressed else OPTIONS
+        self.lines(rows).write.options(**options).mode("append").json(folder)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Every line in the folder. A damaged line is an error, not a row of nulls."""

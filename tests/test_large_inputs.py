@@ -1,11 +1,15 @@
 """The plans that only large inputs get, brought about on small ones by low limits."""
 
+import gzip
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 
 from assayer.operators import exits, indicators, ledger
 from assayer.operators.cross_source import source_failover
-from assayer.plans import ratios
+from assayer.plans import portfolios, ratios
 from assayer.session import prepare
 from assayer.sources.tables import Tables
 from assayer.strategy import BRACKET
@@ -36,6 +40,13 @@ def plan(capsys):
     return explain
 
 
+def gzipped_signals(log: DataFrame) -> list[str | None]:
+    """The signal of every line in the files behind a log."""
+    files = (Path.from_uri(uri).read_bytes() for uri in log.inputFiles())
+    lines = (line for file in files for line in gzip.decompress(file).splitlines())
+    return [json.loads(line)["signal"] for line in lines]
+
+
 def test_failover_works_on_cut_series_in_few_files(spark, odd_dir, short_segments):
     prepare(spark)
     polls = (spark.read.parquet(f"{odd_dir}/{kind}_polls.parquet") for kind in ("index", "quote"))
@@ -56,3 +67,9 @@ def test_long_series_are_traded_without_the_short_ones(spark, odd_dir, short_seg
     for result in (fills, exits.positions(signals, BRACKET)):
         assert "ticks.parquet" in plan(result.rows)
         assert "ticks.parquet" not in plan(result.long_keys().rows)
+
+
+def test_the_log_of_all_ticks_is_written_compressed(spark, odd_dir):
+    log = portfolios.write_portfolio_log(spark, odd_dir)
+    signals = gzipped_signals(log)
+    assert len(signals) == log.count() and set(signals) == {"BUY", "SELL", None}
