@@ -5,6 +5,7 @@ itself. Live use passes a `Pace` to the functions in `assayer.streaming`.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -40,8 +41,9 @@ def ratio_signal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portfolio log, appended as ticks arrive."""
-    output = _catch_up(spark, data_dir, portfolios.start_portfolio_log, "ticks", "accounts")
+    """The portfolio log, appended in gzip files as ticks arrive."""
+    start = partial(portfolios.start_portfolio_log, compressed=True)
+    output = _catch_up(spark, data_dir, start, "ticks", "accounts")
     return PORTFOLIO_LOG.read(spark, output)
 
 

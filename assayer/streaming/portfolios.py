@@ -20,11 +20,13 @@ def start_portfolio_log(
     checkpoint: str,
     strategy: Strategy = BREAKOUT,
     pace: Pace = UNTIL_CAUGHT_UP,
+    compressed: bool = False,
 ) -> StreamingQuery:
     """Trade arriving ticks on paper, appending one JSON line per account and tick.
 
     Late and repeated ticks are ignored. Balances never expire. The accounts are read anew for each
-    batch, so a new one joins with its opening balances.
+    batch, so a new one joins with its opening balances. A `compressed` log is written as gzip
+    files, which suits a long backlog.
     """
 
     def step(batch: MicroBatch) -> None:
@@ -35,7 +37,7 @@ def start_portfolio_log(
             filled = ledger.fill_signals(ticks)
             with cached(filled.rows):
                 log = ledger.log_rows(ledger.with_balances(ticks, filled))
-                batch.append(output, lambda path: PORTFOLIO_LOG.append(log, path))
+                batch.append(output, lambda path: PORTFOLIO_LOG.append(log, path, compressed))
                 batch.save_state(delivery.next_state(filled.rows))
 
     arriving = pace.read(spark, source, "ticks")

@@ -43,10 +43,13 @@ class Memory:
         seen = (
             self._resume(stored, rows, polls, BY_ARRIVAL)
             .without_piles()
+            .dealt()
             .running(seen_seq=highest("seq").before(), seen_ts=highest("ts"))
             .where("(seen_seq IS NULL OR seq > seen_seq) AND ts = seen_ts")
         )
-        return seen.with_rows(seen.rows.drop("seen_seq", "seen_ts")).pinned()
+        kept = seen.with_rows(seen.rows.drop("seen_seq", "seen_ts")).pinned()
+        # The stored long keys are dealt like the short ones, which then need not move again.
+        return kept.with_long_keys(kept.long_keys().dealt().rows) if kept.is_cut else kept
 
     def updated(self, stored: DataFrame, resumed: Timeline, how: str = "full") -> DataFrame:
         """The stored rows with the timeline's new rows remembered; `how` is the join's type."""
@@ -81,7 +84,8 @@ class Memory:
         )
         rows, polls = (frame.withColumn("is_new", F.lit(True)) for frame in (rows, polls))
         merged = rows.unionByName(remembered, allowMissingColumns=True)
-        return Timeline.of(merged, order=("is_new", *order), measured_on=polls).per(*self.per)
+        resumed = Timeline.of(merged, order=("is_new", *order), measured_on=polls)
+        return resumed.sized_by(polls).per(*self.per)
 
 
 def _or_empty(values: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from assayer.operators import exits, indicators, ledger
 from assayer.operators.cross_source import source_failover
-from assayer.plans import portfolios, ratios
+from assayer.plans import portfolios, ratios, streams
 from assayer.session import prepare
 from assayer.sources.tables import Tables
 from assayer.strategy import BRACKET
@@ -73,3 +73,10 @@ def test_the_log_of_all_ticks_is_written_compressed(spark, odd_dir):
     log = portfolios.write_portfolio_log(spark, odd_dir)
     signals = gzipped_signals(log)
     assert len(signals) == log.count() and set(signals) == {"BUY", "SELL", None}
+
+
+def test_a_streamed_backlog_is_logged_compressed(spark, odd_dir, short_segments, small_tasks):
+    small_tasks(len(ODD["ticks"]))
+    log = streams.portfolio_stream(spark, odd_dir)
+    assert set(gzipped_signals(log)) == {"BUY", "SELL", None}
+    assert_same(log, stated(streams.portfolio_stream, odd_dir))
