@@ -1,6 +1,7 @@
 """Exact medians of groups of any size."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from assayer.functions.columns import ColumnOrName, column
 from assayer.functions.joins import lookup
 from assayer.sources.scratch import checkpointed
-from assayer.timelines.cuts import fits_one_task
+from assayer.timelines.cuts import fits_one_task, tasks_for
 from assayer.timelines.scans import total
 from assayer.timelines.timeline import Timeline
 
@@ -32,10 +33,22 @@ def median_by_rank(
     rows: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str
 ) -> DataFrame:
     """Each group's median: the mean of the values that leave at most half on either side."""
-    values = rows.select(*keys, column(value).alias("value"))
-    counted = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
-    ranked = Timeline.of(counted, keys, ["value"], measured_on=values).running(
+    ranked = _counted(rows.select(*keys, column(value).alias("value")), keys).running(
         up_to=total("copies"), from_here=total("copies").backward()
     )
     is_middle = F.abs(F.col("up_to") - F.col("from_here")) <= F.col("copies")
     return ranked.rows.where(is_middle).groupBy(*keys).agg(F.avg("value").alias(name))
+
+
+def _counted(values: DataFrame, keys: Sequence[str]) -> Timeline:
+    """Each group's distinct values in order, with their `copies`.
+
+    Many values are counted within the tasks that go on to rank them, whose size is bounded.
+    """
+    single, copies = values.withColumn("copies", F.lit(1)), F.sum("copies").alias("copies")
+    if (n_tasks := tasks_for(values)) is None:
+        counted = single.groupBy(*keys, "value").agg(copies)
+        return Timeline.of(counted, keys, ["value"], measured_on=values)
+    timeline = replace(Timeline.of(single, keys, ["value"]), n_tasks=n_tasks)
+    dealt = timeline.without_piles("copies").dealt()
+    return dealt.with_rows(dealt.rows.groupBy(*dealt.group, "value").agg(copies))

@@ -2,6 +2,8 @@
 
 import gzip
 import json
+import re
+import statistics
 from pathlib import Path
 
 import pytest
@@ -14,6 +16,7 @@ from assayer.session import prepare
 from assayer.sources.tables import Tables
 from assayer.strategy import BRACKET
 from assayer.timelines.cuts import TASK_ROWS_SETTING
+from assayer.timelines.medians import median_by_rank
 from tests.compare import assert_same, stated
 from tests.made_up import ODD
 
@@ -80,3 +83,16 @@ def test_a_streamed_backlog_is_logged_compressed(spark, odd_dir, short_segments,
     log = streams.portfolio_stream(spark, odd_dir)
     assert set(gzipped_signals(log)) == {"BUY", "SELL", None}
     assert_same(log, stated(streams.portfolio_stream, odd_dir))
+
+
+@pytest.mark.parametrize("spread", [3, 1009])
+def test_medians_are_ranked_in_more_tasks_as_values_grow(
+    spark, short_segments, small_tasks, plan, spread
+):
+    n_tasks = small_tasks(641)
+    rows = spark.range(641).selectExpr("id div 600 AS key", f"double(id * id % {spread}) AS x")
+    medians = median_by_rank(rows, ["key"], "x", "median")
+    assert re.search(rf"hashpartitioning\(key\S+ segment\S+ {n_tasks}\)", plan(medians))
+    groups = enumerate([range(600), range(600, 641)])
+    expected = [(key, statistics.median(n * n % spread for n in ids)) for key, ids in groups]
+    assert_same(medians, expected, rel=0, abs_tol=0)
