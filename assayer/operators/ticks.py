@@ -19,7 +19,8 @@ def finite_ticks(ticks: DataFrame, is_read_once: bool = False) -> Timeline:
 
 def positive_ticks(ticks: DataFrame, is_read_once: bool = False) -> Timeline:
     """The distinct ticks with a finite price above 0, by (ts, seq)."""
-    return Timeline.of(ticks.where(is_positive("price")), is_read_once=is_read_once).distinct()
+    usable = Timeline.of(ticks.where(is_positive("price")), is_read_once=is_read_once)
+    return usable.sized_by(ticks).distinct()
 
 
 def with_earlier_price(ticks: DataFrame, back: int) -> Timeline:

@@ -49,9 +49,10 @@ def start_bars(
         )
         kept = (
             Timeline.of(batch.rows.where(is_positive("price")), order=BY_ARRIVAL)
+            .sized_by(batch.rows)
+            .distinct()
             .join(marks, "left")
             .where("stored_seq IS NULL OR seq > stored_seq")
-            .distinct()
             .running(seen_ts=highest("ts"))
             .rows.where(F.col("ts") >= F.greatest("seen_ts", "stored_ts") - allowance)
         )

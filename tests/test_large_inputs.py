@@ -15,6 +15,7 @@ from assayer.plans import portfolios, ratios, streams
 from assayer.session import prepare
 from assayer.sources.tables import Tables
 from assayer.strategy import BRACKET
+from assayer.streaming import bars
 from assayer.timelines.cuts import TASK_ROWS_SETTING
 from assayer.timelines.medians import median_by_rank
 from tests.compare import assert_same, stated
@@ -96,3 +97,15 @@ def test_medians_are_ranked_in_more_tasks_as_values_grow(
     groups = enumerate([range(600), range(600, 641)])
     expected = [(key, statistics.median(n * n % spread for n in ids)) for key, ids in groups]
     assert_same(medians, expected, rel=0, abs_tol=0)
+
+
+def test_a_backlog_becomes_bars_in_more_tasks_as_it_grows(spark, odd_dir, small_tasks, monkeypatch):
+    n_tasks, used, one_tick_bars = small_tasks(len(ODD["ticks"])), [], bars.one_tick_bars
+
+    def recording(kept: DataFrame, bar_minutes: int) -> DataFrame:
+        used.append(kept.rdd.getNumPartitions())
+        return one_tick_bars(kept, bar_minutes)
+
+    monkeypatch.setattr(bars, "one_tick_bars", recording)
+    assert_same(streams.bar_stream(spark, odd_dir), stated(streams.bar_stream, odd_dir))
+    assert used == [n_tasks]
