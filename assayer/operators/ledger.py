@@ -140,7 +140,7 @@ def execute(orders: Timeline, keep: Sequence[str] = ()) -> Timeline:
 
 def closing_balances(orders: Timeline) -> DataFrame:
     """Like `execute`, but only each key's numbers of buys and sells and its last cash and units."""
-    closed = _prepared(orders).map_segments(
+    closed = _prepared(orders).map_apart(
         _last_row, [], "buys long, sells long, cash double, units double"
     )
     if not orders.is_cut:

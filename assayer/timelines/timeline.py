@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assayer.functions.columns import ColumnOrName, record
+from assayer.functions.columns import ColumnOrName, computed_once, record
 from assayer.sources.scratch import checkpointed
 from assayer.timelines.blocks import Kernel, whole_segments
 from assayer.timelines.cuts import SEGMENT, Cuts, find_cuts, side_by_side, tasks_for
@@ -121,7 +121,10 @@ class Timeline:
         """Store the rows of long keys, because every step that crosses a cut reads them again."""
         if not self.is_cut:
             return self
-        return self.with_long_keys(checkpointed(self.long_keys().rows))
+        stored = checkpointed(self.long_keys().rows).withColumnRenamed(SEGMENT, "_stored")
+        # On the stored column, the filter that rules out short keys would be dropped as known.
+        renewed = stored.select("*", computed_once(**{SEGMENT: "_stored"})).drop("_stored")
+        return self.with_long_keys(renewed)
 
     def sized_by(self, rows: DataFrame, repeats: int = 1) -> "Timeline":
         """Choose the number of tasks by counting cheap rows that each stand for `repeats` here."""

@@ -4,6 +4,7 @@ import gzip
 import json
 import re
 import statistics
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from assayer.operators import exits, indicators, ledger
 from assayer.operators.cross_source import source_failover
-from assayer.plans import portfolios, ratios, streams
+from assayer.plans import portfolios, ratios, strategies, streams
 from assayer.session import prepare
 from assayer.sources.tables import Tables
 from assayer.strategy import BRACKET
@@ -51,6 +52,16 @@ def gzipped_signals(log: DataFrame) -> list[str | None]:
     return [json.loads(line)["signal"] for line in lines]
 
 
+def paths_to_scans(plan_text: str) -> Iterator[list[str]]:
+    """For each Parquet scan of a plan, the steps from the plan's root down to it."""
+    path = []
+    for line in plan_text.split("\n\n")[0].splitlines()[1:]:
+        step = line.lstrip(" :+-")
+        path[(len(line) - len(step)) // 3 :] = [step.split()[0]]
+        if step.startswith("Scan parquet"):
+            yield list(path)
+
+
 def test_failover_works_on_cut_series_in_few_files(spark, odd_dir, short_segments):
     prepare(spark)
     polls = (spark.read.parquet(f"{odd_dir}/{kind}_polls.parquet") for kind in ("index", "quote"))
@@ -109,3 +120,10 @@ def test_a_backlog_becomes_bars_in_more_tasks_as_it_grows(spark, odd_dir, small_
     monkeypatch.setattr(bars, "one_tick_bars", recording)
     assert_same(streams.bar_stream(spark, odd_dir), stated(streams.bar_stream, odd_dir))
     assert used == [n_tasks]
+
+
+def test_a_sweep_shuffles_no_orders_of_short_series(spark, odd_dir, short_segments, plan):
+    paths = paths_to_scans(plan(strategies.parameter_sweep(spark, odd_dir)))
+    below_folds = [path[path.index("MapInArrow") :] for path in paths if "MapInArrow" in path]
+    on_orders = [path[: path.index("Generate")] for path in below_folds]
+    assert [steps.count("Exchange") for steps in on_orders] == [0]
