@@ -177,7 +177,7 @@ def smoothed(ticks: DataFrame, strategy: Strategy = BREAKOUT) -> DataFrame:
     fed = finite_ticks(ticks).sliding(inflows, before=period + 1).where(F.col("known") > period)
     return (
         averages.prepare(fed.select("rise", "fall"))
-        .map_segments(smooth, ["seq", "ts"], "smooth_atr double, smooth_rsi double")
+        .map_apart(smooth, ["seq", "ts"], "smooth_atr double, smooth_rsi double")
         .select("series_id", "seq", "ts", "smooth_atr", "smooth_rsi")
     )
 

@@ -30,10 +30,12 @@ def rsi_trial(
         )
 
     usable = ledger.of_traded_series(ticks, accounts).where(is_finite("price"))
-    given = own_rsi.where(is_finite("rsi")).groupBy("series_id", "seq")
-    given = given.agg(F.max("rsi").alias("rsi"))
+    given = ledger.of_traded_series(own_rsi, accounts).where(is_finite("rsi"))
+    # Long and short series ask for their values separately, which must not compute them twice.
+    given = checkpointed(given.select("series_id", "seq", "rsi"))
+    given = given.groupBy("series_id", "seq").agg(F.max("rsi").alias("rsi"))
     rated = Timeline.of(usable.join(given, ["series_id", "seq"], "left"), measured_on=usable)
-    signals = rated.distinct().sliding(both_signals, before=strategy.warmup)
+    signals = rated.sized_by(ticks).distinct().sliding(both_signals, before=strategy.warmup)
     signals = signals.select("price", indicators.atr(strategy).alias("atr"), *_RUNS)
     raised = signals.with_rows(checkpointed(signals.rows.where(F.coalesce(*_RUNS).isNotNull())))
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from assayer.timelines.blocks import Block
 from assayer.timelines.cuts import SEGMENT
@@ -32,8 +33,10 @@ class DecayingSums:
         inherited = Timeline(ends, timeline.keys, (SEGMENT,)).map_segments(
             self._hand_on, [SEGMENT], self._declare("inherited")
         )
-        joined = timeline.rows.join(inherited, list(timeline.group), "left")
-        return timeline.with_rows(joined.fillna(0.0, [f"inherited_{name}" for name in self.sums]))
+        names = [f"inherited_{name}" for name in self.sums]
+        joined = timeline.long_keys().rows.join(inherited, list(timeline.group), "left")
+        from_zero = timeline.with_columns(**dict.fromkeys(names, F.lit(0.0)))
+        return from_zero.with_long_keys(joined.fillna(0.0, names))
 
     def evaluate(self, block: Block, name: str) -> np.ndarray:
         """The named sum at every row of a block from a prepared timeline."""

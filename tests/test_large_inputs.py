@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from assayer.operators import exits, indicators, ledger
 from assayer.operators.cross_source import source_failover
+from assayer.operators.rsi_trial import rsi_trial
 from assayer.plans import portfolios, ratios, strategies, streams
 from assayer.session import prepare
 from assayer.sources.tables import Tables
@@ -127,3 +128,16 @@ def test_a_sweep_shuffles_no_orders_of_short_series(spark, odd_dir, short_segmen
     below_folds = [path[path.index("MapInArrow") :] for path in paths if "MapInArrow" in path]
     on_orders = [path[: path.index("Generate")] for path in below_folds]
     assert [steps.count("Exchange") for steps in on_orders] == [0]
+
+
+def test_a_callers_rsi_is_computed_once(spark, odd_dir, short_segments):
+    tables, computed = Tables(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches: Iterator) -> Iterator:
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    own = tables["ticks"].selectExpr("series_id", "seq", "50D AS rsi")
+    rsi_trial(tables["ticks"], own.mapInArrow(counting, own.schema), tables["accounts"])
+    assert computed.value == len(ODD["ticks"])
