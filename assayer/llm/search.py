@@ -4,15 +4,16 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.frames import union_all
-from assayer.llm.arrays import from_lists, offsets_of, to_binaries, to_lists
+from assayer.llm.arrays import from_lists, list_sums, offsets_of, ranges, to_binaries, to_lists
 from assayer.llm.text import rebatched, term_counts
 from assayer.llm.wand import Bm25, Queries, Searcher, Shard, build_shard
 from assayer.sources.scratch import checkpointed
@@ -29,7 +30,10 @@ _SHARD_TYPES = {
 _HITS = "query_no bigint, shard_no bigint, hits array<struct<demerit: double, doc_id: bigint>>"
 _QUERY_BATCH_BYTES = 1 << 20
 _SHARDS_PER_MERGE = 1000
-_FIRST_WAVE_ONE_IN = 5
+# Reading and preparing a shard costs about as much as searching it for half a block of queries.
+_BLOCKS_PER_PASS = 8
+_FIRST_WAVE_SHARDS = 8
+_WAVE_GROWTH = 6
 
 
 @dataclass(frozen=True)
@@ -89,8 +93,8 @@ def search(
     a null or empty query gets no rows. Equal scores rank by `doc_id`. Every row is a query of its
     own, whether its id is null or repeated.
 
-    The index stays where it is. Queries are dealt into blocks of about `block_terms` terms, and
-    one block at a time is broadcast to it.
+    The index stays where it is. Queries are fetched in blocks of about `block_terms` terms, and up
+    to eight blocks at a time are broadcast for one pass over it.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -106,9 +110,11 @@ def search(
     queries = queries.mapInArrow(analysed, "query_id bigint, terms array<bigint>")
     queries = checkpointed(queries.withColumn("query_no", F.monotonically_increasing_id()))
     n_blocks = math.ceil((queries.agg(F.sum(F.size("terms") + 1)).first()[0] or 1) / block_terms)
-    block = F.pmod(F.xxhash64("query_no"), F.lit(n_blocks))
+    n_passes = math.ceil(n_blocks / _BLOCKS_PER_PASS)
+    dealt = queries.withColumn("block", F.pmod(F.xxhash64("query_no"), F.lit(n_blocks)))
     hits = union_all(
-        _search_block(index, queries.where(block == n), k, bm25) for n in range(n_blocks)
+        _search_pass(index, *_weighted(index, dealt, range(n, n_blocks, n_passes), bm25), k, bm25)
+        for n in range(n_passes)
     )
     ranked = hits.join(queries, "query_no").select(
         "query_id", F.posexplode("hits").alias("n", "hit")
@@ -117,44 +123,58 @@ def search(
     return ranked.select("query_id", (F.col("n") + 1).alias("rank"), "hit.doc_id", score)
 
 
-def _search_block(index: Index, block: DataFrame, k: int, bm25: Bm25) -> DataFrame:
+def _search_pass(
+    index: Index, numbers: np.ndarray, queries: Queries, k: int, bm25: Bm25
+) -> DataFrame:
     """(query_no, hits). A hit's demerit is its negated score, so that hits sort best first.
 
-    Some shards go first, and the k-th score that they find is where the others start pruning.
+    Shards go in waves, and the k-th score found so far is where the next wave starts pruning.
     """
-    context, mean_length = block.sparkSession.sparkContext, index.mean_length
-    numbers, *queries = _weighted(index, block, bm25)
-
-    def best_hits(shards: DataFrame, floors: np.ndarray, *earlier: DataFrame) -> DataFrame:
-        shared = context.broadcast((numbers, floors, queries))
-        kernel = partial(_search_shards, shared, k, bm25, mean_length)
-        hits = shards.select("shard_no", *_SHARD_TYPES).mapInArrow(kernel, _HITS)
-        hits = checkpointed(_merged(union_all([hits, *earlier]), index.n_shards, k))
-        shared.destroy()
-        return hits
-
-    goes_first = F.pmod(F.xxhash64("shard_no"), F.lit(_FIRST_WAVE_ONE_IN)) == 0
-    floors = np.zeros(len(numbers))
-    first = best_hits(index.shards.where(goes_first), floors)
-    reached = first.select("query_no", F.get("hits.demerit", k - 1).alias("last"))
-    reached = reached.dropna().toArrow()
-    floors[numbers.searchsorted(reached["query_no"].to_numpy())] = -reached["last"].to_numpy()
-    return best_hits(index.shards.where(~goes_first), floors, first).drop("shard_no")
+    context, by_number = index.shards.sparkSession.sparkContext, numbers.argsort()
+    asked, floors, found = context.broadcast((numbers, *queries)), np.zeros(len(numbers)), []
+    for in_wave in _waves(index.n_shards):
+        if found:
+            reached = found[0].select("query_no", F.get("hits.demerit", k - 1).alias("last"))
+            reached = reached.dropna().toArrow()
+            at = numbers.searchsorted(reached["query_no"].to_numpy(), sorter=by_number)
+            floors[by_number[at]] = -reached["last"].to_numpy()
+        shared_floors = context.broadcast(floors)
+        kernel = partial(_search_shards, asked, shared_floors, k, bm25, index.mean_length)
+        shards = index.shards.where(in_wave).select("shard_no", *_SHARD_TYPES)
+        hits = union_all([shards.mapInArrow(kernel, _HITS), *found])
+        found = [checkpointed(_merged(hits, index.n_shards, k))]
+        shared_floors.destroy()
+    asked.destroy()
+    return found[0].drop("shard_no")
+
+
+def _waves(n_shards: int) -> list[Column]:
+    """Which shards each wave takes. Waves grow alike, so each finds about as many better hits."""
+    ends, end = [0], min(_FIRST_WAVE_SHARDS, math.ceil(n_shards / _WAVE_GROWTH))
+    while 2 * end < n_shards:
+        ends.append(end)
+        end *= _WAVE_GROWTH
+    draw = F.pmod(F.xxhash64("shard_no"), F.lit(max(n_shards, 1)))
+    return [(draw >= start) & (draw < end) for start, end in pairwise([*ends, n_shards])]
 
 
 def _search_shards(
-    shared: Broadcast, k: int, bm25: Bm25, mean_length: float, batches: Iterator[pa.RecordBatch]
+    asked: Broadcast,
+    floors: Broadcast,
+    k: int,
+    bm25: Bm25,
+    mean_length: float,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for arrays in _shard_arrays(batches):
-        numbers, floors, queries = shared.value
+        numbers, *queries = asked.value
         shard_no = np.full(len(numbers), arrays.pop("shard_no"))
-        searcher = Searcher(Shard(**arrays), Queries(*queries), bm25, mean_length)
-        if found := list(searcher.results(k, floors.tolist())):
-            doc_ids, scores = map(np.concatenate, zip(*found))
-            hits = pa.StructArray.from_arrays([-scores, doc_ids], ["demerit", "doc_id"])
-            n_hits = np.array([len(ids) for ids, _ in found])
-            columns = [numbers, shard_no, to_lists(hits, offsets_of(n_hits))]
-            yield pa.record_batch(columns, ["query_no", "shard_no", "hits"]).filter(n_hits > 0)
+        shard = Shard(**arrays)
+        found = Searcher(shard, Queries(*queries), bm25, mean_length).hits(k, floors.value)
+        hits = pa.StructArray.from_arrays([-found.scores, found.doc_ids], ["demerit", "doc_id"])
+        n_hits = np.bincount(found.queries, minlength=len(numbers))
+        columns = [numbers, shard_no, to_lists(hits, offsets_of(n_hits))]
+        yield pa.record_batch(columns, ["query_no", "shard_no", "hits"]).filter(n_hits > 0)
 
 
 def _merged(hits: DataFrame, n_lists: int, k: int) -> DataFrame:
@@ -167,16 +187,30 @@ def _merged(hits: DataFrame, n_lists: int, k: int) -> DataFrame:
     return hits
 
 
-def _weighted(index: Index, block: DataFrame, bm25: Bm25) -> tuple[np.ndarray, ...]:
-    """The sorted numbers of a block's queries, followed by the fields of their `Queries`."""
-    asked = block.select(F.explode("terms").alias("term")).distinct()
-    known = asked.join(index.frequencies, "term", "left").fillna(0).toArrow().sort_by("term")
-    weights = bm25.weights(known["n_documents"].to_numpy(), index.n_documents)
-    vocabulary = known["term"].to_numpy()
-    rows = block.select("query_no", "terms").toArrow().sort_by("query_no")
-    terms, offsets = from_lists(rows["terms"])
-    places = vocabulary.searchsorted(terms).astype(np.int32)
-    return rows["query_no"].to_numpy(), vocabulary, weights, places, offsets
+def _weighted(
+    index: Index, dealt: DataFrame, blocks: range, bm25: Bm25
+) -> tuple[np.ndarray, Queries]:
+    """The numbers and the terms of the queries in some blocks.
+
+    A block's queries are ordered by the postings that they touch, so that neighbours skip alike.
+    """
+    asked = dealt.where(F.col("block").isin(*blocks)).select(F.explode("terms").alias("term"))
+    known = asked.distinct().join(index.frequencies, "term", "left").fillna(0)
+    known = known.toArrow().sort_by("term")
+    vocabulary, n_containing = known["term"].to_numpy(), known["n_documents"].to_numpy()
+
+    def fetched(block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = dealt.where(F.col("block") == block).select("query_no", "terms").toArrow()
+        terms, offsets = from_lists(rows["terms"])
+        distinct = pa.array(terms).dictionary_encode()
+        places = vocabulary.searchsorted(distinct.dictionary).astype(np.int32)[distinct.indices]
+        order = list_sums(n_containing[places], offsets).argsort()
+        n_terms = np.diff(offsets)[order]
+        return rows["query_no"].to_numpy()[order], places[ranges(offsets[order], n_terms)], n_terms
+
+    numbers, places, n_terms = map(np.concatenate, zip(*map(fetched, blocks)))
+    weights = bm25.weights(n_containing, index.n_documents)
+    return numbers, Queries(vocabulary, weights, places, offsets_of(n_terms))
 
 
 def _shard_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

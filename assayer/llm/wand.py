@@ -1,9 +1,9 @@
 """One shard of an inverted index, and exact top-k search in it by block-max WAND.
 
-Documents are taken in order. A pivot is a document for which the maxima of the blocks that it lies
-in, over the query's lists, reach the k-th best score so far. Only pivots are scored, and the lists
-skip all between them (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes",
-2011). Cursors are replaced by array operations, which find and score many pivots at a time.
+A pivot is a document for which the maxima of the blocks that it lies in, over the query's lists,
+reach the k-th best score so far. Only pivots are scored, and the lists skip all between them (Ding
+and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). Cursors are replaced by
+array operations, which find and score the pivots of many queries at a time.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,15 +13,33 @@ from typing import NamedTuple
 
 import numpy as np
 
-from assayer.llm.arrays import changes, list_sums, offsets_of, owners, ranges, runs
+from assayer.llm.arrays import (
+    changes,
+    list_sums,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+    slices_by_weight,
+)
+from assayer.llm.block_maxima import BlockMaxima
 
-_BLOCK = 8
-# A list is long if it has at least one in so many of the shard's documents. Its blocks are then
-# ranges of `_BLOCK` documents; in a short list every posting is a block of its own.
-_LONG_LIST = 6
+# A list is long if it has at least one in so many of the shard's documents, as far as a table of so
+# many lists and gains has room for it. In a short list every posting is a block of its own.
+_LONG_LIST = 64
+_TABLE_LISTS = 4096
+_TABLE_GAINS = 20 << 20
+# Reading a posting takes about as long as adding so many block maxima.
+_POSTING_COST = 700
+# The numbers held for a batch of queries, and those in a slice that should stay in the CPU's cache.
+_BATCH = 1 << 23
+_SLICE = 1 << 17
 # What a term adds to a score is a multiple of this, so that sums are exact in any order.
 _RESOLUTION = 2.0**-24
-_POSTING = np.dtype([("document", np.int32), ("gain", np.float32)])
+# A posting is a gain widened to a double, with its document in the bits that this leaves empty.
+_DOCUMENT_BITS = (1 << 29) - 1
+# Lists are padded with zeros to lines of so many postings, and are copied line by line.
+_LINE = 8
 
 
 @dataclass(frozen=True)
@@ -62,6 +80,28 @@ class Queries(NamedTuple):
     offsets: np.ndarray
 
 
+class Hits(NamedTuple):
+    """Documents with their scores, each for the query at some place."""
+
+    queries: np.ndarray
+    doc_ids: np.ndarray
+    scores: np.ndarray
+
+
+_NO_HITS = Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
+
+class _Batch(NamedTuple):
+    """For some queries: the lists to read, those to skip, and the most that the latter add."""
+
+    first_lines: np.ndarray
+    n_lines: np.ndarray
+    read_offsets: np.ndarray
+    skipped: np.ndarray
+    skipped_offsets: np.ndarray
+    block_bounds: np.ndarray
+
+
 def build_shard(
     doc_ids: np.ndarray, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray
 ) -> Shard:
@@ -83,72 +123,146 @@ def build_shard(
 
 
 class Searcher:
-    """A shard's lists for the terms of some queries, scored with the statistics of all shards."""
+    """A shard's lists for the terms of some queries, scored with the statistics of all shards.
+
+    Inside, scores are whole numbers of `_RESOLUTION`. `n_scored` counts the pivots scored so far,
+    and `n_read` the postings read to find them.
+    """
 
     def __init__(self, shard: Shard, queries: Queries, bm25: Bm25, mean_length: float) -> None:
-        self._doc_ids = shard.doc_ids
-        self._width = -(-len(shard.doc_ids) // _BLOCK) * _BLOCK
-        self.n_scored = 0
+        self._queries = queries
+        self.n_scored = self.n_read = 0
+        n_documents, relative_lengths = len(shard.doc_ids), shard.lengths / mean_length
         _, asked, lists = np.intersect1d(queries.vocabulary, shard.terms, True, True)
-        sizes = shard.n_postings[lists].astype(np.int64)
+        longest_first = np.argsort(-shard.n_postings[lists], kind="stable")
+        asked, lists = asked[longest_first], lists[longest_first]
+        self._list_of = np.full(len(queries.vocabulary), -1, np.int32)
+        self._list_of[asked] = np.arange(len(asked))
+        self._sizes = sizes = shard.n_postings[lists].astype(np.int64)
         starts = offsets_of(shard.n_postings)[lists]
-        is_long = sizes * _LONG_LIST >= self._width
-        relative_lengths = shard.lengths / mean_length
 
-        def scored(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            entries = ranges(starts[chosen], sizes[chosen])
+        def scored(part: slice) -> tuple[np.ndarray, np.ndarray]:
+            entries = ranges(starts[part], sizes[part])
             documents = shard.documents[entries].astype(np.int64)
-            weights = queries.weights[asked[chosen]].repeat(sizes[chosen])
-            return documents, bm25.gains(
-                weights, shard.counts[entries], relative_lengths[documents]
-            )
-
-        def per_query(chosen: np.ndarray) -> Iterator[np.ndarray]:
-            number = np.full(len(queries.vocabulary), -1, np.int32)
-            number[asked[chosen]] = np.arange(np.count_nonzero(chosen))
-            found = number[queries.terms]
-            offsets, found = offsets_of(list_sums(found >= 0, queries.offsets)), found[found >= 0]
-            return (found[start:end] for start, end in pairwise(offsets.tolist()))
-
-        documents, gains = scored(is_long)
-        self._long_gains = np.zeros((np.count_nonzero(is_long), self._width), np.float32)
-        self._long_gains[owners(sizes[is_long]), documents] = gains
-        blocks = self._long_gains.reshape(-1, self._width // _BLOCK, _BLOCK)
-        self._block_maxima = blocks.max(axis=2)
-        postings = np.rec.fromarrays(scored(~is_long), dtype=_POSTING).tobytes()
-        ends = (offsets_of(sizes[~is_long]) * _POSTING.itemsize).tolist()
-        self._short_lists = np.array([postings[start:end] for start, end in pairwise(ends)], object)
-        self._queries = zip(per_query(~is_long), per_query(is_long))
+            weights = queries.weights[asked[part]].repeat(sizes[part])
+            gains = bm25.gains(weights, shard.counts[entries], relative_lengths[documents])
+            return documents, gains / _RESOLUTION
+
+        room = min(_TABLE_LISTS, _TABLE_GAINS // n_documents)
+        n_long = np.count_nonzero(sizes[:room] * _LONG_LIST >= n_documents)
+        documents, gains = scored(slice(n_long))
+        self._maxima = BlockMaxima(sizes[:n_long], documents, gains, n_documents)
+        self._doc_ids, number = shard.doc_ids[self._maxima.order], self._maxima.order.argsort()
+        self._long_gains = np.zeros((n_documents, n_long), np.float32)
+        self._long_gains[number[documents], owners(sizes[:n_long])] = gains
+
+        self._n_lines = -(-sizes // _LINE)
+        self._first_lines = offsets_of(self._n_lines)
+        self._lines = np.zeros((self._first_lines[-1], _LINE), np.int64)
+        for part in slices_by_weight(sizes, _SLICE):
+            documents, gains = scored(part)
+            entries = ranges(self._first_lines[part] * _LINE, sizes[part])
+            self._lines.ravel()[entries] = gains.astype(float).view(np.int64) | number[documents]
 
     def results(self, k: int, floors: Iterable[float]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and scores of the best k documents that have any of its terms.
+        """For each query, the ids and scores of its `hits`."""
+        queries, doc_ids, scores = self.hits(k, np.fromiter(floors, float))
+        ends = queries.searchsorted(np.arange(len(self._queries.offsets))).tolist()
+        return ((doc_ids[start:end], scores[start:end]) for start, end in pairwise(ends))
+
+    def hits(self, k: int, floors: np.ndarray) -> Hits:
+        """Query by query and best first, the best k documents that have any of its terms.
 
         A query's floor is a score that k documents of other shards are known to reach.
         """
-        return (self._search(*lists, k, floor) for lists, floor in zip(self._queries, floors))
-
-    def _search(
-        self, short: np.ndarray, long: np.ndarray, k: int, floor: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        postings = np.frombuffer(b"".join(self._short_lists[short].tolist()), _POSTING)
-        from_short = np.bincount(postings["document"], postings["gain"], self._width)
-        bounds = self._block_maxima.take(long, axis=0).sum(axis=0, dtype=float).repeat(_BLOCK)
-        bounds += from_short
-        rows = long.astype(np.int64)[:, None] * self._width
-
-        threshold, stride = max(floor, _RESOLUTION), 8 * k
-        pivots = (bounds >= threshold).nonzero()[0]
-        best, scores = pivots[:0], bounds[:0]
-        while len(pivots):
-            reached, pivots, stride = pivots[:stride], pivots[stride:], 4 * stride
-            exact = from_short[reached] + self._long_gains.take(rows + reached).sum(0, dtype=float)
-            best, scores = np.concatenate([best, reached]), np.concatenate([scores, exact])
-            if len(scores) >= k:
-                threshold = max(threshold, np.partition(scores, -k)[-k])
-                pivots = pivots[bounds[pivots] >= threshold]
-            stays = scores >= threshold
-            best, scores = best[stays], scores[stays]
-            self.n_scored += len(reached)
-        doc_ids = self._doc_ids[best]
-        top = np.lexsort((doc_ids, -scores))[:k]
-        return doc_ids[top], scores[top]
+        thresholds, found = np.maximum(floors / _RESOLUTION, 1), [_NO_HITS]
+        offsets = self._queries.offsets
+        n_held = 8 * np.diff(offsets) + len(self._maxima.sizes) + self._long_gains.shape[1]
+        for part in slices_by_weight(n_held, _BATCH):
+            batch = self._batch(offsets[part.start : part.stop + 1])
+            queries, doc_ids, scores = self._search(batch, k, thresholds[part])
+            found.append(Hits(part.start + queries, doc_ids, scores * _RESOLUTION))
+        return Hits(*map(np.concatenate, zip(*found)))
+
+    def _batch(self, offsets: np.ndarray) -> _Batch:
+        """A long list is skipped if so many of the queries have it that reading would cost more."""
+        lists = self._list_of[self._queries.terms[offsets[0] : offsets[-1]]].astype(np.int64)
+        known = (lists >= 0).nonzero()[0]
+        lists, offsets = lists[known], known.searchsorted(offsets - offsets[0])
+        n_queries, n_long = len(offsets) - 1, self._long_gains.shape[1]
+        rows = np.minimum(lists, n_long)
+        n_postings = np.bincount(rows, minlength=n_long)[:n_long] * self._sizes[:n_long]
+        skips = n_postings * _POSTING_COST >= n_queries * len(self._maxima.sizes)
+        is_skipped = np.append(skips, False)[rows]
+        read, skipped = lists[(~is_skipped).nonzero()], is_skipped.nonzero()[0]
+        skipped, skipped_offsets = lists[skipped], skipped.searchsorted(offsets)
+        asks = np.zeros((n_queries, np.count_nonzero(skips)), np.float32)
+        asks[owners(np.diff(skipped_offsets)), (skips.cumsum() - 1)[skipped]] = 1
+        to_read = self._first_lines[read], self._n_lines[read], offsets - skipped_offsets
+        return _Batch(*to_read, skipped, skipped_offsets, self._maxima.summed(asks, skips))
+
+    def _search(self, batch: _Batch, k: int, thresholds: np.ndarray) -> Hits:
+        """Pivots wait until there are many to score. Where they abound, thresholds rise first."""
+        n_documents = len(self._doc_ids)
+        n_postings = list_sums(batch.n_lines, batch.read_offsets) * _LINE
+        found, waiting, n_waiting = [], [], 0
+        for part in slices_by_weight(n_postings + n_documents, _SLICE):
+            bounds = self._bounds(batch, part, n_postings[part])
+            pivots = np.flatnonzero(bounds >= thresholds[part, None])
+            if len(pivots) > 8 * k * len(bounds):
+                reached = self._reached(batch, part, bounds, k)
+                thresholds[part] = np.maximum(thresholds[part], reached)
+                pivots = np.flatnonzero(bounds >= thresholds[part, None])
+            waiting.append((pivots + part.start * n_documents, bounds.ravel()[pivots]))
+            n_waiting += len(pivots)
+            if n_waiting >= _SLICE or part.stop == len(n_postings):
+                cells, at_most = map(np.concatenate, zip(*waiting))
+                queries, documents = np.divmod(cells, n_documents)
+                scores = self._scores(batch, queries, documents, at_most)
+                stays = scores >= thresholds[queries]
+                hits = Hits(queries[stays], self._doc_ids[documents[stays]], scores[stays])
+                found.append(_top(hits, k))
+                waiting, n_waiting = [], 0
+        return Hits(*map(np.concatenate, zip(*found)))
+
+    def _bounds(self, batch: _Batch, part: slice, n_postings: np.ndarray) -> np.ndarray:
+        """The most that each document can score for each of some queries."""
+        read = slice(batch.read_offsets[part.start], batch.read_offsets[part.stop])
+        postings = self._lines.take(ranges(batch.first_lines[read], batch.n_lines[read]), 0).ravel()
+        cells = postings & _DOCUMENT_BITS
+        postings ^= cells
+        cells += (np.arange(len(n_postings)) * len(self._doc_ids)).repeat(n_postings)
+        bounds = self._maxima.spread(batch.block_bounds[part])
+        np.add.at(bounds.ravel(), cells, postings.view(float))
+        self.n_read += len(postings)
+        return bounds
+
+    def _reached(self, batch: _Batch, part: slice, bounds: np.ndarray, k: int) -> np.ndarray:
+        """For each of some queries, the k-th best score among its most promising documents."""
+        of_neighbours = batch.block_bounds[part] * (1 - 1 / self._maxima.sizes).astype(np.float32)
+        demerits = self._maxima.spread(of_neighbours) - bounds
+        documents = demerits.argpartition(2 * k, axis=1)[:, : 2 * k].ravel()
+        rows = np.arange(len(bounds)).repeat(2 * k)
+        scores = self._scores(batch, part.start + rows, documents, bounds[rows, documents])
+        return np.sort(scores.reshape(-1, 2 * k))[:, -k]
+
+    def _scores(
+        self, batch: _Batch, queries: np.ndarray, documents: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """Turn bounds into scores: a document's own gains replace the maxima of its block."""
+        self.n_scored += len(documents)
+        scores = bounds - batch.block_bounds[queries, self._maxima.block_of[documents]]
+        starts, n_lists = batch.skipped_offsets[queries], np.diff(batch.skipped_offsets)[queries]
+        for part in slices_by_weight(n_lists, _SLICE):
+            cells = batch.skipped[ranges(starts[part], n_lists[part])]
+            cells += (documents[part] * self._long_gains.shape[1]).repeat(n_lists[part])
+            gains = self._long_gains.ravel()[cells].astype(float)
+            scores[part] += list_sums(gains, offsets_of(n_lists[part]))
+        return scores
+
+
+def _top(hits: Hits, k: int) -> Hits:
+    """The best k hits of each query, in order."""
+    order = np.lexsort((hits.doc_ids, -hits.scores, hits.queries))
+    kept = order[ranges(0, np.bincount(hits.queries)) < k]
+    return Hits(*(column[kept] for column in hits))

@@ -3,12 +3,15 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from assayer.llm import search as searching
+from assayer.llm.block_maxima import BlockMaxima
 from assayer.llm.search import build_index, search
 from assayer.llm.text import term_counts
 from assayer.llm.wand import Bm25, Queries, Searcher, build_shard
@@ -40,6 +43,15 @@ def by_scoring_all(rows: list[tuple], queries: list[tuple], k: int) -> list[tupl
     return results
 
 
+def searcher_of(texts: list[str], n_queries: int) -> Searcher:
+    """One shard of the texts, asked for the first of them."""
+    shard = build_shard(np.arange(len(texts)), *term_counts(pa.array(texts)))
+    terms, _, offsets = term_counts(pa.array(texts[:n_queries]))
+    weights = Bm25().weights(shard.n_postings, len(texts))
+    queries = Queries(shard.terms, weights, shard.terms.searchsorted(terms), offsets)
+    return Searcher(shard, queries, Bm25(), shard.lengths.mean())
+
+
 def test_shards_and_blocks_merge_to_the_exact_top(spark, monkeypatch):
     monkeypatch.setattr(searching, "_SHARDS_PER_MERGE", 4)
     rows = [*near_copies(), *ODD_ROWS, (800, prose(Random(0), 100_000)), (801, "Ta, RI! (mon)")]
@@ -64,6 +76,69 @@ def test_pruning_skips_most_documents_and_loses_none():
     assert searcher.n_scored < 20 * len(rows) / 2
 
 
+def test_blocks_of_queries_share_a_pass_over_the_index(spark):
+    rows = near_copies()
+    index = build_index(frame(spark, rows), shard_bytes=20_000)
+    n_reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_reads.add(batch.num_rows)
+            yield batch
+
+    watched = replace(index, shards=index.shards.mapInArrow(counted, index.shards.schema))
+    n_terms = sum(len(terms_of(text)) for _, text in rows[::5])
+    found = search(watched, frame(spark, rows[::5], QUERIES), k=5, block_terms=n_terms // 5)
+    assert_same(found, by_scoring_all(rows, rows[::5], 5), rel=1e-6, abs_tol=1e-5)
+    assert n_reads.value <= 2 * index.n_shards
+
+
+def test_many_passes_and_waves_merge_to_the_exact_top(spark):
+    rows = near_copies()
+    queries = rows[::40]
+    index = build_index(frame(spark, rows), shard_bytes=500)
+    n_terms = sum(len(terms_of(text)) for _, text in queries)
+    found = search(index, frame(spark, queries, QUERIES), k=3, block_terms=n_terms // 10)
+    assert len(searching._waves(index.n_shards)) > 2
+    assert_same(found, by_scoring_all(rows, queries, 3), rel=1e-6, abs_tol=1e-5)
+
+
+def test_lists_that_many_queries_share_are_skipped():
+    # Made-up words, each of which is in about a tenth of the texts.
+    random, words = Random(2), [f"w{n}" for n in range(400)]
+    rows = [(n, " ".join(random.sample(words, random.randint(5, 80)))) for n in range(2000)]
+    searcher = searcher_of([text for _, text in rows], 50)
+    found = searcher.hits(3, np.zeros(50))
+    assert found.doc_ids.tolist() == [hit[2] for hit in by_scoring_all(rows, rows[:50], 3)]
+    containing = Counter(term for _, text in rows for term in terms_of(text))
+    n_postings = sum(containing[term] for _, text in rows[:50] for term in terms_of(text))
+    assert searcher.n_read < n_postings / 10
+    assert searcher.n_scored < 50 * len(rows) / 10
+
+
+@pytest.mark.parametrize("setting", ["_TABLE_LISTS", "_POSTING_COST", "_BATCH", "_SLICE"])
+def test_hits_that_tie_with_the_floor_are_kept_with_little_room(monkeypatch, setting):
+    rows = near_copies()
+    texts, expected = [text for _, text in rows], by_scoring_all(rows, rows[:60], 5)
+    roomy = list(searcher_of(texts, 60).results(5, np.zeros(60)))
+    monkeypatch.setattr(f"assayer.llm.wand.{setting}", 50)
+    found = searcher_of(texts, 60).hits(5, np.array([scores[-1] for _, scores in roomy]))
+    assert found.doc_ids.tolist() == [hit[2] for hit in expected]
+    assert found.scores.tolist() == [score for _, scores in roomy for score in scores]
+
+
+@pytest.mark.parametrize("n_lists", [0, 1, 300, 4096])
+def test_block_maxima_bound_every_document(n_lists):
+    random = np.random.default_rng(n_lists)
+    gains = np.ceil(2 ** random.uniform(0, 28, (n_lists, 200))).astype(np.float32)
+    gains *= random.random(gains.shape) < random.random(200) ** 6
+    maxima = BlockMaxima(np.count_nonzero(gains, 1), gains.nonzero()[1], gains[gains > 0], 200)
+    asks = random.random((40, n_lists)) < np.linspace(0, 1, 40)[:, None] ** 4
+    bounds = maxima.spread(maxima.summed(asks.astype(np.float32), np.ones(n_lists, bool)))
+    assert (bounds >= (asks @ gains.astype(float))[:, maxima.order]).all()
+    assert not bounds[0].any()
+
+
 def test_nothing_to_search_or_nothing_asked(spark):
     asked = frame(spark, [(1, "word")], QUERIES)
     assert search(build_index(frame(spark, [])), asked).isEmpty()
